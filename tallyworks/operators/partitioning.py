@@ -1,0 +1,13 @@
+"""Parallelism for steps that cost far more than the bytes they read."""
+
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Give every core a share of ``rows`` before their texts are parsed or tokenized.
+
+    Only an input with fewer files than there are cores is shuffled; a large one already scans
+    in parallel and stays where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if len(rows.inputFiles()) < cores else rows
