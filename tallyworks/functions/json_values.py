@@ -45,6 +45,11 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
+def is_object(value: Column) -> Column:
+    """Only an object casts to a struct, and one without fields copies nothing out of it."""
+    return value.try_cast("struct<>").isNotNull()
+
+
 def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
@@ -74,7 +79,7 @@ def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
     return (
         F.when(F.is_variant_null(value), "null")
-        .when(as_object(value).isNotNull(), "object")
+        .when(is_object(value), "object")
         .when(as_array(value).isNotNull(), "array")
         .when(is_string(value), "string")
         .when(is_boolean(value), "boolean")

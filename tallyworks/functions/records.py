@@ -50,11 +50,11 @@ class RecordSchema:
 
         The reason is ``not_object``, ``missing``, ``null``, ``wrong_type`` or ``out_of_range``.
         """
-        faults = [F.when(J.as_object(value).isNull(), fault_of(F.lit("not_object")))]
+        fault = F.when(~J.is_object(value), fault_of(F.lit("not_object")))
         for name, rule in self._fields.items():
             reason = rule.reason(value)
-            faults.append(F.when(reason.isNotNull(), fault_of(reason, name)))
-        return F.coalesce(*faults)
+            fault = fault.when(reason.isNotNull(), fault_of(reason, name))
+        return fault
 
     def convert(self, value: Column) -> Column:
         """The typed record of a value that has no fault."""
@@ -139,7 +139,7 @@ def _map(rule: _Rule) -> _Rule:
 def _record(fields: dict[str, _Rule]) -> _Rule:
     def reason(value: Column) -> Column:
         first_reason = F.coalesce(*(rule.reason(value) for rule in fields.values()))
-        return _reason(value, J.as_object(value).isNotNull(), first_reason)
+        return _reason(value, J.is_object(value), first_reason)
 
     return _Rule(_struct_type(fields), reason, lambda value: _struct(fields, value))
 

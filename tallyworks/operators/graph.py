@@ -13,7 +13,8 @@ from tallyworks.operators.joins import lookup, union_all
 from tallyworks.operators.overlap import overlapping_sets
 from tallyworks.sources.scratch import Scratch, materialize
 
-RANK_STEPS_PER_SAVE = 5
+RANK_STEPS_PER_SAVE = 1
+ROUTE = ["route", "private"]
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -60,55 +61,64 @@ def distances_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """
     scratch = Scratch(sources.sparkSession, "distances")
     no_node = F.lit(None).cast(sources.schema["node"].dataType)
-    frontier, found = scratch.save_counting(sources.select("node", F.lit(0).alias("distance"), no_node.alias("via")))
+    frontier, found = scratch.save_counting(sources.select("node", no_node.alias("via")))
     levels = [frontier]
     while found:
         hubs = memberships.join(frontier, "node", "left_semi").groupBy("hub").agg(F.min("node").alias("via"))
-        reached = lookup(memberships, hubs, "hub").groupBy("node").agg(F.min("via").alias("via"))
         # Without directions, a neighbour that was seen before lies in one of the last two levels.
-        unseen = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        frontier, found = scratch.save_counting(unseen.withColumn("distance", F.lit(len(levels))))
+        seen = (level.select("node", F.lit(True).alias("seen")) for level in levels[-2:])
+        visits = union_all([lookup(memberships, hubs, "hub"), *seen])
+        nodes = visits.groupBy("node").agg(F.min("via").alias("via"), F.max("seen").alias("seen"))
+        frontier, found = scratch.save_counting(nodes.where("seen IS NULL").drop("seen"))
         levels.append(frontier)
-    return union_all(levels)
+    return _numbered(levels, "distance", 0).select("node", "distance", "via")
 
 
 def page_rank(memberships: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """``(node, neighbours, score)`` for each linked node. Scores start at 1; links are unweighted."""
-    sends, receives = _neighbour_routes(memberships)
+    """``(node, neighbours, score)`` for each linked node. Scores start at 1; links are unweighted.
 
-    def sum_over_neighbours(values: DataFrame) -> DataFrame:
-        totals = lookup(sends, values, "node").groupBy("route").agg(F.expr("sum(value * times) AS value"))
-        return lookup(receives, totals, "route").groupBy("node").agg(F.sum("value").alias("value"))
+    Nodes and hubs must be of the same type.
+    """
+    spark = memberships.sparkSession
+    routes = materialize(_neighbour_routes(memberships), "routes")
+    receivers = routes.where("NOT private OR route = node").drop("times")
+
+    def deliver(sent: DataFrame) -> DataFrame:
+        totals = sent.groupBy(*ROUTE).agg(F.sum("value").alias("value"))
+        return lookup(receivers, totals, ROUTE).groupBy("node").agg(F.sum("value").alias("value"))
+
+    degrees = deliver(routes.withColumnRenamed("times", "value")).toDF("node", "neighbours")
+    degrees = materialize(degrees.where("neighbours > 0"), "degrees")
+    shares = routes.join(degrees, "node").selectExpr("node", *ROUTE, "times / neighbours AS share")
+    shares = materialize(shares, "shares")
 
-    ones = memberships.select("node").distinct().withColumn("value", F.lit(1))
-    degrees = materialize(sum_over_neighbours(ones).toDF("node", "neighbours").where("neighbours > 0"), "degrees")
-    scores = degrees.withColumn("score", F.lit(1.0))
-    scratch = Scratch(memberships.sparkSession, "page-rank")
+    scores, scratch = degrees.select("node", F.lit(1.0).alias("score")), Scratch(spark, "page-rank")
     for step in range(1, iterations + 1):
-        received = sum_over_neighbours(scores.selectExpr("node", "score / neighbours AS value"))
-        score = (1 - damping) + damping * F.col("value")
-        scores = degrees.join(received, "node").select("node", "neighbours", score.alias("score"))
+        received = deliver(lookup(shares, scores, "node").withColumn("value", F.col("score") * F.col("share")))
+        scores = received.select("node", ((1 - damping) + damping * F.col("value")).alias("score"))
         if step % RANK_STEPS_PER_SAVE == 0:
             scores = scratch.save(scores)
             scratch.release_earlier()
-    return scores
+    return degrees.join(scores, "node")
 
 
-def _neighbour_routes(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Routes ``(node, route, times)`` and ``(route, node)`` that reach each neighbour exactly once.
+def _neighbour_routes(memberships: DataFrame) -> DataFrame:
+    """How many ``times`` each node sends its value along a route, so that each neighbour gets it once.
 
-    Adding up a node's hubs counts the node itself once per hub, and a neighbour once per shared
-    hub. A private route into each node takes that surplus off again, so the only pairs ever
-    listed are those that share several hubs.
+    A hub is a route to all its nodes. Adding up a node's hubs counts the node itself once per
+    hub, and a neighbour once per shared hub. A private route into each node takes that surplus
+    off again, so the only pairs ever listed are those that share several hubs.
     """
-    no_hub, no_node = (F.lit(None).cast(memberships.schema[name].dataType) for name in ("hub", "node"))
-    shared = memberships.select("node", F.struct("hub", no_node.alias("owner")).alias("route"))
     repeated = overlapping_sets(memberships.selectExpr("node AS set_id", "hub AS element"))
-    surplus = repeated.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (node, owner)", "1 - shared AS times")
-    own = memberships.groupBy("node").agg(F.col("node").alias("owner"), (-F.count("*")).alias("times"))
-    private = surplus.unionByName(own).select("node", F.struct(no_hub.alias("hub"), "owner").alias("route"), "times")
-    sends = materialize(private.unionByName(shared.withColumn("times", F.lit(1))), "routes")
-    return sends, sends.where("route.owner IS NULL OR route.owner = node").select("route", "node")
+    both_ways = "stack(2, set_a, set_b, set_b, set_a) AS (node, route)"
+    hub_counts = memberships.groupBy("node").count()
+    return union_all(
+        [
+            memberships.selectExpr("node", "hub AS route", "false AS private", "1 AS times"),
+            repeated.selectExpr(both_ways, "true AS private", "1 - shared AS times"),
+            hub_counts.selectExpr("node", "node AS route", "true AS private", "-count AS times"),
+        ]
+    )
 
 
 def reachable(edges: DataFrame) -> DataFrame:
@@ -126,4 +136,8 @@ def reachable(edges: DataFrame) -> DataFrame:
         unseen = longer.distinct().join(union_all(levels), ["source", "target"], "left_anti")
         frontier, found = scratch.save_counting(unseen)
         levels.append(frontier)
-    return union_all(level.withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels, 1))
+    return _numbered(levels, "depth", 1)
+
+
+def _numbered(levels: list[DataFrame], name: str, first: int) -> DataFrame:
+    return union_all(level.withColumn(name, F.lit(number)) for number, level in enumerate(levels, first))

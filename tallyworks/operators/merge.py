@@ -34,12 +34,15 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, batch: BatchId
 
     If ``keys`` includes the table's partition column, only the partitions it names are rewritten.
     """
-    merged = table.read().join(keys, keys.columns, "left_anti").unionByName(rows)
-    if table.partition_by in keys.columns:
-        touched = partition_values(keys, table.partition_by)
-        table.append(merged.where(F.col(table.partition_by).isin(touched)), replacing=touched, batch=batch)
-    else:
-        table.replace(merged, batch=batch)
+    stored = table.read()
+    removed = keys.toDF(*(f"_{name}" for name in keys.columns))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    if table.partition_by not in keys.columns:
+        table.replace(stored.join(removed, same_key, "left_anti").unionByName(rows), batch=batch)
+        return
+    partition, touched = F.col(table.partition_by), partition_values(keys, table.partition_by)
+    stored = stored.where(partition.isin(touched) | (partition.isNull() & (None in touched)))
+    table.append(stored.join(removed, same_key, "left_anti").unionByName(rows), replacing=touched, batch=batch)
 
 
 def insert_missing(table: Table, rows: DataFrame, key: str) -> None:

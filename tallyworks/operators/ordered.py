@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.session import shuffle_partitions
+from tallyworks.session import task_count
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
@@ -116,7 +116,7 @@ def _earlier_rows(group: Sequence[str], order: str) -> Window:
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] | None:
     """The sorted cut points of every group larger than a slice, and the longest list's length."""
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * task_count(rows.sparkSession), MAX_SLICES)
     fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
     sample = rows.select(*keys, "_order").sample(fraction, seed=0)
     points = F.filter(F.sort_array(F.collect_list("_order")), lambda _, i: (i + 1) % SAMPLES_PER_SLICE == 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordered import number_rows
-from tallyworks.session import shuffle_partitions
+from tallyworks.session import task_count
 from tallyworks.sources.scratch import materialize
 
 TILE_SIDE = 500
@@ -145,5 +145,5 @@ def _candidates(entries: DataFrame, key: str) -> DataFrame:
 
     tile = [key, "row", "column"]
     # A fixed task count, because adaptive execution would size this stage by its small input.
-    left = side("a", ["row", "column"]).repartition(shuffle_partitions(entries.sparkSession), *tile)
+    left = side("a", ["row", "column"]).repartition(task_count(entries.sparkSession), *tile)
     return left.join(side("b", ["column", "row"]), tile).where("a.set_id < b.set_id").select("a", "b")

@@ -25,7 +25,7 @@ def key_profile(entries: DataFrame) -> DataFrame:
     Objects nested in objects are followed to any depth, a level per pass; arrays are not entered.
     """
     scratch = Scratch(entries.sparkSession, "key-profile")
-    objects = J.with_document(spread(entries, "entry_id")).where(J.as_object(F.col("document")).isNotNull())
+    objects = J.with_document(spread(entries, "entry_id")).where(J.is_object(F.col("document")))
     parents = objects.select("repo", F.lit("").alias("key_path"), F.col("document").alias("nested"))
     levels, unopened = [], True
     while unopened:
@@ -47,6 +47,6 @@ def _members(parents: DataFrame) -> DataFrame:
         "repo",
         F.expr("concat(key_path, '/', replace(replace(key, '~', '~0'), '/', '~1')) AS key_path"),
         J.json_type(value).alias("json_type"),
-        F.when(J.as_object(value).isNotNull(), value).alias("nested"),
+        F.when(J.is_object(value), value).alias("nested"),
         (F.zeroifnull("pos") == 0).alias("is_first"),
     )

@@ -1,12 +1,12 @@
 """Which copies are out, with whom and since when."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import join_names
 from tallyworks.functions.times import Moment, day_of, moment, plus_days, start_of_today, whole_seconds
 from tallyworks.operators.ordered import OrderedGroups, max_before, nulls_last, number_rows
-from tallyworks.session import shuffle_partitions
+from tallyworks.session import task_count
 from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.table import Table
 
@@ -16,6 +16,10 @@ SECONDS_PER_DAY = 24 * 60 * 60
 MAX_EXPORT_FILES = 100_000
 
 
+def customer_name() -> Column:
+    return join_names("last_name", ", ", "first_name").alias("customer")
+
+
 def unreturned(rental: DataFrame, as_of: Moment | None = None) -> DataFrame:
     """The rentals begun before ``as_of``, by default the start of today, and still not returned."""
     cutoff = start_of_today() if as_of is None else moment(as_of)
@@ -26,9 +30,9 @@ def call_list(
     rental: DataFrame, renter: DataFrame, inventory: DataFrame, film: DataFrame, as_of: Moment | None = None
 ) -> DataFrame:
     """``(rental_id, customer, phone, title)`` for each unreturned rental of a customer with an address."""
-    contacts = renter.where("address_id IS NOT NULL").withColumn("customer", join_names("last_name", ", ", "first_name"))
-    calls = unreturned(rental, as_of).join(inventory, "inventory_id").join(film, "film_id").join(contacts, "customer_id")
-    return calls.select("rental_id", "customer", "phone", "title")
+    titled = unreturned(rental, as_of).join(inventory, "inventory_id").join(film, "film_id")
+    calls = titled.join(renter.where("address_id IS NOT NULL"), "customer_id")
+    return calls.select("rental_id", customer_name(), "phone", "title")
 
 
 def first_calls(calls: DataFrame, limit: int = 5) -> DataFrame:
@@ -43,7 +47,7 @@ def export_calls(calls: DataFrame, path: str) -> Table:
     with Scratch(spark, "call-list") as scratch:
         calls, lines = scratch.save_counting(calls)
         numbered = number_rows(calls, [*nulls_last(*CALL_ORDER), "rental_id"], "line_no")
-        files = min(shuffle_partitions(spark), MAX_EXPORT_FILES)
+        files = min(task_count(spark), MAX_EXPORT_FILES)
         file_number = F.floor((F.col("line_no") - 1) / (lines // files + 1)).cast("int")
         table.replace(numbered.repartitionById(files, file_number).sortWithinPartitions("line_no"))
     return table

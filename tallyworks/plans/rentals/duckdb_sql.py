@@ -290,3 +290,64 @@ FROM (SELECT category_name, customer_id, unnest([strftime(rental_date, '%Y-%m'),
       FROM rental JOIN inventory USING (inventory_id) JOIN film_category USING (film_id)
       WHERE customer_id IS NOT NULL)
 GROUP BY 1, 2"""
+
+FILM_PRICE_LIST = "SELECT film_id, title, rental_rate AS price, rental_duration AS days FROM film"
+
+FILMS_BY_TITLE = "SELECT title, film_id FROM film ORDER BY title NULLS LAST, film_id"
+
+FILMS_IN_CATEGORY = "SELECT film_id, title FROM film WHERE list_contains(categories, 'Children')"
+
+FILM_RENTAL_COUNTS = """
+SELECT film_id, title, count(*) AS rentals
+FROM rental JOIN inventory USING (inventory_id) JOIN film USING (film_id) GROUP BY 1, 2"""
+
+MOST_RENTED_FILMS = f"{FILM_RENTAL_COUNTS} ORDER BY rentals DESC, film_id LIMIT 10"
+
+TOP_FILMS_PER_CATEGORY = f"""
+WITH {FILM_CATEGORY}
+SELECT category_name, film_id, title, rentals FROM ({FILM_RENTAL_COUNTS}) JOIN film_category USING (film_id)
+QUALIFY rentals = max(rentals) OVER (PARTITION BY category_name)"""
+
+CATEGORY_REVENUE_RANKING = f"""
+WITH {FILM_CATEGORY}
+SELECT category_name, count(*) AS payments, sum(amount)::DECIMAL(22, 2) AS revenue,
+       dense_rank() OVER (ORDER BY sum(amount) DESC NULLS FIRST) AS revenue_rank
+FROM payment JOIN rental USING (rental_id) JOIN inventory USING (inventory_id) JOIN film_category USING (film_id)
+GROUP BY 1"""
+
+FILM_REVENUE = """
+SELECT film_id, count(*) AS payments, sum(amount)::DECIMAL(22, 2) AS revenue
+FROM payment JOIN rental USING (rental_id) JOIN inventory USING (inventory_id) WHERE film_id IS NOT NULL GROUP BY 1"""
+
+ACTOR_NAMESAKES = """
+SELECT concat(first_name, ' ', last_name) AS actor, count(*) AS actors FROM actor GROUP BY 1 HAVING count(*) > 1"""
+
+ACTOR_CREDIT_RANKING = """
+SELECT actor_id, count(*) AS credits, row_number() OVER (ORDER BY count(*) DESC, actor_id) AS place
+FROM film_actor GROUP BY 1"""
+
+COPY_LIST = "SELECT inventory_id, store_id, film_id, title FROM inventory LEFT JOIN film USING (film_id)"
+
+COPIES_NEVER_RENTED = "SELECT inventory_id, film_id, store_id FROM inventory ANTI JOIN rental USING (inventory_id)"
+
+CUSTOMER_DIRECTORY = "SELECT customer_id, concat(last_name, ', ', first_name) AS customer, email, phone FROM renter"
+
+CUSTOMERS_WITHOUT_ADDRESS = """
+SELECT customer_id, concat(last_name, ', ', first_name) AS customer, email FROM renter WHERE address_id IS NULL"""
+
+RENTAL_LEDGER = """
+SELECT rental_id, rental_date, return_date, store_id, concat(last_name, ', ', first_name) AS customer, title
+FROM rental JOIN renter USING (customer_id) JOIN inventory USING (inventory_id) JOIN film USING (film_id)"""
+
+UNRETURNED_RENTALS = """
+SELECT rental_id, rental_date, inventory_id, customer_id
+FROM rental WHERE return_date IS NULL AND rental_date < TIMESTAMP '2022-07-15'"""
+
+UNRETURNED_BY_STORE = """
+SELECT store_id, count(*) AS unreturned, min(rental_date) AS out_since
+FROM rental JOIN inventory USING (inventory_id) WHERE return_date IS NULL AND rental_date < current_date GROUP BY 1"""
+
+FULLTEXT_INDEX_LOOKUP = f"""
+WITH {FILM_WORDS}
+SELECT film_id, len(list_filter(words, lambda word: word IN ('fate', 'india'))) AS occurrences
+FROM film_words WHERE list_has_all(words, ['fate', 'india'])"""

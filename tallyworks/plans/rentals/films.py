@@ -17,6 +17,15 @@ def by_category(rows: DataFrame) -> DataFrame:
     return named.where("category_name IS NOT NULL").drop("categories")
 
 
+def in_category(film: DataFrame, pattern: str) -> DataFrame:
+    """The films with some category that matches a case-sensitive ``LIKE`` pattern."""
+    return film.where(F.exists("categories", lambda name: name.like(pattern)))
+
+
+def actor_name() -> Column:
+    return join_names("first_name", " ", "last_name").alias("actor")
+
+
 def count_by_category(film: DataFrame) -> DataFrame:
     """The number of films in each category, largest first."""
     counts = by_category(film).groupBy("category_name").agg(F.count("*").alias("film_count"))
@@ -50,12 +59,9 @@ def most_rented_actors(
 
 
 def most_cast_actors(actor: DataFrame, film_actor: DataFrame, film: DataFrame, category: str, limit: int = 3) -> DataFrame:
-    """``(actor, place, credits)`` for the names most often cast in films of a category.
-
-    ``category`` is a case-sensitive ``LIKE`` pattern; a film counts once if any of its names matches.
-    """
-    matching = film.where(F.exists("categories", lambda name: name.like(category)))
-    best = _top_names(film_actor.join(matching, "film_id", "left_semi"), F.count("*"), actor, "credits", limit)
+    """``(actor, place, credits)`` for the names most often cast in films of a category pattern."""
+    credits = film_actor.join(in_category(film, category), "film_id", "left_semi")
+    best = _top_names(credits, F.count("*"), actor, "credits", limit)
     among_the_best = Window.orderBy(F.desc("credits"), "actor")
     return best.select("actor", F.row_number().over(among_the_best).cast("bigint").alias("place"), "credits")
 
@@ -78,5 +84,5 @@ def most_rented_actors_by_category(
 
 def _top_names(credits: DataFrame, measure: Column, actor: DataFrame, name: str, limit: int) -> DataFrame:
     per_actor = credits.groupBy("actor_id").agg(measure.alias(name)).join(actor, "actor_id")
-    per_name = per_actor.groupBy(join_names("first_name", " ", "last_name").alias("actor")).agg(F.sum(name).alias(name))
+    per_name = per_actor.groupBy(actor_name()).agg(F.sum(name).alias(name))
     return per_name.orderBy(F.desc(name), "actor").limit(limit)

@@ -173,6 +173,14 @@ def fulltext_index_build(spark: SparkSession, data_dir: str, output_dir: str | N
     return search.build_index(read_table(spark, data_dir, "film"), output_dir or scratch_dir(spark, "index")).read()
 
 
+def fulltext_index_lookup(
+    spark: SparkSession, data_dir: str, terms: str = SEARCH, index_dir: str | None = None
+) -> DataFrame:
+    """Answer a search from the index at ``index_dir``, or from a new one, with the terms' occurrences."""
+    index = Table(spark, index_dir).read() if index_dir else fulltext_index_build(spark, data_dir)
+    return search.look_up(index, terms)
+
+
 def rental_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all foreign keys of the rental tables."""
     return restore.audit_foreign_keys({name: read_table(spark, data_dir, name) for name in restore.TABLES})

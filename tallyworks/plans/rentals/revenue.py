@@ -13,20 +13,22 @@ from tallyworks.plans.rentals.payments import with_month
 GRAINS = ["store_month", "store", "month", "total"]
 
 
+def film_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``payments`` and ``revenue`` per ``film_id``, and per the payment columns in ``by``."""
+    paid_copies = payment.join(rental.select("rental_id", "inventory_id"), "rental_id")
+    return _per_film(paid_copies.withColumns({"payments": F.lit(1), "revenue": F.col("amount")}), inventory, by)
+
+
 def category_revenue(
     payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``payments`` and ``revenue`` per category, and per the payment columns in ``by``.
-
-    A payment counts in full for each category of the film that it paid for.
-    """
-    paid_copies = payment.join(rental.select("rental_id", "inventory_id"), "rental_id").select(
-        "inventory_id", *by, F.lit(1).alias("payments"), F.col("amount").alias("revenue")
-    )
-    return _roll_up_to_categories(paid_copies, inventory, film, by)
+    """The same per ``category_name``. A payment counts in full for each category of its film."""
+    return _per_category(film_revenue(payment, rental, inventory, by), film, by)
 
 
-def category_revenue_by_legacy_key(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+def category_revenue_by_legacy_key(
+    payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame
+) -> DataFrame:
     """Category revenue as older reports computed it, for reconciling their figures.
 
     Those paired each rental with the payments whose ``rental_id`` equals its ``inventory_id``.
@@ -35,16 +37,25 @@ def category_revenue_by_legacy_key(payment: DataFrame, rental: DataFrame, invent
     paid = payment.groupBy(F.col("rental_id").alias("inventory_id")).agg(
         F.count("*").alias("payments"), F.sum("amount").alias("amount")
     )
-    paid_copies = rental.groupBy("inventory_id").count().join(paid, "inventory_id").selectExpr(
-        "inventory_id", "payments * count AS payments", "amount * count AS revenue"
-    )
-    return _roll_up_to_categories(paid_copies, inventory, film)
+    paired = rental.groupBy("inventory_id").count().join(paid, "inventory_id")
+    paid_copies = paired.selectExpr("inventory_id", "payments * count AS payments", "amount * count AS revenue")
+    return _per_category(_per_film(paid_copies, inventory), film)
 
 
-def best_selling(categories: DataFrame) -> DataFrame:
-    """The categories with the greatest revenue, all ties included. An unknown total ranks highest."""
+def add_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """Sum ``payments`` and ``revenue`` per ``keys``."""
+    return totals.groupBy(*keys).agg(F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue"))
+
+
+def with_rank(categories: DataFrame) -> DataFrame:
+    """Add a gapless ``revenue_rank`` to one row per category. An unknown total ranks highest."""
     rank = F.dense_rank().over(Window.orderBy(F.desc_nulls_first("revenue")))
-    return categories.withColumn("rank", rank).where("rank = 1").selectExpr("category_name", "revenue AS total_sales")
+    return categories.withColumn("revenue_rank", rank.cast("bigint"))
+
+
+def best_selling(categories: DataFrame) -> DataFrame:
+    """The categories with the greatest revenue, all ties included."""
+    return with_rank(categories).where("revenue_rank = 1").selectExpr("category_name", "revenue AS total_sales")
 
 
 def monthly_category_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
@@ -84,8 +95,10 @@ def store_rollup(payment: DataFrame, rental: DataFrame, inventory: DataFrame) ->
     return levels.select("grain", "store_id", "payment_month", "payments", "customers", "revenue")
 
 
-def _roll_up_to_categories(paid_copies: DataFrame, inventory: DataFrame, film: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Totals are reduced to one row per film before they are repeated for its categories."""
-    totals = [F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue")]
-    per_film = paid_copies.join(inventory, "inventory_id").groupBy("film_id", *by).agg(*totals)
-    return by_category(per_film.join(film, "film_id")).groupBy("category_name", *by).agg(*totals)
+def _per_film(paid_copies: DataFrame, inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return add_up(paid_copies.join(inventory, "inventory_id"), "film_id", *by)
+
+
+def _per_category(per_film: DataFrame, film: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Only one row per film, and not each payment, is repeated for the film's categories."""
+    return add_up(by_category(per_film.join(film, "film_id")), "category_name", *by)

@@ -86,3 +86,13 @@ SELECT ride_day, ride_count,
        count(DISTINCT user_uuid) FILTER (ride_ts::DATE > ride_day - 7) AS riders_7d,
        count(DISTINCT user_uuid) AS riders_28d
 FROM days JOIN rides ON ride_ts::DATE BETWEEN ride_day - 27 AND ride_day GROUP BY 1, 2"""
+
+EXACT_DISTANCES = f"""
+SELECT driver_uuid, list(distance) AS distances
+FROM {UNIQUE_RIDES} WHERE driver_uuid IS NOT NULL AND distance IS NOT NULL GROUP BY 1"""
+
+RIDE_STORE_LOAD = f"""
+SELECT 'rides' AS table_name, count(DISTINCT ride_uuid) AS row_count FROM rides
+UNION ALL SELECT 'drivers', count(*) FROM drivers
+UNION ALL SELECT 'users', count(*) FROM riders
+UNION ALL SELECT 'driver_statistics', count(*) FROM ({DRIVER_STATISTICS_REFRESH})"""

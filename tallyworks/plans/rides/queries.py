@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import Moment, moment
+from tallyworks.operators.merge import insert_missing
 from tallyworks.plans.rides import audits, envelopes, models, statistics, store
 from tallyworks.sources.catalog import read_table, read_tables
 from tallyworks.sources.scratch import scratch_dir
@@ -46,6 +47,15 @@ def driver_statistics_refresh(
     return ride_store.statistics.read()
 
 
+def ride_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Create a ride store's missing tables, add the people and rides it lacks, and count its rows."""
+    ride_store = store.RideStore(spark, output_dir or scratch_dir(spark, "rides"))
+    insert_missing(ride_store.drivers, driver_list(spark, data_dir), "driver_uuid")
+    insert_missing(ride_store.users, rider_list(spark, data_dir), "user_uuid")
+    statistics.refresh_statistics(ride_store, _rides(spark, data_dir))
+    return ride_store.row_counts()
+
+
 def driver_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each driver a monthly statement of rides, riders, distance and takings."""
     return statistics.monthly_statements(*read_tables(spark, data_dir, "rides", "drivers"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import union_all
 from tallyworks.sources.catalog import SCHEMAS
 from tallyworks.sources.location import Location
 from tallyworks.sources.table import Table
@@ -22,13 +23,21 @@ class RideStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._tables: dict[str, Table] = {}
         self.rides = self._open("rides", RIDE)
         self.drivers = self._open("drivers", DRIVER)
         self.users = self._open("users", USER)
         self.statistics = self._open("driver_statistics", STATISTICS)
 
+    def row_counts(self) -> DataFrame:
+        """``(table_name, row_count)`` for the four tables."""
+        return union_all(
+            table.read().select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for name, table in self._tables.items()
+        )
+
     def _open(self, name: str, schema: str) -> Table:
-        table = Table(self.spark, f"{self.root}/{name}", schema)
+        table = self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema)
         table.create_if_absent()
         return table
 

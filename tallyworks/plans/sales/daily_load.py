@@ -19,7 +19,8 @@ def load_days(
 
     Both steps replace whole days, so after a stop the job is simply run again. Each day's
     ``outcome`` is ``staged``, ``failed`` (its raw files stay for inspection) or ``no_data``, and
-    the figures of a staged day are read back from its Avro files.
+    the figures of a staged day are read back from its Avro files. ``replaced`` is false for a day
+    that the service failed on from the start, and whose folders were therefore left alone.
     """
     days, base = checked_days(days), Location(spark, base_dir)
     raw_dir, staging_dir = f"{base}/raw", f"{base}/stg"
@@ -36,5 +37,5 @@ def load_days(
         F.sum("price").alias("total_price"),
     )
     outcome = F.when(F.col("pages_saved") == 0, "no_data").when(is_staged, "staged").otherwise("failed")
-    report = extracted.select("sale_date", outcome.alias("outcome"), "pages_saved")
+    report = extracted.select("sale_date", outcome.alias("outcome"), "replaced", "pages_saved")
     return materialize(report.join(delivered, "sale_date", "left").fillna(0), "load-report")

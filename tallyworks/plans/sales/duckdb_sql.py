@@ -141,3 +141,31 @@ EXACT_VALUE_COUNTS = f"""
 WITH {FEED}
 SELECT 'client' AS field_name, client AS field_value, count(*) AS sale_count FROM sales GROUP BY 2
 UNION ALL SELECT 'product', product, count(*) FROM sales GROUP BY 2"""
+
+SALES_PAGE_ANSWERS = f"""
+WITH {FEED}
+SELECT sale_date, page, status, stop_reason, coalesce(length, 0)::INT AS records FROM responses WHERE is_last"""
+
+SALES_PAGE_SCAN = f"""
+WITH {FEED}, {extraction("run", "is_last")}
+SELECT sale_date, page, coalesce(length, 0)::INT AS records FROM run_pages"""
+
+SALES_RAW_FILES = f"""
+WITH {FEED}, {extraction("run", "is_last")}
+SELECT sale_date, concat('sales_', sale_date, '_', page, '.json') AS file_name, body FROM run_pages"""
+
+SALES_FILE_NAMES = """
+SELECT DISTINCT sale_date, page, concat(sale_date, '/sales_', sale_date, '_', page, '.json') AS raw_file,
+       replace(raw_file, '.json', '.avro') AS staged_file
+FROM sale_feed"""
+
+SALES_RECORDS = f"""
+WITH {FEED}
+SELECT sale_date, page, client, purchase_date, product, price FROM sales"""
+
+SALES_AVRO_EXPORT = f"""
+WITH {FEED}
+SELECT sale_date, concat('sales_', sale_date, '_', page, '.avro') AS file_name,
+       row_number() OVER (PARTITION BY sale_date, page ORDER BY sales.record_no)::INT AS record_no,
+       client, purchase_date, product, price
+FROM sales"""

@@ -75,16 +75,16 @@ def scan_pages(
     """Each day's answers up to and including the one that ends it, and those endings by day.
 
     A day's length is unknown, yet asking page by page would keep the largest day in one task.
-    Pages are therefore requested in windows that double until the day ends, which asks for at
-    most twice its pages. Each window is saved, so later steps never ask the service again.
+    Pages are therefore requested in growing windows, each spread over many tasks, until the day
+    ends. Each window is saved, so later steps never ask the service again.
     """
     windows, stops = [], {}
     first, last = 1, service.first_window
-    while open_days := [day for day in days if day not in stops]:
+    while (open_days := [day for day in days if day not in stops]) or not windows:
         window = scratch.save(classify_answers(service.fetch(_requests(spark, open_days, first, last), token)))
         windows.append(window)
         stops.update((stop.sale_date, stop) for stop in _first_stops(window).collect())
-        first, last = last + 1, last * 2
+        first, last = last + 1, last * service.window_growth
 
     answers = union_all(windows)
     one_per_day = F.broadcast(_first_stops(answers).select("sale_date", F.col("page").alias("last_page")))

@@ -38,6 +38,10 @@ def page_file_name(extension: str | Column = "json") -> Column:
     return F.format_string("%s/sales_%s_%d.%s", day, day, "page", F.lit(extension))
 
 
+def staged_file_name(raw_name: str | Column) -> Column:
+    return F.regexp_replace(raw_name, r"\.json\z", ".avro")
+
+
 def current_pages(responses: DataFrame) -> DataFrame:
     """Each page's latest response, if that one succeeded."""
     return spread(latest_responses(responses).where(F.col("status") == OK), "response_id")
@@ -56,33 +60,33 @@ def sales_of(pages: DataFrame) -> DataFrame:
     return elements_of(pages).select("*", F.inline(sound)).drop("element")
 
 
-def check_pages(pages: DataFrame, schema: RecordSchema = SALE) -> DataFrame:
+def check_pages(pages: DataFrame, schema: RecordSchema = SALE, keep_text: bool = True) -> DataFrame:
     """Replace ``body`` with a row per element, holding either its typed ``record`` or its ``fault``.
 
-    ``record_no`` counts from 1, and ``json`` is the text of whatever has a fault. A page without
-    elements gives one row numbered 0: with the fault ``bad_json`` or ``not_array``, or with
-    neither fault nor record if it is an empty array.
+    ``record_no`` counts from 1. A page without elements gives one row numbered 0: with the fault
+    ``bad_json`` or ``not_array``, or with neither fault nor record if it is an empty array. With
+    ``keep_text``, which costs a second parse, ``json`` is the text of whatever has a fault.
     """
-    carried = [name for name in pages.columns if name != "body"]
     parsed = J.with_document(pages).withColumn("element", J.as_array(F.col("document")))
-    page_reason = F.when(F.isnull("document"), "bad_json").when(F.isnull("element"), "not_array")
+    is_array = F.isnotnull("element")
+    page_reason = F.when(F.isnull("document"), "bad_json").otherwise("not_array")
     # A parsed value prints 5.0 as 5, so the text of a faulty element comes from the body itself.
-    texts = F.when(F.isnotnull("element"), F.from_json("body", "array<string>")).alias("text")
+    texts = [F.when(is_array, F.from_json("body", "array<string>")).alias("text")] if keep_text else []
     elements = parsed.select(
-        *carried, "element", texts, page_reason.alias("page_reason"), F.expr("if(element IS NULL, body, NULL) AS body")
-    ).select(*carried, "page_reason", "body", F.posexplode_outer(F.arrays_zip("element", "text")).alias("place", "item"))
-
-    element, text = F.col("item.element"), F.col("item.text")
-    fault = F.when(F.isnotnull("page_reason"), fault_of(F.col("page_reason"))).when(
-        F.isnotnull("place"), schema.fault(element)
-    )
-    shown = F.when(J.is_string(element) | text.isNull(), F.to_json(element)).otherwise(text)
-    return elements.withColumn("fault", fault).select(
-        *carried,
+        *pages.drop("body").columns,
+        F.when(~is_array, fault_of(page_reason)).alias("page_fault"),
+        F.when(~is_array, F.col("body")).alias("page_text"),
+        F.arrays_zip("element", *texts).alias("items"),
+    ).select("*", F.posexplode_outer("items").alias("place", "item"))
+
+    element, is_element = F.col("item.element"), F.isnotnull("place")
+    judged = elements.withColumn("fault", F.when(is_element, schema.fault(element)).otherwise(F.col("page_fault")))
+    return judged.select(
+        *pages.drop("body").columns,
         F.zeroifnull(F.col("place") + 1).alias("record_no"),
-        F.when(F.isnull("fault") & F.isnotnull("place"), schema.convert(element)).alias("record"),
+        F.when(is_element & F.isnull("fault"), schema.convert(element)).alias("record"),
         "fault",
-        F.when(F.isnotnull("fault"), F.coalesce("body", shown)).alias("json"),
+        *([_faulty_text().alias("json")] if keep_text else []),
     )
 
 
@@ -101,3 +105,10 @@ def rejected(checked: DataFrame, schema: RecordSchema = SALE) -> DataFrame:
     reason = F.when(too_long, "out_of_range").otherwise(F.col("fault.reason"))
     described = faulty.select("*", reason.alias("reason"), "fault.field_name")
     return described.drop("record", "fault", "_shortened", "document")
+
+
+def _faulty_text() -> Column:
+    """Strings and nulls lose their JSON form when read as text, so those are printed anew."""
+    element, text = F.col("item.element"), F.col("item.text")
+    element_text = F.when(J.is_string(element) | text.isNull(), F.to_json(element)).otherwise(text)
+    return F.when(F.isnotnull("fault"), F.coalesce("page_text", element_text))

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.sales import quality, reports
+from tallyworks.plans.sales import quality, reports, staging
 from tallyworks.plans.sales.daily_load import load_days
-from tallyworks.plans.sales.extraction import extract
-from tallyworks.plans.sales.pages import current_pages, days_in, sales_of
+from tallyworks.plans.sales.extraction import classify_answers, extract, scan_pages
+from tallyworks.plans.sales.pages import current_pages, days_in, page_file_name, sales_of, staged_file_name
 from tallyworks.sources.catalog import read_table
 from tallyworks.sources.sales_service import PAGE, RecordedSalesService
-from tallyworks.sources.scratch import scratch_dir
+from tallyworks.sources.scratch import Scratch, scratch_dir
 from tallyworks.sources.table import Table
 
 # A replay contacts no service, so it needs no secret.
@@ -21,13 +21,39 @@ LOAD_REPORT = (
 )
 
 
+def sales_page_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request every page of the log on its own, and show which answers give a page and which do not."""
+    feed = read_table(spark, data_dir, "sale_feed")
+    return classify_answers(RecordedSalesService(feed).fetch(feed.select(*PAGE).distinct(), REPLAY_TOKEN)).drop("body")
+
+
+def sales_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages that an extraction would save, without touching a zone."""
+    feed = read_table(spark, data_dir, "sale_feed")
+    answers, _ = scan_pages(spark, RecordedSalesService(feed), days_in(feed), REPLAY_TOKEN, Scratch(spark, "pages"))
+    return answers.where("stop_reason IS NULL").select(*PAGE, "records")
+
+
+def sales_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each page of the log belongs in the raw zone and in the staging zone."""
+    pages = read_table(spark, data_dir, "sale_feed").select(*PAGE).distinct()
+    return pages.withColumns({"raw_file": page_file_name(), "staged_file": staged_file_name(page_file_name())})
+
+
 def extract_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the raw zone from the log, and report each day's pages and why it ended."""
     feed = read_table(spark, data_dir, "sale_feed")
     if not (days := days_in(feed)):
         return spark.createDataFrame([], EXTRACTION_REPORT)
-    raw_dir = f"{output_dir or scratch_dir(spark, 'sales')}/raw"
-    return extract(spark, RecordedSalesService(feed, REPLAY_TOKEN), days, raw_dir, token=REPLAY_TOKEN).drop("replaced")
+    service, base_dir = RecordedSalesService(feed, REPLAY_TOKEN), output_dir or scratch_dir(spark, "sales")
+    return extract(spark, service, days, f"{base_dir}/raw", token=REPLAY_TOKEN).drop("replaced")
+
+
+def sales_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the raw zone from the log, and return its files with their content."""
+    base_dir = output_dir or scratch_dir(spark, "sales")
+    extract_sales(spark, data_dir, base_dir)
+    return staging.read_raw(spark, f"{base_dir}/raw")
 
 
 def sales_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,8 +61,20 @@ def sales_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None
     feed = read_table(spark, data_dir, "sale_feed")
     if not (days := days_in(feed)):
         return spark.createDataFrame([], LOAD_REPORT)
-    base_dir = output_dir or scratch_dir(spark, "sales")
-    return load_days(spark, RecordedSalesService(feed, REPLAY_TOKEN), days, base_dir, token=REPLAY_TOKEN)
+    service, base_dir = RecordedSalesService(feed, REPLAY_TOKEN), output_dir or scratch_dir(spark, "sales")
+    return load_days(spark, service, days, base_dir, token=REPLAY_TOKEN).drop("replaced")
+
+
+def sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales of each page's latest response that fit the schema, as typed rows."""
+    return sales_of(current_pages(read_table(spark, data_dir, "sale_feed")).select(*PAGE, "body"))
+
+
+def sales_avro_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write those sales as an Avro file per page, and return the files read back."""
+    zone_dir = output_dir or scratch_dir(spark, "sales")
+    staging.export_sound_records(current_pages(read_table(spark, data_dir, "sale_feed")), zone_dir)
+    return staging.read_staged(spark, zone_dir)
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,24 +102,20 @@ def sales_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales that the feed delivered more than once."""
-    return quality.repeated_sales(_sales(spark, data_dir))
+    return quality.repeated_sales(sales_records(spark, data_dir))
 
 
 def sales_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all sales in one table by purchase day, and summarize it."""
-    table = reports.compact_sales(spark, _sales(spark, data_dir), output_dir or scratch_dir(spark, "sales"))
+    table = reports.compact_sales(spark, sales_records(spark, data_dir), output_dir or scratch_dir(spark, "sales"))
     return reports.purchase_days(table.read())
 
 
 def sales_daily_top_products(spark: SparkSession, data_dir: str, ranks: int = 5) -> DataFrame:
     """Rank each day's best-selling products by revenue."""
-    return reports.top_products(_sales(spark, data_dir), ranks)
+    return reports.top_products(sales_records(spark, data_dir), ranks)
 
 
 def sales_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """Find the clients and products that dominate the feed, with approximate counts."""
-    return reports.heavy_hitters(_sales(spark, data_dir), share=share, error=share / 10)
-
-
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_of(current_pages(read_table(spark, data_dir, "sale_feed")))
+    return reports.heavy_hitters(sales_records(spark, data_dir), share=share, error=share / 10)

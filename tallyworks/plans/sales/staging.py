@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions import json_values as J
 from tallyworks.functions.records import RecordSchema
-from tallyworks.plans.sales.pages import SALE, check_pages
-from tallyworks.sources.avro import avro_reader, write_avro_files, write_empty_avro_files
-from tallyworks.sources.scratch import Scratch, materialize
+from tallyworks.plans.sales.pages import SALE, check_pages, days_in, page_file_name, staged_file_name
+from tallyworks.sources.avro import avro_reader, writing_avro_files
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.zones import Days, Zone, checked_days, each_day
 
 log = logging.getLogger(__name__)
@@ -31,24 +32,29 @@ def stage(
         raise ValueError(f"the raw and staging folders overlap: {raw.root}, {staging.root}")
     days = _days_of(raw, days)
 
-    with Scratch(spark, "staging") as scratch, staging.draft() as draft:
-        checked = scratch.save(check_pages(_raw_files(spark, raw, days), schema).drop("json"))
-        report = materialize(_day_report(checked, days), "staging-report")
+    avro_name = F.concat_ws("/", "sale_date", staged_file_name("file_name"))
+    checked = check_pages(_raw_files(spark, raw, days).withColumn("name", avro_name), schema, keep_text=False)
+    # One pass reads, checks and writes every file, without a shuffle; only sound days are then published.
+    with staging.draft() as draft:
+        report = materialize(_day_report(writing_avro_files(checked, schema, draft.uri), days), "staging-report")
         outcomes = report.collect()
-        for day in outcomes:
-            if not day.staged:
-                log.warning("sales of %s not staged: %d faults, first %s", day.sale_date, day.faults, day.first_fault)
-
-        sound = [day for day in outcomes if day.staged]
-        sound_days = [day.sale_date for day in sound]
-        avro_name = F.concat_ws("/", "sale_date", F.regexp_replace("file_name", r"\.json\z", ".avro"))
-        rows = checked.where(F.col("sale_date").isin(sound_days)).withColumn("name", avro_name)
-        if any(day.records_staged for day in sound):
-            write_avro_files(rows.where("record_no > 0"), schema, draft)
-        if any(day.empty_files for day in sound):
-            write_empty_avro_files(rows.where("record_no = 0").select("name"), schema, draft)
-        staging.publish(draft, sound_days)
-    return report.drop("empty_files")
+        staging.publish(draft, [day.sale_date for day in outcomes if day.staged])
+    for day in outcomes:
+        if not day.staged:
+            log.warning("sales of %s not staged: %d faults, first %s", day.sale_date, day.faults, day.first_fault)
+    return report
+
+
+def export_sound_records(pages: DataFrame, zone_dir: str, schema: RecordSchema = SALE) -> None:
+    """Replace the days of ``(sale_date, page, body)`` rows with an Avro file per page.
+
+    Unlike ``stage``, this leaves out faulty records instead of failing their day.
+    """
+    zone = Zone(pages.sparkSession, zone_dir)
+    named = pages.select("sale_date", page_file_name("avro").alias("name"), "body")
+    with zone.draft() as draft:
+        written = writing_avro_files(check_pages(named, schema, keep_text=False), schema, draft.uri)
+        zone.publish(draft, days_in(written))
 
 
 def read_raw(spark: SparkSession, raw_dir: str, days: Days | None = None) -> DataFrame:
@@ -57,6 +63,13 @@ def read_raw(spark: SparkSession, raw_dir: str, days: Days | None = None) -> Dat
     return _raw_files(spark, zone, _days_of(zone, days))
 
 
+def scan_raw(spark: SparkSession, raw_dir: str, days: Days | None = None) -> DataFrame:
+    """``(sale_date, file_name, is_json, records)`` for each raw file; only an array has records."""
+    records = F.array_size(J.as_array(F.col("document"))).cast("bigint")
+    parsed = J.with_document(read_raw(spark, raw_dir, days))
+    return parsed.select("sale_date", "file_name", F.isnotnull("document").alias("is_json"), records.alias("records"))
+
+
 def read_staged(
     spark: SparkSession, staging_dir: str, days: Days | None = None, schema: RecordSchema = SALE
 ) -> DataFrame:
@@ -66,15 +79,15 @@ def read_staged(
     # A file holds one page, so this window is no larger than a response.
     in_file = Window.partitionBy("sale_date", "file_name").orderBy("split_start", "read_order")
     return records.withColumn("read_order", F.monotonically_increasing_id()).select(
-        "sale_date", "file_name", F.row_number().over(in_file).alias("record_no"), "content.*"
+        "sale_date", "file_name", F.row_number().over(in_file).alias("record_no"), "row.*"
     )
 
 
 def list_files(spark: SparkSession, zone_dir: str, extension: str, days: Days | None = None) -> DataFrame:
     """``(sale_date, file_name, bytes)`` for each file with this extension, without opening any."""
     zone = Zone(spark, zone_dir)
-    files = zone.read(spark.read.format("binaryFile").schema("length bigint"), extension, _days_of(zone, days))
-    return files.select("sale_date", "file_name", F.col("content.length").alias("bytes"))
+    files = zone.read(spark.read.format("binaryFile"), extension, _days_of(zone, days))
+    return files.select("sale_date", "file_name", F.col("row.length").alias("bytes"))
 
 
 def _days_of(zone: Zone, days: Days | None) -> list[date]:
@@ -82,14 +95,14 @@ def _days_of(zone: Zone, days: Days | None) -> list[date]:
 
 
 def _raw_files(spark: SparkSession, zone: Zone, days: list[date]) -> DataFrame:
-    files = zone.read(spark.read.format("text").schema("value string").option("wholetext", True), "json", days)
-    return files.select("sale_date", "file_name", F.try_validate_utf8("content.value").alias("body"))
+    files = zone.read(spark.read.format("binaryFile"), "json", days)
+    body = F.try_validate_utf8(F.col("row.content").cast("string"))
+    return files.select("sale_date", "file_name", body.alias("body"))
 
 
 def _day_report(checked: DataFrame, days: list[date]) -> DataFrame:
     found = checked.groupBy("sale_date").agg(
         F.expr("count_if(record_no <= 1) AS files"),
-        F.expr("count_if(record_no = 0) AS empty_files"),
         F.expr("count_if(record_no > 0) AS records"),
         F.count("fault").alias("faults"),
         F.min(F.when(F.isnotnull("fault"), F.struct("file_name", "record_no", "fault.*"))).alias("first_fault"),
@@ -102,5 +115,4 @@ def _day_report(checked: DataFrame, days: list[date]) -> DataFrame:
         "if(faults = 0, records, 0) AS records_staged",
         "faults",
         "first_fault",
-        "empty_files",
     )

@@ -1,48 +1,123 @@
-"""Avro files with an exact schema, name and row order, encoded by Spark's own Avro support."""
+"""Avro files with an exact name, schema and row order.
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+Spark reads them. Its writer, though, can reach one named file per page only through a shuffle,
+a folder per page and two renames of every file, which costs several times the rest of staging.
+So the task that checked a page writes its file too, encoding a whole Arrow batch at a time.
+"""
+
+import hashlib
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tallyworks.functions.records import RecordSchema
-from tallyworks.session import shuffle_partitions
-from tallyworks.sources.location import Location
-from tallyworks.sources.named_files import name_part_files, write_files
+from tallyworks.sources.named_files import TaskFiles
 
 # The class ships with Spark; only the short name "avro" needs the separate spark-avro package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
-
-# Tasks move their own output into place. The default leaves one rename per file to the end of
-# the job, to hide partial output; a draft folder is hidden anyway.
-TASK_COMMITS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
-# On a mounted disk Hadoop writes a checksum file beside each file, which renaming would orphan.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+MAGIC = b"Obj\x01"
 
 
 def avro_reader(spark: SparkSession, schema: RecordSchema) -> DataFrameReader:
     return spark.read.format(AVRO_FORMAT).schema(schema.spark_type)
 
 
-def write_avro_files(records: DataFrame, schema: RecordSchema, draft: Location) -> None:
-    """Write ``(name, record_no, record)`` rows to ``<draft>/<name>``, each file in record order."""
-    keyed = records.withColumn("_file", F.sha1("name"))
-    ordered = keyed.repartition(shuffle_partitions(records.sparkSession), "_file").sortWithinPartitions(
-        "_file", "record_no"
-    )
-    _writer(ordered.select("_file", "record.*"), schema, draft).partitionBy("_file").save(f"{draft}/_parts")
-    parts = keyed.select(F.concat(F.lit("_parts/_file="), "_file").alias("part_folder"), "name")
-    name_part_files(parts.distinct(), draft.uri)
+def writing_avro_files(rows: DataFrame, schema: RecordSchema, folder: str) -> DataFrame:
+    """Pass ``rows`` on without ``name`` and ``record``, writing each record to ``<folder>/<name>``.
+
+    The files are written when the result is computed. The rows of one name must follow each
+    other within a partition, as they do straight after ``explode``. A null record is left out,
+    but still gets its file.
+    """
+    schema_json, passed_on = schema.json, rows.drop("name", "record").schema
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marker = hashlib.blake2b(schema_json.encode(), digest_size=16).digest()
+        header, output = _header(schema_json) + marker, TaskFiles(folder)
+        for batch in batches:
+            for name, block in _blocks(batch, json.loads(schema_json)):
+                if name != output.name:
+                    output.start(name)
+                    output.write(header)
+                if block:
+                    output.write(block + marker)
+            yield batch.select(passed_on.names)
+        output.finish()
+
+    return rows.mapInArrow(write, passed_on)
+
+
+def _header(schema_json: str) -> bytes:
+    entries = [("avro.schema", schema_json), ("avro.codec", "null")]
+    metadata = pa.array([entries], pa.map_(pa.string(), pa.string()))
+    return MAGIC + _encode(metadata, {"type": "map", "values": "string"})[0].as_py()
+
+
+def _blocks(batch: pa.RecordBatch, record_type: dict) -> Iterator[tuple[str, bytes | None]]:
+    """A data block for each run of rows with the same name; None for a run without records."""
+    runs = pc.run_end_encode(batch["name"])
+    records_so_far = np.cumsum(batch["record"].is_valid().to_numpy(zero_copy_only=False))
+    offsets = np.append(0, records_so_far[runs.run_ends.to_numpy() - 1])
+    counts, data = _joined(offsets, _encode(batch["record"].drop_null(), record_type))
+    blocks = pc.if_else(pc.greater(counts, 0), _concat(_integers(counts), _sized(data)), None)
+    return zip(runs.values.to_pylist(), blocks.to_pylist())
+
+
+def _encode(values: pa.Array, avro_type: str | list | dict) -> pa.Array:
+    """The binary encoding of each value, for the types that ``RecordSchema`` accepts."""
+    match avro_type:
+        case "int" | "long":
+            return _integers(values)
+        case "string":
+            return _sized(values.cast(pa.binary()))
+        case "boolean":
+            return pc.if_else(values, b"\1", b"\0")
+        case "float" | "double":
+            return values.view(pa.binary(values.type.byte_width)).cast(pa.binary())
+        case ["null", other] | [other, "null"]:
+            branch = pc.if_else(values.is_valid(), avro_type.index(other), avro_type.index("null"))
+            return _concat(_integers(branch), pc.if_else(values.is_valid(), _encode(values, other), b""))
+        case {"type": "enum", "symbols": symbols}:
+            return _integers(pc.index_in(values, pa.array(symbols)))
+        case {"type": "record", "fields": fields}:
+            return _concat(*(_encode(values.field(field["name"]), field["type"]) for field in fields))
+        case {"type": "array", "items": items}:
+            return _collections(values.offsets, _encode(values.values, items))
+        case {"type": "map", "values": items}:
+            return _collections(values.offsets, _concat(_encode(values.keys, "string"), _encode(values.items, items)))
+    return _encode(values, avro_type["type"])
+
+
+def _integers(values: pa.Array) -> pa.Array:
+    """Zigzag integers of variable length: seven bits to a byte, the eighth set if more follow."""
+    signed = values.fill_null(0).to_numpy().astype(np.int64)
+    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    shifts = np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    rest = zigzag[:, None] >> shifts
+    needed = (rest > 0) | (shifts == 0)
+    data = np.where(rest > 127, rest | 128, rest).astype(np.uint8)[needed]
+    offsets = np.append(0, np.cumsum(needed.sum(axis=1))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _sized(data: pa.Array) -> pa.Array:
+    return _concat(_integers(pc.binary_length(data)), data)
+
+
+def _collections(offsets: pa.Array, items: pa.Array) -> pa.Array:
+    counts, data = _joined(offsets, items)
+    return _concat(_integers(counts), data, pc.if_else(pc.greater(counts, 0), b"\0", b""))
 
 
-def write_empty_avro_files(names: DataFrame, schema: RecordSchema, draft: Location) -> None:
-    """Write a file with the schema and no records for each ``name`` row."""
-    no_records = names.limit(0).select(F.lit(None).cast(schema.spark_type).alias("record")).select("record.*")
-    template = draft / "_empty"
-    _writer(no_records, schema, draft).save(template.uri)
-    (part,) = (name for name in template.names() if name.startswith("part-"))
-    write_files(names.withColumn("content", F.lit((template / part).read_bytes())), draft.uri)
+def _joined(offsets: pa.Array | np.ndarray, items: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The number and the bytes of the items between each offset and the next."""
+    groups = pa.ListArray.from_arrays(offsets, items)
+    return groups.value_lengths(), pc.binary_join(groups, b"")
 
 
-def _writer(rows: DataFrame, schema: RecordSchema, draft: Location) -> DataFrameWriter:
-    options = {**TASK_COMMITS, **(NO_CHECKSUM_FILES if draft.is_mounted else {})}
-    return rows.write.format(AVRO_FORMAT).options(avroSchema=schema.json, compression="uncompressed", **options)
+def _concat(*parts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")

@@ -1,13 +1,13 @@
-"""Files with exact names, made by tasks.
+"""Files with exact names, written by tasks.
 
-Spark's writers choose their own file names. Where the name carries meaning, tasks write or rename
-the files themselves, so no list of files is ever collected. A retried task finds or makes the
-same files again.
+Spark's writers choose their own file names. Where the name carries meaning, tasks write the files
+themselves, so no list of files is ever collected. A file gets its name only once it is complete,
+and a retried task simply writes it again.
 """
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,61 +18,56 @@ from pyspark.sql import functions as F
 ARROW_SCHEMES = {"s3a": "s3"}
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each ``(name, content)`` row to ``<folder>/<name>``, complete or not at all."""
-
-    def write(target: _TaskFolder, name: str, content: bytes) -> None:
-        partial = target.prepared(f"_partial/{uuid.uuid4().hex}")
-        with target.system.open_output_stream(partial, compression=None) as stream:
-            stream.write(content)
-        target.system.move(partial, target.prepared(name))
-
-    _for_each_row(files.select("name", F.col("content").cast("binary")), folder, write)
-
-
-def name_part_files(parts: DataFrame, folder: str) -> None:
-    """For each ``(part_folder, name)`` row, rename the one file that Spark wrote there to ``name``."""
-
-    def rename(target: _TaskFolder, part_folder: str, name: str) -> None:
-        final = target.prepared(name)
-        try:
-            listed = target.system.get_file_info(fs.FileSelector(f"{target.root}/{part_folder}"))
-            (part,) = (entry.path for entry in listed if entry.base_name.startswith("part-"))
-            target.system.move(part, final)
-        except (ValueError, FileNotFoundError):
-            if not target.system.get_file_info(final).is_file:
-                raise
-
-    _for_each_row(parts.select("part_folder", "name"), folder, rename)
+class TaskFiles:
+    """Writes files below a qualified Hadoop path, one after another, from a Python task."""
 
-
-class _TaskFolder:
-    """A qualified Hadoop path as seen from a Python task."""
-
-    def __init__(self, uri: str):
-        scheme, _, rest = uri.partition(":")
+    def __init__(self, folder: str):
+        scheme, _, rest = folder.partition(":")
         if scheme == "file":
-            self.system, self.root = fs.LocalFileSystem(), rest
+            self._system, self._root = fs.LocalFileSystem(), rest
         else:
-            self.system, self.root = fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
-        self._made: set[str] = set()
-
-    def prepared(self, name: str) -> str:
+            uri = f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+            self._system, self._root = fs.FileSystem.from_uri(uri)
+        self._folders: set[str] = set()
+        self._partial = f"_partial/{uuid.uuid4().hex}"
+        self._stream: pa.NativeFile | None = None
+        self.name: str | None = None
+
+    def start(self, name: str) -> None:
+        """Finish the current file and begin the one at the relative path ``name``."""
+        self.finish()
+        self._stream = self._system.open_output_stream(self._prepared(self._partial), compression=None)
+        self.name = name
+
+    def write(self, content: bytes) -> None:
+        self._stream.write(content)
+
+    def finish(self) -> None:
+        if self.name is not None:
+            self._stream.close()
+            self._system.move(self._prepared(self._partial), self._prepared(self.name))
+            self.name = None
+
+    def _prepared(self, name: str) -> str:
         """The full path of ``name``, with its parent folder in place."""
-        path = f"{self.root}/{name}"
-        parent = posixpath.dirname(path)
-        if parent not in self._made:
-            self.system.create_dir(parent)
-            self._made.add(parent)
+        path = f"{self._root}/{name}"
+        if (parent := posixpath.dirname(path)) not in self._folders:
+            self._system.create_dir(parent)
+            self._folders.add(parent)
         return path
 
 
-def _for_each_row(rows: DataFrame, folder: str, action: Callable[..., None]) -> None:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _TaskFolder(folder)
-        for batch in batches:
-            for row in batch.to_pylist():
-                action(target, **row)
-            yield pa.record_batch({"files": [batch.num_rows]})
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each ``(name, content)`` row to ``<folder>/<name>``."""
 
-    rows.mapInArrow(run, "files bigint").write.format("noop").mode("append").save()
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        output = TaskFiles(folder)
+        for batch in batches:
+            for file in batch.to_pylist():
+                output.start(file["name"])
+                output.write(file["content"])
+            yield batch.select(["name"])
+        output.finish()
+
+    written = files.select("name", F.col("content").cast("binary")).mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()

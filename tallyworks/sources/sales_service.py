@@ -26,6 +26,9 @@ class SalesService(Protocol):
     first_window: int
     """How many pages of a day to request before anything is known about its length."""
 
+    window_growth: int
+    """How many times as far to go whenever a day turns out to be longer."""
+
     def fetch(self, requests: DataFrame, token: str) -> DataFrame:
         """Add ``status`` and ``body`` to ``(sale_date, page)`` rows; a failed request has a null status."""
 
@@ -54,6 +57,7 @@ class HttpSalesService:
     base_url: str
     connections: int = 16
     first_window: int = 4
+    window_growth: int = 2
     timeout_seconds: float = 30.0
     attempts: int = 3
     backoff_seconds: float = 1.0
@@ -86,12 +90,14 @@ class HttpSalesService:
 class RecordedSalesService:
     """Replays a response log: a request gets its page's latest response, or 404 if there is none.
 
-    With ``accepted_token`` set, any other token is answered with 401, as by the live service.
+    Every window scans the log, while a needless request costs little, so windows grow fast. With
+    ``accepted_token`` set, any other token is answered with 401, as by the live service.
     """
 
     responses: DataFrame
     accepted_token: str | None = field(default=None, repr=False)
-    first_window: int = 512
+    first_window: int = 256
+    window_growth: int = 16
 
     def fetch(self, requests: DataFrame, token: str) -> DataFrame:
         if self.accepted_token not in (None, token):

@@ -41,6 +41,7 @@ class BatchId(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
@@ -50,12 +51,16 @@ class _Version:
 
 
 class Table:
-    """A stored table. Without a declared ``schema`` it takes that of the rows written to it."""
+    """A stored table.
+
+    Without a declared ``schema`` it takes that of the rows written to it, and without
+    ``partition_by`` it keeps the partitioning that it has.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: str | None = None):
         self.spark = spark
         self.location = Location(spark, path)
-        self.partition_by = partition_by
+        self.partition_by = partition_by or self._latest().partition_by
         self._declared = StructType.fromDDL(schema) if schema else None
 
     def exists(self) -> bool:
@@ -66,7 +71,7 @@ class Table:
         if self._declared is None:
             raise ValueError(f"creating {self.location} needs a declared schema")
         if not self.exists():
-            self._publish(_Version(1, self._declared.jsonValue()))
+            self._advance(_Version(), self._declared, None)
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not affect the returned DataFrame."""
@@ -107,6 +112,8 @@ class Table:
         version = self._latest()
         if version.includes(batch):
             return
+        if version.folders and version.partition_by != self.partition_by:
+            raise ValueError(f"{self.location} is partitioned by {version.partition_by}, not {self.partition_by}")
         schema = self._schema_of(version) or rows.schema
         dropped = {f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in replacing}
         kept = [folder for folder in version.folders if unquote(folder.rpartition("/")[2]) not in dropped]
@@ -161,7 +168,7 @@ class Table:
 
     def _advance(self, version: _Version, schema: StructType, batch: BatchId | None) -> None:
         version.number += 1
-        version.schema = schema.jsonValue()
+        version.schema, version.partition_by = schema.jsonValue(), self.partition_by
         if batch:
             version.batches[batch.stream] = batch.number
         self._publish(version)

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.session import task_count
 from tallyworks.sources.location import Location
 
 DATASET = "sales"
@@ -55,7 +56,7 @@ class Zone:
         """Read the files with this case-sensitive extension that lie directly in the days' folders.
 
         Returns ``sale_date``, ``file_name``, ``split_start`` (where in the file the reading task
-        began) and the reader's own columns in the struct ``content``.
+        began) and the reader's own columns in the struct ``row``.
         """
         # A day caught in the middle of a swap is read from where it was set aside.
         stored = {name: f"{area}/{name}" for area in (self._swapping, self._current) for name in area.names()}
@@ -66,12 +67,13 @@ class Zone:
         located = files.select(
             F.split(F.substring_index(path, "/", -3), "/").alias("tail"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.struct(*files.columns).alias("content"),
+            F.struct(*files.columns).alias("row"),
         )
         named = located.where(F.get("tail", 0) == DATASET).selectExpr(
-            "try_cast(tail[1] AS date) AS sale_date", "tail[2] AS file_name", "split_start", "content"
+            "try_cast(tail[1] AS date) AS sale_date", "tail[2] AS file_name", "split_start", "row"
         )
-        return named.where("sale_date IS NOT NULL")
+        # Spark packs only a few dozen small files into a task, too few to repay starting one.
+        return named.where("sale_date IS NOT NULL").coalesce(task_count(files.sparkSession))
 
     @contextmanager
     def draft(self) -> Iterator[Location]:
@@ -89,7 +91,7 @@ class Zone:
         self._current.make_folder()
         for interrupted in self._swapping.names():
             self._settle(interrupted, superseded / "interrupted")
-        for day in map(str, days):
+        for day in sorted(map(str, days)):
             new, current = draft / day, self._current / day
             new.make_folder()
             if not current.exists():

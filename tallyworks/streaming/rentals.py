@@ -4,15 +4,14 @@ These jobs keep what they must remember in tables instead of Spark's state store
 watermark, so nothing is lost to lateness, and a hot key is split like in any batch join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.sums import money_sum
 from tallyworks.functions.times import month_of
 from tallyworks.operators.joins import union_all
 from tallyworks.plans.rentals.payments import payment_table, with_month
-from tallyworks.plans.rentals.revenue import category_revenue
+from tallyworks.plans.rentals.revenue import add_up, category_revenue, with_rank
 from tallyworks.sources.table import BatchId, Table
 from tallyworks.streaming.runner import StreamOptions, for_each_batch
 
@@ -40,11 +39,7 @@ def track_category_revenue(
 
     def publish(arrived: DataFrame, batch: BatchId) -> None:
         added = category_revenue(arrived, rental, inventory, film)
-        totals = union_all([table.read(), added]).groupBy("category_name").agg(
-            F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue")
-        )
-        among_categories = Window.orderBy(F.desc("revenue"))
-        table.replace(totals.withColumn("revenue_rank", F.dense_rank().over(among_categories)), batch=batch)
+        table.replace(with_rank(add_up(union_all([table.read(), added]), "category_name")), batch=batch)
 
     return for_each_batch(payments.select("rental_id", "amount").dropna(), publish, options)
 

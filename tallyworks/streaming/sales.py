@@ -16,43 +16,55 @@ from tallyworks.sources.table import BatchId, Table
 from tallyworks.streaming.runner import StreamOptions, for_each_batch
 
 RESPONSE = "sale_date date, page int, response_id bigint"
+RECORDS = f"{RESPONSE}, record_no int, client string, purchase_date string, product string, price int"
+REJECTED = f"{RESPONSE}, record_no int, reason string, field_name string, json string"
+PAGES = f"{RESPONSE}, records_staged bigint, records_rejected bigint, total_price bigint"
 
 
 class StagedSales:
-    """Three tables by ``sale_date`` that hold each page's winning response.
+    """The staged content of each page's winning response.
 
-    ``records`` has its sound sales, ``rejected`` its other elements and ``pages`` its totals.
+    The table ``records`` holds exactly the winners' sound sales, by ``sale_date``. The tables
+    ``pages`` and ``rejected`` are only ever appended to, and are read through their winners.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, columns: str) -> Table:
-            return Table(spark, f"{root}/{name}", f"{RESPONSE}, {columns}", partition_by="sale_date")
+        self._spark = spark
+        self._records = Table(spark, f"{root}/records", RECORDS, partition_by="sale_date")
+        self._rejected = Table(spark, f"{root}/rejected", REJECTED)
+        self._pages = Table(spark, f"{root}/pages", PAGES)
 
-        self.spark = spark
-        self.records = table("records", "record_no int, client string, purchase_date string, product string, price int")
-        self.rejected = table("rejected", "record_no int, reason string, field_name string, json string")
-        self.pages = table("pages", "records_staged bigint, records_rejected bigint, total_price bigint")
+    def records(self) -> DataFrame:
+        return self._records.read()
+
+    def pages(self) -> DataFrame:
+        """Each page's winning response and its totals."""
+        return _newest(self._pages.read())
+
+    def rejected(self) -> DataFrame:
+        """The elements of the winning responses that are not sound sales."""
+        return self._rejected.read().join(self.pages(), [*PAGE, "response_id"], "left_semi")
 
     def merge(self, checked: DataFrame, batch: BatchId) -> None:
         """Take the responses that are newer than their page's stored one.
 
         New pages are appended; only a day in which a stored page is superseded is rewritten.
         """
-        with Scratch(self.spark, "winning-pages") as scratch:
+        with Scratch(self._spark, "winning-pages") as scratch:
             winners, superseding = scratch.save_counting(self._winners(checked), F.isnotnull("stored_id"))
-            days = partition_values(winners.where("stored_id IS NOT NULL"), "sale_date") if superseding else []
-
-            def store(table: Table, rows: DataFrame) -> None:
-                if days:
-                    kept = table.read().where(F.col("sale_date").isin(days)).join(winners, PAGE, "left_anti")
-                    rows = kept.unionByName(rows)
-                table.append(rows, replacing=days, batch=batch)
-
             elements = checked.join(winners, "response_id", "left_semi")
-            contents = [(self.records, accepted(elements)), (self.rejected, rejected(elements))]
-            run_together(self.spark, (partial(store, table, rows) for table, rows in contents))
+            records, days = accepted(elements), []
+            if superseding:
+                days = partition_values(winners.where("stored_id IS NOT NULL"), "sale_date")
+                kept = self.records().where(F.col("sale_date").isin(days)).join(winners, PAGE, "left_anti")
+                records = kept.unionByName(records)
+            appends = [
+                partial(self._records.append, records, replacing=days, batch=batch),
+                partial(self._rejected.append, rejected(elements), batch=batch),
+            ]
+            run_together(self._spark, appends)
             # Last, so that a batch replayed after a stop finds the same winners again.
-            store(self.pages, winners.drop("stored_id"))
+            self._pages.append(winners, batch=batch)
 
     def _winners(self, checked: DataFrame) -> DataFrame:
         responses = checked.groupBy(*PAGE, "response_id").agg(
@@ -60,10 +72,8 @@ class StagedSales:
             F.count("fault").alias("records_rejected"),
             sum_or_zero("record.price").alias("total_price"),
         )
-        latest = F.max(F.struct("response_id", "records_staged", "records_rejected", "total_price"))
-        newest = responses.groupBy(*PAGE).agg(latest.alias("latest")).select(*PAGE, "latest.*")
-        stored = self.pages.read().select(*PAGE, F.col("response_id").alias("stored_id"))
-        return newest.join(stored, PAGE, "left").where("stored_id IS NULL OR response_id > stored_id")
+        stored = self._pages.read().groupBy(*PAGE).agg(F.max("response_id").alias("stored_id"))
+        return _newest(responses).join(stored, PAGE, "left").where("stored_id IS NULL OR response_id > stored_id")
 
 
 def stage_responses(responses: DataFrame, root: str, options: StreamOptions) -> StreamingQuery:
@@ -74,3 +84,8 @@ def stage_responses(responses: DataFrame, root: str, options: StreamOptions) ->
     checked = check_pages(responses.where(F.col("status") == OK).select(*PAGE, "response_id", "body"))
     arrays = checked.where("record_no > 0 OR fault IS NULL")
     return for_each_batch(arrays, StagedSales(responses.sparkSession, root).merge, options)
+
+
+def _newest(responses: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("response_id", "records_staged", "records_rejected", "total_price"))
+    return responses.groupBy(*PAGE).agg(latest.alias("latest")).select(*PAGE, "latest.*")

@@ -69,13 +69,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(result), in_order(expected))
 
 
-def queries_with_sql(*packages: str) -> list:
-    """A test parameter for each query that has a statement of the same name in ``duckdb_sql``."""
+def queries_with_sql(*modules: str) -> list:
+    """A test parameter for each query that has a statement of the same name in the ``duckdb_sql`` beside it."""
     found = []
-    for package in packages:
-        queries, sql = import_module(f"{package}.queries"), import_module(f"{package}.duckdb_sql")
+    for queries in map(import_module, modules):
+        sql = import_module(".duckdb_sql", queries.__package__)
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if hasattr(sql, name.upper()):
+            if query.__module__ == queries.__name__ and hasattr(sql, name.upper()):
                 found.append(pytest.param(query, getattr(sql, name.upper()), id=name))
     return found
 

@@ -4,9 +4,9 @@ import pytest
 
 from tests.support import assert_matches_sql, queries_with_sql
 
-PACKAGES = [f"tallyworks.plans.{area}" for area in ("sales", "rides", "rentals", "packages")]
+MODULES = [f"tallyworks.plans.{area}.queries" for area in ("sales", "rides", "rentals", "packages")]
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql(*PACKAGES))
+@pytest.mark.parametrize(("query", "sql"), queries_with_sql(*MODULES, "tallyworks.plans.rentals.listings"))
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
