@@ -4,8 +4,8 @@ import argparse
 import inspect
 import logging
 import os
-import time
 from collections.abc import Callable, Sequence
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ from tallyworks.streaming.runner import StreamOptions, arriving_files
 log = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 60
+CONNECTIONS = 8
 DATABASE_VARIABLES = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
 
 QUERIES = {
@@ -85,7 +86,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
             cycle()
         except Exception:
             log.exception("refresh failed; the stored statistics stand until the next cycle")
-        time.sleep(options.every)
+        sleep(options.every)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -151,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     extracting.add_argument("--on-error", choices=["stop", "fail"], default="stop")
     for command in (extracting, job("load", _load, "--url", "--base-dir")):
         command.add_argument("--dates", nargs="+", required=True, metavar="YYYY-MM-DD")
-        command.add_argument("--connections", type=int, default=HttpSalesService.connections)
+        command.add_argument("--connections", type=int, default=CONNECTIONS)
 
     command = job("stage", _stage, "--raw-dir", "--staging-dir")
     command.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="default: every day of the raw zone")
@@ -166,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job("restore", _restore, "--export-dir", "--tables-dir")
     command = job("import", _import, "--url", "--table", "--key", "--columns", "--table-dir")
-    command.add_argument("--connections", type=int, default=8)
+    command.add_argument("--connections", type=int, default=CONNECTIONS)
 
     command = job("query", _query, "--data-dir")
     command.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")

@@ -6,6 +6,8 @@ costs n rows and its n² links are never written out. Each step is saved to the
 which keeps plans short and limits what a lost executor can cost.
 """
 
+from collections import deque
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,17 +63,18 @@ def distances_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """
     scratch = Scratch(sources.sparkSession, "distances")
     no_node = F.lit(None).cast(sources.schema["node"].dataType)
-    frontier, found = scratch.save_counting(sources.select("node", no_node.alias("via")))
-    levels = [frontier]
+    frontier, found = scratch.save_counting(sources.select("node", F.lit(0).alias("distance"), no_node.alias("via")))
+    # Without directions, a neighbour that was seen before lies in one of the last two levels.
+    recent = deque([frontier], maxlen=2)
     while found:
-        hubs = memberships.join(frontier, "node", "left_semi").groupBy("hub").agg(F.min("node").alias("via"))
-        # Without directions, a neighbour that was seen before lies in one of the last two levels.
-        seen = (level.select("node", F.lit(True).alias("seen")) for level in levels[-2:])
-        visits = union_all([lookup(memberships, hubs, "hub"), *seen])
-        nodes = visits.groupBy("node").agg(F.min("via").alias("via"), F.max("seen").alias("seen"))
+        hubs = memberships.join(frontier, "node").groupBy("hub")
+        onward = hubs.agg((F.min("distance") + 1).alias("distance"), F.min("node").alias("via"))
+        seen = (level.select("node", F.lit(True).alias("seen")) for level in recent)
+        visits = union_all([lookup(memberships, onward, "hub"), *seen]).groupBy("node")
+        nodes = visits.agg(*(F.min(name).alias(name) for name in ("distance", "via", "seen")))
         frontier, found = scratch.save_counting(nodes.where("seen IS NULL").drop("seen"))
-        levels.append(frontier)
-    return _numbered(levels, "distance", 0).select("node", "distance", "via")
+        recent.append(frontier)
+    return scratch.read_all()
 
 
 def page_rank(memberships: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -128,16 +131,10 @@ def reachable(edges: DataFrame) -> DataFrame:
     pass extends only the paths that the pass before it found.
     """
     scratch = Scratch(edges.sparkSession, "reachable")
-    edges, found = scratch.save_counting(edges.where("source != target").distinct())
-    steps = edges.toDF("target", "next")
-    levels = [edges]
+    frontier, found = scratch.save_counting(edges.where("source != target").distinct().withColumn("depth", F.lit(1)))
+    steps = frontier.selectExpr("source AS target", "target AS next")
     while found:
-        longer = levels[-1].join(steps, "target").where("source != next").selectExpr("source", "next AS target")
-        unseen = longer.distinct().join(union_all(levels), ["source", "target"], "left_anti")
+        longer = frontier.join(steps, "target").selectExpr("source", "next AS target", "depth + 1 AS depth")
+        unseen = longer.where("source != target").distinct().join(scratch.read_all(), ["source", "target"], "left_anti")
         frontier, found = scratch.save_counting(unseen)
-        levels.append(frontier)
-    return _numbered(levels, "depth", 1)
-
-
-def _numbered(levels: list[DataFrame], name: str, first: int) -> DataFrame:
-    return union_all(level.withColumn(name, F.lit(number)) for number, level in enumerate(levels, first))
+    return scratch.read_all()

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of ``rows`` before their texts are parsed or tokenized.
 
-    Only an input with fewer files than there are cores is shuffled; a large one already scans
-    in parallel and stays where it is.
+    Only an input too small to be split among the cores is shuffled; a large one already scans in
+    parallel and stays where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if len(rows.inputFiles()) < cores else rows
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, unique_key) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import json_values as J
-from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.partitioning import spread
 from tallyworks.sources.scratch import Scratch
 
@@ -27,14 +27,12 @@ def key_profile(entries: DataFrame) -> DataFrame:
     scratch = Scratch(entries.sparkSession, "key-profile")
     objects = J.with_document(spread(entries, "entry_id")).where(J.is_object(F.col("document")))
     parents = objects.select("repo", F.lit("").alias("key_path"), F.col("document").alias("nested"))
-    levels, unopened = [], True
+    level, unopened = scratch.save_counting(_members(parents), F.isnotnull("nested"))
+    used = level.where("is_first").groupBy("repo").agg(F.count("*").alias("used"))
     while unopened:
-        level, unopened = scratch.save_counting(_members(parents), F.isnotnull("nested"))
-        levels.append(level)
-        parents = level.where("nested IS NOT NULL")
+        level, unopened = scratch.save_counting(_members(level.where("nested IS NOT NULL")), F.isnotnull("nested"))
 
-    used = levels[0].where("is_first").groupBy("repo").agg(F.count("*").alias("used"))
-    paths = union_all(levels).where("key_path IS NOT NULL")
+    paths = scratch.read_all().where("key_path IS NOT NULL")
     counts = paths.groupBy("repo", "key_path", "json_type").agg(F.count("*").alias("document_count"))
     return lookup(counts, used, "repo").withColumn("document_share", F.expr("document_count / used")).drop("used")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import format_iso_time, parse_iso_time, plus_days
+from tallyworks.operators.joins import lookup
 from tallyworks.plans.rides.store import unique_rides
 
 # The service's limits: days of validity, distance of a ride, and price per unit of distance.
@@ -37,7 +38,7 @@ def outside_validity(rides: DataFrame, drivers: DataFrame) -> DataFrame:
         .when(F.col("ride_ts") < F.col("start"), "before_start")
         .when(F.col("ride_ts") >= F.col("expiry"), "expired")
     )
-    findings = rides.join(validity, "driver_uuid").withColumn("reason", reason).where("reason IS NOT NULL")
+    findings = lookup(rides, validity, "driver_uuid").withColumn("reason", reason).where("reason IS NOT NULL")
     return unique_rides(findings, "driver_uuid", "ride_ts", "reason")
 
 

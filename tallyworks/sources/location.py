@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -58,10 +59,6 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def remove(self) -> None:
-        """Delete recursively. Only for uniquely named work folders that the caller itself created."""
-        self._system.delete(self._path, True)
-
     def read_bytes(self) -> bytes:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
@@ -70,3 +67,22 @@ class Location:
         """Create this file and its parent folders; fails if the file exists."""
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(content)
+
+
+class WorkFolder(Location):
+    """A folder with a new, unique name inside ``parent``. It is the only kind that is ever removed.
+
+    It comes into being with the first file written to it. As a context manager, it goes on exit.
+    """
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent._spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def __enter__(self) -> WorkFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

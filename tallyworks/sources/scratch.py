@@ -12,8 +12,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyworks.sources.location import Location
+from tallyworks.sources.location import Location, WorkFolder
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,21 +39,23 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        self._root = scratch_dir(spark, label)
-        self._saved: list[str] = []
+        self._root = WorkFolder(Location(spark, shared_dir(spark)), label)
+        self._saved: list[WorkFolder] = []
+        self._latest_schema: StructType | None = None
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        Location(self._spark, self._root).remove()
+        self._root.remove()
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return the stored copy."""
-        path = f"{self._root}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        self._saved.append(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        folder = WorkFolder(self._root, "table")
+        rows.write.parquet(folder.uri)
+        self._saved.append(folder)
+        self._latest_schema = rows.schema
+        return self._read([folder])
 
     def save_counting(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
         """Save ``rows`` and, in the same pass, count them or those that meet ``condition``."""
@@ -61,10 +64,17 @@ class Scratch:
         saved = self.save(rows.observe(observation, count.alias("rows")))
         return saved, observation.get["rows"]
 
+    def read_all(self) -> DataFrame:
+        """All saved tables in one scan, for loops in which each step adds rows of the same shape."""
+        return self._read(self._saved)
+
     def release_earlier(self) -> None:
         """Remove all but the latest table, for loops in which each step replaces the one before."""
         while len(self._saved) > 1:
-            Location(self._spark, self._saved.pop(0)).remove()
+            self._saved.pop(0).remove()
+
+    def _read(self, folders: list[WorkFolder]) -> DataFrame:
+        return self._spark.read.schema(self._latest_schema).parquet(*(folder.uri for folder in folders))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -2,15 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.session import task_count
-from tallyworks.sources.location import Location
+from tallyworks.sources.location import Location, WorkFolder
 
 DATASET = "sales"
 DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
@@ -75,15 +74,9 @@ class Zone:
         # Spark packs only a few dozen small files into a task, too few to repay starting one.
         return named.where("sale_date IS NOT NULL").coalesce(task_count(files.sparkSession))
 
-    @contextmanager
-    def draft(self) -> Iterator[Location]:
-        """A new private folder in which to build ``<day>/<files>``; what is left of it is removed."""
-        folder = self.root / f"_drafts/{uuid.uuid4().hex}"
-        folder.make_folder()
-        try:
-            yield folder
-        finally:
-            folder.remove()
+    def draft(self) -> WorkFolder:
+        """A private folder in which to build ``<day>/<files>``, for use in a ``with`` block."""
+        return WorkFolder(self.root / "_drafts", DATASET)
 
     def publish(self, draft: Location, days: Iterable[date]) -> None:
         """Replace each day's folder with the draft's, or with an empty one if the draft has none."""
