@@ -14,6 +14,7 @@ from tallyworks.functions.records import RecordSchema
 from tallyworks.plans.packages import queries as package_queries
 from tallyworks.plans.rentals import listings
 from tallyworks.plans.rentals import queries as rental_queries
+from tallyworks.plans.rentals.normalized import register_views
 from tallyworks.plans.rentals.restore import audit_foreign_keys, restore_database
 from tallyworks.plans.rides import queries as ride_queries
 from tallyworks.plans.rides.statistics import refresh_statistics
@@ -105,15 +106,26 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> int:
     """Copy a database table; the login is read from DATABASE_USER and DATABASE_PASSWORD."""
     login = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
     source = SourceTable(options.url, options.table, options.key, login)
-    return _report(import_table(spark, source, options.columns, options.table_dir, options.connections).read().groupBy().count())
+    table = import_table(spark, source, options.columns, options.table_dir, options.connections)
+    return _report(table.read().agg(F.count("*").alias("rows_imported")))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of tables."""
     query = QUERIES[options.name]
-    result = query(spark, options.data_dir, **dict(_parameter(query, setting) for setting in options.set))
-    if options.output:
-        result.write.parquet(options.output)
+    parameters = dict(_parameter(query, setting) for setting in options.set)
+    _deliver(query(spark, options.data_dir, **parameters), options.output)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run Spark SQL on the rental tables and their normalized views."""
+    register_views(spark, options.data_dir)
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output_dir: str | None) -> None:
+    if output_dir:
+        result.write.parquet(output_dir)
     else:
         result.show(truncate=60)
 
@@ -169,8 +181,11 @@ def _parser() -> argparse.ArgumentParser:
     command = job("import", _import, "--url", "--table", "--key", "--columns", "--table-dir")
     command.add_argument("--connections", type=int, default=CONNECTIONS)
 
-    command = job("query", _query, "--data-dir")
-    command.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    command.add_argument("--output", help="new folder for the whole result as Parquet; default: show its first rows")
+    named = job("query", _query, "--data-dir")
+    named.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    named.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    written = job("sql", _sql, "--data-dir")
+    written.add_argument("statement")
+    for command in (named, written):
+        command.add_argument("--output", help="new folder for the result; default: show its start")
     return parser

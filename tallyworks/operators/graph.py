@@ -6,8 +6,6 @@ costs n rows and its n² links are never written out. Each step is saved to the
 which keeps plans short and limits what a lost executor can cost.
 """
 
-from collections import deque
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,8 @@ from tallyworks.operators.joins import lookup, union_all
 from tallyworks.operators.overlap import overlapping_sets
 from tallyworks.sources.scratch import Scratch, materialize
 
-RANK_STEPS_PER_SAVE = 1
+# Steps within one plan share the shuffles of the routes, which never change.
+RANK_STEPS_PER_SAVE = 5
 ROUTE = ["route", "private"]
 
 
@@ -59,22 +58,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def distances_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """``(node, distance, via)`` for each node reachable from ``sources``, by breadth-first search.
 
-    ``via`` is the lowest neighbour that is one step closer.
+    ``via`` is the lowest neighbour that is one step closer. Whenever half of the graph is done
+    with, that half is dropped, so the many small steps at the end of a search read little.
     """
-    scratch = Scratch(sources.sparkSession, "distances")
+    levels, remainder = Scratch(sources.sparkSession, "distances"), Scratch(sources.sparkSession, "unvisited")
     no_node = F.lit(None).cast(sources.schema["node"].dataType)
-    frontier, found = scratch.save_counting(sources.select("node", F.lit(0).alias("distance"), no_node.alias("via")))
-    # Without directions, a neighbour that was seen before lies in one of the last two levels.
-    recent = deque([frontier], maxlen=2)
+    frontier, found = levels.save_counting(sources.select("node", F.lit(0).alias("distance"), no_node.alias("via")))
+    nodes, done = memberships.select("node").distinct().count(), 0
+    previous = frontier.limit(0)
     while found:
-        hubs = memberships.join(frontier, "node").groupBy("hub")
-        onward = hubs.agg((F.min("distance") + 1).alias("distance"), F.min("node").alias("via"))
-        seen = (level.select("node", F.lit(True).alias("seen")) for level in recent)
-        visits = union_all([lookup(memberships, onward, "hub"), *seen]).groupBy("node")
-        nodes = visits.agg(*(F.min(name).alias(name) for name in ("distance", "via", "seen")))
-        frontier, found = scratch.save_counting(nodes.where("seen IS NULL").drop("seen"))
-        recent.append(frontier)
-    return scratch.read_all()
+        done += found
+        finished = levels.read_all() if 2 * done > nodes else None
+        following, found = levels.save_counting(_next_level(memberships, frontier, previous))
+        previous, frontier = frontier, following
+        if found and finished is not None:
+            memberships, nodes, done = remainder.save(memberships.join(finished, "node", "left_anti")), nodes - done, 0
+            remainder.release_earlier()
+    return levels.read_all()
+
+
+def _next_level(memberships: DataFrame, frontier: DataFrame, previous: DataFrame) -> DataFrame:
+    """Without directions, a neighbour that was seen before lies in one of the last two levels."""
+    hubs = memberships.join(frontier, "node").groupBy("hub")
+    onward = hubs.agg((F.min("distance") + 1).alias("distance"), F.min("node").alias("via"))
+    seen = frontier.union(previous).select("node", F.lit(True).alias("seen"))
+    visits = union_all([lookup(memberships, onward, "hub"), seen]).groupBy("node")
+    nodes = visits.agg(*(F.min(name).alias(name) for name in ("distance", "via", "seen")))
+    return nodes.where("seen IS NULL").drop("seen")
 
 
 def page_rank(memberships: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:

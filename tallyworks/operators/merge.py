@@ -32,6 +32,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], required: Sequenc
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, batch: BatchId | None = None) -> None:
     """Remove the stored rows that match a row of ``keys`` and add ``rows``, in one step.
 
+    This is an upsert without checks, for rows that an aggregation has already made unique.
     If ``keys`` includes the table's partition column, only the partitions it names are rewritten.
     """
     stored = table.read()
@@ -47,8 +48,9 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, batch: BatchId
 
 def insert_missing(table: Table, rows: DataFrame, key: str) -> None:
     """Append one row for each non-null key that the table does not hold yet."""
-    candidates = rows.where(F.isnotnull(key)).dropDuplicates([key])
-    table.append(candidates.join(table.read(), key, "left_anti"))
+    stored = table.read()
+    candidates = rows.select(*stored.columns).where(F.isnotnull(key)).dropDuplicates([key])
+    table.append(candidates.join(stored, key, "left_anti"))
 
 
 def append_with_ids(table: Table, rows: DataFrame, order: Sequence[str], id_column: str = "id") -> None:

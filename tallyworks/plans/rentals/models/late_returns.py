@@ -17,6 +17,7 @@ from tallyworks.sources.table import Table
 
 # A customer's late rate starts from the overall one, weighted as this many rentals.
 PRIOR_RENTALS = 4
+WEIGHT_DIGITS = 5
 
 
 def label_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
@@ -45,7 +46,9 @@ def train(labelled: DataFrame, model: Table) -> None:
                 "label", array_to_vector(F.array(*features)).alias("features")
             )
             regression = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
-            fitted.update(intercept=regression.intercept, weights=regression.coefficients.toArray().tolist())
+            # The last digits depend on the order in which tasks finish.
+            weights = regression.coefficients.toArray().round(WEIGHT_DIGITS).tolist()
+            fitted.update(intercept=round(regression.intercept, WEIGHT_DIGITS), weights=weights)
         model.replace(history.where("customer_id IS NOT NULL"), properties=fitted)
 
 

@@ -1,5 +1,6 @@
 """Customer segments by how recently, how often and how much customers pay."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,7 +16,10 @@ NO_SPREAD = 1e-12
 
 
 def segment_customers(payment: DataFrame, segments: int = 5) -> DataFrame:
-    """Cluster paying customers with k-means on the standardized logarithms of the three measures."""
+    """Cluster paying customers with k-means on the standardized logarithms of the three measures.
+
+    Segments are numbered from 0 by how much their customers pay.
+    """
     paid = payment.where("customer_id IS NOT NULL AND amount > 0").groupBy("customer_id").agg(
         F.max(day_of("payment_date")).alias("last_day"),
         F.count("*").alias("payments"),
@@ -31,7 +35,9 @@ def segment_customers(payment: DataFrame, segments: int = 5) -> DataFrame:
         if count <= 1:
             return points.select("customer_id", *MEASURES, F.lit(0).alias("segment"))
         model = _fit(_with_features(distinct), min(segments, count))
-    return model.transform(_with_features(points)).select("customer_id", *MEASURES, "segment")
+    amounts = [centre[MEASURES.index("total_amount")] for centre in model.clusterCenters()]
+    segment = F.lit(np.argsort(np.argsort(amounts)).tolist())[F.col("cluster")]
+    return model.transform(_with_features(points)).select("customer_id", *MEASURES, segment.alias("segment"))
 
 
 def _standardized(customers: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def _with_features(points: DataFrame) -> DataFrame:
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """An unlucky start can leave a segment empty; another seed is tried only then."""
     for seed in SEEDS:
-        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=0.01)
+        k_means = KMeans(k=segments, weightCol="count", predictionCol="cluster", seed=seed, maxIter=100, tol=0.01)
         model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break

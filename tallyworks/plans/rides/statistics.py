@@ -1,6 +1,7 @@
 """Totals and distributions per driver, and the number of active riders."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.sketches import distinct_sketch, estimate_distinct
 from tallyworks.functions.sums import sum_or_zero
 from tallyworks.functions.times import day_of, month_of
-from tallyworks.operators.merge import insert_missing, upsert
+from tallyworks.operators.merge import insert_missing, replace_keys
 from tallyworks.plans.rides.store import STATISTICS, RideStore, unique_rides
+from tallyworks.session import run_together
 from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.table import Table
 
@@ -36,9 +38,11 @@ def refresh_statistics(store: RideStore, rides: DataFrame) -> DataFrame:
     rejected = Table(store.spark, f"{store.root}/rejected_totals", STATISTICS)
     with Scratch(store.spark, "statistics") as scratch:
         totals, rejections = scratch.save_counting(total_distances(store.rides.read()), unusable)
-        rejected.replace(totals.where(unusable))
-        stored = upsert(store.statistics, totals.where(~unusable), ["driver_id"], required=["total_distance"])
-    log.log(logging.WARNING if rejections else logging.INFO, "stored %d totals, rejected %d", stored, rejections)
+        usable = totals.where(~unusable)
+        upsert = partial(replace_keys, store.statistics, usable.select("driver_id"), usable)
+        run_together(store.spark, [upsert, partial(rejected.replace, totals.where(unusable))])
+    if rejections:
+        log.warning("rejected %d totals with a null key or only null distances", rejections)
     return rejected.read()
 
 

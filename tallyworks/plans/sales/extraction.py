@@ -5,13 +5,12 @@ import os
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import json_values as J
-from tallyworks.operators.joins import union_all
 from tallyworks.plans.sales.pages import days_in, page_file_name
-from tallyworks.sources.named_files import write_files
+from tallyworks.sources.named_files import writing_files
 from tallyworks.sources.sales_service import NOT_FOUND, OK, PAGE, SalesService
 from tallyworks.sources.scratch import Scratch, materialize
 from tallyworks.sources.zones import Days, Zone, checked_days, each_day
@@ -47,49 +46,40 @@ def extract(
     if on_error not in ("stop", "fail"):
         raise ValueError("on_error must be 'stop' or 'fail'")
 
-    with Scratch(spark, "extraction") as scratch:
-        answers, stops = scan_pages(spark, service, days, token, scratch)
-        cut_short = [stop for stop in stops if stop.stop_reason in ("error", "bad_json")]
-        for stop in cut_short:
-            log.warning("sales of %s stopped at page %d: %s", stop.sale_date, stop.page, stop.stop_reason)
-        if cut_short and on_error == "fail":
-            raise ExtractionError(f"incomplete days: {', '.join(str(stop.sale_date) for stop in cut_short)}")
-
-        replaced = [stop.sale_date for stop in stops if (stop.page, stop.stop_reason) != (1, "error")]
-        pages = answers.where("stop_reason IS NULL")
-        with zone.draft() as draft:
-            write_files(pages.select(page_file_name().alias("name"), F.col("body").alias("content")), draft.uri)
-            zone.publish(draft, replaced)
+    with Scratch(spark, "extraction") as scratch, zone.draft() as draft:
+        content = F.when(F.isnull("stop_reason"), F.col("body")).alias("content")
+        answers = scan_pages(spark, service, days, token, scratch)
+        files = answers.select("sale_date", "stop_reason", "records", page_file_name().alias("name"), content)
+        report = materialize(_day_report(writing_files(files, draft.uri)), "extraction-report")
+        outcomes = sorted(report.collect())
 
-        report = answers.groupBy("sale_date").agg(
-            F.count_if(F.isnull("stop_reason")).alias("pages_saved"),
-            F.sum("records").alias("records_saved"),
-            F.max("stop_reason").alias("stop_reason"),
-        )
-        return materialize(report.withColumn("replaced", F.col("sale_date").isin(replaced)), "extraction-report")
+        cut_short = [day for day in outcomes if day.stop_reason in ("error", "bad_json")]
+        for day in cut_short:
+            log.warning("sales of %s stopped at page %d: %s", day.sale_date, day.pages_saved + 1, day.stop_reason)
+        if cut_short and on_error == "fail":
+            raise ExtractionError(f"incomplete days: {', '.join(str(day.sale_date) for day in cut_short)}")
+        zone.publish(draft, [day.sale_date for day in outcomes if day.replaced])
+    return report
 
 
-def scan_pages(
-    spark: SparkSession, service: SalesService, days: list[date], token: str, scratch: Scratch
-) -> tuple[DataFrame, list[Row]]:
-    """Each day's answers up to and including the one that ends it, and those endings by day.
+def scan_pages(spark: SparkSession, service: SalesService, days: list[date], token: str, scratch: Scratch) -> DataFrame:
+    """Each day's answers, up to and including the one that ends it.
 
     A day's length is unknown, yet asking page by page would keep the largest day in one task.
     Pages are therefore requested in growing windows, each spread over many tasks, until the day
-    ends. Each window is saved, so later steps never ask the service again.
+    ends. Each window is saved to ``scratch``, so later steps never ask the service again.
     """
-    windows, stops = [], {}
     first, last = 1, service.first_window
-    while (open_days := [day for day in days if day not in stops]) or not windows:
-        window = scratch.save(classify_answers(service.fetch(_requests(spark, open_days, first, last), token)))
-        windows.append(window)
-        stops.update((stop.sale_date, stop) for stop in _first_stops(window).collect())
+    while True:
+        window = scratch.save(classify_answers(service.fetch(_requests(spark, days, first, last), token)))
+        days = sorted(set(days) - set(days_in(window.where("stop_reason IS NOT NULL"))))
+        if not days:
+            break
         first, last = last + 1, last * service.window_growth
 
-    answers = union_all(windows)
-    one_per_day = F.broadcast(_first_stops(answers).select("sale_date", F.col("page").alias("last_page")))
-    in_range = answers.join(one_per_day, "sale_date").where("page <= last_page").drop("last_page")
-    return in_range, [stops[day] for day in days]
+    answers = scratch.read_all()
+    one_per_day = answers.where("stop_reason IS NOT NULL").groupBy("sale_date").agg(F.min("page").alias("last_page"))
+    return answers.join(F.broadcast(one_per_day), "sale_date").where("page <= last_page").drop("last_page")
 
 
 def classify_answers(answers: DataFrame) -> DataFrame:
@@ -124,6 +114,10 @@ def _requests(spark: SparkSession, days: list[date], first: int, last: int) -> D
     return spark.range(first, last + 1).select(each_day(days), F.col("id").cast("int").alias("page"))
 
 
-def _first_stops(answers: DataFrame) -> DataFrame:
-    stops = answers.where("stop_reason IS NOT NULL").groupBy("sale_date")
-    return stops.agg(F.min("page").alias("page"), F.min_by("stop_reason", "page").alias("stop_reason"))
+def _day_report(answers: DataFrame) -> DataFrame:
+    days = answers.groupBy("sale_date").agg(
+        F.count_if(F.isnull("stop_reason")).alias("pages_saved"),
+        F.sum("records").alias("records_saved"),
+        F.max("stop_reason").alias("stop_reason"),
+    )
+    return days.withColumn("replaced", F.expr("pages_saved > 0 OR stop_reason != 'error'"))

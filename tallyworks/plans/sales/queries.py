@@ -30,7 +30,7 @@ def sales_page_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that an extraction would save, without touching a zone."""
     feed = read_table(spark, data_dir, "sale_feed")
-    answers, _ = scan_pages(spark, RecordedSalesService(feed), days_in(feed), REPLAY_TOKEN, Scratch(spark, "pages"))
+    answers = scan_pages(spark, RecordedSalesService(feed), days_in(feed), REPLAY_TOKEN, Scratch(spark, "pages"))
     return answers.where("stop_reason IS NULL").select(*PAGE, "records")
 
 

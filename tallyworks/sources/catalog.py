@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.location import Location
+from tallyworks.sources.table import Table
+
 SCHEMAS = {
     "sale_feed": "response_id bigint, sale_date date, page int, status int, body string",
     "rides": (
@@ -37,7 +40,11 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, without inferring its schema."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, or else the stored table ``<data_dir>/<name>``."""
+    if not Location(spark, f"{data_dir}/{name}.parquet").exists():
+        stored = Table(spark, f"{data_dir}/{name}", SCHEMAS[name])
+        if stored.exists():
+            return stored.read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -57,17 +57,20 @@ class TaskFiles:
         return path
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each ``(name, content)`` row to ``<folder>/<name>``."""
+def writing_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Pass ``rows`` on without ``name`` and ``content``, writing each content to ``<folder>/<name>``.
+
+    The files are written when the result is computed. A row whose content is null gets none.
+    """
+    passed_on = rows.drop("name", "content").schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         output = TaskFiles(folder)
         for batch in batches:
-            for file in batch.to_pylist():
+            for file in batch.select(["name", "content"]).drop_null().to_pylist():
                 output.start(file["name"])
                 output.write(file["content"])
-            yield batch.select(["name"])
+            yield batch.select(passed_on.names)
         output.finish()
 
-    written = files.select("name", F.col("content").cast("binary")).mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    return rows.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, passed_on)

@@ -21,7 +21,7 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -143,8 +143,9 @@ class Table:
         load = f"load={uuid.uuid4()}"
         rows = rows.to(schema.toNullable())
         if self.partition_by is None:
-            rows.write.parquet(f"{self.location}/{load}")
-            return [load]
+            written = Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.location}/{load}")
+            return [load] if written.get["rows"] else []
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer.parquet(f"{self.location}/{load}")

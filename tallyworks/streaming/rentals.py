@@ -1,6 +1,6 @@
 """Streams of rentals and payments.
 
-These jobs keep what they must remember in tables instead of Spark's state store. That needs no
+These jobs join and total through stored tables instead of Spark's state store. That needs no
 watermark, so nothing is lost to lateness, and a hot key is split like in any batch join.
 """
 
@@ -13,7 +13,7 @@ from tallyworks.operators.joins import union_all
 from tallyworks.plans.rentals.payments import payment_table, with_month
 from tallyworks.plans.rentals.revenue import add_up, category_revenue, with_rank
 from tallyworks.sources.table import BatchId, Table
-from tallyworks.streaming.runner import StreamOptions, for_each_batch
+from tallyworks.streaming.runner import StreamOptions, for_each_batch, without_copies
 
 RENTAL_EVENTS = "rental_id bigint, customer_id bigint, event string, event_time timestamp_ntz"
 OPEN_RENTALS = "customer_id bigint, open_rentals bigint, oldest_rental_id bigint, oldest_rental_date timestamp_ntz"
@@ -79,12 +79,11 @@ def match_payments(
     return for_each_batch(both.withColumn("month", month_of(event_time)), match, options)
 
 
-def track_open_rentals(events: DataFrame, path: str, options: StreamOptions, may_repeat: bool = False) -> StreamingQuery:
+def track_open_rentals(events: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Keep each customer's unreturned rentals at ``path``, from ``checkout`` and ``return`` events.
 
-    A rental is forgotten once both of its events have arrived, in either order, so the state
-    follows the open rentals and not the history. If the source may send an event twice, set
-    ``may_repeat``, at the price of remembering every event.
+    A rental is settled once both of its events have arrived, in either order. With a unique
+    source nothing of it is kept after that, so the state follows the open rentals, not the history.
     """
     spark = events.sparkSession
     customers = Table(spark, path, OPEN_RENTALS)
@@ -104,7 +103,7 @@ def track_open_rentals(events: DataFrame, path: str, options: StreamOptions, may
         customers.replace(holders, batch=batch)
 
     known = events.where("customer_id IS NOT NULL AND event IN ('checkout', 'return')")
-    changes = (known.dropDuplicates(["rental_id", "event"]) if may_repeat else known).selectExpr(
+    changes = without_copies(known, ["rental_id", "event"], options).selectExpr(
         "rental_id", "customer_id", "if(event = 'checkout', event_time, NULL) AS rental_date", "event = 'return' AS returned"
     )
     return for_each_batch(changes, settle, options)

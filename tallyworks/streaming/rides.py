@@ -17,7 +17,7 @@ from tallyworks.plans.rides.statistics import total_distances
 from tallyworks.plans.rides.store import STATISTICS
 from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.table import BatchId, Table
-from tallyworks.streaming.runner import StreamOptions, for_each_batch
+from tallyworks.streaming.runner import StreamOptions, for_each_batch, without_copies
 
 HOURS = "hour_start timestamp_ntz, ride_count bigint, total_distance double, total_price double"
 ENRICHED_RIDES = (
@@ -32,13 +32,13 @@ SHIFTS = (
 
 def track_distances(rides: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Keep each driver's all-time distance current in the table at ``path``."""
-    usable = _once(rides.dropna(subset=["driver_uuid", "distance"]), "driver_uuid", "distance")
+    usable = _once(rides.dropna(subset=["driver_uuid", "distance"]), options, "driver_uuid", "distance")
     return _upsert_changes(total_distances(usable), Table(rides.sparkSession, path, STATISTICS), "driver_id", options)
 
 
 def track_hours(rides: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Keep each clock hour's rides, distance and takings current in the table at ``path``."""
-    unique = _once(rides, "ride_ts", "distance", "price")
+    unique = _once(rides, options, "ride_ts", "distance", "price")
     hours = unique.groupBy(slot_start("ride_ts", 60).alias("hour_start")).agg(
         F.count("*").alias("ride_count"),
         sum_or_zero("distance").alias("total_distance"),
@@ -66,7 +66,7 @@ def enrich_rides(
     def append(arrived: DataFrame, batch: BatchId) -> None:
         table.append(with_people(arrived, drivers, riders, "left").withColumns(details), batch=batch)
 
-    return for_each_batch(_once(rides, "ride_ts", "driver_uuid", "user_uuid"), append, options)
+    return for_each_batch(_once(rides, options, "ride_ts", "driver_uuid", "user_uuid"), append, options)
 
 
 def track_shifts(
@@ -97,12 +97,12 @@ def track_shifts(
             shifts = scratch.save(shifts.withColumn("period", period("shift_start").cast("string")))
             replace_keys(table, near.select(*key).union(shifts.select(*key)), shifts, batch)
 
-    unique = _once(rides.where("driver_uuid IS NOT NULL"), "driver_uuid", "ride_ts", "distance")
+    unique = _once(rides.where("driver_uuid IS NOT NULL"), options, "driver_uuid", "ride_ts", "distance")
     return for_each_batch(unique, merge, options)
 
 
-def _once(rides: DataFrame, *columns: str) -> DataFrame:
-    return rides.select("ride_uuid", *columns).dropDuplicates(["ride_uuid"])
+def _once(rides: DataFrame, options: StreamOptions, *columns: str) -> DataFrame:
+    return without_copies(rides.select("ride_uuid", *columns), ["ride_uuid"], options)
 
 
 def _upsert_changes(totals: DataFrame, table: Table, key: str, options: StreamOptions) -> StreamingQuery:

@@ -34,12 +34,14 @@ class StreamOptions:
 
     Starting again with the same ``checkpoint_dir`` resumes the stream. With ``interval=None`` it
     takes what has arrived and stops. ``state_partitions`` is fixed by the first start and
-    defaults to the session's shuffle partitions.
+    defaults to the session's shuffle partitions. Set ``unique_source`` if no event is ever sent
+    twice; a job that would remember every event to recognize its copies then does not.
     """
 
     checkpoint_dir: str
     interval: str | None = "60 seconds"
     state_partitions: int | None = None
+    unique_source: bool = False
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,6 +50,11 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def without_copies(stream: DataFrame, keys: list[str], options: StreamOptions) -> DataFrame:
+    """Keep the first event with each key, however far apart its copies arrive."""
+    return stream if options.unique_source else stream.dropDuplicates(keys)
+
+
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, BatchId], None], options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:

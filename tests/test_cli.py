@@ -62,12 +62,15 @@ def test_following_rides_once(spark, run, awkward_dir, tmp_path):
     assert_matches_sql(Table(spark, f"{tmp_path}/totals").read(), DRIVER_STATISTICS_REFRESH, awkward_dir)
 
 
-def test_a_restore_reports_on_every_foreign_key(spark, run, awkward_dir, tmp_path):
+def test_a_restore_reports_on_every_foreign_key_and_can_be_queried(spark, run, awkward_dir, tmp_path):
     tables = {name: read_table(spark, awkward_dir, name) for name in restore.TABLES}
     restore.export_database(spark, tables, f"{tmp_path}/export")
     status, lines = run(f"restore --export-dir {tmp_path}/export --tables-dir {tmp_path}/tables")
     assert (status, [json.loads(line)["foreign_key"] for line in lines]) == (0, sorted(restore.FOREIGN_KEYS))
 
+    cli.main(["sql", "SELECT * FROM customer", "--data-dir", f"{tmp_path}/tables", "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == tables["renter"].count()
+
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, run, sample_dir, tmp_path):
     query = f"query top_actors_in_category --data-dir {sample_dir}"

@@ -1,6 +1,7 @@
 """Streams are fed out of order, restarted before every batch, and made to replay every batch."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -120,7 +121,7 @@ def test_payments_match_whichever_side_arrives_first(feed):
 
 @pytest.mark.parametrize("may_repeat", [False, True])
 def test_customers_leave_the_open_rentals_when_they_have_returned_everything(feed, may_repeat):
-    stream = feed(lambda *arguments: rentals.track_open_rentals(*arguments, may_repeat), rentals.RENTAL_EVENTS)
+    stream = feed(lambda events, path, options: rentals.track_open_rentals(events, path, replace(options, unique_source=not may_repeat)), rentals.RENTAL_EVENTS)
     checkouts = [(1, 7, "checkout", NOON), (2, 8, "checkout", NOON), (3, 8, "checkout", NOON)]
     stream.deliver([*checkouts, (4, 8, "return", NOON), (5, None, "checkout", NOON)])
     assert stream.rows() == [(7, 1, 1, NOON), (8, 2, 2, NOON)]

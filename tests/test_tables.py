@@ -99,6 +99,9 @@ def test_a_table_opened_by_its_path_alone_keeps_its_partitioning(spark, frame, t
 def test_insert_missing_keeps_stored_rows_and_adds_each_new_key_once(table, frame):
     insert_missing(table, frame(TOTALS, [("a", 9.0), ("c", 3.0), ("c", 3.0), (None, 4.0)]), "key")
     assert rows_of(table.read()) == [("a", 1.0), ("b", 2.0), ("c", 3.0)]
+    files = sorted(table.read().inputFiles())
+    insert_missing(table, frame(TOTALS, [("c", 3.0)]), "key")
+    assert sorted(table.read().inputFiles()) == files
 
 
 def test_ids_continue_without_gaps_across_appends_and_restarts(spark, tmp_path):
