@@ -57,19 +57,32 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
     """Fetch days of sales into a raw zone; the token is read from AUTH_TOKEN."""
     service = HttpSalesService(options.url, options.connections)
-    return _report(extract(spark, service, options.dates, options.raw_dir, on_error=options.on_error), "NOT replaced")
+    return _report(
+        extract(spark, service, options.dates, options.raw_dir, on_error=options.on_error),
+        "NOT replaced",
+    )
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
     """Convert raw JSON files to Avro."""
-    schema = RecordSchema(Location(spark, options.schema).read_bytes().decode()) if options.schema else SALE
-    return _report(stage(spark, options.raw_dir, options.staging_dir, days=options.dates, schema=schema), "NOT staged")
+    schema = (
+        RecordSchema(Location(spark, options.schema).read_bytes().decode())
+        if options.schema
+        else SALE
+    )
+    return _report(
+        stage(spark, options.raw_dir, options.staging_dir, days=options.dates, schema=schema),
+        "NOT staged",
+    )
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Extract and then stage days of sales."""
     service = HttpSalesService(options.url, options.connections)
-    return _report(load_days(spark, service, options.dates, options.base_dir), "outcome = 'failed' OR NOT replaced")
+    return _report(
+        load_days(spark, service, options.dates, options.base_dir),
+        "outcome = 'failed' OR NOT replaced",
+    )
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,19 +105,27 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep each driver's total distance current from arriving ride files."""
-    stream_options = StreamOptions(options.checkpoint_dir, None if options.once else f"{options.every} seconds")
+    stream_options = StreamOptions(
+        options.checkpoint_dir, None if options.once else f"{options.every} seconds"
+    )
     rides = arriving_files(spark, options.rides, SCHEMAS["rides"])
     track_distances(rides, options.table_dir, stream_options).awaitTermination()
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the rental tables from text exports and check their foreign keys."""
-    return _report(audit_foreign_keys(restore_database(spark, options.export_dir, options.tables_dir)))
+    return _report(
+        audit_foreign_keys(restore_database(spark, options.export_dir, options.tables_dir))
+    )
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> int:
     """Copy a database table; the login is read from DATABASE_USER and DATABASE_PASSWORD."""
-    login = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
+    login = {
+        name: os.environ[variable]
+        for name, variable in DATABASE_VARIABLES.items()
+        if variable in os.environ
+    }
     source = SourceTable(options.url, options.table, options.key, login)
     table = import_table(spark, source, options.columns, options.table_dir, options.connections)
     return _report(table.read().agg(F.count("*").alias("rows_imported")))
@@ -135,7 +156,9 @@ def _parameter(query: Callable, setting: str) -> tuple[str, object]:
     name, _, text = setting.partition("=")
     parameters = dict(list(inspect.signature(query).parameters.items())[2:])
     if name not in parameters:
-        raise SystemExit(f"{query.__name__} has no parameter {name!r}; it has: {', '.join(parameters) or 'none'}")
+        raise SystemExit(
+            f"{query.__name__} has no parameter {name!r}; it has: {', '.join(parameters) or 'none'}"
+        )
     default = parameters[name].default
     return name, (type(default)(text) if isinstance(default, int | float) else text or None)
 
@@ -167,11 +190,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--connections", type=int, default=CONNECTIONS)
 
     command = job("stage", _stage, "--raw-dir", "--staging-dir")
-    command.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="default: every day of the raw zone")
+    command.add_argument(
+        "--dates", nargs="+", metavar="YYYY-MM-DD", help="default: every day of the raw zone"
+    )
     command.add_argument("--schema", help="file with an Avro record schema; default: Sale")
 
     command = job("refresh", _refresh, "--rides", "--store-dir")
-    command.add_argument("--every", type=float, nargs="?", const=REFRESH_SECONDS, metavar="SECONDS", help="repeat")
+    command.add_argument(
+        "--every", type=float, nargs="?", const=REFRESH_SECONDS, metavar="SECONDS", help="repeat"
+    )
 
     command = job("follow", _follow, "--rides", "--table-dir", "--checkpoint-dir")
     command.add_argument("--every", type=int, default=REFRESH_SECONDS, metavar="SECONDS")

@@ -23,11 +23,17 @@ def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
     # The parser stops after the first value. In "[<text>,<hash of text>]" the hash comes second
     # only if the text was one complete value with nothing after it.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    )
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     document = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
     # Filters are not pushed through a generator, so each text is parsed once.
-    return rows.withColumn("_sealed", sealed).withColumn("document", F.explode(F.array(document))).drop("_sealed")
+    return (
+        rows.withColumn("_sealed", sealed)
+        .withColumn("document", F.explode(F.array(document)))
+        .drop("_sealed")
+    )
 
 
 def member(value: str | Column, path: str) -> Column:
@@ -90,7 +96,9 @@ def json_type(value: Column) -> Column:
 def is_empty(value: Column) -> Column:
     """Whether the value is ``[]``, ``{}``, ``""``, ``null``, ``false`` or zero."""
     has_element = F.try_variant_get(value, "$[0]", "variant").isNotNull()
-    return ~has_element & F.to_json(value).isin("[]", "{}", '""', "null", "false", "0", "0.0", "-0.0")
+    return (
+        ~has_element & F.to_json(value).isin("[]", "{}", '""', "null", "false", "0", "0.0", "-0.0")
+    )
 
 
 def contains(value: Column, pattern: object) -> Column:
@@ -101,7 +109,9 @@ def contains(value: Column, pattern: object) -> Column:
     """
     if isinstance(pattern, dict):
         members = as_object(value)
-        parts = [contains(F.try_element_at(members, F.lit(key)), part) for key, part in pattern.items()]
+        parts = [
+            contains(F.try_element_at(members, F.lit(key)), part) for key, part in pattern.items()
+        ]
         return reduce(and_, parts) if parts else members.isNotNull()
     if isinstance(pattern, list):
         elements = as_array(value)

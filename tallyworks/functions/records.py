@@ -23,7 +23,7 @@ PRIMITIVES = {
 
 @dataclass(frozen=True)
 class _Rule:
-    """How one Avro type is stored, why a JSON value does not fit it, and how a fitting one is read."""
+    """How an Avro type is stored, why a JSON value misfits it, and how a fitting one is read."""
 
     spark_type: T.DataType
     reason: Callable[[Column], Column]
@@ -39,7 +39,11 @@ class RecordSchema:
 
     def __init__(self, definition: dict | str):
         definition = json.loads(definition) if isinstance(definition, str) else definition
-        if not isinstance(definition, dict) or definition.get("type") != "record" or not definition.get("fields"):
+        if (
+            not isinstance(definition, dict)
+            or definition.get("type") != "record"
+            or not definition.get("fields")
+        ):
             raise ValueError("the schema must be an Avro record with at least one field")
         self.json = json.dumps(definition)
         self._fields = _field_rules(definition)
@@ -96,7 +100,9 @@ def _reason(value: Column, has_type: Column, inner_reason: Column | None = None)
 def _primitive(accepts: Callable[[Column], Column], spark_type: T.DataType) -> _Rule:
     def reason(value: Column) -> Column:
         if isinstance(spark_type, T.IntegralType):
-            return _reason(value, accepts(value), F.when(value.try_cast(spark_type).isNull(), "out_of_range"))
+            return _reason(
+                value, accepts(value), F.when(value.try_cast(spark_type).isNull(), "out_of_range")
+            )
         return _reason(value, accepts(value))
 
     return _Rule(spark_type, reason, lambda value: value.try_cast(spark_type))
@@ -111,13 +117,17 @@ def _nullable(rule: _Rule) -> _Rule:
 
 def _enum(symbols: list[str]) -> _Rule:
     def reason(value: Column) -> Column:
-        return _reason(value, J.is_string(value), F.when(~J.as_string(value).isin(symbols), "out_of_range"))
+        return _reason(
+            value, J.is_string(value), F.when(~J.as_string(value).isin(symbols), "out_of_range")
+        )
 
     return _Rule(T.StringType(), reason, J.as_string)
 
 
 def _collection_reason(value: Column, items: Column, rule: _Rule) -> Column:
-    return _reason(value, items.isNotNull(), F.get(F.array_compact(F.transform(items, rule.reason)), 0))
+    return _reason(
+        value, items.isNotNull(), F.get(F.array_compact(F.transform(items, rule.reason)), 0)
+    )
 
 
 def _array(rule: _Rule) -> _Rule:
@@ -159,7 +169,9 @@ def _field_rule(field: dict) -> _Rule:
         return F.coalesce(value, F.parse_json(F.lit(json.dumps(field["default"]))))
 
     return _Rule(
-        rule.spark_type, lambda parent: rule.reason(value_in(parent)), lambda parent: rule.convert(value_in(parent))
+        rule.spark_type,
+        lambda parent: rule.reason(value_in(parent)),
+        lambda parent: rule.convert(value_in(parent)),
     )
 
 

@@ -7,7 +7,7 @@ MONEY_TOTAL = "decimal(22,2)"
 
 
 def money_sum(amount: str | Column) -> Column:
-    """The exact sum of amounts, null if all are null. Its type is the same when totals are summed again."""
+    """The exact sum of amounts, null if all are null. Summing totals again keeps the type."""
     return F.sum(amount).cast(MONEY_TOTAL)
 
 

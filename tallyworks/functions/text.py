@@ -12,5 +12,5 @@ def join_names(first: str, separator: str, second: str) -> Column:
 
 
 def words(*texts: str | Column) -> Column:
-    """The lower-cased runs of Unicode letters and numbers in the texts, in order; nulls have none."""
+    """The lower-cased runs of Unicode letters and numbers in the non-null texts, in order."""
     return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(WORD), 0)

@@ -36,7 +36,10 @@ def month_of(time: str | Column) -> Column:
 def slot_start(time: str, minutes: int) -> Column:
     """The start of the ``minutes``-long slot of the day in which ``time`` falls."""
     minute_of_day = F.hour(time) * 60 + F.minute(time)
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
+    return (
+        day_of(time).cast("timestamp_ntz")
+        + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
+    )
 
 
 def plus_days(time: Column, days: Column) -> Column:
@@ -55,11 +58,12 @@ def parse_iso_day(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """A real time written exactly as ``yyyy-MM-ddTHH:mm:ss[.ffffff]``, in the same years; else null."""
+    """Likewise a real time written exactly as ``yyyy-MM-ddTHH:mm:ss[.ffffff]``."""
     return F.when(text.rlike(rf"\A{ISO_DAY}T{ISO_CLOCK}\z"), text.try_cast("timestamp_ntz"))
 
 
 def format_iso_time(time: Column) -> Column:
     """ISO text with six fraction digits, or none if the fraction is zero."""
     text = F.translate(time.cast("string"), " ", "T")
-    return F.when(text.contains("."), F.rpad(text, len("yyyy-MM-ddTHH:mm:ss.ffffff"), "0")).otherwise(text)
+    padded = F.rpad(text, len("yyyy-MM-ddTHH:mm:ss.ffffff"), "0")
+    return F.when(text.contains("."), padded).otherwise(text)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup, union_all
-from tallyworks.operators.overlap import overlapping_sets
+from tallyworks.operators.overlap import identical_sets, overlapping_sets
 from tallyworks.sources.scratch import Scratch, materialize
 
 # Steps within one plan share the shuffles of the routes, which never change.
@@ -25,7 +25,11 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     takes about log n passes even on a long chain.
     """
     lowest = memberships.groupBy("hub").agg(F.min("node").alias("low"))
-    edges = lookup(memberships, lowest, "hub").where("node > low").select(F.col("node").alias("high"), "low")
+    edges = (
+        lookup(memberships, lowest, "hub")
+        .where("node > low")
+        .select(F.col("node").alias("high"), "low")
+    )
     scratch = Scratch(nodes.sparkSession, "components")
     edges, moved = scratch.save_counting(edges.distinct())
     while moved:
@@ -33,9 +37,15 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
         scratch.release_earlier()
 
     stars = edges.select(F.col("high").alias("node"), "low")
-    labels = nodes.join(stars, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
+    labels = nodes.join(stars, "node", "left").select(
+        "node", F.coalesce("low", "node").alias("component")
+    )
     sizes = stars.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("size"))
-    return lookup(labels, sizes, "component", "left").fillna({"size": 1}).select("node", "component", "size")
+    return (
+        lookup(labels, sizes, "component", "left")
+        .fillna({"size": 1})
+        .select("node", "component", "size")
+    )
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -61,19 +71,22 @@ def distances_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     ``via`` is the lowest neighbour that is one step closer. Whenever half of the graph is done
     with, that half is dropped, so the many small steps at the end of a search read little.
     """
-    levels, remainder = Scratch(sources.sparkSession, "distances"), Scratch(sources.sparkSession, "unvisited")
+    levels = Scratch(sources.sparkSession, "distances")
+    remainder = Scratch(sources.sparkSession, "unvisited")
     no_node = F.lit(None).cast(sources.schema["node"].dataType)
-    frontier, found = levels.save_counting(sources.select("node", F.lit(0).alias("distance"), no_node.alias("via")))
-    nodes, done = memberships.select("node").distinct().count(), 0
+    start = sources.select("node", F.lit(0).alias("distance"), no_node.alias("via"))
+    frontier, found = levels.save_counting(start)
     previous = frontier.limit(0)
+    nodes_held = nodes_left = memberships.select("node").distinct().count()
     while found:
-        done += found
-        finished = levels.read_all() if 2 * done > nodes else None
+        if nodes_left < nodes_held / 2:
+            finished = levels.read_all().join(frontier, "node", "left_anti")
+            memberships = remainder.save(memberships.join(finished, "node", "left_anti"))
+            remainder.release_earlier()
+            nodes_held = nodes_left
+        nodes_left -= found
         following, found = levels.save_counting(_next_level(memberships, frontier, previous))
         previous, frontier = frontier, following
-        if found and finished is not None:
-            memberships, nodes, done = remainder.save(memberships.join(finished, "node", "left_anti")), nodes - done, 0
-            remainder.release_earlier()
     return levels.read_all()
 
 
@@ -93,7 +106,7 @@ def page_rank(memberships: DataFrame, iterations: int = 10, damping: float = 0.8
     Nodes and hubs must be of the same type.
     """
     spark = memberships.sparkSession
-    routes = materialize(_neighbour_routes(memberships), "routes")
+    routes = materialize(_neighbour_routes(_without_twin_hubs(memberships)), "routes")
     receivers = routes.where("NOT private OR route = node").drop("times")
 
     def deliver(sent: DataFrame) -> DataFrame:
@@ -107,16 +120,24 @@ def page_rank(memberships: DataFrame, iterations: int = 10, damping: float = 0.8
 
     scores, scratch = degrees.select("node", F.lit(1.0).alias("score")), Scratch(spark, "page-rank")
     for step in range(1, iterations + 1):
-        received = deliver(lookup(shares, scores, "node").withColumn("value", F.col("score") * F.col("share")))
-        scores = received.select("node", ((1 - damping) + damping * F.col("value")).alias("score"))
+        sent = lookup(shares, scores, "node").withColumn("value", F.col("score") * F.col("share"))
+        score = (1 - damping) + damping * F.col("value")
+        scores = deliver(sent).select("node", score.alias("score"))
         if step % RANK_STEPS_PER_SAVE == 0:
             scores = scratch.save(scores)
             scratch.release_earlier()
     return degrees.join(scores, "node")
 
 
+def _without_twin_hubs(memberships: DataFrame) -> DataFrame:
+    """A hub with the same nodes as another adds no link, but would make every pair a repeat."""
+    hubs = identical_sets(memberships.selectExpr("hub AS set_id", "node AS element"), min_size=2)
+    originals = hubs.where("set_id = original").selectExpr("set_id AS hub")
+    return materialize(lookup(memberships, originals, "hub"), "distinct-hubs")
+
+
 def _neighbour_routes(memberships: DataFrame) -> DataFrame:
-    """How many ``times`` each node sends its value along a route, so that each neighbour gets it once.
+    """How many ``times`` a node sends its value along each route to reach every neighbour once.
 
     A hub is a route to all its nodes. Adding up a node's hubs counts the node itself once per
     hub, and a neighbour once per shared hub. A private route into each node takes that surplus
@@ -141,10 +162,18 @@ def reachable(edges: DataFrame) -> DataFrame:
     pass extends only the paths that the pass before it found.
     """
     scratch = Scratch(edges.sparkSession, "reachable")
-    frontier, found = scratch.save_counting(edges.where("source != target").distinct().withColumn("depth", F.lit(1)))
+    frontier, found = scratch.save_counting(
+        edges.where("source != target").distinct().withColumn("depth", F.lit(1))
+    )
     steps = frontier.selectExpr("source AS target", "target AS next")
     while found:
-        longer = frontier.join(steps, "target").selectExpr("source", "next AS target", "depth + 1 AS depth")
-        unseen = longer.where("source != target").distinct().join(scratch.read_all(), ["source", "target"], "left_anti")
+        longer = frontier.join(steps, "target").selectExpr(
+            "source", "next AS target", "depth + 1 AS depth"
+        )
+        unseen = (
+            longer.where("source != target")
+            .distinct()
+            .join(scratch.read_all(), ["source", "target"], "left_anti")
+        )
         frontier, found = scratch.save_counting(unseen)
     return scratch.read_all()

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Equi-join in which adaptive execution can always split a hot key of ``rows``.
 
     Spark splits a skewed join only if both sides come straight from the join's own shuffles and
@@ -18,7 +20,9 @@ def lookup(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how:
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(details.withColumn("_route", route), [*keys, "_route"], how)
+    joined = rows.withColumn("_route", route).join(
+        details.withColumn("_route", route), [*keys, "_route"], how
+    )
     return joined.drop("_route")
 
 

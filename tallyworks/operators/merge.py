@@ -29,7 +29,9 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], required: Sequenc
     return count
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, batch: BatchId | None = None) -> None:
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, batch: BatchId | None = None
+) -> None:
     """Remove the stored rows that match a row of ``keys`` and add ``rows``, in one step.
 
     This is an upsert without checks, for rows that an aggregation has already made unique.
@@ -43,7 +45,11 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, batch: BatchId
         return
     partition, touched = F.col(table.partition_by), partition_values(keys, table.partition_by)
     stored = stored.where(partition.isin(touched) | (partition.isNull() & (None in touched)))
-    table.append(stored.join(removed, same_key, "left_anti").unionByName(rows), replacing=touched, batch=batch)
+    table.append(
+        stored.join(removed, same_key, "left_anti").unionByName(rows),
+        replacing=touched,
+        batch=batch,
+    )
 
 
 def insert_missing(table: Table, rows: DataFrame, key: str) -> None:
@@ -53,7 +59,9 @@ def insert_missing(table: Table, rows: DataFrame, key: str) -> None:
     table.append(candidates.join(stored, key, "left_anti"))
 
 
-def append_with_ids(table: Table, rows: DataFrame, order: Sequence[str], id_column: str = "id") -> None:
+def append_with_ids(
+    table: Table, rows: DataFrame, order: Sequence[str], id_column: str = "id"
+) -> None:
     """Append ``rows`` under ids that follow the table's highest in steps of 1, starting at 1."""
     highest = table.read().agg(F.max(id_column)).first()[0] if table.exists() else None
     numbered = number_rows(rows, order, id_column)
@@ -67,7 +75,9 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 def _check_batch(rows: DataFrame, keys: Sequence[str], required: Sequence[str]) -> None:
     null_counts = [F.count_if(F.isnull(name)).alias(f"null {name}") for name in (*keys, *required)]
-    per_key = rows.groupBy(*keys).agg((F.count("*") - 1).alias("repeated key"), *null_counts).drop(*keys)
+    per_key = (
+        rows.groupBy(*keys).agg((F.count("*") - 1).alias("repeated key"), *null_counts).drop(*keys)
+    )
     totals = per_key.agg(*(F.sum(fault).alias(fault) for fault in per_key.columns)).first()
     faults = [f"{count} with a {fault}" for fault, count in totals.asDict().items() if count]
     if faults:

@@ -64,14 +64,18 @@ class OrderedGroups:
     _has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
+    ) -> OrderedGroups:
         """Order ``rows`` within non-null ``keys``, or as a whole if there are none.
 
         ``order`` is ascending with nulls first and must tell the rows of a group apart. The
         input is read several times, so an expensive one should be materialized first.
         """
         parts = [F.col(part) if isinstance(part, str) else part for part in order]
-        rows = rows.withColumn("_order", F.struct(*(part.alias(f"by_{i}") for i, part in enumerate(parts))))
+        rows = rows.withColumn(
+            "_order", F.struct(*(part.alias(f"by_{i}") for i, part in enumerate(parts)))
+        )
         cuts = _find_cuts(rows, keys)
         if cuts is None:
             return cls(rows.withColumn("_slice", F.lit(0)), tuple(keys), False)
@@ -84,12 +88,16 @@ class OrderedGroups:
     def with_preceding(self, **columns: Preceding) -> OrderedGroups:
         """Add a column per keyword. Calls can be chained and share one shuffle."""
         window = _earlier_rows([*self._keys, "_slice"], "_order")
-        own = {name: column.aggregate(column.value).over(window) for name, column in columns.items()}
+        own = {
+            name: column.aggregate(column.value).over(window) for name, column in columns.items()
+        }
         rows = self._sliced.withColumns(own)
         if self._has_cuts:
             rows = rows.join(F.broadcast(self._carried(columns)), [*self._keys, "_slice"], "left")
         merged = {
-            name: column.merge(F.col(name), F.col(f"_carried.{name}") if self._has_cuts else F.lit(None))
+            name: column.merge(
+                F.col(name), F.col(f"_carried.{name}") if self._has_cuts else F.lit(None)
+            )
             for name, column in columns.items()
         }
         return replace(self, _sliced=rows.withColumns(merged).drop("_carried"))
@@ -100,11 +108,16 @@ class OrderedGroups:
         totals = (column.aggregate(column.value).alias(name) for name, column in columns.items())
         slices = self._sliced.where("_is_cut").groupBy(*group, "_slice").agg(*totals)
         window = _earlier_rows(group, "_slice")
-        carried = (column.aggregate(F.col(name)).over(window).alias(name) for name, column in columns.items())
+        carried = (
+            column.aggregate(F.col(name)).over(window).alias(name)
+            for name, column in columns.items()
+        )
         return slices.select(*self._keys, "_slice", F.struct(*carried).alias("_carried"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, keys: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, keys: Sequence[str] = ()
+) -> DataFrame:
     """Add ``name``, which numbers the rows of each group from 1 without gaps."""
     counted = OrderedGroups.of(rows, keys, order).with_preceding(**{name: count_before()}).rows
     return counted.withColumn(name, F.col(name) + 1)
@@ -119,7 +132,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] |
     slices = min(SLICES_PER_PARTITION * task_count(rows.sparkSession), MAX_SLICES)
     fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
     sample = rows.select(*keys, "_order").sample(fraction, seed=0)
-    points = F.filter(F.sort_array(F.collect_list("_order")), lambda _, i: (i + 1) % SAMPLES_PER_SLICE == 0)
+    points = F.filter(
+        F.sort_array(F.collect_list("_order")), lambda _, i: (i + 1) % SAMPLES_PER_SLICE == 0
+    )
     cuts = sample.groupBy(*keys).agg(points.alias("_cuts")).where(F.size("_cuts") > 0)
     # Fixed once, so that every pass over the rows, and every retried task, cuts at the same points.
     fixed = cuts.toArrow()
@@ -128,9 +143,15 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] |
     return rows.sparkSession.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
 
 
-def _assign_slices(rows: DataFrame, keys: Sequence[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
+def _assign_slices(
+    rows: DataFrame, keys: Sequence[str], cuts: DataFrame, most_cuts: int
+) -> DataFrame:
     """A row's slice is the number of cut points at or before it, found by binary search."""
-    rows = rows.join(F.broadcast(cuts), list(keys), "left") if keys else rows.withColumn("_cuts", cuts.scalar())
+    rows = (
+        rows.join(F.broadcast(cuts), list(keys), "left")
+        if keys
+        else rows.withColumn("_cuts", cuts.scalar())
+    )
     rows = rows.withColumns({"_slice": F.lit(0), "_is_cut": F.isnotnull("_cuts")})
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + 2**power

@@ -6,7 +6,6 @@ rare to common, sets that overlap enough must already meet in their rarer elemen
 that a third of all sets hold comes last in each of them and so proposes no candidates.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -20,15 +19,19 @@ from tallyworks.sources.scratch import materialize
 TILE_SIDE = 500
 
 
-def overlapping_sets(memberships: DataFrame, min_shared: int = 2, weight: str | None = None) -> DataFrame:
-    """Pairs ``(set_a < set_b, shared, shared_weight)`` with at least ``min_shared`` common elements.
+def overlapping_sets(
+    memberships: DataFrame, min_shared: int = 2, weight: str | None = None
+) -> DataFrame:
+    """Pairs ``(set_a < set_b, shared, shared_weight)`` that share at least ``min_shared`` elements.
 
     ``weight`` names a column that depends on the element alone; ``shared_weight`` adds it up
     over the common elements.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
-    memberships = memberships.select("set_id", "element", (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    memberships = memberships.select(
+        "set_id", "element", (F.col(weight) if weight else F.lit(1)).alias("weight")
+    )
     ranked = materialize(_with_rarity(memberships).where("rarity.holders > 1"), "shared-elements")
     commonest = (
         ranked.groupBy("set_id")
@@ -67,53 +70,69 @@ def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int =
     threshold = Fraction(min_similarity).limit_denominator(10**6)
     if not 0 < threshold <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    copies = materialize(_identical_sets(memberships, min_size), "identical-sets")
-    originals = lookup(memberships, copies.where("set_id = original").select("set_id", "size"), "set_id")
-    ranked = materialize(_with_rarity(originals), "ranked-elements")
+    copies = materialize(identical_sets(memberships, min_size), "identical-sets")
+    originals = copies.where("set_id = original").select("set_id", "size")
+    ranked = materialize(_with_rarity(lookup(memberships, originals, "set_id")), "ranked-elements")
 
     near = _verified(_similarity_candidates(ranked, threshold), ranked, threshold)
     for side in ("a", "b"):
         members = copies.select(F.col("original").alias(f"set_{side}"), F.col("set_id").alias(side))
         near = near.join(members, f"set_{side}")
-    near = near.select(F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "shared", "similarity")
+    near = near.select(
+        F.least("a", "b").alias("set_a"),
+        F.greatest("a", "b").alias("set_b"),
+        "shared",
+        "similarity",
+    )
     identical = _candidates(copies, "original").select("a.set_id", "b.set_id", "a.size", F.lit(1.0))
     return near.union(identical)
 
 
-def _with_rarity(memberships: DataFrame) -> DataFrame:
-    """Add ``rarity``, which puts all elements in one order from rare to common."""
-    holders = memberships.groupBy("element").agg(F.count("*").alias("holders"))
-    counted = lookup(memberships, holders, "element")
-    return counted.withColumn("rarity", F.struct("holders", "element")).drop("holders")
+def identical_sets(memberships: DataFrame, min_size: int = 1) -> DataFrame:
+    """``(set_id, size, original)``, where ``original`` is the lowest id with the same elements.
 
-
-def _identical_sets(memberships: DataFrame, min_size: int) -> DataFrame:
-    """``(set_id, size, original)``; sets are compared by size and an order-free 128-bit digest."""
+    Sets are compared by their size and an order-free 128-bit digest.
+    """
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low")]
-    sets = memberships.groupBy("set_id").agg(F.count("*").alias("size"), *digest).where(F.col("size") >= min_size)
+    sets = (
+        memberships.groupBy("set_id")
+        .agg(F.count("*").alias("size"), *digest)
+        .where(F.col("size") >= min_size)
+    )
     content = ["size", "high", "low"]
     originals = sets.groupBy(*content).agg(F.min("set_id").alias("original"))
     return lookup(sets, originals, content).select("set_id", "size", "original")
 
 
+def _with_rarity(memberships: DataFrame) -> DataFrame:
+    """Add ``rarity``, which puts all elements in one order from rare to common."""
+    holders = memberships.groupBy("element").agg(F.count("*").alias("holders"))
+    counted = lookup(memberships, holders, "element")
+    return counted.withColumn("rarity", F.struct("holders", "element")).drop("holders")
+
+
 def _similarity_candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that meet in an element early enough for the elements after it to reach the threshold."""
+    """Pairs that meet early enough for their remaining elements to reach the threshold."""
     placed = number_rows(ranked, ["rarity"], "place", keys=["set_id"])
     placed = placed.withColumn("remaining", F.col("size") - F.col("place") + 1)
-    prefixes = placed.where(_reaches(F.col("remaining"), F.col("size"), threshold)).where("rarity.holders > 1")
+    in_prefix = _reaches(F.col("remaining"), F.col("size"), threshold)
+    prefixes = placed.where(in_prefix).where("rarity.holders > 1")
     prefixes = materialize(prefixes.select("element", "set_id", "size", "remaining"), "prefixes")
     sizes, most_shared = F.col("a.size") + F.col("b.size"), F.least("a.remaining", "b.remaining")
     return (
         _candidates(prefixes, "element")
         .where(_reaches(most_shared, sizes - most_shared, threshold))
-        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"), sizes.alias("sizes"))
+        .select(
+            F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"), sizes.alias("sizes")
+        )
         .distinct()
     )
 
 
 def _verified(candidates: DataFrame, memberships: DataFrame, threshold: Fraction) -> DataFrame:
     """Count each candidate pair's common elements and keep the pairs that reach the threshold."""
-    of_a, of_b = (memberships.select(F.col("set_id").alias(side), "element") for side in ("set_a", "set_b"))
+    of_a = memberships.selectExpr("set_id AS set_a", "element")
+    of_b = memberships.selectExpr("set_id AS set_b", "element")
     common = lookup(candidates, of_a, "set_a").join(of_b, ["set_b", "element"], "left_semi")
     either = F.col("sizes") - F.col("shared")
     return (
@@ -139,11 +158,12 @@ def _candidates(entries: DataFrame, key: str) -> DataFrame:
     tiled = lookup(entries, crowded, key, "left").fillna({"tiles": 1})
     payload = F.struct(*(name for name in entries.columns if name != key))
 
-    def side(name: str, axes: Sequence[str]) -> DataFrame:
-        own, every = F.pmod(F.xxhash64("set_id"), F.col("tiles")), F.explode(F.expr("sequence(0, tiles - 1)"))
-        return tiled.select(key, payload.alias(name), own.alias(axes[0]), every.alias(axes[1]))
+    own_tile = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
+    each_tile = F.explode(F.expr("sequence(0, tiles - 1)"))
+    left = tiled.select(key, payload.alias("a"), own_tile.alias("row"), each_tile.alias("column"))
+    right = tiled.select(key, payload.alias("b"), each_tile.alias("row"), own_tile.alias("column"))
 
     tile = [key, "row", "column"]
     # A fixed task count, because adaptive execution would size this stage by its small input.
-    left = side("a", ["row", "column"]).repartition(task_count(entries.sparkSession), *tile)
-    return left.join(side("b", ["column", "row"]), tile).where("a.set_id < b.set_id").select("a", "b")
+    paired = left.repartition(task_count(entries.sparkSession), *tile).join(right, tile)
+    return paired.where("a.set_id < b.set_id").select("a", "b")

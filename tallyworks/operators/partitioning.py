@@ -13,4 +13,8 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, unique_key) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    return (
+        rows.repartition(cores, unique_key)
+        if estimated_bytes < cores * SMALL_BYTES_PER_CORE
+        else rows
+    )

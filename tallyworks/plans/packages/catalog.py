@@ -15,7 +15,9 @@ PACKAGE = ["repo", "name"]
 def latest_versions(entries: DataFrame) -> DataFrame:
     """The newest document of each package as typed columns, with its number of documents."""
     download_size = J.as_integer(J.member("document", "size.download"))
-    return _newest(_named(entries, version=_text("version"), arch=_text("arch"), download_size=download_size))
+    return _newest(
+        _named(entries, version=_text("version"), arch=_text("arch"), download_size=download_size)
+    )
 
 
 def version_history(entries: DataFrame) -> DataFrame:
@@ -35,23 +37,33 @@ def version_history(entries: DataFrame) -> DataFrame:
     # A document that opens a period is also handed to the period before, whose end it marks.
     periods = F.explode(F.array_distinct(F.array("periods_before", "own_period")))
     belongs = F.col("period_no") == F.col("own_period")
-    return marked.withColumn("period_no", periods).where("period_no > 0").groupBy(*PACKAGE, "period_no").agg(
-        F.min(F.when(belongs, F.col("version"))).alias("version"),
-        F.min("last_updated").alias("valid_from"),
-        F.min(F.when(~belongs, F.col("last_updated"))).alias("valid_to"),
-        F.count_if(belongs).alias("document_count"),
+    return (
+        marked.withColumn("period_no", periods)
+        .where("period_no > 0")
+        .groupBy(*PACKAGE, "period_no")
+        .agg(
+            F.min(F.when(belongs, F.col("version"))).alias("version"),
+            F.min("last_updated").alias("valid_from"),
+            F.min(F.when(~belongs, F.col("last_updated"))).alias("valid_to"),
+            F.count_if(belongs).alias("document_count"),
+        )
     )
 
 
 def dependency_closure(entries: DataFrame) -> DataFrame:
-    """Everything that each package's newest document needs, directly or not, within its repository."""
+    """Everything in its repository that a package's newest document needs, directly or not."""
     depends = F.array_compact(F.transform(J.as_array(J.member("document", "depends")), J.as_string))
-    packages = materialize(_newest(_named(entries, depends=depends)).select(*PACKAGE, "depends"), "packages")
+    packages = materialize(
+        _newest(_named(entries, depends=depends)).select(*PACKAGE, "depends"), "packages"
+    )
     edges = packages.select(*PACKAGE, F.explode("depends").alias("needed")).select(
-        F.struct(*PACKAGE).alias("source"), F.struct("repo", F.col("needed").alias("name")).alias("target")
+        F.struct(*PACKAGE).alias("source"),
+        F.struct("repo", F.col("needed").alias("name")).alias("target"),
     )
     needs = reachable(edges).select("source.*", F.col("target.name").alias("dependency"), "depth")
-    documented = packages.select("repo", F.col("name").alias("dependency"), F.lit(True).alias("has_document"))
+    documented = packages.select(
+        "repo", F.col("name").alias("dependency"), F.lit(True).alias("has_document")
+    )
     marked = needs.join(documented, ["repo", "dependency"], "left").fillna({"has_document": False})
     return marked.select(*needs.columns, "has_document")
 
@@ -61,8 +73,10 @@ def _text(key: str) -> Column:
 
 
 def _named(entries: DataFrame, **fields: Column) -> DataFrame:
-    """The entries that are objects with a name, reduced to ``fields`` so that no body is shuffled."""
-    extracted = J.with_document(spread(entries, "entry_id")).withColumns({"name": _text("name"), **fields})
+    """The objects that have a name, reduced to ``fields`` so that no body is shuffled."""
+    extracted = J.with_document(spread(entries, "entry_id")).withColumns(
+        {"name": _text("name"), **fields}
+    )
     return extracted.where("name IS NOT NULL").select(*PACKAGE, "entry_id", "last_updated", *fields)
 
 

@@ -37,10 +37,14 @@ class RepositoryTables:
         """All tables as one, with their ``repo``."""
         names = [name for name in self.root.names() if name.startswith(self.PREFIX)]
         repos = [unquote(name.removeprefix(self.PREFIX)) for name in names] or [""]
-        return union_all(self.table(repo).read().select(F.lit(repo).alias("repo"), "*") for repo in repos)
+        return union_all(
+            self.table(repo).read().select(F.lit(repo).alias("repo"), "*") for repo in repos
+        )
 
 
-def restore_documents(entries: DataFrame, root: str, load_time: Moment | None = None) -> RepositoryTables:
+def restore_documents(
+    entries: DataFrame, root: str, load_time: Moment | None = None
+) -> RepositoryTables:
     """Replace the table of each repository in ``entries``, keeping ``entry_id`` as the id.
 
     A missing ``last_updated`` becomes ``load_time``, by default now. Entries whose body is
@@ -58,12 +62,18 @@ def restore_documents(entries: DataFrame, root: str, load_time: Moment | None =
     )
     with Scratch(spark, "documents") as scratch:
         parsed = scratch.save(parsed)
-        valid, invalid = parsed.where("invalid_body IS NULL"), parsed.where("invalid_body IS NOT NULL")
+        valid, invalid = (
+            parsed.where("invalid_body IS NULL"),
+            parsed.where("invalid_body IS NOT NULL"),
+        )
         loads = [
             partial(tables.table(repo).replace, valid.where(F.col("repo") == repo))
             for repo in partition_values(parsed, "repo")
         ]
-        run_together(spark, [*loads, partial(Table(spark, f"{root}/rejected").replace, invalid.drop("document"))])
+        run_together(
+            spark,
+            [*loads, partial(Table(spark, f"{root}/rejected").replace, invalid.drop("document"))],
+        )
     return tables
 
 
@@ -85,7 +95,9 @@ def archive_entries(entries: DataFrame, root: str, append_no: int) -> Repository
     tables = RepositoryTables(entries.sparkSession, root, ARCHIVE)
     marked = entries.withColumn("append_no", F.lit(append_no))
     appends = (
-        partial(append_with_ids, tables.table(repo), marked.where(F.col("repo") == repo), ["entry_id"])
+        partial(
+            append_with_ids, tables.table(repo), marked.where(F.col("repo") == repo), ["entry_id"]
+        )
         for repo in partition_values(entries, "repo")
     )
     run_together(entries.sparkSession, appends)

@@ -13,10 +13,14 @@ from tallyworks.sources.scratch import Scratch
 
 
 def containing(entries: DataFrame, pattern: str) -> DataFrame:
-    """The entries whose body contains the JSON ``pattern``, whatever its layout or further members."""
+    """The entries whose body contains the JSON ``pattern``, whatever else it holds."""
     wanted = json.loads(pattern, parse_float=Decimal)
-    matches = J.with_document(spread(entries, "entry_id")).where(J.contains(F.col("document"), wanted))
-    return matches.select("entry_id", "repo", J.as_string(J.member("document", "name")).alias("name"))
+    matches = J.with_document(spread(entries, "entry_id")).where(
+        J.contains(F.col("document"), wanted)
+    )
+    return matches.select(
+        "entry_id", "repo", J.as_string(J.member("document", "name")).alias("name")
+    )
 
 
 def key_profile(entries: DataFrame) -> DataFrame:
@@ -30,11 +34,19 @@ def key_profile(entries: DataFrame) -> DataFrame:
     level, unopened = scratch.save_counting(_members(parents), F.isnotnull("nested"))
     used = level.where("is_first").groupBy("repo").agg(F.count("*").alias("used"))
     while unopened:
-        level, unopened = scratch.save_counting(_members(level.where("nested IS NOT NULL")), F.isnotnull("nested"))
+        level, unopened = scratch.save_counting(
+            _members(level.where("nested IS NOT NULL")), F.isnotnull("nested")
+        )
 
     paths = scratch.read_all().where("key_path IS NOT NULL")
-    counts = paths.groupBy("repo", "key_path", "json_type").agg(F.count("*").alias("document_count"))
-    return lookup(counts, used, "repo").withColumn("document_share", F.expr("document_count / used")).drop("used")
+    counts = paths.groupBy("repo", "key_path", "json_type").agg(
+        F.count("*").alias("document_count")
+    )
+    return (
+        lookup(counts, used, "repo")
+        .withColumn("document_share", F.expr("document_count / used"))
+        .drop("used")
+    )
 
 
 def _members(parents: DataFrame) -> DataFrame:

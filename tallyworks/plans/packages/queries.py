@@ -10,15 +10,23 @@ from tallyworks.sources.scratch import scratch_dir
 
 
 def json_document_table(
-    spark: SparkSession, data_dir: str, load_time: Moment | None = "2022-08-01", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_time: Moment | None = "2022-08-01",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Restore the documents into a table per repository and describe what was stored."""
     root = output_dir or scratch_dir(spark, "documents")
-    return documents.describe_documents(documents.restore_documents(_entries(spark, data_dir), root, load_time).read())
+    return documents.describe_documents(
+        documents.restore_documents(_entries(spark, data_dir), root, load_time).read()
+    )
 
 
 def identity_append(
-    spark: SparkSession, data_dir: str, cutover: Moment = "2022-05-01", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutover: Moment = "2022-05-01",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Archive the backlog before ``cutover``, then all other entries, and list the ids they got."""
     entries, root = _entries(spark, data_dir), output_dir or scratch_dir(spark, "archive")
@@ -49,7 +57,9 @@ def package_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def package_containment_search(
-    spark: SparkSession, data_dir: str, pattern: str = '{"arch": "amd64", "tags": ["database", "library"]}'
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = '{"arch": "amd64", "tags": ["database", "library"]}',
 ) -> DataFrame:
     """Find the documents that contain a JSON pattern."""
     return exploration.containing(_entries(spark, data_dir), pattern)

@@ -4,12 +4,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import join_names
-from tallyworks.functions.times import Moment, day_of, moment, plus_days, start_of_today, whole_seconds
+from tallyworks.functions.times import (
+    Moment,
+    day_of,
+    moment,
+    plus_days,
+    start_of_today,
+    whole_seconds,
+)
 from tallyworks.operators.ordered import OrderedGroups, max_before, nulls_last, number_rows
 from tallyworks.session import task_count
 from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.table import Table
 
+CALL_LIST = "rental_id bigint, line_no bigint, customer string, phone string, title string"
 CALL_ORDER = ("title", "customer", "phone")
 SECONDS_PER_DAY = 24 * 60 * 60
 # Spark pads file numbers to five digits, so more files would not sort by name.
@@ -27,9 +35,13 @@ def unreturned(rental: DataFrame, as_of: Moment | None = None) -> DataFrame:
 
 
 def call_list(
-    rental: DataFrame, renter: DataFrame, inventory: DataFrame, film: DataFrame, as_of: Moment | None = None
+    rental: DataFrame,
+    renter: DataFrame,
+    inventory: DataFrame,
+    film: DataFrame,
+    as_of: Moment | None = None,
 ) -> DataFrame:
-    """``(rental_id, customer, phone, title)`` for each unreturned rental of a customer with an address."""
+    """The customer, phone and title of each unreturned rental whose customer has an address."""
     titled = unreturned(rental, as_of).join(inventory, "inventory_id").join(film, "film_id")
     calls = titled.join(renter.where("address_id IS NOT NULL"), "customer_id")
     return calls.select("rental_id", customer_name(), "phone", "title")
@@ -41,9 +53,9 @@ def first_calls(calls: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def export_calls(calls: DataFrame, path: str) -> Table:
-    """Replace the table at ``path`` with the whole numbered list, in files that sort in list order."""
+    """Replace the table at ``path`` with the numbered list, in files that sort in list order."""
     spark = calls.sparkSession
-    table = Table(spark, path, "rental_id bigint, line_no bigint, customer string, phone string, title string")
+    table = Table(spark, path, CALL_LIST)
     with Scratch(spark, "call-list") as scratch:
         calls, lines = scratch.save_counting(calls)
         numbered = number_rows(calls, [*nulls_last(*CALL_ORDER), "rental_id"], "line_no")
@@ -53,11 +65,15 @@ def export_calls(calls: DataFrame, path: str) -> Table:
     return table
 
 
-def overdue_by_customer(rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: Moment) -> DataFrame:
+def overdue_by_customer(
+    rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: Moment
+) -> DataFrame:
     """The customers who, at ``as_of``, held copies beyond the film's rental duration."""
     now = moment(as_of)
     out = rental.where(
-        F.isnotnull("customer_id") & (F.col("rental_date") < now) & (F.isnull("return_date") | (F.col("return_date") > now))
+        F.isnotnull("customer_id")
+        & (F.col("rental_date") < now)
+        & (F.isnull("return_date") | (F.col("return_date") > now))
     )
     due = plus_days(F.col("rental_date"), F.col("rental_duration"))
     overdue = out.join(inventory, "inventory_id").join(film, "film_id").where(due < now)
@@ -72,9 +88,16 @@ def overdue_by_customer(rental: DataFrame, inventory: DataFrame, film: DataFrame
 def clashes(rental: DataFrame) -> DataFrame:
     """Rentals of a copy that an earlier rental still held, with the one that held it longest."""
     # The greatest hold is unreturned or returned last, and of equal ones has the lowest id.
-    hold = F.struct(F.isnull("return_date").alias("open"), "return_date", F.bitwise_not("rental_id").alias("inverted_id"))
-    copies = OrderedGroups.of(rental.where("inventory_id IS NOT NULL"), ["inventory_id"], ["rental_date", "rental_id"])
-    return copies.with_preceding(hold=max_before(hold)).rows.where("hold.open OR hold.return_date > rental_date").select(
+    hold = F.struct(
+        F.isnull("return_date").alias("open"),
+        "return_date",
+        F.bitwise_not("rental_id").alias("inverted_id"),
+    )
+    copies = OrderedGroups.of(
+        rental.where("inventory_id IS NOT NULL"), ["inventory_id"], ["rental_date", "rental_id"]
+    )
+    held = copies.with_preceding(hold=max_before(hold)).rows
+    return held.where("hold.open OR hold.return_date > rental_date").select(
         "rental_id",
         "inventory_id",
         "rental_date",
@@ -83,29 +106,47 @@ def clashes(rental: DataFrame) -> DataFrame:
     )
 
 
-def daily_utilization(rental: DataFrame, inventory: DataFrame, first_day: Moment, last_day: Moment) -> DataFrame:
+def daily_utilization(
+    rental: DataFrame, inventory: DataFrame, first_day: Moment, last_day: Moment
+) -> DataFrame:
     """For every store and day, how many of its copies were out at the midnight that ends the day.
 
     A rental is not repeated for each of its days. It adds 1 on its first and takes 1 off after
     its last, and these changes are summed along each store's calendar.
     """
-    start, end = day_of(moment(first_day)), F.date_add(day_of(moment(last_day)), 1)
-    back_on = day_of(F.col("return_date") - F.expr("INTERVAL 1 MICROSECOND"))
-    # One span per copy and first day, so the calendar bounds the window below for any copy.
-    spans = rental.groupBy("inventory_id", F.greatest(day_of("rental_date"), start).alias("out_on")).agg(
-        F.max(F.least(back_on, end)).alias("back_on")
-    )
-    earlier = Window.partitionBy("inventory_id").orderBy("out_on").rowsBetween(Window.unboundedPreceding, -1)
-    disjoint = spans.withColumn("out_on", F.greatest("out_on", F.max("back_on").over(earlier))).where("out_on < back_on")
-
+    first, last = day_of(moment(first_day)), day_of(moment(last_day))
     stocked = inventory.where("store_id IS NOT NULL")
-    changes = disjoint.join(stocked, "inventory_id").selectExpr(
-        "store_id", "stack(2, out_on, 1, back_on, -1) AS (stock_day, change)"
+    changes = (
+        _days_out(rental, first, F.date_add(last, 1))
+        .join(stocked, "inventory_id")
+        .selectExpr("store_id", "stack(2, out_on, 1, back_on, -1) AS (stock_day, change)")
+        .groupBy("store_id", "stock_day")
+        .agg(F.sum("change").alias("change"))
+    )
+    calendar = (
+        stocked.groupBy("store_id")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("stock_day", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))))
+    )
+    so_far = Window.partitionBy("store_id").orderBy("stock_day")
+    copies_out = F.sum(F.zeroifnull("change")).over(so_far)
+    return (
+        calendar.join(changes, ["store_id", "stock_day"], "left")
+        .select("store_id", "stock_day", "copies", copies_out.alias("copies_out"))
+        .withColumn("utilization", F.col("copies_out") / F.col("copies"))
     )
-    changes = changes.groupBy("store_id", "stock_day").agg(F.sum("change").alias("change"))
-    calendar = stocked.groupBy("store_id").agg(F.count("*").alias("copies")).withColumn(
-        "stock_day", F.explode(F.sequence(start, F.date_sub(end, 1), F.expr("INTERVAL 1 DAY")))
+
+
+def _days_out(rental: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Disjoint spans of days, from ``out_on`` until before ``back_on``, that a copy ends out."""
+    out_on = F.greatest(day_of("rental_date"), start)
+    back_on = F.least(day_of(F.col("return_date") - F.expr("INTERVAL 1 MICROSECOND")), end)
+    # With one span per copy and first day, the calendar bounds this window for any copy.
+    in_order = Window.partitionBy("inventory_id").orderBy("out_on")
+    covered_until = F.max("back_on").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rental.groupBy("inventory_id", out_on.alias("out_on"))
+        .agg(F.max(back_on).alias("back_on"))
+        .withColumn("out_on", F.greatest("out_on", covered_until))
+        .where("out_on < back_on")
     )
-    copies_out = F.sum(F.zeroifnull("change")).over(Window.partitionBy("store_id").orderBy("stock_day"))
-    days = calendar.join(changes, ["store_id", "stock_day"], "left").withColumn("copies_out", copies_out)
-    return days.selectExpr("store_id", "stock_day", "copies", "copies_out", "copies_out / copies AS utilization")

@@ -19,7 +19,9 @@ from tallyworks.sources.table import Table
 def rank_by_spending(payment: DataFrame) -> DataFrame:
     """All customers by total spent: a gapless rank that ties share, and a unique position."""
     paid = payment.dropna(subset=["customer_id", "amount"])
-    totals = materialize(paid.groupBy("customer_id").agg(money_sum("amount").alias("total_spent")), "spending")
+    totals = materialize(
+        paid.groupBy("customer_id").agg(money_sum("amount").alias("total_spent")), "spending"
+    )
     descending = -F.col("total_spent")
     opens_rank = (~descending.eqNullSafe(F.col("previous"))).cast("int")
     ranked = (
@@ -35,60 +37,86 @@ def rank_by_spending(payment: DataFrame) -> DataFrame:
     )
 
 
-def rewarded(payment: DataFrame, renter: DataFrame, min_payments: int, min_amount: Decimal | str | float) -> DataFrame:
+def rewarded(
+    payment: DataFrame, renter: DataFrame, min_payments: int, min_amount: Decimal | str | float
+) -> DataFrame:
     """For every month, the customers who paid at least that often and at least that much."""
-    months = with_month(payment.where("amount IS NOT NULL")).groupBy("customer_id", "payment_month").agg(
-        F.count("*").alias("payments"), money_sum("amount").alias("total_amount")
+    months = (
+        with_month(payment.where("amount IS NOT NULL"))
+        .groupBy("customer_id", "payment_month")
+        .agg(F.count("*").alias("payments"), money_sum("amount").alias("total_amount"))
+    )
+    earned = months.where(
+        (F.col("payments") >= min_payments) & (F.col("total_amount") >= Decimal(str(min_amount)))
     )
-    earned = months.where((F.col("payments") >= min_payments) & (F.col("total_amount") >= Decimal(str(min_amount))))
     return earned.join(renter, "customer_id").select(
-        "customer_id", "payment_month", "first_name", "last_name", "email", "payments", "total_amount"
+        "customer_id",
+        "payment_month",
+        "first_name",
+        "last_name",
+        "email",
+        "payments",
+        "total_amount",
     )
 
 
 def cohort_retention(rental: DataFrame) -> DataFrame:
     """Of the customers who first rented in a month, the share that rents in each later month."""
     # With one row per customer and month, the calendar bounds both windows.
-    active = rental.where("customer_id IS NOT NULL").select(
-        "customer_id", F.trunc(day_of("rental_date"), "month").alias("month")
-    ).distinct()
+    active = (
+        rental.where("customer_id IS NOT NULL")
+        .select("customer_id", F.trunc(day_of("rental_date"), "month").alias("month"))
+        .distinct()
+    )
     placed = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
     months_since = F.expr("(year(month) - year(cohort)) * 12 + month(month) - month(cohort)")
-    counts = placed.groupBy(month_of("cohort").alias("cohort_month"), months_since.alias("months_since")).agg(
-        F.count("*").alias("active_customers")
+    cell = [month_of("cohort").alias("cohort_month"), months_since.alias("months_since")]
+    cohort = Window.partitionBy("cohort_month").orderBy("months_since")
+    return (
+        placed.groupBy(*cell)
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.first("active_customers").over(cohort))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
-    in_first_month = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
-    return counts.withColumn("cohort_size", in_first_month).withColumn("retention", F.expr("active_customers / cohort_size"))
 
 
 def duplicate_accounts(renter: DataFrame) -> DataFrame:
     """Cluster the accounts that any chain of shared email addresses or phone numbers connects."""
     cleaned = F.create_map(
-        F.lit("email"), F.lower(F.trim("email")), F.lit("phone"), F.regexp_replace("phone", "[^0-9]+", "")
+        F.lit("email"),
+        F.lower(F.trim("email")),
+        F.lit("phone"),
+        F.regexp_replace("phone", "[^0-9]+", ""),
     )
     accounts = renter.withColumnRenamed("customer_id", "node")
     contacts = accounts.select("node", F.explode(cleaned)).where("value != ''")
-    clusters = connected_components(accounts.select("node"), contacts.select("node", F.struct("key", "value").alias("hub")))
+    clusters = connected_components(
+        accounts.select("node"), contacts.select("node", F.struct("key", "value").alias("hub"))
+    )
     return clusters.toDF("customer_id", "cluster_id", "cluster_size")
 
 
-def summarize_audiences(rental: DataFrame, inventory: DataFrame, film: DataFrame, path: str) -> Table:
+def summarize_audiences(
+    rental: DataFrame, inventory: DataFrame, film: DataFrame, path: str
+) -> Table:
     """Replace the table at ``path`` with a count and a customer sketch per category and month."""
     films = inventory.join(film, "film_id").select("inventory_id", "categories")
     rented = by_category(rental.where("customer_id IS NOT NULL").join(films, "inventory_id"))
-    table = Table(rental.sparkSession, path)
-    table.replace(
-        rented.groupBy("category_name", month_of("rental_date").alias("rental_month")).agg(
-            F.count("*").alias("rentals"), distinct_sketch("customer_id").alias("customers")
-        )
+    summaries = rented.groupBy("category_name", month_of("rental_date").alias("rental_month")).agg(
+        F.count("*").alias("rentals"), distinct_sketch("customer_id").alias("customers")
     )
+    table = Table(rental.sparkSession, path)
+    table.replace(summaries)
     return table
 
 
-def audiences(summaries: DataFrame, first_month: str = "0001-01", last_month: str = "9999-12") -> DataFrame:
-    """Estimated customers per category for each month of a range, and for ``all`` of them together."""
+def audiences(
+    summaries: DataFrame, first_month: str = "0001-01", last_month: str = "9999-12"
+) -> DataFrame:
+    """Estimated customers per category for each month of a range, and for ``all`` together."""
     in_range = summaries.where(F.col("rental_month").between(first_month, last_month))
     periods = in_range.withColumn("rental_month", F.explode(F.array("rental_month", F.lit("all"))))
     return periods.groupBy("category_name", "rental_month").agg(
-        F.sum("rentals").alias("rentals"), estimate_distinct("customers").alias("customers_estimate")
+        F.sum("rentals").alias("rentals"),
+        estimate_distinct("customers").alias("customers_estimate"),
     )

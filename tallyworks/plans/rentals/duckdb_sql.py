@@ -326,11 +326,17 @@ ACTOR_CREDIT_RANKING = """
 SELECT actor_id, count(*) AS credits, row_number() OVER (ORDER BY count(*) DESC, actor_id) AS place
 FROM film_actor GROUP BY 1"""
 
-COPY_LIST = "SELECT inventory_id, store_id, film_id, title FROM inventory LEFT JOIN film USING (film_id)"
+COPY_LIST = (
+    "SELECT inventory_id, store_id, film_id, title FROM inventory LEFT JOIN film USING (film_id)"
+)
 
-COPIES_NEVER_RENTED = "SELECT inventory_id, film_id, store_id FROM inventory ANTI JOIN rental USING (inventory_id)"
+COPIES_NEVER_RENTED = (
+    "SELECT inventory_id, film_id, store_id FROM inventory ANTI JOIN rental USING (inventory_id)"
+)
 
-CUSTOMER_DIRECTORY = "SELECT customer_id, concat(last_name, ', ', first_name) AS customer, email, phone FROM renter"
+CUSTOMER_DIRECTORY = (
+    "SELECT customer_id, concat(last_name, ', ', first_name) AS customer, email, phone FROM renter"
+)
 
 CUSTOMERS_WITHOUT_ADDRESS = """
 SELECT customer_id, concat(last_name, ', ', first_name) AS customer, email FROM renter WHERE address_id IS NULL"""

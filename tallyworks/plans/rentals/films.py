@@ -35,54 +35,93 @@ def count_by_category(film: DataFrame) -> DataFrame:
 def unstocked_titles(film: DataFrame, inventory: DataFrame) -> DataFrame:
     """The title of each film without a copy."""
     stocked = inventory.select("film_id").distinct()
-    return film.join(stocked, "film_id", "left_anti").select(F.col("title").alias("non_inventory_films"))
+    return film.join(stocked, "film_id", "left_anti").select(
+        F.col("title").alias("non_inventory_films")
+    )
 
 
 def stock_levels(film: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every film with its number of copies and of stores that hold one."""
-    stock = inventory.groupBy("film_id").agg(F.count("*").alias("copies"), F.count_distinct("store_id").alias("stores"))
-    return film.select("film_id", "title").join(stock, "film_id", "left").fillna(0, ["copies", "stores"])
+    stock = inventory.groupBy("film_id").agg(
+        F.count("*").alias("copies"), F.count_distinct("store_id").alias("stores")
+    )
+    return (
+        film.select("film_id", "title")
+        .join(stock, "film_id", "left")
+        .fillna(0, ["copies", "stores"])
+    )
 
 
 def rentals_per_film(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """``(film_id, rentals)`` for each film that was rented."""
     per_copy = rental.groupBy("inventory_id").count()
-    return per_copy.join(inventory, "inventory_id").groupBy("film_id").agg(F.sum("count").alias("rentals"))
+    return (
+        per_copy.join(inventory, "inventory_id")
+        .groupBy("film_id")
+        .agg(F.sum("count").alias("rentals"))
+    )
 
 
 def most_rented_actors(
-    actor: DataFrame, film_actor: DataFrame, inventory: DataFrame, rental: DataFrame, limit: int = 10
+    actor: DataFrame,
+    film_actor: DataFrame,
+    inventory: DataFrame,
+    rental: DataFrame,
+    limit: int = 10,
 ) -> DataFrame:
     """The actor names whose films were rented most. Namesakes merge, and every credit counts."""
     credits = lookup(film_actor, rentals_per_film(rental, inventory), "film_id")
     return _top_names(credits, F.sum("rentals"), actor, "rental_amount", limit)
 
 
-def most_cast_actors(actor: DataFrame, film_actor: DataFrame, film: DataFrame, category: str, limit: int = 3) -> DataFrame:
+def most_cast_actors(
+    actor: DataFrame, film_actor: DataFrame, film: DataFrame, category: str, limit: int = 3
+) -> DataFrame:
     """``(actor, place, credits)`` for the names most often cast in films of a category pattern."""
     credits = film_actor.join(in_category(film, category), "film_id", "left_semi")
     best = _top_names(credits, F.count("*"), actor, "credits", limit)
     among_the_best = Window.orderBy(F.desc("credits"), "actor")
-    return best.select("actor", F.row_number().over(among_the_best).cast("bigint").alias("place"), "credits")
+    return best.select(
+        "actor", F.row_number().over(among_the_best).cast("bigint").alias("place"), "credits"
+    )
 
 
 def most_rented_actors_by_category(
-    actor: DataFrame, film_actor: DataFrame, film: DataFrame, inventory: DataFrame, rental: DataFrame, limit: int = 3
+    actor: DataFrame,
+    film_actor: DataFrame,
+    film: DataFrame,
+    inventory: DataFrame,
+    rental: DataFrame,
+    limit: int = 3,
 ) -> DataFrame:
-    """The most rented actors of every category. Namesakes stay apart, and a repeated credit counts once."""
-    rented = rentals_per_film(rental, inventory).join(film.select("film_id", "categories"), "film_id")
-    totals = by_category(lookup(film_actor.distinct(), rented, "film_id")).groupBy("category_name", "actor_id").agg(
-        F.sum("rentals").alias("rentals"), F.count("*").alias("films_rented")
+    """Each category's most rented actors. Namesakes stay apart; a repeated credit counts once."""
+    rented = rentals_per_film(rental, inventory).join(
+        film.select("film_id", "categories"), "film_id"
+    )
+    totals = (
+        by_category(lookup(film_actor.distinct(), rented, "film_id"))
+        .groupBy("category_name", "actor_id")
+        .agg(F.sum("rentals").alias("rentals"), F.count("*").alias("films_rented"))
     )
     # Filtering directly on the row number lets each task keep only its own best before the shuffle.
-    place = F.row_number().over(Window.partitionBy("category_name").orderBy(F.desc("rentals"), "actor_id"))
+    place = F.row_number().over(
+        Window.partitionBy("category_name").orderBy(F.desc("rentals"), "actor_id")
+    )
     best = totals.join(actor, "actor_id").withColumn("place", place).where(F.col("place") <= limit)
     return best.selectExpr(
-        "category_name", "actor_id", "bigint(place) AS actor_rank", "first_name", "last_name", "rentals", "films_rented"
+        "category_name",
+        "actor_id",
+        "bigint(place) AS actor_rank",
+        "first_name",
+        "last_name",
+        "rentals",
+        "films_rented",
     )
 
 
-def _top_names(credits: DataFrame, measure: Column, actor: DataFrame, name: str, limit: int) -> DataFrame:
+def _top_names(
+    credits: DataFrame, measure: Column, actor: DataFrame, name: str, limit: int
+) -> DataFrame:
     per_actor = credits.groupBy("actor_id").agg(measure.alias(name)).join(actor, "actor_id")
     per_name = per_actor.groupBy(actor_name()).agg(F.sum(name).alias(name))
     return per_name.orderBy(F.desc(name), "actor").limit(limit)

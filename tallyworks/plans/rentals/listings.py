@@ -19,18 +19,26 @@ def film_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def films_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the catalog by title, with untitled films last."""
-    return read_table(spark, data_dir, "film").select("title", "film_id").orderBy(F.asc_nulls_last("title"), "film_id")
+    return (
+        read_table(spark, data_dir, "film")
+        .select("title", "film_id")
+        .orderBy(F.asc_nulls_last("title"), "film_id")
+    )
 
 
 def films_in_category(spark: SparkSession, data_dir: str, category: str = "Children") -> DataFrame:
     """List the films of a category, given as a LIKE pattern."""
-    return films.in_category(read_table(spark, data_dir, "film"), category).select("film_id", "title")
+    return films.in_category(read_table(spark, data_dir, "film"), category).select(
+        "film_id", "title"
+    )
 
 
 def film_rental_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rentals of each known film that has any."""
     rental, inventory, film = read_tables(spark, data_dir, "rental", "inventory", "film")
-    return film.select("film_id", "title").join(films.rentals_per_film(rental, inventory), "film_id")
+    return film.select("film_id", "title").join(
+        films.rentals_per_film(rental, inventory), "film_id"
+    )
 
 
 def most_rented_films(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -43,12 +51,18 @@ def top_films_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     rental, inventory, film = read_tables(spark, data_dir, "rental", "inventory", "film")
     rented = films.by_category(film.join(films.rentals_per_film(rental, inventory), "film_id"))
     rank = F.dense_rank().over(Window.partitionBy("category_name").orderBy(F.desc("rentals")))
-    return rented.withColumn("rank", rank).where("rank = 1").select("category_name", "film_id", "title", "rentals")
+    return (
+        rented.withColumn("rank", rank)
+        .where("rank = 1")
+        .select("category_name", "film_id", "title", "rentals")
+    )
 
 
 def category_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all categories by revenue; ties share a rank."""
-    return revenue.with_rank(revenue.category_revenue(*read_tables(spark, data_dir, *PAYMENT_TO_FILM)))
+    return revenue.with_rank(
+        revenue.category_revenue(*read_tables(spark, data_dir, *PAYMENT_TO_FILM))
+    )
 
 
 def film_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,21 +72,31 @@ def film_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the full names that several actors share, and which the reports by name therefore merge."""
-    names = read_table(spark, data_dir, "actor").groupBy(films.actor_name()).agg(F.count("*").alias("actors"))
+    """List the full names that several actors share, and that the reports by name merge."""
+    names = (
+        read_table(spark, data_dir, "actor")
+        .groupBy(films.actor_name())
+        .agg(F.count("*").alias("actors"))
+    )
     return names.where("actors > 1")
 
 
 def actor_credit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all credited actors by their credits, most first."""
-    credits = read_table(spark, data_dir, "film_actor").groupBy("actor_id").agg(F.count("*").alias("credits"))
+    credits = (
+        read_table(spark, data_dir, "film_actor")
+        .groupBy("actor_id")
+        .agg(F.count("*").alias("credits"))
+    )
     return number_rows(materialize(credits, "credits"), [-F.col("credits"), "actor_id"], "place")
 
 
 def copy_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every copy with its store and title; the title is null if the film is unknown."""
     inventory, film = read_tables(spark, data_dir, "inventory", "film")
-    return inventory.join(film, "film_id", "left").select("inventory_id", "store_id", "film_id", "title")
+    return inventory.join(film, "film_id", "left").select(
+        "inventory_id", "store_id", "film_id", "title"
+    )
 
 
 def copies_never_rented(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,24 +107,34 @@ def copies_never_rented(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List customers as "Last, First" with their contact details."""
-    return read_table(spark, data_dir, "renter").select("customer_id", circulation.customer_name(), "email", "phone")
+    return read_table(spark, data_dir, "renter").select(
+        "customer_id", circulation.customer_name(), "email", "phone"
+    )
 
 
 def customers_without_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers who have no address, and so never appear on a call list."""
     renter = read_table(spark, data_dir, "renter")
-    return renter.where("address_id IS NULL").select("customer_id", circulation.customer_name(), "email")
+    return renter.where("address_id IS NULL").select(
+        "customer_id", circulation.customer_name(), "email"
+    )
 
 
 def rental_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each rental of a known customer and film with both names and the store."""
-    rental, renter, inventory, film = read_tables(spark, data_dir, "rental", "renter", "inventory", "film")
+    rental, renter, inventory, film = read_tables(
+        spark, data_dir, "rental", "renter", "inventory", "film"
+    )
     named = rental.join(inventory, "inventory_id").join(film, "film_id").join(renter, "customer_id")
-    return named.select("rental_id", "rental_date", "return_date", "store_id", circulation.customer_name(), "title")
+    return named.select(
+        "rental_id", "rental_date", "return_date", "store_id", circulation.customer_name(), "title"
+    )
 
 
-def unreturned_rentals(spark: SparkSession, data_dir: str, as_of: Moment | None = REPORT_TIME) -> DataFrame:
-    """List all rentals begun before ``as_of`` and not returned, whether or not anyone can be called."""
+def unreturned_rentals(
+    spark: SparkSession, data_dir: str, as_of: Moment | None = REPORT_TIME
+) -> DataFrame:
+    """List all rentals begun before ``as_of`` and not returned, even if nobody can be called."""
     return circulation.unreturned(read_table(spark, data_dir, "rental"), as_of).drop("return_date")
 
 
@@ -108,4 +142,6 @@ def unreturned_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each store's unreturned rentals as of the start of today."""
     rental, inventory = read_tables(spark, data_dir, "rental", "inventory")
     located = circulation.unreturned(rental).join(inventory, "inventory_id")
-    return located.groupBy("store_id").agg(F.count("*").alias("unreturned"), F.min("rental_date").alias("out_since"))
+    return located.groupBy("store_id").agg(
+        F.count("*").alias("unreturned"), F.min("rental_date").alias("out_since")
+    )

@@ -37,7 +37,9 @@ def predict_categories(training: DataFrame, films: DataFrame) -> DataFrame:
         ]
         names, vocabulary, classifier = Pipeline(stages=steps).fit(examples).stages
 
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names.labels)
+    to_name = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=names.labels
+    )
     predicted = to_name.transform(classifier.transform(vocabulary.transform(_with_words(films))))
     return predicted.select(*films.columns, "predicted_category")
 

@@ -16,7 +16,9 @@ SHARE_WEEKS = 26
 def daily_rentals(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """``(store_id, day, rentals)`` for the days on which a store had rentals."""
     located = rental.join(inventory.where("store_id IS NOT NULL"), "inventory_id")
-    return located.groupBy("store_id", day_of("rental_date").alias("day")).agg(F.count("*").alias("rentals"))
+    return located.groupBy("store_id", day_of("rental_date").alias("day")).agg(
+        F.count("*").alias("rentals")
+    )
 
 
 def forecast(daily: DataFrame, first_day: date | str, days: int = 14) -> DataFrame:
@@ -31,14 +33,24 @@ def forecast(daily: DataFrame, first_day: date | str, days: int = 14) -> DataFra
         sum_or_zero(F.when(F.col("day") >= first_day - timedelta(weeks=weeks), F.col("rentals")))
         for weeks in (LEVEL_WEEKS, SHARE_WEEKS)
     )
-    weekdays = history.groupBy(F.weekday("day").alias("weekday")).agg(recent.alias("recent"), long_run.alias("long_run"))
+    weekdays = history.groupBy(F.weekday("day").alias("weekday")).agg(
+        recent.alias("recent"), long_run.alias("long_run")
+    )
     weekdays = {row.weekday: row for row in weekdays.collect()}
     weekly_level = sum(row.recent for row in weekdays.values()) / LEVEL_WEEKS
     total = max(sum(row.long_run for row in weekdays.values()), 1)
-    weekday_shares = F.lit([weekdays[weekday].long_run / total if weekday in weekdays else 0.0 for weekday in range(7)])
+    weekday_shares = F.lit(
+        [weekdays[weekday].long_run / total if weekday in weekdays else 0.0 for weekday in range(7)]
+    )
 
-    horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)), F.expr("INTERVAL 1 DAY"))
-    stores = history.groupBy("store_id").agg((long_run / total).alias("share")).withColumn("day", F.explode(horizon))
+    horizon = F.sequence(
+        F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)), F.expr("INTERVAL 1 DAY")
+    )
+    stores = (
+        history.groupBy("store_id")
+        .agg((long_run / total).alias("share"))
+        .withColumn("day", F.explode(horizon))
+    )
     expected = weekly_level * F.col("share") * weekday_shares[F.weekday("day")]
     return stores.select("store_id", "day", expected.alias("forecast_rentals"))
 
@@ -46,5 +58,8 @@ def forecast(daily: DataFrame, first_day: date | str, days: int = 14) -> DataFra
 def with_actuals(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Set each forecast beside what the store really rented that day."""
     return forecasts.join(daily, ["store_id", "day"], "left").selectExpr(
-        "store_id", "day AS forecast_day", "zeroifnull(rentals) AS actual_rentals", "forecast_rentals"
+        "store_id",
+        "day AS forecast_day",
+        "zeroifnull(rentals) AS actual_rentals",
+        "forecast_rentals",
     )

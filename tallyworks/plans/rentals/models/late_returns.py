@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.sums import sum_or_zero
 from tallyworks.functions.times import plus_days
 from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.table import Table
@@ -24,7 +25,9 @@ def label_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> D
     """The rentals whose film has a rental duration, with ``is_late``."""
     durations = inventory.join(film.where("rental_duration IS NOT NULL"), "film_id")
     due = plus_days(F.col("rental_date"), F.col("rental_duration"))
-    is_late = F.isnull("return_date") | F.coalesce(F.col("return_date") > due, F.col("rental_duration") < 0)
+    # A due time too far off for a timestamp is null; it has passed only if it lies in the past.
+    returned_late = F.coalesce(F.col("return_date") > due, F.col("rental_duration") < 0)
+    is_late = F.isnull("return_date") | returned_late
     return rental.join(durations, "inventory_id").select(
         "rental_id", "rental_date", "customer_id", "rental_duration", is_late.alias("is_late")
     )
@@ -33,35 +36,53 @@ def label_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> D
 def train(labelled: DataFrame, model: Table) -> None:
     """Fit a model to labelled rentals and save it in place of the earlier one."""
     with Scratch(labelled.sparkSession, "late-returns") as scratch:
-        examples = scratch.save(labelled.selectExpr("customer_id", "rental_duration", "int(is_late) AS label"))
-        history = scratch.save(examples.groupBy("customer_id").agg(F.count("*").alias("rentals"), F.sum("label").alias("late")))
-        rentals, late = (total or 0 for total in history.agg(F.sum("rentals"), F.sum("late")).first())
-        late_rate = (late + 1) / (rentals + 2)
-        fitted = {"late_rate": late_rate, "intercept": math.log(late_rate / (1 - late_rate)), "weights": []}
+        examples = labelled.selectExpr("customer_id", "rental_duration", "int(is_late) AS label")
+        examples = scratch.save(examples)
+        counts = [F.count("*").alias("rentals"), sum_or_zero("label").alias("late")]
+        history = scratch.save(examples.dropna().groupBy("customer_id").agg(*counts))
 
+        rentals, late = examples.agg(*counts).first()
+        late_rate = (late + 1) / (rentals + 2)
         if 0 < late < rentals:
-            # An example is left out of its own customer's history, as a new rental will be.
-            features = _features(F.col("rentals") - 1, F.col("late") - F.col("label"), late_rate)
-            training = examples.join(history, "customer_id", "left").select(
-                "label", array_to_vector(F.array(*features)).alias("features")
-            )
-            regression = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
-            # The last digits depend on the order in which tasks finish.
-            weights = regression.coefficients.toArray().round(WEIGHT_DIGITS).tolist()
-            fitted.update(intercept=round(regression.intercept, WEIGHT_DIGITS), weights=weights)
-        model.replace(history.where("customer_id IS NOT NULL"), properties=fitted)
+            fitted = _fit(examples.join(history, "customer_id", "left"), late_rate)
+        else:
+            fitted = {"intercept": math.log(late_rate / (1 - late_rate)), "weights": []}
+        model.replace(history, properties={"late_rate": late_rate, **fitted})
 
 
 def predict(rentals: DataFrame, model: Table) -> DataFrame:
-    """Add ``late_probability`` from ``customer_id`` and ``rental_duration``; new customers are average."""
+    """Add ``late_probability``, using only ``customer_id`` and ``rental_duration``."""
     fitted = model.properties()
     features = _features(F.col("rentals"), F.col("late"), fitted["late_rate"])
-    log_odds = sum((weight * feature for weight, feature in zip(fitted["weights"], features)), F.lit(fitted["intercept"]))
+    log_odds = sum(
+        (weight * feature for weight, feature in zip(fitted["weights"], features)),
+        F.lit(fitted["intercept"]),
+    )
     probability = 1 / (1 + F.exp(-log_odds))
-    return rentals.join(model.read(), "customer_id", "left").select(*rentals.columns, probability.alias("late_probability"))
+    return rentals.join(model.read(), "customer_id", "left").select(
+        *rentals.columns, probability.alias("late_probability")
+    )
+
+
+def _fit(examples: DataFrame, late_rate: float) -> dict:
+    """Each example is left out of its own customer's history, as a new rental will be.
+
+    Equal examples are fitted once with a weight, which spares the optimizer most of the rows.
+    """
+    cases = examples.groupBy("label", "rental_duration", "rentals", "late").count()
+    features = _features(F.col("rentals") - 1, F.col("late") - F.col("label"), late_rate)
+    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4)
+    fitted = regression.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
+    # The last digits depend on the order in which tasks finish.
+    return {
+        "intercept": round(fitted.intercept, WEIGHT_DIGITS),
+        "weights": fitted.coefficients.toArray().round(WEIGHT_DIGITS).tolist(),
+    }
 
 
 def _features(rentals: Column, late: Column, late_rate: float) -> list[Column]:
-    habit = (F.zeroifnull(late) + PRIOR_RENTALS * late_rate) / (F.zeroifnull(rentals) + PRIOR_RENTALS)
+    """The log odds of the customer's lateness, and how short the rental duration is."""
+    smoothed_late = F.zeroifnull(late) + PRIOR_RENTALS * late_rate
+    habit = smoothed_late / (F.zeroifnull(rentals) + PRIOR_RENTALS)
     days = F.greatest(F.col("rental_duration"), F.lit(1))
     return [F.log(habit / (1 - habit)), 1 / days]

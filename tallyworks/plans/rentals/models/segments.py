@@ -37,12 +37,15 @@ def segment_customers(payment: DataFrame, segments: int = 5) -> DataFrame:
         model = _fit(_with_features(distinct), min(segments, count))
     amounts = [centre[MEASURES.index("total_amount")] for centre in model.clusterCenters()]
     segment = F.lit(np.argsort(np.argsort(amounts)).tolist())[F.col("cluster")]
-    return model.transform(_with_features(points)).select("customer_id", *MEASURES, segment.alias("segment"))
+    return model.transform(_with_features(points)).select(
+        "customer_id", *MEASURES, segment.alias("segment")
+    )
 
 
 def _standardized(customers: DataFrame) -> DataFrame:
     logarithms = [F.log1p(name) for name in MEASURES]
-    moments = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms)).first()
+    summaries = (F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms)
+    moments = customers.agg(*summaries).first()
     coordinates = [
         (value - mean) / spread if spread and spread > NO_SPREAD else F.lit(0.0)
         for value, (mean, spread) in zip(logarithms, moments)
@@ -57,7 +60,9 @@ def _with_features(points: DataFrame) -> DataFrame:
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """An unlucky start can leave a segment empty; another seed is tried only then."""
     for seed in SEEDS:
-        k_means = KMeans(k=segments, weightCol="count", predictionCol="cluster", seed=seed, maxIter=100, tol=0.01)
+        k_means = KMeans(
+            k=segments, weightCol="count", predictionCol="cluster", seed=seed, maxIter=100, tol=0.01
+        )
         model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break

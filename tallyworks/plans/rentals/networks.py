@@ -12,7 +12,9 @@ from tallyworks.sources.scratch import materialize
 
 def collaboration_circles(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
     """Every actor's circle: all actors that a chain of shared films leads to."""
-    circles = graph.connected_components(actor.selectExpr("actor_id AS node"), _credits(actor, film_actor))
+    circles = graph.connected_components(
+        actor.selectExpr("actor_id AS node"), _credits(actor, film_actor)
+    )
     return circles.toDF("actor_id", "component_id", "component_size")
 
 
@@ -26,37 +28,61 @@ def degrees_of_separation(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
 
 def influence(actor: DataFrame, film_actor: DataFrame, iterations: int = 10) -> DataFrame:
     """The PageRank of each actor who has a co-star."""
-    return graph.page_rank(_credits(actor, film_actor), iterations).toDF("actor_id", "co_stars", "score")
+    return graph.page_rank(_credits(actor, film_actor), iterations).toDF(
+        "actor_id", "co_stars", "score"
+    )
 
 
 def frequent_co_stars(
-    actor: DataFrame, film_actor: DataFrame, inventory: DataFrame, rental: DataFrame, min_films: int = 2
+    actor: DataFrame,
+    film_actor: DataFrame,
+    inventory: DataFrame,
+    rental: DataFrame,
+    min_films: int = 2,
 ) -> DataFrame:
     """The pairs of actors who share several films, and how often those films were rented."""
     credits = _credits(actor, film_actor).toDF("set_id", "element")
     rentals = rentals_per_film(rental, inventory).toDF("element", "rentals")
     weighted = lookup(credits, rentals, "element", "left").fillna({"rentals": 0})
-    return overlapping_sets(weighted, min_films, weight="rentals").toDF("actor_a", "actor_b", "shared_films", "shared_rentals")
+    return overlapping_sets(weighted, min_films, weight="rentals").toDF(
+        "actor_a", "actor_b", "shared_films", "shared_rentals"
+    )
 
 
 def rented_together(rental: DataFrame, inventory: DataFrame, min_checkouts: int = 2) -> DataFrame:
-    """The pairs of films found in several checkouts; a lift above 1 is more than chance would give."""
-    taken = rental.where("customer_id IS NOT NULL").join(inventory.where("film_id IS NOT NULL"), "inventory_id")
-    items = taken.select(F.col("film_id").alias("set_id"), F.struct("customer_id", "rental_date").alias("element"))
+    """The pairs of films found in several checkouts; a lift above 1 is more than chance."""
+    taken = rental.where("customer_id IS NOT NULL").join(
+        inventory.where("film_id IS NOT NULL"), "inventory_id"
+    )
+    items = taken.select(
+        F.col("film_id").alias("set_id"), F.struct("customer_id", "rental_date").alias("element")
+    )
     items = materialize(items.distinct(), "checkouts")
     checkouts = items.select("element").distinct().agg(F.count("*").cast("double")).scalar()
 
     pairs = overlapping_sets(items, min_checkouts)
     for side in ("a", "b"):
-        pairs = lookup(pairs, items.groupBy("set_id").count().toDF(f"set_{side}", f"with_{side}"), f"set_{side}")
+        pairs = lookup(
+            pairs,
+            items.groupBy("set_id").count().toDF(f"set_{side}", f"with_{side}"),
+            f"set_{side}",
+        )
     lift = F.col("shared") * checkouts / F.col("with_a") / F.col("with_b")
-    return pairs.select("set_a", "set_b", "shared", lift).toDF("film_a", "film_b", "together", "lift")
+    return pairs.select("set_a", "set_b", "shared", lift).toDF(
+        "film_a", "film_b", "together", "lift"
+    )
 
 
-def similar_casts(film_actor: DataFrame, min_similarity: float = 0.6, min_cast: int = 3) -> DataFrame:
+def similar_casts(
+    film_actor: DataFrame, min_similarity: float = 0.6, min_cast: int = 3
+) -> DataFrame:
     """All pairs of films whose casts have at least that share of their actors in common."""
-    casts = materialize(film_actor.selectExpr("film_id AS set_id", "actor_id AS element").distinct(), "casts")
-    return similar_sets(casts, min_similarity, min_cast).toDF("film_a", "film_b", "shared_actors", "similarity")
+    casts = materialize(
+        film_actor.selectExpr("film_id AS set_id", "actor_id AS element").distinct(), "casts"
+    )
+    return similar_sets(casts, min_similarity, min_cast).toDF(
+        "film_a", "film_b", "shared_actors", "similarity"
+    )
 
 
 def _credits(actor: DataFrame, film_actor: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ def normalize(film: DataFrame, renter: DataFrame) -> dict[str, DataFrame]:
 
     A phone belongs to an address there, so a customer without an address has none.
     """
-    labelled = by_category(film).selectExpr("film_id", "sha2(category_name, 256) AS category_id", "category_name AS name")
+    labelled = by_category(film).selectExpr(
+        "film_id", "sha2(category_name, 256) AS category_id", "category_name AS name"
+    )
     # Members of a household may have different phones on record, so the phone is part of the id.
     address_id = F.when(F.isnotnull("address_id"), F.to_json(F.struct("address_id", "phone")))
     located = renter.withColumn("address_id", address_id)

@@ -22,17 +22,26 @@ def with_month(payment: DataFrame) -> DataFrame:
 
 def payment_table(spark: SparkSession, path: str) -> Table:
     """The table of payments at ``path``, partitioned by ``payment_month``."""
-    return Table(spark, path, f"{SCHEMAS['payment']}, payment_month string", partition_by="payment_month")
+    return Table(
+        spark, path, f"{SCHEMAS['payment']}, payment_month string", partition_by="payment_month"
+    )
 
 
 def load_months(
-    payment: DataFrame, table: Table, rejected: Table, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH
+    payment: DataFrame,
+    table: Table,
+    rejected: Table,
+    first_month: str = FIRST_MONTH,
+    last_month: str = LAST_MONTH,
 ) -> None:
     """Replace ``table`` with the payments of the given months, and ``rejected`` with all others."""
     fits = month_of("payment_date").between(first_month, last_month).eqNullSafe(True)
     run_together(
         payment.sparkSession,
-        [lambda: table.replace(with_month(payment.where(fits))), lambda: rejected.replace(payment.where(~fits))],
+        [
+            lambda: table.replace(with_month(payment.where(fits))),
+            lambda: rejected.replace(payment.where(~fits)),
+        ],
     )
 
 
@@ -52,9 +61,10 @@ def read_range(table: Table, start: Moment, end: Moment) -> DataFrame:
 
     Spark cannot infer a month from a condition on the time, so the months are spelled out.
     """
-    first, last = datetime.fromisoformat(str(start)), datetime.fromisoformat(str(end)) - timedelta(microseconds=1)
-    in_months = F.col("payment_month").between(month_of(moment(first)), month_of(moment(last)))
-    return table.read().where(in_months & F.col("payment_date").between(moment(first), moment(last)))
+    first = moment(datetime.fromisoformat(str(start)))
+    last = moment(datetime.fromisoformat(str(end)) - timedelta(microseconds=1))
+    in_months = F.col("payment_month").between(month_of(first), month_of(last))
+    return table.read().where(in_months & F.col("payment_date").between(first, last))
 
 
 def daily_takings(payment: DataFrame) -> DataFrame:
@@ -71,9 +81,13 @@ def late_arrivals(stored: DataFrame) -> DataFrame:
     Ids follow arrival, so a payment is late if its id exceeds the first id of any later month.
     That takes one number per month instead of a sort of all payments.
     """
-    later_months = Window.orderBy(F.desc("payment_month")).rowsBetween(Window.unboundedPreceding, -1)
+    later_months = Window.orderBy(F.desc("payment_month")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     first_ids = stored.groupBy("payment_month").agg(F.min("payment_id").alias("first_id"))
-    one_per_month = first_ids.select("payment_month", F.min("first_id").over(later_months).alias("closed_by"))
+    one_per_month = first_ids.select(
+        "payment_month", F.min("first_id").over(later_months).alias("closed_by")
+    )
     late = F.col("payment_id") > F.col("closed_by")
     return stored.join(F.broadcast(one_per_month), "payment_month").groupBy("payment_month").agg(
         F.count("*").alias("payments"),
@@ -87,9 +101,10 @@ def double_charges(payment: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Payments that repeat the previous one of the same rental and amount within a short time."""
     order = ["payment_date", "payment_id"]
     charges = payment.where("rental_id IS NOT NULL AND amount > 0")
-    paired = OrderedGroups.of(charges, ["rental_id", "amount"], order).with_preceding(previous=max_before(F.struct(*order)))
+    alike = OrderedGroups.of(charges, ["rental_id", "amount"], order)
+    paired = alike.with_preceding(previous=max_before(F.struct(*order))).rows
     before, now = F.col("previous.payment_date"), F.col("payment_date")
-    return paired.rows.where(now - before <= F.make_dt_interval(secs=F.lit(within_seconds))).select(
+    return paired.where(now - before <= F.make_dt_interval(secs=F.lit(within_seconds))).select(
         "payment_id",
         "rental_id",
         "amount",
@@ -98,13 +113,17 @@ def double_charges(payment: DataFrame, within_seconds: int = 60) -> DataFrame:
     )
 
 
-def reconcile(rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    """The rentals that are unpaid, underpaid or without a rate, and payments for unknown rentals."""
+def reconcile(
+    rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame
+) -> DataFrame:
+    """Rentals that are unpaid, underpaid or without a rate, and payments for unknown rentals."""
     paid = payment.where("rental_id IS NOT NULL").groupBy("rental_id").agg(
         F.count("*").alias("payments"), F.sum("amount").alias("amount")
     )
     rates = inventory.join(film, "film_id").select("inventory_id", "rental_rate")
-    owed = rental.join(rates, "inventory_id", "left").select("rental_id", "rental_rate", F.lit(True).alias("known"))
+    owed = rental.join(rates, "inventory_id", "left").select(
+        "rental_id", "rental_rate", F.lit(True).alias("known")
+    )
     amount_paid = F.zeroifnull("amount").cast(MONEY_TOTAL)
     finding = (
         F.when(F.isnull("known"), "unknown_rental")
@@ -112,10 +131,14 @@ def reconcile(rental: DataFrame, payment: DataFrame, inventory: DataFrame, film:
         .when(F.isnull("rental_rate"), "no_rate")
         .when(amount_paid < F.col("rental_rate"), "underpaid")
     )
-    return owed.join(paid, "rental_id", "full").select(
-        "rental_id",
-        finding.alias("finding"),
-        F.zeroifnull("payments").alias("payments"),
-        amount_paid.alias("amount_paid"),
-        "rental_rate",
-    ).where("finding IS NOT NULL")
+    return (
+        owed.join(paid, "rental_id", "full")
+        .select(
+            "rental_id",
+            finding.alias("finding"),
+            F.zeroifnull("payments").alias("payments"),
+            amount_paid.alias("amount_paid"),
+            "rental_rate",
+        )
+        .where("finding IS NOT NULL")
+    )

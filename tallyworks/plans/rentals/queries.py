@@ -6,8 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import Moment, moment
-from tallyworks.plans.rentals import circulation, customers, films, networks, payments, restore, revenue, search
-from tallyworks.plans.rentals.models import categories, demand, late_returns, recommendations, segments
+from tallyworks.plans.rentals import (
+    circulation,
+    customers,
+    films,
+    networks,
+    payments,
+    restore,
+    revenue,
+    search,
+)
+from tallyworks.plans.rentals.models import (
+    categories,
+    demand,
+    late_returns,
+    recommendations,
+    segments,
+)
 from tallyworks.sources.catalog import read_table, read_tables
 from tallyworks.sources.scratch import materialize, scratch_dir
 from tallyworks.sources.table import Table
@@ -35,12 +50,18 @@ def film_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_actors_by_rentals(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Find the actor names whose films were rented most."""
-    return films.most_rented_actors(*read_tables(spark, data_dir, "actor", "film_actor", "inventory", "rental"), limit)
+    return films.most_rented_actors(
+        *read_tables(spark, data_dir, "actor", "film_actor", "inventory", "rental"), limit
+    )
 
 
-def top_actors_in_category(spark: SparkSession, data_dir: str, category: str = "Children", limit: int = 3) -> DataFrame:
+def top_actors_in_category(
+    spark: SparkSession, data_dir: str, category: str = "Children", limit: int = 3
+) -> DataFrame:
     """Find the actor names that appear most in the films of a category, given as a LIKE pattern."""
-    best = films.most_cast_actors(*read_tables(spark, data_dir, "actor", "film_actor", "film"), category, limit)
+    best = films.most_cast_actors(
+        *read_tables(spark, data_dir, "actor", "film_actor", "film"), category, limit
+    )
     return best.toDF("actor", "children_category_played_rank", "played_in_children_category")
 
 
@@ -52,12 +73,16 @@ def top_actors_per_category(spark: SparkSession, data_dir: str, limit: int = 3)
 
 def top_revenue_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the category on which customers spent the most, with all ties."""
-    return revenue.best_selling(revenue.category_revenue(*read_tables(spark, data_dir, *PAYMENT_TO_FILM)))
+    return revenue.best_selling(
+        revenue.category_revenue(*read_tables(spark, data_dir, *PAYMENT_TO_FILM))
+    )
 
 
 def top_revenue_category_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the top category by the mismatched payment key of older reports, to reconcile with them."""
-    return revenue.best_selling(revenue.category_revenue_by_legacy_key(*read_tables(spark, data_dir, *PAYMENT_TO_FILM)))
+    """Find the top category by the mismatched payment key of older reports."""
+    return revenue.best_selling(
+        revenue.category_revenue_by_legacy_key(*read_tables(spark, data_dir, *PAYMENT_TO_FILM))
+    )
 
 
 def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +95,15 @@ def store_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.store_rollup(*read_tables(spark, data_dir, "payment", "rental", "inventory"))
 
 
-def month_partitioned_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store payments in their monthly partitions, set aside those that fit none, and summarize both."""
+def month_partitioned_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store payments by month, set aside those that fit no partition, and summarize both."""
     root = output_dir or scratch_dir(spark, "payments")
-    table, rejected = payments.payment_table(spark, f"{root}/payment"), Table(spark, f"{root}/rejected")
+    table, rejected = (
+        payments.payment_table(spark, f"{root}/payment"),
+        Table(spark, f"{root}/rejected"),
+    )
     payments.load_months(read_table(spark, data_dir, "payment"), table, rejected)
     return payments.summarize_months(table.read(), rejected.read())
 
@@ -85,7 +115,7 @@ def payment_range_read(
     end: Moment = "2022-05-10",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store payments by month, and report a range's daily takings from only the months concerned."""
+    """Store payments by month, and report a range's daily takings from its months alone."""
     table = payments.payment_table(spark, output_dir or scratch_dir(spark, "payments"))
     table.replace(payments.with_month(read_table(spark, data_dir, "payment")))
     return payments.daily_takings(payments.read_range(table, start, end))
@@ -98,22 +128,32 @@ def duplicate_payments(spark: SparkSession, data_dir: str, within_seconds: int =
 
 def rental_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List unpaid and underpaid rentals, and payments for unknown rentals."""
-    return payments.reconcile(*read_tables(spark, data_dir, "rental", "payment", "inventory", "film"))
+    return payments.reconcile(
+        *read_tables(spark, data_dir, "rental", "payment", "inventory", "film")
+    )
 
 
-def late_rentals(spark: SparkSession, data_dir: str, as_of: Moment | None = REPORT_TIME, limit: int = 5) -> DataFrame:
+def late_rentals(
+    spark: SparkSession, data_dir: str, as_of: Moment | None = REPORT_TIME, limit: int = 5
+) -> DataFrame:
     """List the first unreturned rentals by title, with the customer's name and phone."""
     return circulation.first_calls(_call_list(spark, data_dir, as_of), limit)
 
 
 def late_rentals_sorted_export(
-    spark: SparkSession, data_dir: str, as_of: Moment | None = REPORT_TIME, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment | None = REPORT_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Export the whole call list, sorted by title across its files, and return it."""
-    return circulation.export_calls(_call_list(spark, data_dir, as_of), output_dir or scratch_dir(spark, "calls")).read()
+    path = output_dir or scratch_dir(spark, "calls")
+    return circulation.export_calls(_call_list(spark, data_dir, as_of), path).read()
 
 
-def overdue_rentals_by_customer(spark: SparkSession, data_dir: str, as_of: Moment = REPORT_TIME) -> DataFrame:
+def overdue_rentals_by_customer(
+    spark: SparkSession, data_dir: str, as_of: Moment = REPORT_TIME
+) -> DataFrame:
     """Show which customers held copies beyond their due time at a past moment."""
     return circulation.overdue_by_customer(*read_tables(spark, data_dir, *RENTAL_TO_FILM), as_of)
 
@@ -124,10 +164,15 @@ def overlapping_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stock_utilization(
-    spark: SparkSession, data_dir: str, first_day: Moment = "2022-01-01", last_day: Moment = "2022-07-31"
+    spark: SparkSession,
+    data_dir: str,
+    first_day: Moment = "2022-01-01",
+    last_day: Moment = "2022-07-31",
 ) -> DataFrame:
     """Show for every store and day how many of its copies were out."""
-    return circulation.daily_utilization(*read_tables(spark, data_dir, "rental", "inventory"), first_day, last_day)
+    return circulation.daily_utilization(
+        *read_tables(spark, data_dir, "rental", "inventory"), first_day, last_day
+    )
 
 
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +181,15 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewards_report(
-    spark: SparkSession, data_dir: str, min_payments: int = 7, min_amount: Decimal | str | float = "20.00"
+    spark: SparkSession,
+    data_dir: str,
+    min_payments: int = 7,
+    min_amount: Decimal | str | float = "20.00",
 ) -> DataFrame:
     """List, for every month, the customers whose number and value of payments earn a reward."""
-    return customers.rewarded(*read_tables(spark, data_dir, "payment", "renter"), min_payments, min_amount)
+    return customers.rewarded(
+        *read_tables(spark, data_dir, "payment", "renter"), min_payments, min_amount
+    )
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +202,14 @@ def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return customers.duplicate_accounts(read_table(spark, data_dir, "renter"))
 
 
-def category_monthly_audience_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store monthly customer sketches per category, and estimate each month's and the overall audience."""
+def category_monthly_audience_approx(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store customer sketches, and estimate each category's audience per month and overall."""
     path = output_dir or scratch_dir(spark, "audiences")
-    return customers.audiences(customers.summarize_audiences(*read_tables(spark, data_dir, *RENTAL_TO_FILM), path).read())
+    return customers.audiences(
+        customers.summarize_audiences(*read_tables(spark, data_dir, *RENTAL_TO_FILM), path).read()
+    )
 
 
 def fulltext_search(spark: SparkSession, data_dir: str, terms: str = SEARCH) -> DataFrame:
@@ -168,22 +222,27 @@ def fulltext_stemmed_search(spark: SparkSession, data_dir: str, terms: str = SEA
     return search.matching_word_forms(read_table(spark, data_dir, "film"), terms)
 
 
-def fulltext_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fulltext_index_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the stored word index and return it."""
-    return search.build_index(read_table(spark, data_dir, "film"), output_dir or scratch_dir(spark, "index")).read()
+    path = output_dir or scratch_dir(spark, "index")
+    return search.build_index(read_table(spark, data_dir, "film"), path).read()
 
 
 def fulltext_index_lookup(
     spark: SparkSession, data_dir: str, terms: str = SEARCH, index_dir: str | None = None
 ) -> DataFrame:
-    """Answer a search from the index at ``index_dir``, or from a new one, with the terms' occurrences."""
+    """Answer a search from the index at ``index_dir``, or from a newly built one."""
     index = Table(spark, index_dir).read() if index_dir else fulltext_index_build(spark, data_dir)
     return search.look_up(index, terms)
 
 
 def rental_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all foreign keys of the rental tables."""
-    return restore.audit_foreign_keys({name: read_table(spark, data_dir, name) for name in restore.TABLES})
+    return restore.audit_foreign_keys(
+        {name: read_table(spark, data_dir, name) for name in restore.TABLES}
+    )
 
 
 def actor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,35 +268,52 @@ def co_star_pairs(spark: SparkSession, data_dir: str, min_films: int = 2) -> Dat
 
 def films_rented_together(spark: SparkSession, data_dir: str, min_checkouts: int = 2) -> DataFrame:
     """Find the pairs of films that customers take in the same checkout, with their lift."""
-    return networks.rented_together(*read_tables(spark, data_dir, "rental", "inventory"), min_checkouts)
+    return networks.rented_together(
+        *read_tables(spark, data_dir, "rental", "inventory"), min_checkouts
+    )
 
 
-def similar_cast_films(spark: SparkSession, data_dir: str, min_similarity: float = 0.6) -> DataFrame:
+def similar_cast_films(
+    spark: SparkSession, data_dir: str, min_similarity: float = 0.6
+) -> DataFrame:
     """Find the pairs of films with nearly the same cast, such as sequels and double entries."""
     return networks.similar_casts(read_table(spark, data_dir, "film_actor"), min_similarity)
 
 
-def film_recommendations(spark: SparkSession, data_dir: str, as_of: Moment = "2022-07-01", picks: int = 10) -> DataFrame:
+def film_recommendations(
+    spark: SparkSession, data_dir: str, as_of: Moment = "2022-07-01", picks: int = 10
+) -> DataFrame:
     """Recommend unseen films to every customer, from the rentals before ``as_of``."""
     rental, inventory, film = read_tables(spark, data_dir, *RENTAL_TO_FILM)
     known = rental.where(F.isnotnull("customer_id") & (F.col("rental_date") < moment(as_of)))
-    return recommendations.recommend(known.join(inventory.join(film, "film_id", "left_semi"), "inventory_id"), picks)
+    return recommendations.recommend(
+        known.join(inventory.join(film, "film_id", "left_semi"), "inventory_id"), picks
+    )
 
 
 def late_return_prediction(
-    spark: SparkSession, data_dir: str, train_before: Moment = "2022-06-01", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    train_before: Moment = "2022-06-01",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train and save a late-return model on earlier rentals, and score all later ones with it."""
     labelled = late_returns.label_rentals(*read_tables(spark, data_dir, *RENTAL_TO_FILM))
     model = Table(spark, output_dir or scratch_dir(spark, "late-return-model"))
     is_earlier = F.col("rental_date") < moment(train_before)
     late_returns.train(labelled.where(is_earlier), model)
-    return late_returns.predict(labelled.where(~is_earlier), model).select("rental_id", "is_late", "late_probability")
+    return late_returns.predict(labelled.where(~is_earlier), model).select(
+        "rental_id", "is_late", "late_probability"
+    )
 
 
-def film_category_prediction(spark: SparkSession, data_dir: str, hold_out_every: int = 5) -> DataFrame:
-    """Suggest a category for films without one, and for a held-out share by which to judge the model."""
-    film = read_table(spark, data_dir, "film").withColumn("known_category", categories.known_category())
+def film_category_prediction(
+    spark: SparkSession, data_dir: str, hold_out_every: int = 5
+) -> DataFrame:
+    """Suggest a category for films without one, and for held-out films to judge the model by."""
+    film = read_table(spark, data_dir, "film").withColumn(
+        "known_category", categories.known_category()
+    )
     trains = F.isnotnull("known_category") & (F.col("film_id") % hold_out_every != 0)
     predicted = categories.predict_categories(film.where(trains), film.where(~trains))
     return predicted.select("film_id", "known_category", "predicted_category")
@@ -248,11 +324,17 @@ def customer_segments(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
     return segments.segment_customers(read_table(spark, data_dir, "payment"), count)
 
 
-def rental_demand_forecast(spark: SparkSession, data_dir: str, first_day: Moment = "2022-07-18", days: int = 14) -> DataFrame:
+def rental_demand_forecast(
+    spark: SparkSession, data_dir: str, first_day: Moment = "2022-07-18", days: int = 14
+) -> DataFrame:
     """Forecast each store's daily rentals from ``first_day`` on, beside the real counts."""
-    daily = materialize(demand.daily_rentals(*read_tables(spark, data_dir, "rental", "inventory")), "daily-rentals")
+    daily = materialize(
+        demand.daily_rentals(*read_tables(spark, data_dir, "rental", "inventory")), "daily-rentals"
+    )
     return demand.with_actuals(demand.forecast(daily, first_day, days), daily)
 
 
 def _call_list(spark: SparkSession, data_dir: str, as_of: Moment | None) -> DataFrame:
-    return circulation.call_list(*read_tables(spark, data_dir, "rental", "renter", "inventory", "film"), as_of)
+    return circulation.call_list(
+        *read_tables(spark, data_dir, "rental", "renter", "inventory", "film"), as_of
+    )

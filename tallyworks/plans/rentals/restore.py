@@ -30,7 +30,10 @@ FOREIGN_KEYS = {
 
 def export_database(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> None:
     """Write each table as tab-separated text to the new folder ``<export_dir>/<name>``."""
-    run_together(spark, (partial(write_export, rows, f"{export_dir}/{name}") for name, rows in tables.items()))
+    run_together(
+        spark,
+        (partial(write_export, rows, f"{export_dir}/{name}") for name, rows in tables.items()),
+    )
 
 
 def restore_database(spark: SparkSession, export_dir: str, root: str) -> dict[str, DataFrame]:
@@ -65,13 +68,20 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each foreign key, its rows, and those that are null or refer to nothing."""
-    return union_all(_audit_key(key, tables[key.partition(".")[0]], tables[parent]) for key, parent in FOREIGN_KEYS.items())
+    return union_all(
+        _audit_key(key, tables[key.partition(".")[0]], tables[parent])
+        for key, parent in FOREIGN_KEYS.items()
+    )
 
 
 def _audit_key(foreign_key: str, child: DataFrame, parent: DataFrame) -> DataFrame:
     """Counting per value first leaves one row per key for the join, however hot the key is."""
     column = foreign_key.partition(".")[2]
-    values = child.groupBy(column).count().join(parent.select(column, F.lit(True).alias("found")), column, "left")
+    values = (
+        child.groupBy(column)
+        .count()
+        .join(parent.select(column, F.lit(True).alias("found")), column, "left")
+    )
     orphaned = f"{column} IS NOT NULL AND found IS NULL"
     return values.selectExpr(
         f"'{foreign_key}' AS foreign_key",
@@ -83,7 +93,7 @@ def _audit_key(foreign_key: str, child: DataFrame, parent: DataFrame) -> DataFra
 
 
 def _cells(name: str, rows: DataFrame) -> DataFrame:
-    """Every value as text. A row of nulls that counts zero times keeps an empty table in the report."""
+    """Every value as text. A null row that counts zero times keeps an empty table in view."""
     placeholder = rows.sparkSession.range(1, numPartitions=1).selectExpr("0 AS copies")
     counted = union_all([rows.withColumn("copies", F.lit(1)), placeholder])
     cells = ", ".join(
@@ -92,5 +102,7 @@ def _cells(name: str, rows: DataFrame) -> DataFrame:
         for field in rows.schema
     )
     return counted.selectExpr(
-        f"'{name}' AS table_name", f"stack({len(rows.columns)}, {cells}) AS (column_name, is_text, value)", "copies"
+        f"'{name}' AS table_name",
+        f"stack({len(rows.columns)}, {cells}) AS (column_name, is_text, value)",
+        "copies",
     )

@@ -13,14 +13,22 @@ from tallyworks.plans.rentals.payments import with_month
 GRAINS = ["store_month", "store", "month", "total"]
 
 
-def film_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def film_revenue(
+    payment: DataFrame, rental: DataFrame, inventory: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """``payments`` and ``revenue`` per ``film_id``, and per the payment columns in ``by``."""
     paid_copies = payment.join(rental.select("rental_id", "inventory_id"), "rental_id")
-    return _per_film(paid_copies.withColumns({"payments": F.lit(1), "revenue": F.col("amount")}), inventory, by)
+    return _per_film(
+        paid_copies.withColumns({"payments": F.lit(1), "revenue": F.col("amount")}), inventory, by
+    )
 
 
 def category_revenue(
-    payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, by: Sequence[str] = ()
+    payment: DataFrame,
+    rental: DataFrame,
+    inventory: DataFrame,
+    film: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The same per ``category_name``. A payment counts in full for each category of its film."""
     return _per_category(film_revenue(payment, rental, inventory, by), film, by)
@@ -38,13 +46,17 @@ def category_revenue_by_legacy_key(
         F.count("*").alias("payments"), F.sum("amount").alias("amount")
     )
     paired = rental.groupBy("inventory_id").count().join(paid, "inventory_id")
-    paid_copies = paired.selectExpr("inventory_id", "payments * count AS payments", "amount * count AS revenue")
+    paid_copies = paired.selectExpr(
+        "inventory_id", "payments * count AS payments", "amount * count AS revenue"
+    )
     return _per_category(_per_film(paid_copies, inventory), film)
 
 
 def add_up(totals: DataFrame, *keys: str) -> DataFrame:
     """Sum ``payments`` and ``revenue`` per ``keys``."""
-    return totals.groupBy(*keys).agg(F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue"))
+    return totals.groupBy(*keys).agg(
+        F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue")
+    )
 
 
 def with_rank(categories: DataFrame) -> DataFrame:
@@ -55,10 +67,16 @@ def with_rank(categories: DataFrame) -> DataFrame:
 
 def best_selling(categories: DataFrame) -> DataFrame:
     """The categories with the greatest revenue, all ties included."""
-    return with_rank(categories).where("revenue_rank = 1").selectExpr("category_name", "revenue AS total_sales")
+    return (
+        with_rank(categories)
+        .where("revenue_rank = 1")
+        .selectExpr("category_name", "revenue AS total_sales")
+    )
 
 
-def monthly_category_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+def monthly_category_revenue(
+    payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame
+) -> DataFrame:
     """Each category's revenue by month, with its rank, the month before and the running total."""
     paid = with_month(payment.where("amount IS NOT NULL"))
     months = category_revenue(paid, rental, inventory, film, by=["payment_month"])

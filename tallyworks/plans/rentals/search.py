@@ -1,4 +1,4 @@
-"""Keyword search over film titles and descriptions. A search is words joined by ``&``, all required."""
+"""Keyword search in film titles and descriptions, for all of some words joined by ``&``."""
 
 import re
 from functools import cache
@@ -47,10 +47,14 @@ def matching_word_forms(film: DataFrame, search: str) -> DataFrame:
     @F.pandas_udf("array<string>")
     def stems_of(word_lists: pd.Series) -> pd.Series:
         stem_once = cache(stem)
-        return word_lists.map(lambda found: [stem_once(word) for word in found if word not in stop_words])
+        return word_lists.map(
+            lambda found: [stem_once(word) for word in found if word not in stop_words]
+        )
 
     prefixes = [common_prefix(word_stem) for word_stem in stems]
-    candidates = F.array_distinct(F.filter(words(*TEXTS), lambda word: word.rlike(f"^({'|'.join(prefixes)})")))
+    candidates = F.array_distinct(
+        F.filter(words(*TEXTS), lambda word: word.rlike(f"^({'|'.join(prefixes)})"))
+    )
     return _mentioning(film, prefixes).where(_holds_all(stems_of(candidates), stems))
 
 
@@ -60,12 +64,16 @@ def build_index(film: DataFrame, path: str) -> Table:
     It is sorted by term across files, so a lookup skips all but a few of them by their Parquet
     statistics, while a very common term still spreads over many tasks.
     """
-    found = spread(film, "film_id").select("film_id", F.posexplode(words(*TEXTS)).alias("place", "term"))
+    found = spread(film, "film_id").select(
+        "film_id", F.posexplode(words(*TEXTS)).alias("place", "term")
+    )
     postings = found.groupBy("term", "film_id").agg(
         F.count("*").alias("occurrences"), (F.min("place") + 1).alias("first_position")
     )
     index = Table(film.sparkSession, path)
-    index.replace(postings.repartitionByRange("term", "film_id").sortWithinPartitions("term", "film_id"))
+    index.replace(
+        postings.repartitionByRange("term", "film_id").sortWithinPartitions("term", "film_id")
+    )
     return index
 
 

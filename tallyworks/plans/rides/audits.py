@@ -22,12 +22,16 @@ FARE = "decimal(18,2)"
 def check_expiries(drivers: DataFrame) -> DataFrame:
     """Each driver's expiry as the start plus 365 days, and whether the stored text is the same."""
     expiry = plus_days(parse_iso_time(F.col("effective_from")), F.lit(VALIDITY_DAYS))
-    computed = drivers.withColumn("expiry", expiry).withColumn("computed_expiry", format_iso_time(F.col("expiry")))
-    return computed.selectExpr("driver_uuid", "computed_expiry", "computed_expiry = expiry_date AS expiry_matches")
+    computed = drivers.withColumn("expiry", expiry).withColumn(
+        "computed_expiry", format_iso_time(F.col("expiry"))
+    )
+    return computed.selectExpr(
+        "driver_uuid", "computed_expiry", "computed_expiry = expiry_date AS expiry_matches"
+    )
 
 
 def outside_validity(rides: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Rides before their driver's start, at or after the expiry, or with either bound unreadable."""
+    """Rides before their driver's start or from the expiry on, or with a bound unreadable."""
     validity = drivers.select(
         "driver_uuid",
         parse_iso_time(F.col("effective_from")).alias("start"),
@@ -38,15 +42,23 @@ def outside_validity(rides: DataFrame, drivers: DataFrame) -> DataFrame:
         .when(F.col("ride_ts") < F.col("start"), "before_start")
         .when(F.col("ride_ts") >= F.col("expiry"), "expired")
     )
-    findings = lookup(rides, validity, "driver_uuid").withColumn("reason", reason).where("reason IS NOT NULL")
+    findings = (
+        lookup(rides, validity, "driver_uuid")
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+    )
     return unique_rides(findings, "driver_uuid", "ride_ts", "reason")
 
 
 def reprice(rides: DataFrame, rate: Decimal | str | float) -> DataFrame:
-    """Each ride's fare at ``rate`` and the price charged above it, in cents rounded half away from zero."""
+    """Each ride's fare at ``rate`` and the price charged above it; half cents go away from zero."""
     fare = (_exact("distance") * F.lit(Decimal(str(rate)))).cast(FARE)
     priced = unique_rides(rides, "distance", "price").withColumn("fare", fare)
-    return priced.select("ride_uuid", "fare", (_exact("price").cast(FARE) - F.col("fare")).cast(FARE).alias("difference"))
+    return priced.select(
+        "ride_uuid",
+        "fare",
+        (_exact("price").cast(FARE) - F.col("fare")).cast(FARE).alias("difference"),
+    )
 
 
 def broken_rules(rides: DataFrame, drivers: DataFrame, riders: DataFrame) -> DataFrame:
@@ -54,9 +66,9 @@ def broken_rules(rides: DataFrame, drivers: DataFrame, riders: DataFrame) -> Dat
     delivered = rides.groupBy("ride_uuid", "driver_uuid", "user_uuid", "distance", "price").agg(
         F.count("*").alias("deliveries")
     )
-    matched = delivered.join(drivers.selectExpr("driver_uuid", "true AS has_driver"), "driver_uuid", "left").join(
-        riders.selectExpr("user_uuid", "true AS has_rider"), "user_uuid", "left"
-    )
+    drivers = drivers.selectExpr("driver_uuid", "true AS has_driver")
+    riders = riders.selectExpr("user_uuid", "true AS has_rider")
+    matched = delivered.join(drivers, "driver_uuid", "left").join(riders, "user_uuid", "left")
     distance, price = F.col("distance"), F.col("price")
     lowest_price, highest_price = distance * MIN_RATE - HALF_CENT, distance * MAX_RATE + HALF_CENT
     rules = {
@@ -67,9 +79,11 @@ def broken_rules(rides: DataFrame, drivers: DataFrame, riders: DataFrame) -> Dat
         "bad_price": price.isNull() | ~price.between(lowest_price, highest_price),
     }
     rule_name = F.explode(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-    return matched.select("ride_uuid", rule_name.alias("rule_name"), "deliveries").where("rule_name IS NOT NULL")
+    return matched.select("ride_uuid", rule_name.alias("rule_name"), "deliveries").where(
+        "rule_name IS NOT NULL"
+    )
 
 
 def _exact(name: str) -> Column:
-    """A double as the shortest decimal that denotes it, so that 1.01 is not 1.0100000000000000089."""
+    """A double as the shortest decimal that denotes it: 1.01, not 1.0100000000000000089."""
     return F.when(F.abs(name) < LARGEST_AMOUNT, F.col(name).cast("decimal(32,20)"))

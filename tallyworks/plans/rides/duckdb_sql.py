@@ -10,7 +10,9 @@ def _iso_time(column: str) -> str:
 
 RIDER_LIST = "SELECT user_uuid, name, surname, is_driver FROM riders"
 
-DRIVER_LIST = "SELECT driver_uuid, name, surname, car_uuid, effective_from, expiry_date FROM drivers"
+DRIVER_LIST = (
+    "SELECT driver_uuid, name, surname, car_uuid, effective_from, expiry_date FROM drivers"
+)
 
 DRIVERS_AS_USERS = "SELECT driver_uuid AS user_uuid, name, surname, true AS is_driver FROM drivers"
 
@@ -18,7 +20,9 @@ ALL_USERS = f"{RIDER_LIST} UNION ALL {DRIVERS_AS_USERS}"
 
 DRIVER_DISTANCE = f"SELECT driver_uuid AS driver_id, sum(distance) AS total_distance FROM {UNIQUE_RIDES} GROUP BY 1"
 
-DRIVER_STATISTICS_REFRESH = f"{DRIVER_DISTANCE} HAVING driver_id IS NOT NULL AND total_distance IS NOT NULL"
+DRIVER_STATISTICS_REFRESH = (
+    f"{DRIVER_DISTANCE} HAVING driver_id IS NOT NULL AND total_distance IS NOT NULL"
+)
 
 DRIVER_MONTHLY_STATEMENT = f"""
 WITH months AS (

@@ -15,14 +15,18 @@ ENVELOPE = f"ride struct<{RIDE}>, driver struct<{DRIVER}>, user struct<{USER}>"
 RIDE_DETAILS = ("user_uuid", "driver_uuid", "distance", "price")
 
 
-def with_people(rides: DataFrame, drivers: DataFrame, riders: DataFrame, how: str = "inner") -> DataFrame:
+def with_people(
+    rides: DataFrame, drivers: DataFrame, riders: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Add the structs ``driver`` and ``user``. With ``how="left"``, an unknown person is null."""
     drivers = drivers.select("driver_uuid", F.struct(*drivers.columns).alias("driver"))
     riders = riders.select("user_uuid", F.struct(*riders.columns).alias("user"))
     return rides.join(drivers, "driver_uuid", how).join(riders, "user_uuid", how)
 
 
-def to_envelopes(rides: DataFrame, drivers: DataFrame, riders: DataFrame, how: str = "inner") -> DataFrame:
+def to_envelopes(
+    rides: DataFrame, drivers: DataFrame, riders: DataFrame, how: str = "inner"
+) -> DataFrame:
     """One ``(ride, driver, user)`` row per row of ``rides``."""
     ride = F.struct("ride_uuid", *RIDE_DETAILS).alias("ride")
     return with_people(rides, drivers, riders, how).select(ride, "driver", "user")
@@ -61,8 +65,15 @@ def read_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest(store: RideStore, envelopes: DataFrame) -> None:
     """Add the rides, drivers and users that the store does not hold yet, each once."""
-    parts = [(store.rides, "ride", "ride_uuid"), (store.drivers, "driver", "driver_uuid"), (store.users, "user", "user_uuid")]
+    parts = [
+        (store.rides, "ride", "ride_uuid"),
+        (store.drivers, "driver", "driver_uuid"),
+        (store.users, "user", "user_uuid"),
+    ]
     with Scratch(store.spark, "envelopes") as scratch:
         decoded = scratch.save(envelopes)
-        inserts = (partial(insert_missing, table, decoded.select(f"{part}.*"), key) for table, part, key in parts)
+        inserts = (
+            partial(insert_missing, table, decoded.select(f"{part}.*"), key)
+            for table, part, key in parts
+        )
         run_together(store.spark, inserts)

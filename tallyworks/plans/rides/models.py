@@ -1,4 +1,4 @@
-"""Models learned from rides. Both need only sums per person, which Spark adds up before shuffling."""
+"""Models learned from rides. They need only sums per person, which add up before the shuffle."""
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ PEOPLE = ("driver_uuid", "user_uuid")
 
 
 def fit_fares(rides: DataFrame, min_rides: int = 10) -> DataFrame:
-    """Each driver's least-squares line ``price = base_fare + rate * distance``, from plausible rides."""
+    """Each driver's least-squares line ``price = base_fare + rate * distance`` on sound rides."""
     plausible = rides.where(
         F.isnotnull("driver_uuid")
         & F.col("distance").between(MIN_DISTANCE, MAX_DISTANCE)
@@ -46,7 +46,9 @@ def score_anomalies(rides: DataFrame) -> DataFrame:
     the time of day on the same scale. ``anomaly_score`` is the length of the three together, and
     ``main_factor`` names the largest. A ride is never part of the norm it is compared with.
     """
-    distance, price = (F.log(F.when(F.col(name) <= 0, TINY_AMOUNT).otherwise(F.col(name))) for name in MEASURES)
+    distance, price = (
+        F.log(F.when(F.col(name) <= 0, TINY_AMOUNT).otherwise(F.col(name))) for name in MEASURES
+    )
     measured = unique_rides(rides, *PEOPLE, *MEASURES, "ride_ts").select(
         "ride_uuid",
         *PEOPLE,
@@ -58,17 +60,31 @@ def score_anomalies(rides: DataFrame) -> DataFrame:
     scored = measured = materialize(measured, "ride-measures")
     fleet = measured.where("weight = 1").agg(_habits()).first()[0]
     for person in PEOPLE:
-        habits = measured.where("weight = 1").groupBy(person).agg(_habits().alias(f"{person}_habits"))
+        habits = (
+            measured.where("weight = 1").groupBy(person).agg(_habits().alias(f"{person}_habits"))
+        )
         scored = lookup(scored, habits, person, "left")
 
     people = [F.col(f"{person}_habits") for person in PEOPLE]
-    squares = {name: [_squared_deviation(name, habits, fleet) for habits in people] for name in MEASURES}
+    squares = {
+        name: [_squared_deviation(name, habits, fleet) for habits in people] for name in MEASURES
+    }
     squares["time"] = [_squared_rarity(habits, fleet) for habits in people]
     scores = scored.select(
-        "ride_uuid", *PEOPLE, *(F.sqrt(sum(parts) / len(parts)).alias(f"{name}_score") for name, parts in squares.items())
+        "ride_uuid",
+        *PEOPLE,
+        *(
+            F.sqrt(sum(parts) / len(parts)).alias(f"{name}_score")
+            for name, parts in squares.items()
+        ),
     )
     length = F.sqrt(sum(F.zeroifnull(f"{name}_score") ** 2 for name in squares))
-    largest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in squares))
+    largest = F.greatest(
+        *(
+            F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name"))
+            for name in squares
+        )
+    )
     return scores.withColumns({"anomaly_score": length, "main_factor": largest["name"]})
 
 
@@ -77,7 +93,9 @@ def _habits() -> Column:
         F.count("*").alias("rides"),
         *(F.sum(name).alias(name) for name in MEASURES),
         *(F.sum(F.col(name) ** 2).alias(f"{name}_squared") for name in MEASURES),
-        F.array(*(F.count_if(F.col("day_part") == part) for part in range(DAY_PARTS))).alias("day_parts"),
+        F.array(*(F.count_if(F.col("day_part") == part) for part in range(DAY_PARTS))).alias(
+            "day_parts"
+        ),
     )
 
 
@@ -91,12 +109,14 @@ def _usual(habits: Column, total: Column, own: Column, fleet_mean: Column | floa
 def _squared_deviation(name: str, habits: Column, fleet: Row) -> Column:
     value, squared = F.col(name), f"{name}_squared"
     mean = _usual(habits, habits[name], value, (fleet[name] or 0.0) / max(fleet.rides, 1))
-    mean_square = _usual(habits, habits[squared], value**2, (fleet[squared] or 0.0) / max(fleet.rides, 1))
+    mean_square = _usual(
+        habits, habits[squared], value**2, (fleet[squared] or 0.0) / max(fleet.rides, 1)
+    )
     return (value - mean) ** 2 / F.greatest(mean_square - mean**2, F.lit(MIN_SPREAD**2))
 
 
 def _squared_rarity(habits: Column, fleet: Row) -> Column:
-    """The squared deviation at which a normal value is as much rarer than usual as this time of day."""
+    """The rarity of the ride's time of day, as the squared deviation of an equally rare value."""
     part = F.col("day_part")
     fleet_shares = F.lit([(count + 1) / (fleet.rides + DAY_PARTS) for count in fleet.day_parts])
     share = _usual(habits, habits["day_parts"][part], F.lit(1), fleet_shares[part])

@@ -34,21 +34,31 @@ def all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each driver's all-time distance, counting every ride once."""
-    return statistics.total_distances(store.unique_rides(_rides(spark, data_dir), "driver_uuid", "distance"))
+    return statistics.total_distances(
+        store.unique_rides(_rides(spark, data_dir), "driver_uuid", "distance")
+    )
 
 
 def driver_statistics_refresh(
-    spark: SparkSession, data_dir: str, backlog_before: Moment = "2024-03-01", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    backlog_before: Moment = "2024-03-01",
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Fill a ride store in two cycles, the backlog and then all rides, and return its statistics."""
-    rides, ride_store = _rides(spark, data_dir), store.RideStore(spark, output_dir or scratch_dir(spark, "rides"))
-    statistics.refresh_statistics(ride_store, rides.where(F.col("ride_ts") < moment(backlog_before)))
+    """Fill a ride store in two cycles, the backlog and then all rides; return its statistics."""
+    rides, ride_store = (
+        _rides(spark, data_dir),
+        store.RideStore(spark, output_dir or scratch_dir(spark, "rides")),
+    )
+    statistics.refresh_statistics(
+        ride_store, rides.where(F.col("ride_ts") < moment(backlog_before))
+    )
     statistics.refresh_statistics(ride_store, rides)
     return ride_store.statistics.read()
 
 
 def ride_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Create a ride store's missing tables, add the people and rides it lacks, and count its rows."""
+    """Create a ride store's missing tables, add the rows it lacks, and count what it holds."""
     ride_store = store.RideStore(spark, output_dir or scratch_dir(spark, "rides"))
     insert_missing(ride_store.drivers, driver_list(spark, data_dir), "driver_uuid")
     insert_missing(ride_store.users, rider_list(spark, data_dir), "user_uuid")
@@ -72,9 +82,11 @@ def rolling_active_riders_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def ride_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each ride with its driver and rider as a nested record, and return those flattened."""
+    """Publish each ride with its driver and rider as a nested record; return those flattened."""
     sources = read_tables(spark, data_dir, "rides", "drivers", "riders")
-    return envelopes.flatten(envelopes.publish_envelopes(*sources, output_dir or scratch_dir(spark, "envelopes")).read())
+    return envelopes.flatten(
+        envelopes.publish_envelopes(*sources, output_dir or scratch_dir(spark, "envelopes")).read()
+    )
 
 
 def driver_validity(spark: SparkSession, data_dir: str) -> DataFrame:

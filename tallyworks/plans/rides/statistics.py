@@ -23,7 +23,9 @@ QUANTILE_ACCURACY = 1000
 
 def total_distances(unique: DataFrame) -> DataFrame:
     """``(driver_id, total_distance)`` from a batch or stream that holds each ride once."""
-    return unique.groupBy(F.col("driver_uuid").alias("driver_id")).agg(F.sum("distance").alias("total_distance"))
+    return unique.groupBy(F.col("driver_uuid").alias("driver_id")).agg(
+        F.sum("distance").alias("total_distance")
+    )
 
 
 def refresh_statistics(store: RideStore, rides: DataFrame) -> DataFrame:
@@ -57,16 +59,27 @@ def monthly_statements(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     )
     to_date = F.sum("total_distance").over(Window.partitionBy("driver_uuid").orderBy("ride_month"))
     return months.join(drivers, "driver_uuid").select(
-        "driver_uuid", "ride_month", "name", "surname", *months.columns[2:], to_date.alias("distance_to_date")
+        "driver_uuid",
+        "ride_month",
+        "name",
+        "surname",
+        *months.columns[2:],
+        to_date.alias("distance_to_date"),
     )
 
 
 def distance_quantiles(rides: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of each driver's distances, from summaries that stay small for the busiest one."""
+    """Percentiles of each driver's distances, from summaries that stay small for any driver."""
     unique = unique_rides(rides, "driver_uuid", "distance").dropna()
-    estimates = F.percentile_approx("distance", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    summary = unique.groupBy("driver_uuid").agg(F.count("*").alias("ride_count"), estimates.alias("estimates"))
-    columns = (F.col("estimates")[place].alias(f"p{percent}") for place, percent in enumerate(percents))
+    estimates = F.percentile_approx(
+        "distance", [percent / 100 for percent in percents], QUANTILE_ACCURACY
+    )
+    summary = unique.groupBy("driver_uuid").agg(
+        F.count("*").alias("ride_count"), estimates.alias("estimates")
+    )
+    columns = (
+        F.col("estimates")[place].alias(f"p{percent}") for place, percent in enumerate(percents)
+    )
     return summary.select("driver_uuid", "ride_count", *columns)
 
 
@@ -83,6 +96,9 @@ def rolling_active_riders(rides: DataFrame, spans: tuple[int, ...] = (1, 7, 28))
     handed_on = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
     windows = handed_on.groupBy(F.date_add("day", age).alias("ride_day")).agg(
         F.sum(F.when(age == 0, F.col("rides"))).alias("ride_count"),
-        *(estimate_distinct(F.when(age < span, F.col("riders"))).alias(f"riders_{span}d") for span in spans),
+        *(
+            estimate_distinct(F.when(age < span, F.col("riders"))).alias(f"riders_{span}d")
+            for span in spans
+        ),
     )
     return windows.where("ride_count IS NOT NULL")

@@ -52,7 +52,9 @@ def unique_rides(rides: DataFrame, *columns: str) -> DataFrame:
 
 
 def drivers_as_users(drivers: DataFrame) -> DataFrame:
-    return drivers.select(F.col("driver_uuid").alias("user_uuid"), "name", "surname", F.lit(True).alias("is_driver"))
+    return drivers.select(
+        F.col("driver_uuid").alias("user_uuid"), "name", "surname", F.lit(True).alias("is_driver")
+    )
 
 
 def users_of(riders: DataFrame, drivers: DataFrame) -> DataFrame:

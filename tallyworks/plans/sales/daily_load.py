@@ -13,7 +13,12 @@ from tallyworks.sources.zones import Days, checked_days
 
 
 def load_days(
-    spark: SparkSession, service: SalesService, days: Days, base_dir: str, *, token: str | None = None
+    spark: SparkSession,
+    service: SalesService,
+    days: Days,
+    base_dir: str,
+    *,
+    token: str | None = None,
 ) -> DataFrame:
     """Extract the days to ``<base_dir>/raw`` and stage them to ``<base_dir>/stg``.
 
@@ -28,7 +33,9 @@ def load_days(
     extracted = extract(spark, service, days, raw_dir, token=token)
     staged_days = []
     if extracted_days := days_in(extracted.where("replaced")):
-        staged_days = days_in(stage(spark, raw_dir, staging_dir, days=extracted_days).where("staged"))
+        staged_days = days_in(
+            stage(spark, raw_dir, staging_dir, days=extracted_days).where("staged")
+        )
 
     is_staged = F.col("sale_date").isin(staged_days)
     delivered = read_staged(spark, staging_dir, days).where(is_staged).groupBy("sale_date").agg(
@@ -36,6 +43,8 @@ def load_days(
         F.count("*").alias("records_staged"),
         F.sum("price").alias("total_price"),
     )
-    outcome = F.when(F.col("pages_saved") == 0, "no_data").when(is_staged, "staged").otherwise("failed")
+    outcome = (
+        F.when(F.col("pages_saved") == 0, "no_data").when(is_staged, "staged").otherwise("failed")
+    )
     report = extracted.select("sale_date", outcome.alias("outcome"), "replaced", "pages_saved")
     return materialize(report.join(delivered, "sale_date", "left").fillna(0), "load-report")

@@ -49,20 +49,31 @@ def extract(
     with Scratch(spark, "extraction") as scratch, zone.draft() as draft:
         content = F.when(F.isnull("stop_reason"), F.col("body")).alias("content")
         answers = scan_pages(spark, service, days, token, scratch)
-        files = answers.select("sale_date", "stop_reason", "records", page_file_name().alias("name"), content)
+        files = answers.select(
+            "sale_date", "stop_reason", "records", page_file_name().alias("name"), content
+        )
         report = materialize(_day_report(writing_files(files, draft.uri)), "extraction-report")
         outcomes = sorted(report.collect())
 
         cut_short = [day for day in outcomes if day.stop_reason in ("error", "bad_json")]
         for day in cut_short:
-            log.warning("sales of %s stopped at page %d: %s", day.sale_date, day.pages_saved + 1, day.stop_reason)
+            log.warning(
+                "sales of %s stopped at page %d: %s",
+                day.sale_date,
+                day.pages_saved + 1,
+                day.stop_reason,
+            )
         if cut_short and on_error == "fail":
-            raise ExtractionError(f"incomplete days: {', '.join(str(day.sale_date) for day in cut_short)}")
+            raise ExtractionError(
+                f"incomplete days: {', '.join(str(day.sale_date) for day in cut_short)}"
+            )
         zone.publish(draft, [day.sale_date for day in outcomes if day.replaced])
     return report
 
 
-def scan_pages(spark: SparkSession, service: SalesService, days: list[date], token: str, scratch: Scratch) -> DataFrame:
+def scan_pages(
+    spark: SparkSession, service: SalesService, days: list[date], token: str, scratch: Scratch
+) -> DataFrame:
     """Each day's answers, up to and including the one that ends it.
 
     A day's length is unknown, yet asking page by page would keep the largest day in one task.
@@ -71,19 +82,29 @@ def scan_pages(spark: SparkSession, service: SalesService, days: list[date], tok
     """
     first, last = 1, service.first_window
     while True:
-        window = scratch.save(classify_answers(service.fetch(_requests(spark, days, first, last), token)))
+        window = scratch.save(
+            classify_answers(service.fetch(_requests(spark, days, first, last), token))
+        )
         days = sorted(set(days) - set(days_in(window.where("stop_reason IS NOT NULL"))))
         if not days:
             break
         first, last = last + 1, last * service.window_growth
 
     answers = scratch.read_all()
-    one_per_day = answers.where("stop_reason IS NOT NULL").groupBy("sale_date").agg(F.min("page").alias("last_page"))
-    return answers.join(F.broadcast(one_per_day), "sale_date").where("page <= last_page").drop("last_page")
+    one_per_day = (
+        answers.where("stop_reason IS NOT NULL")
+        .groupBy("sale_date")
+        .agg(F.min("page").alias("last_page"))
+    )
+    return (
+        answers.join(F.broadcast(one_per_day), "sale_date")
+        .where("page <= last_page")
+        .drop("last_page")
+    )
 
 
 def classify_answers(answers: DataFrame) -> DataFrame:
-    """Add ``stop_reason``, null for a page worth saving, and ``records``, the length of its array."""
+    """Add ``stop_reason``, null for a page worth saving, and ``records``, its array's length."""
     document = F.col("document")
     stop_reason = (
         F.when(F.col("status") == NOT_FOUND, "missing")
@@ -92,7 +113,11 @@ def classify_answers(answers: DataFrame) -> DataFrame:
         .when(J.is_empty(document), "empty")
     )
     records = F.zeroifnull(F.when(F.col("status") == OK, F.array_size(J.as_array(document))))
-    return J.with_document(answers).withColumns({"stop_reason": stop_reason, "records": records}).drop("document")
+    return (
+        J.with_document(answers)
+        .withColumns({"stop_reason": stop_reason, "records": records})
+        .drop("document")
+    )
 
 
 def changed_days(responses: DataFrame) -> list[date]:
@@ -111,7 +136,9 @@ def _checked_token(token: str | None) -> str:
 
 
 def _requests(spark: SparkSession, days: list[date], first: int, last: int) -> DataFrame:
-    return spark.range(first, last + 1).select(each_day(days), F.col("id").cast("int").alias("page"))
+    return spark.range(first, last + 1).select(
+        each_day(days), F.col("id").cast("int").alias("page")
+    )
 
 
 def _day_report(answers: DataFrame) -> DataFrame:

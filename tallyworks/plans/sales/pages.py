@@ -50,7 +50,9 @@ def current_pages(responses: DataFrame) -> DataFrame:
 def elements_of(pages: DataFrame) -> DataFrame:
     """Replace ``body`` with a row per ``element``; a body that is no JSON array gives none."""
     parsed = J.with_document(pages)
-    return parsed.withColumn("element", F.explode(J.as_array(F.col("document")))).drop("body", "document")
+    return parsed.withColumn("element", F.explode(J.as_array(F.col("document")))).drop(
+        "body", "document"
+    )
 
 
 def sales_of(pages: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def sales_of(pages: DataFrame) -> DataFrame:
 
 
 def check_pages(pages: DataFrame, schema: RecordSchema = SALE, keep_text: bool = True) -> DataFrame:
-    """Replace ``body`` with a row per element, holding either its typed ``record`` or its ``fault``.
+    """Replace ``body`` with a row per element, holding its typed ``record`` or its ``fault``.
 
     ``record_no`` counts from 1. A page without elements gives one row numbered 0: with the fault
     ``bad_json`` or ``not_array``, or with neither fault nor record if it is an empty array. With
@@ -70,29 +72,37 @@ def check_pages(pages: DataFrame, schema: RecordSchema = SALE, keep_text: bool =
     parsed = J.with_document(pages).withColumn("element", J.as_array(F.col("document")))
     is_array = F.isnotnull("element")
     page_reason = F.when(F.isnull("document"), "bad_json").otherwise("not_array")
-    # A parsed value prints 5.0 as 5, so the text of a faulty element comes from the body itself.
-    texts = [F.when(is_array, F.from_json("body", "array<string>")).alias("text")] if keep_text else []
-    elements = parsed.select(
-        *pages.drop("body").columns,
+    items = [F.col("element")]
+    if keep_text:
+        # A parsed value prints 5.0 as 5, so an element's text comes from the body itself.
+        items.append(F.when(is_array, F.from_json("body", "array<string>")).alias("text"))
+
+    carried = pages.drop("body").columns
+    opened = parsed.select(
+        *carried,
         F.when(~is_array, fault_of(page_reason)).alias("page_fault"),
         F.when(~is_array, F.col("body")).alias("page_text"),
-        F.arrays_zip("element", *texts).alias("items"),
-    ).select("*", F.posexplode_outer("items").alias("place", "item"))
+        F.arrays_zip(*items).alias("items"),
+    )
+    elements = opened.select("*", F.posexplode_outer("items").alias("place", "item"))
 
     element, is_element = F.col("item.element"), F.isnotnull("place")
-    judged = elements.withColumn("fault", F.when(is_element, schema.fault(element)).otherwise(F.col("page_fault")))
-    return judged.select(
-        *pages.drop("body").columns,
+    fault = F.when(is_element, schema.fault(element)).otherwise(F.col("page_fault"))
+    results = [
         F.zeroifnull(F.col("place") + 1).alias("record_no"),
         F.when(is_element & F.isnull("fault"), schema.convert(element)).alias("record"),
-        "fault",
-        *([_faulty_text().alias("json")] if keep_text else []),
-    )
+        F.col("fault"),
+    ]
+    if keep_text:
+        results.append(_faulty_text().alias("json"))
+    return elements.withColumn("fault", fault).select(*carried, *results)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The sound rows of ``check_pages``, with the record's fields as columns."""
-    return checked.where("record IS NOT NULL").select("*", "record.*").drop("record", "fault", "json")
+    return (
+        checked.where("record IS NOT NULL").select("*", "record.*").drop("record", "fault", "json")
+    )
 
 
 def rejected(checked: DataFrame, schema: RecordSchema = SALE) -> DataFrame:
@@ -100,8 +110,13 @@ def rejected(checked: DataFrame, schema: RecordSchema = SALE) -> DataFrame:
     # Once parsed, an integer beyond 64 bits looks like a fraction. It was an integer if the same
     # text with its long numbers cut short no longer has the same fault.
     shortened = F.regexp_replace("json", r"([0-9]{18})[0-9]+", "$1")
-    faulty = J.with_document(checked.where("fault IS NOT NULL").withColumn("_shortened", shortened), "_shortened")
-    too_long = (F.col("fault.reason") == "wrong_type") & ~schema.fault(F.col("document")).eqNullSafe(F.col("fault"))
+    faulty = J.with_document(
+        checked.where("fault IS NOT NULL").withColumn("_shortened", shortened), "_shortened"
+    )
+    too_long = (
+        (F.col("fault.reason") == "wrong_type")
+        & ~schema.fault(F.col("document")).eqNullSafe(F.col("fault"))
+    )
     reason = F.when(too_long, "out_of_range").otherwise(F.col("fault.reason"))
     described = faulty.select("*", reason.alias("reason"), "fault.field_name")
     return described.drop("record", "fault", "_shortened", "document")

@@ -31,17 +31,23 @@ def quarantine(responses: DataFrame, sales: Table, quarantined: Table) -> None:
         checked = scratch.save(check_pages(pages))
         run_together(
             responses.sparkSession,
-            [lambda: sales.replace(accepted(checked)), lambda: quarantined.replace(rejected(checked))],
+            [
+                lambda: sales.replace(accepted(checked)),
+                lambda: quarantined.replace(rejected(checked)),
+            ],
         )
 
 
 def audit_feed(responses: DataFrame) -> DataFrame:
     """Per day, the first page at which extraction stops and the good pages stranded beyond it."""
     length = F.array_size(J.as_array(F.col("document"))).alias("records")
-    good = materialize(J.with_document(current_pages(responses)).select(*PAGE, length), "page-lengths")
+    good = materialize(
+        J.with_document(current_pages(responses)).select(*PAGE, length), "page-lengths"
+    )
     good = good.where("records > 0")
     days = responses.groupBy("sale_date").agg(
-        F.count("*").alias("responses"), F.count_if(~F.col("status").eqNullSafe(OK)).alias("failed_responses")
+        F.count("*").alias("responses"),
+        F.count_if(~F.col("status").eqNullSafe(OK)).alias("failed_responses"),
     )
 
     # The first gap is page 1 or follows a good page, so no day has to be sorted to find it.
@@ -56,19 +62,25 @@ def audit_feed(responses: DataFrame) -> DataFrame:
         sum_or_zero(F.when(stranded, F.col("records"))).alias("stranded_records"),
     )
     audit = days.join(first_gaps, "sale_date").join(counts, "sale_date", "left").fillna(0)
-    return audit.select(*days.columns, "good_pages", "first_bad_page", "stranded_pages", "stranded_records")
+    return audit.select(
+        *days.columns, "good_pages", "first_bad_page", "stranded_pages", "stranded_records"
+    )
 
 
 def profile_fields(responses: DataFrame) -> DataFrame:
     """How often each field occurs with each JSON type per day, and when that was first seen."""
     members = F.explode(J.as_object(F.col("element"))).alias("field_name", "value")
     fields = elements_of(current_pages(responses)).select("sale_date", members)
-    counts = fields.groupBy("sale_date", "field_name", J.json_type(F.col("value")).alias("json_type")).agg(
+    typed = fields.withColumn("json_type", J.json_type(F.col("value")))
+    counts = typed.groupBy("sale_date", "field_name", "json_type").agg(
         F.count("*").alias("records")
     )
     one_row_per_day = Window.partitionBy("field_name", "json_type")
     return counts.withColumns(
-        {"in_schema": F.col("field_name").isin(SALE_FIELDS), "first_seen": F.min("sale_date").over(one_row_per_day)}
+        {
+            "in_schema": F.col("field_name").isin(SALE_FIELDS),
+            "first_seen": F.min("sale_date").over(one_row_per_day),
+        }
     )
 
 
@@ -81,11 +93,19 @@ def compare_revisions(responses: DataFrame) -> DataFrame:
         J.as_array(F.col("document")).isNotNull()
     )
     revised = arrays.groupBy(*PAGE).agg(
-        F.min_by("body", "response_id").alias("before"), F.max_by("body", "response_id").alias("after")
+        F.min_by("body", "response_id").alias("before"),
+        F.max_by("body", "response_id").alias("after"),
     )
-    sides = revised.where("before != after").selectExpr(*PAGE, "stack(2, false, before, true, after) AS (is_after, body)")
-    counts = sales_of(sides).groupBy(*PAGE, *SALE_FIELDS).agg(
-        F.count_if(~F.col("is_after")).alias("count_before"), F.count_if("is_after").alias("count_after")
+    sides = revised.where("before != after").selectExpr(
+        *PAGE, "stack(2, false, before, true, after) AS (is_after, body)"
+    )
+    counts = (
+        sales_of(sides)
+        .groupBy(*PAGE, *SALE_FIELDS)
+        .agg(
+            F.count_if(~F.col("is_after")).alias("count_before"),
+            F.count_if("is_after").alias("count_after"),
+        )
     )
     return counts.where("count_before != count_after")
 

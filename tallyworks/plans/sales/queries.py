@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.plans.sales import quality, reports, staging
 from tallyworks.plans.sales.daily_load import load_days
 from tallyworks.plans.sales.extraction import classify_answers, extract, scan_pages
-from tallyworks.plans.sales.pages import current_pages, days_in, page_file_name, sales_of, staged_file_name
+from tallyworks.plans.sales.pages import (
+    current_pages,
+    days_in,
+    page_file_name,
+    sales_of,
+    staged_file_name,
+)
 from tallyworks.sources.catalog import read_table
 from tallyworks.sources.sales_service import PAGE, RecordedSalesService
 from tallyworks.sources.scratch import Scratch, scratch_dir
@@ -16,28 +22,33 @@ REPLAY_TOKEN = "replay"
 
 EXTRACTION_REPORT = "sale_date date, pages_saved bigint, records_saved bigint, stop_reason string"
 LOAD_REPORT = (
-    "sale_date date, outcome string, pages_saved bigint, files_converted bigint, records_staged bigint, "
-    "total_price bigint"
+    "sale_date date, outcome string, pages_saved bigint, files_converted bigint, "
+    "records_staged bigint, total_price bigint"
 )
 
 
 def sales_page_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request every page of the log on its own, and show which answers give a page and which do not."""
+    """Request every page of the log on its own, and show which answers give a page."""
     feed = read_table(spark, data_dir, "sale_feed")
-    return classify_answers(RecordedSalesService(feed).fetch(feed.select(*PAGE).distinct(), REPLAY_TOKEN)).drop("body")
+    answers = RecordedSalesService(feed).fetch(feed.select(*PAGE).distinct(), REPLAY_TOKEN)
+    return classify_answers(answers).drop("body")
 
 
 def sales_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that an extraction would save, without touching a zone."""
     feed = read_table(spark, data_dir, "sale_feed")
-    answers = scan_pages(spark, RecordedSalesService(feed), days_in(feed), REPLAY_TOKEN, Scratch(spark, "pages"))
+    answers = scan_pages(
+        spark, RecordedSalesService(feed), days_in(feed), REPLAY_TOKEN, Scratch(spark, "pages")
+    )
     return answers.where("stop_reason IS NULL").select(*PAGE, "records")
 
 
 def sales_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each page of the log belongs in the raw zone and in the staging zone."""
     pages = read_table(spark, data_dir, "sale_feed").select(*PAGE).distinct()
-    return pages.withColumns({"raw_file": page_file_name(), "staged_file": staged_file_name(page_file_name())})
+    return pages.withColumns(
+        {"raw_file": page_file_name(), "staged_file": staged_file_name(page_file_name())}
+    )
 
 
 def extract_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +56,10 @@ def extract_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
     feed = read_table(spark, data_dir, "sale_feed")
     if not (days := days_in(feed)):
         return spark.createDataFrame([], EXTRACTION_REPORT)
-    service, base_dir = RecordedSalesService(feed, REPLAY_TOKEN), output_dir or scratch_dir(spark, "sales")
+    service, base_dir = (
+        RecordedSalesService(feed, REPLAY_TOKEN),
+        output_dir or scratch_dir(spark, "sales"),
+    )
     return extract(spark, service, days, f"{base_dir}/raw", token=REPLAY_TOKEN).drop("replaced")
 
 
@@ -56,12 +70,17 @@ def sales_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return staging.read_raw(spark, f"{base_dir}/raw")
 
 
-def sales_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_daily_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the raw and staging zones from the log, and report what each day delivered."""
     feed = read_table(spark, data_dir, "sale_feed")
     if not (days := days_in(feed)):
         return spark.createDataFrame([], LOAD_REPORT)
-    service, base_dir = RecordedSalesService(feed, REPLAY_TOKEN), output_dir or scratch_dir(spark, "sales")
+    service, base_dir = (
+        RecordedSalesService(feed, REPLAY_TOKEN),
+        output_dir or scratch_dir(spark, "sales"),
+    )
     return load_days(spark, service, days, base_dir, token=REPLAY_TOKEN).drop("replaced")
 
 
@@ -70,18 +89,24 @@ def sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_of(current_pages(read_table(spark, data_dir, "sale_feed")).select(*PAGE, "body"))
 
 
-def sales_avro_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_avro_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write those sales as an Avro file per page, and return the files read back."""
     zone_dir = output_dir or scratch_dir(spark, "sales")
     staging.export_sound_records(current_pages(read_table(spark, data_dir, "sale_feed")), zone_dir)
     return staging.read_staged(spark, zone_dir)
 
 
-def sales_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the feed into sound sales and a quarantine, and list the quarantine's reasons."""
     root = output_dir or scratch_dir(spark, "sales")
     quarantined = Table(spark, f"{root}/quarantine")
-    quality.quarantine(read_table(spark, data_dir, "sale_feed"), Table(spark, f"{root}/sales"), quarantined)
+    quality.quarantine(
+        read_table(spark, data_dir, "sale_feed"), Table(spark, f"{root}/sales"), quarantined
+    )
     return quarantined.read().select(*PAGE, "record_no", "reason", "field_name")
 
 
@@ -105,9 +130,13 @@ def sales_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_sales(sales_records(spark, data_dir))
 
 
-def sales_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store all sales in one table by purchase day, and summarize it."""
-    table = reports.compact_sales(spark, sales_records(spark, data_dir), output_dir or scratch_dir(spark, "sales"))
+    table = reports.compact_sales(
+        spark, sales_records(spark, data_dir), output_dir or scratch_dir(spark, "sales")
+    )
     return reports.purchase_days(table.read())
 
 

@@ -21,7 +21,11 @@ def compact_sales(spark: SparkSession, sales: DataFrame, path: str) -> Table:
     A sale whose ``purchase_date`` is unreadable goes to the null partition.
     """
     table = Table(spark, path, partition_by="purchase_day")
-    table.replace(sales.select(*PAGE, *SALE_FIELDS, parse_iso_day(F.col("purchase_date")).alias("purchase_day")))
+    table.replace(
+        sales.select(
+            *PAGE, *SALE_FIELDS, parse_iso_day(F.col("purchase_date")).alias("purchase_day")
+        )
+    )
     return table
 
 
@@ -54,7 +58,10 @@ def top_products(sales: DataFrame, ranks: int = 5) -> DataFrame:
 
 
 def heavy_hitters(
-    sales: DataFrame, fields: tuple[str, ...] = ("client", "product"), share: float = 0.005, error: float = 0.0005
+    sales: DataFrame,
+    fields: tuple[str, ...] = ("client", "product"),
+    share: float = 0.005,
+    error: float = 0.0005,
 ) -> DataFrame:
     """The values of each field that hold at least ``share`` of all sales, in one pass.
 
@@ -64,7 +71,14 @@ def heavy_hitters(
     if not 0 < 2 * error < share:
         raise ValueError("error must be positive and less than half of share")
     most_hitters, counters = math.ceil(1 / (share - error)), math.ceil(SKETCH_ERROR_FACTOR / error)
-    sketches = [F.expr(f"approx_top_k(`{field}`, {most_hitters}, {counters})").alias(field) for field in fields]
-    found = sales.agg(F.count("*").alias("total_sales"), *sketches).unpivot("total_sales", fields, "field_name", "top")
-    values = found.select("field_name", F.inline("top").alias("field_value", "count_estimate"), "total_sales")
+    sketches = [
+        F.expr(f"approx_top_k(`{field}`, {most_hitters}, {counters})").alias(field)
+        for field in fields
+    ]
+    found = sales.agg(F.count("*").alias("total_sales"), *sketches).unpivot(
+        "total_sales", fields, "field_name", "top"
+    )
+    values = found.select(
+        "field_name", F.inline("top").alias("field_value", "count_estimate"), "total_sales"
+    )
     return values.where(F.col("count_estimate") / F.col("total_sales") >= share)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions import json_values as J
 from tallyworks.functions.records import RecordSchema
-from tallyworks.plans.sales.pages import SALE, check_pages, days_in, page_file_name, staged_file_name
+from tallyworks.plans.sales.pages import (
+    SALE,
+    check_pages,
+    days_in,
+    page_file_name,
+    staged_file_name,
+)
 from tallyworks.sources.avro import avro_reader, writing_avro_files
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.zones import Days, Zone, checked_days, each_day
@@ -17,7 +23,12 @@ log = logging.getLogger(__name__)
 
 
 def stage(
-    spark: SparkSession, raw_dir: str, staging_dir: str, *, days: Days | None = None, schema: RecordSchema = SALE
+    spark: SparkSession,
+    raw_dir: str,
+    staging_dir: str,
+    *,
+    days: Days | None = None,
+    schema: RecordSchema = SALE,
 ) -> DataFrame:
     """Convert ``<raw_dir>/sales/<day>/*.json`` to ``<staging_dir>/sales/<day>/*.avro``.
 
@@ -33,15 +44,24 @@ def stage(
     days = _days_of(raw, days)
 
     avro_name = F.concat_ws("/", "sale_date", staged_file_name("file_name"))
-    checked = check_pages(_raw_files(spark, raw, days).withColumn("name", avro_name), schema, keep_text=False)
-    # One pass reads, checks and writes every file, without a shuffle; only sound days are then published.
+    checked = check_pages(
+        _raw_files(spark, raw, days).withColumn("name", avro_name), schema, keep_text=False
+    )
+    # One pass reads, checks and writes every file; only the sound days are then published.
     with staging.draft() as draft:
-        report = materialize(_day_report(writing_avro_files(checked, schema, draft.uri), days), "staging-report")
+        report = materialize(
+            _day_report(writing_avro_files(checked, schema, draft.uri), days), "staging-report"
+        )
         outcomes = report.collect()
         staging.publish(draft, [day.sale_date for day in outcomes if day.staged])
     for day in outcomes:
         if not day.staged:
-            log.warning("sales of %s not staged: %d faults, first %s", day.sale_date, day.faults, day.first_fault)
+            log.warning(
+                "sales of %s not staged: %d faults, first %s",
+                day.sale_date,
+                day.faults,
+                day.first_fault,
+            )
     return report
 
 
@@ -67,13 +87,15 @@ def scan_raw(spark: SparkSession, raw_dir: str, days: Days | None = None) -> Dat
     """``(sale_date, file_name, is_json, records)`` for each raw file; only an array has records."""
     records = F.array_size(J.as_array(F.col("document"))).cast("bigint")
     parsed = J.with_document(read_raw(spark, raw_dir, days))
-    return parsed.select("sale_date", "file_name", F.isnotnull("document").alias("is_json"), records.alias("records"))
+    return parsed.select(
+        "sale_date", "file_name", F.isnotnull("document").alias("is_json"), records.alias("records")
+    )
 
 
 def read_staged(
     spark: SparkSession, staging_dir: str, days: Days | None = None, schema: RecordSchema = SALE
 ) -> DataFrame:
-    """The staged records, with their ``sale_date``, ``file_name`` and ``record_no`` in that file."""
+    """The staged records, with their ``sale_date``, ``file_name`` and ``record_no``."""
     zone = Zone(spark, staging_dir)
     records = zone.read(avro_reader(spark, schema), "avro", _days_of(zone, days))
     # A file holds one page, so this window is no larger than a response.
@@ -83,7 +105,9 @@ def read_staged(
     )
 
 
-def list_files(spark: SparkSession, zone_dir: str, extension: str, days: Days | None = None) -> DataFrame:
+def list_files(
+    spark: SparkSession, zone_dir: str, extension: str, days: Days | None = None
+) -> DataFrame:
     """``(sale_date, file_name, bytes)`` for each file with this extension, without opening any."""
     zone = Zone(spark, zone_dir)
     files = zone.read(spark.read.format("binaryFile"), extension, _days_of(zone, days))
@@ -105,7 +129,9 @@ def _day_report(checked: DataFrame, days: list[date]) -> DataFrame:
         F.expr("count_if(record_no <= 1) AS files"),
         F.expr("count_if(record_no > 0) AS records"),
         F.count("fault").alias("faults"),
-        F.min(F.when(F.isnotnull("fault"), F.struct("file_name", "record_no", "fault.*"))).alias("first_fault"),
+        F.min(F.when(F.isnotnull("fault"), F.struct("file_name", "record_no", "fault.*"))).alias(
+            "first_fault"
+        ),
     )
     requested = checked.sparkSession.range(1, numPartitions=1).select(each_day(days))
     return requested.join(found, "sale_date", "left").fillna(0).selectExpr(

@@ -20,15 +20,21 @@ DEFAULT_SETTINGS = {
 CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallyworks").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyworks").config(
+        map={**DEFAULT_SETTINGS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have: the session's shuffle partitions, and one per core at least."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Tasks for a stage: the session's shuffle partitions, and at least one per core."""
+    return max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
 
 
 @contextmanager

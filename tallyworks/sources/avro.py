@@ -80,15 +80,22 @@ def _encode(values: pa.Array, avro_type: str | list | dict) -> pa.Array:
             return values.view(pa.binary(values.type.byte_width)).cast(pa.binary())
         case ["null", other] | [other, "null"]:
             branch = pc.if_else(values.is_valid(), avro_type.index(other), avro_type.index("null"))
-            return _concat(_integers(branch), pc.if_else(values.is_valid(), _encode(values, other), b""))
+            return _concat(
+                _integers(branch), pc.if_else(values.is_valid(), _encode(values, other), b"")
+            )
         case {"type": "enum", "symbols": symbols}:
             return _integers(pc.index_in(values, pa.array(symbols)))
         case {"type": "record", "fields": fields}:
-            return _concat(*(_encode(values.field(field["name"]), field["type"]) for field in fields))
+            return _concat(
+                *(_encode(values.field(field["name"]), field["type"]) for field in fields)
+            )
         case {"type": "array", "items": items}:
             return _collections(values.offsets, _encode(values.values, items))
         case {"type": "map", "values": items}:
-            return _collections(values.offsets, _concat(_encode(values.keys, "string"), _encode(values.items, items)))
+            return _collections(
+                values.offsets,
+                _concat(_encode(values.keys, "string"), _encode(values.items, items)),
+            )
     return _encode(values, avro_type["type"])
 
 
@@ -101,7 +108,9 @@ def _integers(values: pa.Array) -> pa.Array:
     needed = (rest > 0) | (shifts == 0)
     data = np.where(rest > 127, rest | 128, rest).astype(np.uint8)[needed]
     offsets = np.append(0, np.cumsum(needed.sum(axis=1))).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    )
 
 
 def _sized(data: pa.Array) -> pa.Array:

@@ -17,8 +17,8 @@ SCHEMAS = {
     ),
     "riders": "user_uuid string, name string, surname string, is_driver boolean",
     "film": (
-        "film_id bigint, title string, description string, categories array<string>, rental_duration int, "
-        "rental_rate decimal(12,2)"
+        "film_id bigint, title string, description string, categories array<string>, "
+        "rental_duration int, rental_rate decimal(12,2)"
     ),
     "actor": "actor_id bigint, first_name string, last_name string",
     "film_actor": "actor_id bigint, film_id bigint",
@@ -40,7 +40,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, or else the stored table ``<data_dir>/<name>``."""
+    """Read the file or folder ``<name>.parquet``, or else the stored table ``<name>``."""
     if not Location(spark, f"{data_dir}/{name}.parquet").exists():
         stored = Table(spark, f"{data_dir}/{name}", SCHEMAS[name])
         if stored.exists():

@@ -40,19 +40,27 @@ class SourceTable:
     key: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def query(self, spark: SparkSession, sql: str, predicates: list[str] | None = None) -> DataFrame:
+    def query(
+        self, spark: SparkSession, sql: str, predicates: list[str] | None = None
+    ) -> DataFrame:
         properties = {**STREAMED_RESULTS, **self.properties}
-        return spark.read.jdbc(self.url, f"({sql}) source", predicates=predicates, properties=properties)
+        return spark.read.jdbc(
+            self.url, f"({sql}) source", predicates=predicates, properties=properties
+        )
 
 
-def import_table(spark: SparkSession, source: SourceTable, schema: str, path: str, connections: int = 8) -> Table:
+def import_table(
+    spark: SparkSession, source: SourceTable, schema: str, path: str, connections: int = 8
+) -> Table:
     """Replace the table at ``path`` with the source's rows, but only if their numbers agree.
 
     The rows are read in about ``connections`` key ranges of similar size.
     """
     columns = T.StructType.fromDDL(schema)
     (whole,) = _summarize(spark, source, source.name)
-    predicates = range_predicates(_quoted(source.key), key_boundaries(spark, source, whole, connections))
+    predicates = range_predicates(
+        _quoted(source.key), key_boundaries(spark, source, whole, connections)
+    )
     selected = ", ".join(_selection(column) for column in columns)
     rows = source.query(spark, f"SELECT {selected} FROM {source.name}", predicates)
 
@@ -61,11 +69,16 @@ def import_table(spark: SparkSession, source: SourceTable, schema: str, path: st
             raise IncompleteImport(f"{source.name} has {whole.rows} rows, but {count} were copied")
 
     table = Table(spark, path, schema)
-    table.replace(rows.select(*(F.col(column.name).cast(column.dataType) for column in columns)), check=compare_counts)
+    table.replace(
+        rows.select(*(F.col(column.name).cast(column.dataType) for column in columns)),
+        check=compare_counts,
+    )
     return table
 
 
-def key_boundaries(spark: SparkSession, source: SourceTable, whole: _KeyRange, tasks: int) -> list[int]:
+def key_boundaries(
+    spark: SparkSession, source: SourceTable, whole: _KeyRange, tasks: int
+) -> list[int]:
     """Keys that divide the table into ranges of similar row counts.
 
     Equal strides between the lowest and highest key would leave sparse ids in one task.
@@ -88,7 +101,9 @@ def range_predicates(key: str, boundaries: list[int]) -> list[str] | None:
     return [f"{key} < {boundaries[0]} OR {key} IS NULL", *between, f"{key} >= {boundaries[-1]}"]
 
 
-def _pieces(spark: SparkSession, source: SourceTable, keys: _KeyRange, most_rows: int) -> Iterator[_KeyRange]:
+def _pieces(
+    spark: SparkSession, source: SourceTable, keys: _KeyRange, most_rows: int
+) -> Iterator[_KeyRange]:
     """Cut a range with histograms that the database computes, until no piece has too many rows."""
     if keys.rows <= most_rows or keys.low == keys.high:
         if keys.rows:
@@ -106,14 +121,20 @@ def _pieces(spark: SparkSession, source: SourceTable, keys: _KeyRange, most_rows
 
 def _summarize(spark: SparkSession, source: SourceTable, relation: str) -> list[_KeyRange]:
     key = _quoted(source.key)
-    summary = source.query(spark, f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS total FROM {relation}")
+    summary = source.query(
+        spark, f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS total FROM {relation}"
+    )
     return [_KeyRange(*(int(value or 0) for value in row)) for row in summary.collect()]
 
 
 def _selection(column: T.StructField) -> str:
     """Clock times travel as text, because JDBC would shift them by the reading machine's zone."""
     name = _quoted(column.name)
-    return f"CAST({name} AS VARCHAR(32)) AS {name}" if isinstance(column.dataType, T.TimestampNTZType) else name
+    return (
+        f"CAST({name} AS VARCHAR(32)) AS {name}"
+        if isinstance(column.dataType, T.TimestampNTZType)
+        else name
+    )
 
 
 def _quoted(name: str) -> str:

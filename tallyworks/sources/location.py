@@ -32,7 +32,7 @@ class Location:
 
     @property
     def is_mounted(self) -> bool:
-        """Whether this is a local or network-mounted disk, as opposed to HDFS or an object store."""
+        """Whether this is a local or mounted disk, as opposed to HDFS or an object store."""
         return self.uri.startswith("file:")
 
     def overlaps(self, other: Location) -> bool:

@@ -36,7 +36,9 @@ class TaskFiles:
     def start(self, name: str) -> None:
         """Finish the current file and begin the one at the relative path ``name``."""
         self.finish()
-        self._stream = self._system.open_output_stream(self._prepared(self._partial), compression=None)
+        self._stream = self._system.open_output_stream(
+            self._prepared(self._partial), compression=None
+        )
         self.name = name
 
     def write(self, content: bytes) -> None:
@@ -58,7 +60,7 @@ class TaskFiles:
 
 
 def writing_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Pass ``rows`` on without ``name`` and ``content``, writing each content to ``<folder>/<name>``.
+    """Write each row's ``content`` to ``<folder>/<name>``, and pass its other columns on.
 
     The files are written when the result is computed. A row whose content is null gets none.
     """

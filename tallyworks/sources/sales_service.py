@@ -30,7 +30,7 @@ class SalesService(Protocol):
     """How many times as far to go whenever a day turns out to be longer."""
 
     def fetch(self, requests: DataFrame, token: str) -> DataFrame:
-        """Add ``status`` and ``body`` to ``(sale_date, page)`` rows; a failed request has a null status."""
+        """Add ``status``, null if a request failed, and ``body`` to ``(sale_date, page)`` rows."""
 
 
 def http_get(url: str, token: str, timeout: float) -> Answer:
@@ -68,7 +68,9 @@ class HttpSalesService:
             for batch in batches:
                 for index, request in enumerate(batch.to_pylist()):
                     status, body = self._get(request["sale_date"], request["page"], token)
-                    row = batch.slice(index, 1).append_column("status", pa.array([status], pa.int32()))
+                    row = batch.slice(index, 1).append_column(
+                        "status", pa.array([status], pa.int32())
+                    )
                     yield row.append_column("body", pa.array([body], pa.string()))
 
         shared_out = requests.select(*PAGE).repartition(self.connections, *PAGE)
@@ -101,7 +103,9 @@ class RecordedSalesService:
 
     def fetch(self, requests: DataFrame, token: str) -> DataFrame:
         if self.accepted_token not in (None, token):
-            return requests.withColumns({"status": F.lit(UNAUTHORIZED), "body": F.lit(None).cast("string")})
+            return requests.withColumns(
+                {"status": F.lit(UNAUTHORIZED), "body": F.lit(None).cast("string")}
+            )
         asked_for = latest_responses(self.responses.join(requests, PAGE, "left_semi"))
         status = F.when(F.isnull("response_id"), NOT_FOUND).otherwise(F.col("status"))
         return requests.join(asked_for, PAGE, "left").select(*PAGE, status.alias("status"), "body")

@@ -57,7 +57,9 @@ class Scratch:
         self._latest_schema = rows.schema
         return self._read([folder])
 
-    def save_counting(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    def save_counting(
+        self, rows: DataFrame, condition: Column | None = None
+    ) -> tuple[DataFrame, int]:
         """Save ``rows`` and, in the same pass, count them or those that meet ``condition``."""
         observation = Observation()
         count = F.count("*") if condition is None else F.count_if(condition)
@@ -65,7 +67,7 @@ class Scratch:
         return saved, observation.get["rows"]
 
     def read_all(self) -> DataFrame:
-        """All saved tables in one scan, for loops in which each step adds rows of the same shape."""
+        """All saved tables in one scan, for loops whose steps add rows of the same shape."""
         return self._read(self._saved)
 
     def release_earlier(self) -> None:
@@ -74,7 +76,9 @@ class Scratch:
             self._saved.pop(0).remove()
 
     def _read(self, folders: list[WorkFolder]) -> DataFrame:
-        return self._spark.read.schema(self._latest_schema).parquet(*(folder.uri for folder in folders))
+        return self._spark.read.schema(self._latest_schema).parquet(
+            *(folder.uri for folder in folders)
+        )
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

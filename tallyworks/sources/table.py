@@ -57,7 +57,13 @@ class Table:
     ``partition_by`` it keeps the partitioning that it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition_by: str | None = None,
+    ):
         self.spark = spark
         self.location = Location(spark, path)
         self.partition_by = partition_by or self._latest().partition_by
@@ -85,9 +91,6 @@ class Table:
         """The small JSON values that were published together with the current rows."""
         return self._latest().properties
 
-    def includes(self, batch: BatchId) -> bool:
-        return self._latest().includes(batch)
-
     def replace(
         self,
         rows: DataFrame,
@@ -107,16 +110,27 @@ class Table:
             check(self._read_folders(version.folders, schema))
         self._advance(version, schema, batch)
 
-    def append(self, rows: DataFrame, *, replacing: Collection = (), batch: BatchId | None = None) -> None:
+    def append(
+        self, rows: DataFrame, *, replacing: Collection = (), batch: BatchId | None = None
+    ) -> None:
         """Add ``rows`` and, in the same step, drop the stored partitions named in ``replacing``."""
         version = self._latest()
         if version.includes(batch):
             return
         if version.folders and version.partition_by != self.partition_by:
-            raise ValueError(f"{self.location} is partitioned by {version.partition_by}, not {self.partition_by}")
+            raise ValueError(
+                f"{self.location} is partitioned by {version.partition_by}, not {self.partition_by}"
+            )
         schema = self._schema_of(version) or rows.schema
-        dropped = {f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in replacing}
-        kept = [folder for folder in version.folders if unquote(folder.rpartition("/")[2]) not in dropped]
+        dropped = {
+            f"{self.partition_by}={NULL_PARTITION if value is None else value}"
+            for value in replacing
+        }
+        kept = [
+            folder
+            for folder in version.folders
+            if unquote(folder.rpartition("/")[2]) not in dropped
+        ]
         version.folders = kept + self._write(rows, schema)
         self._advance(version, schema, batch)
 
@@ -125,7 +139,7 @@ class Table:
         self.replace(self.read().hint("rebalance"), properties=self.properties())
 
     def superseded_loads(self) -> list[str]:
-        """Folders that the current version does not use, for the storage's retention policy."""
+        """Folders that the current version does not use. Ask while nothing is being written."""
         live = {folder.partition("/")[0] for folder in self._latest().folders}
         loads = (name for name in self.location.names() if name.startswith("load="))
         return [f"{self.location}/{name}" for name in loads if name not in live]
@@ -135,22 +149,25 @@ class Table:
 
     def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+            no_rows = F.inline(F.lit(None).cast(ArrayType(schema)))
+            return self.spark.range(0).select(no_rows).limit(0)
+        paths = [f"{self.location}/{folder}" for folder in folders]
         reader = self.spark.read.schema(schema).option("basePath", self.location.uri)
-        return reader.parquet(*(f"{self.location}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)
 
     def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
+        """Write a new load and return those of its folders that hold rows."""
         load = f"load={uuid.uuid4()}"
-        rows = rows.to(schema.toNullable())
+        target, rows = self.location / load, rows.to(schema.toNullable())
         if self.partition_by is None:
             written = Observation()
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.location}/{load}")
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(target.uri)
             return [load] if written.get["rows"] else []
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self.location}/{load}")
-        partitions = (self.location / load).names()
-        return [f"{load}/{name}" for name in partitions if name.startswith(f"{self.partition_by}=")]
+        balanced = rows.hint("rebalance", self.partition_by)
+        balanced.write.partitionBy(self.partition_by).parquet(target.uri)
+        prefix = f"{self.partition_by}="
+        return [f"{load}/{name}" for name in target.names() if name.startswith(prefix)]
 
     def _version_file(self, number: int) -> Location:
         return self.location / f"_versions/{number:010d}.json"
@@ -163,7 +180,10 @@ class Table:
         if beyond == 1:
             return _Version()
         first_absent = bisect.bisect_left(
-            range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._version_file(number).exists()
+            range(beyond),
+            True,
+            lo=beyond // 2 + 1,
+            key=lambda number: not self._version_file(number).exists(),
         )
         return _Version(**json.loads(self._version_file(first_absent - 1).read_bytes()))
 

@@ -22,7 +22,9 @@ LIST = rf"\A\{{(?:{LIST_ITEM}(?:,{LIST_ITEM})*+)?\}}\z"
 
 def write_export(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder of export files."""
-    fields = (F.coalesce(_encode(F.col(field.name), field.dataType), F.lit(NULL)) for field in rows.schema)
+    fields = (
+        F.coalesce(_encode(F.col(field.name), field.dataType), F.lit(NULL)) for field in rows.schema
+    )
     rows.select(F.concat_ws("\t", *fields)).write.text(folder)
 
 
@@ -31,18 +33,23 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     columns = T.StructType.fromDDL(schema)
     lines = spark.read.text(path).select(F.split("value", "\t").alias("fields"))
     complete = F.size("fields") == len(columns)
-    complaint = F.format_string(f"expected {len(columns)} fields in a line, found %d", F.size("fields"))
-    checked = lines.select(F.when(complete, F.col("fields")).otherwise(F.raise_error(complaint)).alias("fields"))
-    texts = (F.col("fields")[place] for place in range(len(columns)))
-    return checked.select(
-        *(F.when(text != NULL, _decode(text, column.dataType)).alias(column.name) for text, column in zip(texts, columns))
+    complaint = F.format_string(
+        f"expected {len(columns)} fields in a line, found %d", F.size("fields")
+    )
+    checked = lines.select(
+        F.when(complete, F.col("fields")).otherwise(F.raise_error(complaint)).alias("fields")
     )
+    values = []
+    for place, column in enumerate(columns):
+        text = F.col("fields")[place]
+        values.append(F.when(text != NULL, _decode(text, column.dataType)).alias(column.name))
+    return checked.select(*values)
 
 
 def _encode(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType):
-        quoted = F.transform(value, lambda item: _surround(F.regexp_replace(item.cast("string"), r'["\\]', r"\\$0"), '""'))
-        return _escape(_surround(F.array_join(quoted, ",", "NULL"), "{}"))
+        items = F.array_join(F.transform(value, _quote), ",", "NULL")
+        return _escape(F.concat(F.lit("{"), items, F.lit("}")))
     return _escape(value) if isinstance(data_type, T.StringType) else value.cast("string")
 
 
@@ -54,8 +61,12 @@ def _decode(text: Column, data_type: T.DataType) -> Column:
 
 def _decode_list(text: Column, data_type: T.ArrayType) -> Column:
     def decode_item(item: Column) -> Column:
-        unquoted = F.regexp_replace(F.substring(item, F.lit(2), F.length(item) - 2), r"(?s)\\(.)", "$1")
-        plain = F.when(item.startswith('"'), unquoted).when(~item.rlike(r"(?i)\A\s*NULL\s*\z"), F.trim(item))
+        unquoted = F.regexp_replace(
+            F.substring(item, F.lit(2), F.length(item) - 2), r"(?s)\\(.)", "$1"
+        )
+        plain = F.when(item.startswith('"'), unquoted).when(
+            ~item.rlike(r"(?i)\A\s*NULL\s*\z"), F.trim(item)
+        )
         return F.when(plain.isNotNull(), _typed(plain, data_type.elementType))
 
     items = F.transform(F.regexp_extract_all(text, F.lit(LIST_ITEM), 0), decode_item)
@@ -70,8 +81,9 @@ def _misfit(text: Column, data_type: T.DataType) -> Column:
     return F.raise_error(F.concat(F.lit(f"not a value of type {data_type.simpleString()}: "), text))
 
 
-def _surround(text: Column, marks: str) -> Column:
-    return F.concat(F.lit(marks[0]), text, F.lit(marks[1]))
+def _quote(item: Column) -> Column:
+    escaped = F.regexp_replace(item.cast("string"), r'["\\]', r"\\$0")
+    return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 
 def _escape(text: Column) -> Column:
@@ -82,7 +94,7 @@ def _escape(text: Column) -> Column:
 
 
 def _unescape(text: Column) -> Column:
-    """Doubled backslashes are cut out first, so that the letter after one is not read as an escape."""
+    """Doubled backslashes are cut out first, so that a letter after one stays a letter."""
 
     def unescape_piece(piece: Column) -> Column:
         for escape, character in ESCAPES.items():

@@ -58,9 +58,15 @@ class Zone:
         began) and the reader's own columns in the struct ``row``.
         """
         # A day caught in the middle of a swap is read from where it was set aside.
-        stored = {name: f"{area}/{name}" for area in (self._swapping, self._current) for name in area.names()}
+        stored = {
+            name: f"{area}/{name}"
+            for area in (self._swapping, self._current)
+            for name in area.names()
+        }
         folders = [stored[str(day)] for day in days if str(day) in stored]
-        files = reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True).load(folders)
+        files = reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True).load(
+            folders
+        )
         # Spark reports paths as URIs, in which a plus sign stands for itself.
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         located = files.select(
@@ -79,8 +85,10 @@ class Zone:
         return WorkFolder(self.root / "_drafts", DATASET)
 
     def publish(self, draft: Location, days: Iterable[date]) -> None:
-        """Replace each day's folder with the draft's, or with an empty one if the draft has none."""
-        superseded = self.root / f"_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        """Replace each day's folder with the draft's, or with an empty one if there is none."""
+        superseded = (
+            self.root / f"_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        )
         self._current.make_folder()
         for interrupted in self._swapping.names():
             self._settle(interrupted, superseded / "interrupted")

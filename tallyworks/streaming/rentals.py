@@ -4,11 +4,11 @@ These jobs join and total through stored tables instead of Spark's state store.
 watermark, so nothing is lost to lateness, and a hot key is split like in any batch join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.times import month_of
+from tallyworks.functions.times import moment, month_of
 from tallyworks.operators.joins import union_all
 from tallyworks.plans.rentals.payments import payment_table, with_month
 from tallyworks.plans.rentals.revenue import add_up, category_revenue, with_rank
@@ -16,30 +16,44 @@ from tallyworks.sources.table import BatchId, Table
 from tallyworks.streaming.runner import StreamOptions, for_each_batch, without_copies
 
 RENTAL_EVENTS = "rental_id bigint, customer_id bigint, event string, event_time timestamp_ntz"
-OPEN_RENTALS = "customer_id bigint, open_rentals bigint, oldest_rental_id bigint, oldest_rental_date timestamp_ntz"
+OPEN_RENTALS = (
+    "customer_id bigint, open_rentals bigint, oldest_rental_id bigint, "
+    "oldest_rental_date timestamp_ntz"
+)
 LEADERBOARD = "category_name string, payments bigint, revenue decimal(22,2), revenue_rank bigint"
 MATCHES = (
     "payment_id bigint, rental_id bigint, customer_id bigint, rental_date timestamp_ntz, "
     "payment_date timestamp_ntz, amount decimal(12,2)"
 )
+ARRIVALS = f"{MATCHES}, time timestamp_ntz, month string"
+RENTAL_SIDE = ("rental_id", "customer_id", "rental_date")
+PAYMENT_SIDE = ("rental_id", "payment_id", "payment_date", "amount")
 UNSETTLED = "rental_id bigint, customer_id bigint, rental_date timestamp_ntz, returned boolean"
 
 
 def append_payments(payments: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Append each payment to its own month of the table at ``path``, however late it is."""
     table = payment_table(payments.sparkSession, path)
-    return for_each_batch(with_month(payments), lambda arrived, batch: table.append(arrived, batch=batch), options)
+    return for_each_batch(
+        with_month(payments), lambda arrived, batch: table.append(arrived, batch=batch), options
+    )
 
 
 def track_category_revenue(
-    payments: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, path: str, options: StreamOptions
+    payments: DataFrame,
+    rental: DataFrame,
+    inventory: DataFrame,
+    film: DataFrame,
+    path: str,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Publish a revenue leaderboard of film categories at ``path`` after each batch of payments."""
     table = Table(payments.sparkSession, path, LEADERBOARD)
 
     def publish(arrived: DataFrame, batch: BatchId) -> None:
         added = category_revenue(arrived, rental, inventory, film)
-        table.replace(with_rank(add_up(union_all([table.read(), added]), "category_name")), batch=batch)
+        totals = add_up(union_all([table.read(), added]), "category_name")
+        table.replace(with_rank(totals), batch=batch)
 
     return for_each_batch(payments.select("rental_id", "amount").dropna(), publish, options)
 
@@ -49,34 +63,32 @@ def match_payments(
 ) -> StreamingQuery:
     """Append to the table at ``path`` each payment made within ``within_days`` of its checkout.
 
-    Either side may arrive first. A batch meets only the earlier arrivals of the months in reach.
+    Either side may arrive first. A batch meets only the earlier arrivals within reach of its own
+    times; other months are not listed, and other files are skipped by their statistics.
     """
     spark = rentals.sparkSession
     matches = Table(spark, path, MATCHES)
-    arrivals = Table(spark, f"{options.checkpoint_dir}/arrivals", f"{MATCHES}, month string", partition_by="month")
+    arrivals = Table(spark, f"{options.checkpoint_dir}/arrivals", ARRIVALS, partition_by="month")
     window = F.make_dt_interval(F.lit(within_days))
-    event_time = F.coalesce("rental_date", "payment_date")
-
-    def matched(with_payments: DataFrame, with_rentals: DataFrame) -> DataFrame:
-        paid = with_payments.where("payment_date IS NOT NULL").select("rental_id", "payment_id", "payment_date", "amount")
-        rented = with_rentals.where("rental_date IS NOT NULL").select("rental_id", "customer_id", "rental_date")
-        in_time = F.col("payment_date").between(F.col("rental_date"), F.col("rental_date") + window)
-        return paid.join(rented, "rental_id").where(in_time)
 
     def match(arrived: DataFrame, batch: BatchId) -> None:
-        months = arrived.agg(month_of(F.min(event_time) - window), month_of(F.max(event_time) + window)).first()
-        earlier = arrivals.read().where(F.col("month").between(*months))
+        reach = arrived.agg(F.min("time") - window, F.max("time") + window).first()
+        first, last = map(moment, reach)
+        in_months = F.col("month").between(month_of(first), month_of(last))
+        earlier = arrivals.read().where(in_months & F.col("time").between(first, last))
+        of_new_payments = _matched(arrived, earlier.unionByName(arrived), window)
+        of_earlier_payments = _matched(earlier, arrived, window)
         # Matches go first: if the batch is replayed, ``earlier`` must not hold it yet.
-        matches.append(matched(arrived, union_all([earlier, arrived])).union(matched(earlier, arrived)), batch=batch)
+        matches.append(of_new_payments.union(of_earlier_payments), batch=batch)
         arrivals.append(arrived, batch=batch)
 
-    both = union_all(
-        [
-            rentals.select("rental_id", "customer_id", "rental_date"),
-            payments.select("rental_id", "payment_id", "payment_date", "amount").where("rental_id IS NOT NULL"),
-        ]
+    payments = payments.where("rental_id IS NOT NULL")
+    both = (
+        union_all([rentals.select(*RENTAL_SIDE), payments.select(*PAYMENT_SIDE)])
+        .withColumn("time", F.coalesce("rental_date", "payment_date"))
+        .withColumn("month", month_of("time"))
     )
-    return for_each_batch(both.withColumn("month", month_of(event_time)), match, options)
+    return for_each_batch(both, match, options)
 
 
 def track_open_rentals(events: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
@@ -104,6 +116,17 @@ def track_open_rentals(events: DataFrame, path: str, options: StreamOptions) ->
 
     known = events.where("customer_id IS NOT NULL AND event IN ('checkout', 'return')")
     changes = without_copies(known, ["rental_id", "event"], options).selectExpr(
-        "rental_id", "customer_id", "if(event = 'checkout', event_time, NULL) AS rental_date", "event = 'return' AS returned"
+        "rental_id",
+        "customer_id",
+        "if(event = 'checkout', event_time, NULL) AS rental_date",
+        "event = 'return' AS returned",
     )
     return for_each_batch(changes, settle, options)
+
+
+def _matched(with_payments: DataFrame, with_rentals: DataFrame, window: Column) -> DataFrame:
+    """Pair the payments among one set of arrivals with the rentals among another."""
+    paid = with_payments.where("payment_date IS NOT NULL").select(*PAYMENT_SIDE)
+    rented = with_rentals.where("rental_date IS NOT NULL").select(*RENTAL_SIDE)
+    in_time = F.col("payment_date").between(F.col("rental_date"), F.col("rental_date") + window)
+    return paid.join(rented, "rental_id").where(in_time)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.sums import sum_or_zero
-from tallyworks.functions.times import month_of, slot_start
+from tallyworks.functions.times import moment, month_of, slot_start
 from tallyworks.operators.merge import replace_keys
 from tallyworks.plans.rides.envelopes import with_people
 from tallyworks.plans.rides.statistics import total_distances
@@ -21,8 +21,8 @@ from tallyworks.streaming.runner import StreamOptions, for_each_batch, without_c
 
 HOURS = "hour_start timestamp_ntz, ride_count bigint, total_distance double, total_price double"
 ENRICHED_RIDES = (
-    "ride_uuid string, ride_ts timestamp_ntz, driver_surname string, car_uuid string, user_surname string, "
-    "match_state string"
+    "ride_uuid string, ride_ts timestamp_ntz, driver_surname string, car_uuid string, "
+    "user_surname string, match_state string"
 )
 SHIFTS = (
     "driver_uuid string, shift_start timestamp_ntz, shift_end timestamp_ntz, ride_count bigint, "
@@ -32,8 +32,10 @@ SHIFTS = (
 
 def track_distances(rides: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Keep each driver's all-time distance current in the table at ``path``."""
-    usable = _once(rides.dropna(subset=["driver_uuid", "distance"]), options, "driver_uuid", "distance")
-    return _upsert_changes(total_distances(usable), Table(rides.sparkSession, path, STATISTICS), "driver_id", options)
+    usable = rides.dropna(subset=["driver_uuid", "distance"])
+    totals = total_distances(_once(usable, options, "driver_uuid", "distance"))
+    table = Table(rides.sparkSession, path, STATISTICS)
+    return _upsert_changes(totals, table, "driver_id", options)
 
 
 def track_hours(rides: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
@@ -50,23 +52,28 @@ def track_hours(rides: DataFrame, path: str, options: StreamOptions) -> Streamin
 def enrich_rides(
     rides: DataFrame, drivers: DataFrame, riders: DataFrame, path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Append each ride to the table at ``path`` with its people's details and which of them are known."""
+    """Append each ride to the table at ``path``, with its people's details where they are known."""
     table = Table(rides.sparkSession, path, ENRICHED_RIDES)
     has_driver, has_rider = F.isnotnull("driver"), F.isnotnull("user")
+    match_state = (
+        F.when(has_driver & has_rider, "both")
+        .when(has_driver, "driver_only")
+        .when(has_rider, "rider_only")
+        .otherwise("neither")
+    )
     details = {
         "driver_surname": F.col("driver.surname"),
         "car_uuid": F.col("driver.car_uuid"),
         "user_surname": F.col("user.surname"),
-        "match_state": F.when(has_driver & has_rider, "both")
-        .when(has_driver, "driver_only")
-        .when(has_rider, "rider_only")
-        .otherwise("neither"),
+        "match_state": match_state,
     }
 
     def append(arrived: DataFrame, batch: BatchId) -> None:
-        table.append(with_people(arrived, drivers, riders, "left").withColumns(details), batch=batch)
+        enriched = with_people(arrived, drivers, riders, "left").withColumns(details)
+        table.append(enriched, batch=batch)
 
-    return for_each_batch(_once(rides, options, "ride_ts", "driver_uuid", "user_uuid"), append, options)
+    unique = _once(rides, options, "ride_ts", "driver_uuid", "user_uuid")
+    return for_each_batch(unique, append, options)
 
 
 def track_shifts(
@@ -90,14 +97,21 @@ def track_shifts(
         reach = arrived.groupBy("driver_uuid").agg(
             (F.min("ride_ts") - pause).alias("earliest"), (F.max("ride_ts") + pause).alias("latest")
         )
-        near = table.read().join(reach, "driver_uuid").where("shift_end >= earliest AND shift_start <= latest")
+        # The overall bound reaches the scan, which then skips the files of older shifts.
+        (earliest,) = arrived.agg(F.min("ride_ts") - pause).first()
+        recent = table.read().where(F.col("shift_end") >= moment(earliest))
+        near = recent.join(reach, "driver_uuid").where(
+            "shift_end >= earliest AND shift_start <= latest"
+        )
         pieces = _shift_pieces(arrived, break_minutes)
         shifts = _joined_up(pieces.unionByName(near.select(*pieces.columns)), pause)
         with Scratch(table.spark, "shifts") as scratch:
             shifts = scratch.save(shifts.withColumn("period", period("shift_start").cast("string")))
             replace_keys(table, near.select(*key).union(shifts.select(*key)), shifts, batch)
 
-    unique = _once(rides.where("driver_uuid IS NOT NULL"), options, "driver_uuid", "ride_ts", "distance")
+    unique = _once(
+        rides.where("driver_uuid IS NOT NULL"), options, "driver_uuid", "ride_ts", "distance"
+    )
     return for_each_batch(unique, merge, options)
 
 
@@ -105,7 +119,9 @@ def _once(rides: DataFrame, options: StreamOptions, *columns: str) -> DataFrame:
     return without_copies(rides.select("ride_uuid", *columns), ["ride_uuid"], options)
 
 
-def _upsert_changes(totals: DataFrame, table: Table, key: str, options: StreamOptions) -> StreamingQuery:
+def _upsert_changes(
+    totals: DataFrame, table: Table, key: str, options: StreamOptions
+) -> StreamingQuery:
     def upsert(changed: DataFrame, batch: BatchId) -> None:
         replace_keys(table, changed.select(key), changed, batch)
 
@@ -127,11 +143,15 @@ def _joined_up(pieces: DataFrame, pause: Column) -> DataFrame:
     """Merge a driver's pieces that overlap or lie at most ``pause`` apart."""
     in_order = Window.partitionBy("driver_uuid").orderBy("shift_start")
     busy_until = F.max("shift_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("after_break", F.col("shift_start") > busy_until + pause)
-    shifts = marked.withColumn("shift", F.count_if("after_break").over(in_order)).groupBy("driver_uuid", "shift")
-    return shifts.agg(
-        F.min("shift_start").alias("shift_start"),
-        F.max("shift_end").alias("shift_end"),
-        F.sum("ride_count").alias("ride_count"),
-        F.sum("total_distance").alias("total_distance"),
-    ).drop("shift")
+    return (
+        pieces.withColumn("after_break", F.col("shift_start") > busy_until + pause)
+        .withColumn("shift", F.count_if("after_break").over(in_order))
+        .groupBy("driver_uuid", "shift")
+        .agg(
+            F.min("shift_start").alias("shift_start"),
+            F.max("shift_end").alias("shift_end"),
+            F.sum("ride_count").alias("ride_count"),
+            F.sum("total_distance").alias("total_distance"),
+        )
+        .drop("shift")
+    )

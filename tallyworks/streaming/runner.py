@@ -1,8 +1,9 @@
 """Starting a stream that applies each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +24,8 @@ STATE_ON_DISK = {
 # On a mounted disk a plain rename is atomic; the default manager starts several processes for each.
 PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     )
 }
 
@@ -44,19 +46,38 @@ class StreamOptions:
     unique_source: bool = False
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear in or below ``folder``."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def without_copies(stream: DataFrame, keys: list[str], options: StreamOptions) -> DataFrame:
-    """Keep the first event with each key, however far apart its copies arrive."""
-    return stream if options.unique_source else stream.dropDuplicates(keys)
+    """Keep the first event with each key, however far apart its copies arrive.
+
+    On a stream, ``dropDuplicates`` sends all copies of an event to one task. Each Arrow batch is
+    therefore thinned before the shuffle, so that a flood of one event arrives as a trickle.
+    """
+    if options.unique_source:
+        return stream
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_copy = batch.select(keys).to_pandas(integer_object_nulls=True).duplicated()
+            yield batch.filter(pa.array(~is_copy))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, BatchId], None], options: StreamOptions, output_mode: str = "append"
+    stream: DataFrame,
+    apply: Callable[[DataFrame, BatchId], None],
+    options: StreamOptions,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``stream`` and call ``apply`` with the rows and id of each batch that is not empty.
 
@@ -68,7 +89,7 @@ def for_each_batch(
     spark = stream.sparkSession
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        # The query id lives in the checkpoint, so a new checkpoint's batch 0 is not taken for a replay.
+        # The query id lives in the checkpoint, so a new checkpoint's batches are not replays.
         batch = BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         with Scratch(spark, "micro-batch") as scratch:
             stored, count = scratch.save_counting(rows)

@@ -16,7 +16,9 @@ from tallyworks.sources.table import BatchId, Table
 from tallyworks.streaming.runner import StreamOptions, for_each_batch
 
 RESPONSE = "sale_date date, page int, response_id bigint"
-RECORDS = f"{RESPONSE}, record_no int, client string, purchase_date string, product string, price int"
+RECORDS = (
+    f"{RESPONSE}, record_no int, client string, purchase_date string, product string, price int"
+)
 REJECTED = f"{RESPONSE}, record_no int, reason string, field_name string, json string"
 PAGES = f"{RESPONSE}, records_staged bigint, records_rejected bigint, total_price bigint"
 
@@ -51,12 +53,18 @@ class StagedSales:
         New pages are appended; only a day in which a stored page is superseded is rewritten.
         """
         with Scratch(self._spark, "winning-pages") as scratch:
-            winners, superseding = scratch.save_counting(self._winners(checked), F.isnotnull("stored_id"))
+            winners, superseding = scratch.save_counting(
+                self._winners(checked), F.isnotnull("stored_id")
+            )
             elements = checked.join(winners, "response_id", "left_semi")
             records, days = accepted(elements), []
             if superseding:
                 days = partition_values(winners.where("stored_id IS NOT NULL"), "sale_date")
-                kept = self.records().where(F.col("sale_date").isin(days)).join(winners, PAGE, "left_anti")
+                kept = (
+                    self.records()
+                    .where(F.col("sale_date").isin(days))
+                    .join(winners, PAGE, "left_anti")
+                )
                 records = kept.unionByName(records)
             appends = [
                 partial(self._records.append, records, replacing=days, batch=batch),
@@ -73,7 +81,11 @@ class StagedSales:
             sum_or_zero("record.price").alias("total_price"),
         )
         stored = self._pages.read().groupBy(*PAGE).agg(F.max("response_id").alias("stored_id"))
-        return _newest(responses).join(stored, PAGE, "left").where("stored_id IS NULL OR response_id > stored_id")
+        return (
+            _newest(responses)
+            .join(stored, PAGE, "left")
+            .where("stored_id IS NULL OR response_id > stored_id")
+        )
 
 
 def stage_responses(responses: DataFrame, root: str, options: StreamOptions) -> StreamingQuery:
@@ -81,7 +93,9 @@ def stage_responses(responses: DataFrame, root: str, options: StreamOptions) ->
 
     A response that failed or whose body is no JSON array is skipped and replaces nothing.
     """
-    checked = check_pages(responses.where(F.col("status") == OK).select(*PAGE, "response_id", "body"))
+    checked = check_pages(
+        responses.where(F.col("status") == OK).select(*PAGE, "response_id", "body")
+    )
     arrays = checked.where("record_no > 0 OR fault IS NULL")
     return for_each_batch(arrays, StagedSales(responses.sparkSession, root).merge, options)
 

@@ -8,7 +8,21 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-NAMES = [None, "", " ", "Ann", "ann", "Ann ", 'Q"uo,te', "Zoë", "Zoë", "Ｚoe", "😀", "\\N", "a\\tb\t\r\n\\"]
+NAMES = [
+    None,
+    "",
+    " ",
+    "Ann",
+    "ann",
+    "Ann ",
+    'Q"uo,te',
+    "Zoë",
+    "Zoë",
+    "Ｚoe",
+    "😀",
+    "\\N",
+    "a\\tb\t\r\n\\",
+]
 TEXTS = [
     None,
     "",
@@ -37,11 +51,27 @@ MICROSECOND = timedelta(microseconds=1)
 MOMENTS = [
     datetime.fromisoformat(text)
     for text in (
-        "2022-01-01", "2022-03-13T02:30", "2022-03-15T12:00", "2022-05-01", "2022-05-10", "2022-06-01",
-        "2022-07-01", "2022-07-12", "2022-07-15", "2022-07-18", "2022-08-01",
+        "2022-01-01",
+        "2022-03-13T02:30",
+        "2022-03-15T12:00",
+        "2022-05-01",
+        "2022-05-10",
+        "2022-06-01",
+        "2022-07-01",
+        "2022-07-12",
+        "2022-07-15",
+        "2022-07-18",
+        "2022-08-01",
     )
 ]
-NUDGES = [timedelta(0), timedelta(0), MICROSECOND, -MICROSECOND, timedelta(seconds=60), timedelta(days=7)]
+NUDGES = [
+    timedelta(0),
+    timedelta(0),
+    MICROSECOND,
+    -MICROSECOND,
+    timedelta(seconds=60),
+    timedelta(days=7),
+]
 
 SALE = '{"client": "%s", "purchase_date": "%s", "product": "%s", "price": %s}'
 SOUND_ELEMENTS = [
@@ -55,7 +85,10 @@ SOUND_ELEMENTS = [
     '{"client": "Cy", "purchase_date": "2022-8-1", "product": "fan", "price": 7, "Price": 1.5, "channel": "web"}',
 ]
 FAULTY_ELEMENTS = [
-    *(SALE % ("Ann", "2022-08-01", "fan", price) for price in ("5.0", "1e2", '"5"', "null", "true", 2**31, 2**63)),
+    *(
+        SALE % ("Ann", "2022-08-01", "fan", price)
+        for price in ("5.0", "1e2", '"5"', "null", "true", 2**31, 2**63)
+    ),
     '{"client": 5, "purchase_date": null, "product": "fan", "price": 1}',
     '{"client": "Ann", "purchase_date": "2022-08-01", "product": ["fan"], "price": 1}',
     '{"Client": "Ann", "purchase_date": "2022-08-01", "product": "fan", "price": 1, "channel": 3}',
@@ -65,7 +98,24 @@ FAULTY_ELEMENTS = [
     '"{}"',
     "7",
 ]
-ODD_BODIES = [None, "", " ", "[]", " [ ]\n", "{}", '""', "null", "false", "0", "0.0", "true", '"[1]"', '{"a": 1}', "[{", "[] []"]
+ODD_BODIES = [
+    None,
+    "",
+    " ",
+    "[]",
+    " [ ]\n",
+    "{}",
+    '""',
+    "null",
+    "false",
+    "0",
+    "0.0",
+    "true",
+    '"[1]"',
+    '{"a": 1}',
+    "[{",
+    "[] []",
+]
 DOCUMENTS = [
     *ODD_BODIES,
     '{"name": "a", "name": 5}',
@@ -81,7 +131,12 @@ DOCUMENTS = [
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    return {**_rental_tables(rng), **_ride_tables(rng), "sale_feed": _sale_feed(rng), "package_docs": _package_docs(rng)}
+    return {
+        **_rental_tables(rng),
+        **_ride_tables(rng),
+        "sale_feed": _sale_feed(rng),
+        "package_docs": _package_docs(rng),
+    }
 
 
 def _key(rng: random.Random, count: int) -> int | None:
@@ -98,32 +153,77 @@ def _rental_tables(rng: random.Random) -> dict[str, list[tuple]]:
     rental = []
     for rental_id in [*range(1, 400), -(2**63), 2**63 - 1]:
         start = _moment(rng)
-        end = pick([None, None, start, start - timedelta(hours=5), start + timedelta(days=3), _moment(rng)])
+        end = pick(
+            [None, None, start, start - timedelta(hours=5), start + timedelta(days=3), _moment(rng)]
+        )
         rental.append((rental_id, start, _key(rng, 60), _key(rng, 12), end))
     credits = [(_key(rng, 25) or 2, _key(rng, 25) or 2) for _ in range(220)]
     sequels = [(actor, film) for film in range(26, 31) for actor in range(26, 29 + film % 3)]
     chain = [(actor + step, 100 + actor) for actor in range(31, 38) for step in (0, 1)]
-    emails = [None, "", " ", "12", *(f"{name}@mail.example{pad}" for name in "aAbcdefgh" for pad in ("", " ", "\t"))]
-    phones = [None, "", "n/a", "12", *(f"{mark}999{mark}{digit}" for digit in range(12) for mark in "+- ")]
+    emails = [
+        None,
+        "",
+        " ",
+        "12",
+        *(f"{name}@mail.example{pad}" for name in "aAbcdefgh" for pad in ("", " ", "\t")),
+    ]
+    phones = [
+        None,
+        "",
+        "n/a",
+        "12",
+        *(f"{mark}999{mark}{digit}" for digit in range(12) for mark in "+- "),
+    ]
     return {
         "film": [
-            (i, pick(TEXTS[:-1]), pick(TEXTS), pick(CATEGORY_LISTS), pick([None, 0, 3, 3, 7]) if i > 1 else 3, pick(AMOUNTS))
+            (
+                i,
+                pick(TEXTS[:-1]),
+                pick(TEXTS),
+                pick(CATEGORY_LISTS),
+                pick([None, 0, 3, 3, 7]) if i > 1 else 3,
+                pick(AMOUNTS),
+            )
             for i in range(1, 41)
         ],
         "actor": [(i, pick(NAMES), pick(NAMES[:4])) for i in range(1, 41)],
         "film_actor": credits + sequels + chain,
-        "inventory": [(i, _key(rng, 30) if i > 1 else 1, pick([None, 1, 1, 2, 3])) for i in range(1, 61)],
-        "renter": [(i, pick(NAMES), pick(NAMES), pick(emails), pick([None, 1, 2, 3]), pick(phones)) for i in range(1, 31)],
+        "inventory": [
+            (i, _key(rng, 30) if i > 1 else 1, pick([None, 1, 1, 2, 3])) for i in range(1, 61)
+        ],
+        "renter": [
+            (i, pick(NAMES), pick(NAMES), pick(emails), pick([None, 1, 2, 3]), pick(phones))
+            for i in range(1, 31)
+        ],
         "rental": rental,
-        "payment": [(i, _key(rng, 12), _key(rng, 150), pick(AMOUNTS), _moment(rng)) for i in range(1, 600)],
+        "payment": [
+            (i, _key(rng, 12), _key(rng, 150), pick(AMOUNTS), _moment(rng)) for i in range(1, 600)
+        ],
     }
 
 
 def _ride_tables(rng: random.Random) -> dict[str, list[tuple]]:
     pick = rng.choice
-    starts = ["2023-03-11T02:30:00", "2024-03-01T00:00:00", "2023-03-02T00:00:00.5", "2023-03-02T00:00:00.000000"]
-    unreadable = [None, "", "2024-02-30T00:00:00", "2024-01-01T24:00:00", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00\n"]
-    ends = ["2024-03-10T02:30:00", "2024-03-01T00:00:00.500000", "2999-12-31T23:59:59", "1899-12-31T00:00:00"]
+    starts = [
+        "2023-03-11T02:30:00",
+        "2024-03-01T00:00:00",
+        "2023-03-02T00:00:00.5",
+        "2023-03-02T00:00:00.000000",
+    ]
+    unreadable = [
+        None,
+        "",
+        "2024-02-30T00:00:00",
+        "2024-01-01T24:00:00",
+        "2024-01-01T00:00:00Z",
+        "2024-01-01T00:00:00\n",
+    ]
+    ends = [
+        "2024-03-10T02:30:00",
+        "2024-03-01T00:00:00.500000",
+        "2999-12-31T23:59:59",
+        "1899-12-31T00:00:00",
+    ]
     numbers = [None, 0.0, -1.01, 1.0, 1.01, 2.675, 3.0, 3.005, 7.77, 12.5, 20.0, 20.01, 60.0, 1e-9]
     days = [datetime(2024, 1, 31, 23, 30), datetime(2024, 3, 1), datetime(2024, 3, 10, 1, 30)]
     rides = []
@@ -131,11 +231,21 @@ def _ride_tables(rng: random.Random) -> dict[str, list[tuple]]:
         user, driver = (key and f"p{key}" for key in (_key(rng, 15), _key(rng, 14)))
         time = pick(days) + timedelta(minutes=30 * rng.randrange(5)) + pick(NUDGES)
         rides.append((f"r{i}", user, driver, pick(numbers), pick(numbers), time))
-    rides += [("no distance", "p1", "P1", None, 5.0, days[0]), ("huge", "", "p1 ", 1e12, -1e300, days[1])]
+    rides += [
+        ("no distance", "p1", "P1", None, 5.0, days[0]),
+        ("huge", "", "p1 ", 1e12, -1e300, days[1]),
+    ]
     return {
         "rides": rides + rides[:40] + rides[:1] * 200,
         "drivers": [
-            (f"p{i}", pick(NAMES), pick(NAMES), pick([None, "car"]), start, ends[(i - 1) % len(ends)])
+            (
+                f"p{i}",
+                pick(NAMES),
+                pick(NAMES),
+                pick([None, "car"]),
+                start,
+                ends[(i - 1) % len(ends)],
+            )
             for i, start in enumerate(starts + unreadable + ends[2:], 1)
         ],
         "riders": [(f"p{i}", pick(NAMES), pick(NAMES), pick([None, False])) for i in range(1, 13)],
@@ -146,15 +256,22 @@ def _sale_feed(rng: random.Random) -> list[tuple]:
     def page(elements: list[str]) -> str:
         return "[" + ",\n ".join(rng.choices(elements, k=rng.randint(1, 6))) + "]"
 
-    endings = [(200, body) for body in ODD_BODIES] + [(200, f"[{element}]") for element in FAULTY_ELEMENTS]
+    endings = [(200, body) for body in ODD_BODIES] + [
+        (200, f"[{element}]") for element in FAULTY_ELEMENTS
+    ]
     endings += [(None, None), (404, "{}"), (500, "<html>"), (204, page(SOUND_ELEMENTS))]
     answers = []
     for offset, ending in enumerate(endings):
         day = date(2022, 8, 1) + timedelta(days=offset)
-        answers += [(day, number, 200, page(SOUND_ELEMENTS)) for number in (1, 2, 3, 5)[: rng.randint(1, 4)]]
+        answers += [
+            (day, number, 200, page(SOUND_ELEMENTS)) for number in (1, 2, 3, 5)[: rng.randint(1, 4)]
+        ]
         answers.append((day, rng.randint(1, 3), *ending))
     outage, busy = date(2022, 7, 1), date(2022, 7, 2)
-    answers += [(busy, number, 200, page(SOUND_ELEMENTS + FAULTY_ELEMENTS)) for number in [0, 2**31 - 1, 2] + [1] * 50]
+    answers += [
+        (busy, number, 200, page(SOUND_ELEMENTS + FAULTY_ELEMENTS))
+        for number in [0, 2**31 - 1, 2] + [1] * 50
+    ]
     rng.shuffle(answers)
     answers += [(outage, 1, 200, page(SOUND_ELEMENTS)), (outage, 1, 503, "")]
     return [(response_id, *answer) for response_id, answer in enumerate(answers)]
@@ -164,10 +281,17 @@ def _package_docs(rng: random.Random) -> list[tuple]:
     def package(number: int) -> str:
         depends = [f"p{number + 1}", f"p{rng.randint(1, 14)}", "libc", None, 7]
         size = {"download": rng.choice([1, -1, 2**62, None])}
-        return json.dumps({"name": f"p{number}", "version": rng.choice("112"), "size": size, "depends": depends})
+        return json.dumps(
+            {"name": f"p{number}", "version": rng.choice("112"), "size": size, "depends": depends}
+        )
 
     bodies = DOCUMENTS + [package(rng.choice([1, 1, rng.randint(1, 12)])) for _ in range(250)]
     return [
-        (entry_id, rng.choice(["apt", "apt", "yum"]), rng.choice([None, _moment(rng), _moment(rng), _moment(rng)]), body)
+        (
+            entry_id,
+            rng.choice(["apt", "apt", "yum"]),
+            rng.choice([None, _moment(rng), _moment(rng), _moment(rng)]),
+            body,
+        )
         for entry_id, body in zip(rng.sample(range(10**6), len(bodies)), bodies)
     ]

@@ -12,10 +12,18 @@ TOKEN = "made-up-token"
 
 
 def sale(client: str = "Ann", price: object = 5, **changes: object) -> dict:
-    return {"client": client, "purchase_date": "2022-08-09", "product": "fan", "price": price, **changes}
-
-
-def fake_service(days: dict[str, list], calls: Path | None = None, **settings: object) -> HttpSalesService:
+    return {
+        "client": client,
+        "purchase_date": "2022-08-09",
+        "product": "fan",
+        "price": price,
+        **changes,
+    }
+
+
+def fake_service(
+    days: dict[str, list], calls: Path | None = None, **settings: object
+) -> HttpSalesService:
     """Serve each day's pages: a list of records, the text of a body, or a ``(status, body)`` pair.
 
     Requests are made in tasks, so each is recorded as a file in the folder ``calls``.
@@ -29,9 +37,15 @@ def fake_service(days: dict[str, list], calls: Path | None = None, **settings: o
         query = parse_qs(urlsplit(url).query)
         pages, number = days.get(query["date"][0], []), int(query["page"][0])
         page = pages[number - 1] if number <= len(pages) else (404, None)
-        return page if isinstance(page, tuple) else (200, page if isinstance(page, str) else json.dumps(page))
-
-    return HttpSalesService("https://sales.example", connections=2, backoff_seconds=0, transport=transport, **settings)
+        return (
+            page
+            if isinstance(page, tuple)
+            else (200, page if isinstance(page, str) else json.dumps(page))
+        )
+
+    return HttpSalesService(
+        "https://sales.example", connections=2, backoff_seconds=0, transport=transport, **settings
+    )
 
 
 def files_in(folder: Path) -> list[str]:

@@ -19,7 +19,9 @@ from tallyworks.sources.catalog import SCHEMAS
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    return pa.Table.from_pylist(
+        [dict(zip(columns.names, row, strict=True)) for row in rows], columns
+    )
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -45,7 +47,13 @@ def sort_rows(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows, nulls first, so that floating-point noise does not decide the order."""
 
     def sort_key(value: object) -> tuple:
-        plain = round(value, 6) if isinstance(value, float) else repr(value) if isinstance(value, list | dict) else value
+        plain = (
+            round(value, 6)
+            if isinstance(value, float)
+            else repr(value)
+            if isinstance(value, list | dict)
+            else value
+        )
         return (value is not None, plain)
 
     return sorted(rows, key=lambda row: [sort_key(value) for value in row])
@@ -70,7 +78,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def queries_with_sql(*modules: str) -> list:
-    """A test parameter for each query that has a statement of the same name in the ``duckdb_sql`` beside it."""
+    """A test parameter for each query with a statement of its name in ``duckdb_sql``."""
     found = []
     for queries in map(import_module, modules):
         sql = import_module(".duckdb_sql", queries.__package__)

@@ -22,7 +22,9 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_sales_jobs_print_their_report_and_signal_unloaded_days(run, tmp_path, monkeypatch):
-    service = fake_service({GOOD_DAY: [[sale()]], BAD_DAY: [[sale(price=2**40)]], OUTAGE: [(503, None)]})
+    service = fake_service(
+        {GOOD_DAY: [[sale()]], BAD_DAY: [[sale(price=2**40)]], OUTAGE: [(503, None)]}
+    )
     monkeypatch.setattr(cli, "HttpSalesService", lambda url, connections: service)
     monkeypatch.setenv("AUTH_TOKEN", TOKEN)
 
@@ -52,23 +54,45 @@ def test_repeated_refreshes_outlast_a_failed_cycle(spark, run, awkward_dir, tmp_
     with pytest.raises(KeyboardInterrupt):
         run(f"refresh --rides {tmp_path}/rides.parquet --store-dir {tmp_path}/store --every")
     assert pauses == [60, 60]
-    assert_matches_sql(Table(spark, f"{tmp_path}/store/driver_statistics").read(), DRIVER_STATISTICS_REFRESH, awkward_dir)
+    assert_matches_sql(
+        Table(spark, f"{tmp_path}/store/driver_statistics").read(),
+        DRIVER_STATISTICS_REFRESH,
+        awkward_dir,
+    )
 
 
 def test_following_rides_once(spark, run, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/rides.parquet", tmp_path / "inbox")
-    run(f"follow --rides {tmp_path}/inbox --table-dir {tmp_path}/totals --checkpoint-dir {tmp_path}/progress --once")
-    assert_matches_sql(Table(spark, f"{tmp_path}/totals").read(), DRIVER_STATISTICS_REFRESH, awkward_dir)
+    run(
+        f"follow --rides {tmp_path}/inbox --table-dir {tmp_path}/totals --checkpoint-dir {tmp_path}/progress --once"
+    )
+    assert_matches_sql(
+        Table(spark, f"{tmp_path}/totals").read(), DRIVER_STATISTICS_REFRESH, awkward_dir
+    )
 
 
-def test_a_restore_reports_on_every_foreign_key_and_can_be_queried(spark, run, awkward_dir, tmp_path):
+def test_a_restore_reports_on_every_foreign_key_and_can_be_queried(
+    spark, run, awkward_dir, tmp_path
+):
     tables = {name: read_table(spark, awkward_dir, name) for name in restore.TABLES}
     restore.export_database(spark, tables, f"{tmp_path}/export")
     status, lines = run(f"restore --export-dir {tmp_path}/export --tables-dir {tmp_path}/tables")
-    assert (status, [json.loads(line)["foreign_key"] for line in lines]) == (0, sorted(restore.FOREIGN_KEYS))
-
-    cli.main(["sql", "SELECT * FROM customer", "--data-dir", f"{tmp_path}/tables", "--output", f"{tmp_path}/result"])
+    assert (status, [json.loads(line)["foreign_key"] for line in lines]) == (
+        0,
+        sorted(restore.FOREIGN_KEYS),
+    )
+
+    cli.main(
+        [
+            "sql",
+            "SELECT * FROM customer",
+            "--data-dir",
+            f"{tmp_path}/tables",
+            "--output",
+            f"{tmp_path}/result",
+        ]
+    )
     assert spark.read.parquet(f"{tmp_path}/result").count() == tables["renter"].count()
 
 

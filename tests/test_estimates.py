@@ -34,7 +34,15 @@ def test_active_riders_beyond_the_size_of_a_sketch(spark):
     )
     found = [row[1:] for row in rows_of(statistics.rolling_active_riders(rides))]
     third = 200_000
-    assert_estimates(found, [(third, third, third, third), (third, third, 2 * third, 2 * third), (third, 0, third, 2 * third)], 1)
+    assert_estimates(
+        found,
+        [
+            (third, third, third, third),
+            (third, third, 2 * third, 2 * third),
+            (third, 0, third, 2 * third),
+        ],
+        1,
+    )
 
 
 def test_category_audiences(spark, data_dir):
@@ -45,10 +53,22 @@ def test_category_audiences(spark, data_dir):
 def test_stored_summaries_answer_another_range_of_months(spark, sample_dir, tmp_path):
     rental, inventory, film = read_tables(spark, sample_dir, "rental", "inventory", "film")
     summaries = customers.summarize_audiences(rental, inventory, film, str(tmp_path)).read()
-    found = customers.audiences(summaries, "2022-02", "2022-04").where("category_name = 'Children' AND rental_month = 'all'")
-    rented = rental.where("customer_id IS NOT NULL").join(inventory, "inventory_id").join(film, "film_id")
-    exact = rented.where("array_contains(categories, 'Children') AND month(rental_date) BETWEEN 2 AND 4")
-    assert_estimates([found.first()[2:]], [exact.selectExpr("count(*)", "count(DISTINCT customer_id)").first()[:]], 1)
+    found = customers.audiences(summaries, "2022-02", "2022-04").where(
+        "category_name = 'Children' AND rental_month = 'all'"
+    )
+    rented = (
+        rental.where("customer_id IS NOT NULL")
+        .join(inventory, "inventory_id")
+        .join(film, "film_id")
+    )
+    exact = rented.where(
+        "array_contains(categories, 'Children') AND month(rental_date) BETWEEN 2 AND 4"
+    )
+    assert_estimates(
+        [found.first()[2:]],
+        [exact.selectExpr("count(*)", "count(DISTINCT customer_id)").first()[:]],
+        1,
+    )
 
 
 def test_distance_quantiles(spark, data_dir):
@@ -69,10 +89,16 @@ def test_heavy_hitters(spark, data_dir):
     found = {row[:2]: row[2:] for row in rows_of(sales_heavy_hitters(spark, data_dir))}
     assert {value for value, count in exact.items() if count >= 0.005 * total} <= found.keys()
     for value, (estimate, total_sales) in found.items():
-        assert total_sales == total and exact[value] >= 0.004 * total and abs(estimate - exact[value]) <= 0.001 * total
+        assert (
+            total_sales == total
+            and exact[value] >= 0.004 * total
+            and abs(estimate - exact[value]) <= 0.001 * total
+        )
 
 
 def test_heavy_hitters_among_far_more_values_than_the_sketch_has_counters(spark):
     client = "CASE WHEN id % 200 = 0 THEN 'on the limit' WHEN id % 1000 IN (1, 2, 3) THEN 'below' ELSE string(id) END"
-    ((_, value, estimate, total),) = rows_of(heavy_hitters(spark.range(10**6).selectExpr(f"{client} AS client"), ("client",)))
+    ((_, value, estimate, total),) = rows_of(
+        heavy_hitters(spark.range(10**6).selectExpr(f"{client} AS client"), ("client",))
+    )
     assert (value, total) == ("on the limit", 10**6) and 5000 <= estimate <= 5500

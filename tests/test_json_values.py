@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from tallyworks.functions import json_values as J
 from tests.support import rows_of
 
-TYPE_NAMES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+TYPE_NAMES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+}
 
 
 def described_by_python(text):
@@ -23,22 +30,51 @@ def described_by_python(text):
 
 def test_validity_type_and_emptiness_agree_with_a_strict_parser(frame):
     # Random strings of JSON fragments, most of them deliberately malformed.
-    fragments = [*'[]{},:"\\ \n\t\f-+.0019eE\ufeff\u00a0', "null", "true", "false", "NaN", "'a'", '"a"', '""', '{"a":', "[]", "//"]
+    fragments = [
+        *'[]{},:"\\ \n\t\f-+.0019eE\ufeff\u00a0',
+        "null",
+        "true",
+        "false",
+        "NaN",
+        "'a'",
+        '"a"',
+        '""',
+        '{"a":',
+        "[]",
+        "//",
+    ]
     rng = random.Random(0)
     texts = {"".join(rng.choices(fragments, k=rng.randint(0, 5))) for _ in range(40_000)}
-    texts |= {shape % text for text in texts if len(text) < 7 for shape in ("[%s]", '{"a": %s}', '"%s"')}
-    texts |= {"1],[1", "1,1", '[{"a": 1, "A": [2]}, {"A": {}}]', "1e-999", "1e999", "0." + "0" * 50, "9" * 60}
+    texts |= {
+        shape % text for text in texts if len(text) < 7 for shape in ("[%s]", '{"a": %s}', '"%s"')
+    }
+    texts |= {
+        "1],[1",
+        "1,1",
+        '[{"a": 1, "A": [2]}, {"A": {}}]',
+        "1e-999",
+        "1e999",
+        "0." + "0" * 50,
+        "9" * 60,
+    }
     parsed = J.with_document(frame("body string", [(text,) for text in texts]))
-    found = rows_of(parsed.select("body", J.json_type(F.col("document")), J.is_empty(F.col("document"))))
+    found = rows_of(
+        parsed.select("body", J.json_type(F.col("document")), J.is_empty(F.col("document")))
+    )
     assert sum(kind is not None for _, kind, _ in found) > 300
     assert [row for row in found if row[1:] != described_by_python(row[0])] == []
 
 
 def test_the_last_of_repeated_keys_counts_in_small_and_large_objects(frame):
     padding = "".join(f'"key{number}": {number}, ' for number in range(100))
-    bodies = [(f'{{"a": 1, {more}"A": 2, "\\u0061": {{"b": 3, "b": 4}}}}',) for more in ("", padding)]
+    bodies = [
+        (f'{{"a": 1, {more}"A": 2, "\\u0061": {{"b": 3, "b": 4}}}}',) for more in ("", padding)
+    ]
     parsed = J.with_document(frame("body string", bodies))
-    assert rows_of(parsed.select(*(J.as_integer(J.member("document", path)) for path in ("a.b", "A")))) == [(4, 2)] * 2
+    assert (
+        rows_of(parsed.select(*(J.as_integer(J.member("document", path)) for path in ("a.b", "A"))))
+        == [(4, 2)] * 2
+    )
 
 
 @pytest.mark.parametrize(
@@ -61,6 +97,12 @@ def test_the_last_of_repeated_keys_counts_in_small_and_large_objects(frame):
     ],
 )
 def test_containment(frame, pattern, expected):
-    body = {"n": 1.0, 'odd.key"]': None, "flag": False, "big": 2**60, "list": [2, [3], {"a": [0, 1]}, {"b": 1}]}
+    body = {
+        "n": 1.0,
+        'odd.key"]': None,
+        "flag": False,
+        "big": 2**60,
+        "list": [2, [3], {"a": [0, 1]}, {"b": 1}],
+    }
     parsed = J.with_document(frame("body string", [(json.dumps(body),)]))
     assert parsed.where(J.contains(F.col("document"), pattern)).count() == expected

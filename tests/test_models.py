@@ -56,15 +56,23 @@ def test_recommendations_are_complete_unseen_and_better_than_the_chart(spark, da
         assert hits > 1.2 * chart_hits
 
 
-def test_late_returns_are_ranked_well_by_a_saved_model_that_never_sees_their_returns(spark, sample_dir, tmp_path):
+def test_late_returns_are_ranked_well_by_a_saved_model_that_never_sees_their_returns(
+    spark, sample_dir, tmp_path
+):
     scored = rows_of(queries.late_return_prediction(spark, sample_dir, output_dir=str(tmp_path)))
     _, labels, probabilities = zip(*scored)
     assert area_under_curve(labels, probabilities) >= 0.7
 
     rental, inventory, film = read_tables(spark, sample_dir, "rental", "inventory", "film")
-    checkouts = rental.where("rental_date >= '2022-06-01'").drop("return_date").join(inventory, "inventory_id")
+    checkouts = (
+        rental.where("rental_date >= '2022-06-01'")
+        .drop("return_date")
+        .join(inventory, "inventory_id")
+    )
     checkouts = checkouts.join(film.where("rental_duration IS NOT NULL"), "film_id")
-    again = late_returns.predict(checkouts, Table(spark, str(tmp_path))).select("rental_id", "late_probability")
+    again = late_returns.predict(checkouts, Table(spark, str(tmp_path))).select(
+        "rental_id", "late_probability"
+    )
     assert_same_rows(rows_of(again), [(row[0], row[2]) for row in scored])
 
 
@@ -78,20 +86,34 @@ def test_every_later_rental_gets_its_label_and_a_probability(spark, data_dir):
 
 
 @pytest.mark.parametrize(("examples", "expected"), [([], 0.5), ([(1, 3, True)] * 2, 0.75)])
-def test_without_both_outcomes_the_model_is_the_smoothed_late_rate(spark, frame, tmp_path, examples, expected):
-    schema, model = "customer_id bigint, rental_duration int, is_late boolean", Table(spark, str(tmp_path))
+def test_without_both_outcomes_the_model_is_the_smoothed_late_rate(
+    spark, frame, tmp_path, examples, expected
+):
+    schema, model = (
+        "customer_id bigint, rental_duration int, is_late boolean",
+        Table(spark, str(tmp_path)),
+    )
     late_returns.train(frame(schema, examples), model)
-    assert late_returns.predict(frame(schema, [(None, 0, None)]), model).first().late_probability == pytest.approx(expected)
+    assert (
+        late_returns.predict(frame(schema, [(None, 0, None)]), model).first().late_probability
+        == pytest.approx(expected)
+    )
 
 
 def test_categories_are_predicted_for_held_out_and_unlabelled_films(spark, data_dir, sample_dir):
     known = {
         film_id: next((name for name in names or [] if name is not None), None)
-        for film_id, names in rows_of(read_table(spark, data_dir, "film").select("film_id", "categories"))
+        for film_id, names in rows_of(
+            read_table(spark, data_dir, "film").select("film_id", "categories")
+        )
     }
     predicted = rows_of(queries.film_category_prediction(spark, data_dir))
-    assert [row[:2] for row in predicted] == [(key, name) for key, name in known.items() if name is None or key % 5 == 0]
-    assert {row[2] for row in predicted} <= {name for key, name in known.items() if key % 5} - {None}
+    assert [row[:2] for row in predicted] == [
+        (key, name) for key, name in known.items() if name is None or key % 5 == 0
+    ]
+    assert {row[2] for row in predicted} <= {name for key, name in known.items() if key % 5} - {
+        None
+    }
     if data_dir == sample_dir:
         assert np.mean([row[1] == row[2] for row in predicted if row[1] is not None]) >= 0.55
 
@@ -100,7 +122,9 @@ def test_categories_are_predicted_for_held_out_and_unlabelled_films(spark, data_
 def test_categories_from_few_labels_and_no_text(frame, labels):
     schema = "film_id bigint, title string, description string, known_category string"
     training = frame(schema, [(number, None, "", label) for number, label in enumerate(labels)])
-    predicted = categories.predict_categories(training, frame(schema, [(9, "new words", None, "Held out")]))
+    predicted = categories.predict_categories(
+        training, frame(schema, [(9, "new words", None, "Held out")])
+    )
     assert predicted.first().predicted_category in (labels or [None])
 
 
@@ -111,7 +135,10 @@ def test_segments_are_stable_and_tight(spark, data_dir, sample_dir):
     assert [row[:4] for row in found] == rows_of(run_sql(measures, data_dir))
     if not found:
         return
-    points, labels = np.log1p(np.array([row[1:4] for row in found], float)), np.array([row[4] for row in found])
+    points, labels = (
+        np.log1p(np.array([row[1:4] for row in found], float)),
+        np.array([row[4] for row in found]),
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(5))
     centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
@@ -124,8 +151,16 @@ def test_segments_are_stable_and_tight(spark, data_dir, sample_dir):
 @pytest.mark.parametrize("points", [1, 2, 5])
 def test_each_of_few_distinct_points_is_a_segment_however_uneven(frame, points):
     amounts = [1] * 300 + list(range(2, points + 1))
-    payment = frame("payment", [(key, key, 1, Decimal(amount), datetime(2022, 1, 1)) for key, amount in enumerate(amounts)])
-    found = rows_of(segments.segment_customers(payment).select("segment", "total_amount").distinct())
+    payment = frame(
+        "payment",
+        [
+            (key, key, 1, Decimal(amount), datetime(2022, 1, 1))
+            for key, amount in enumerate(amounts)
+        ],
+    )
+    found = rows_of(
+        segments.segment_customers(payment).select("segment", "total_amount").distinct()
+    )
     assert [row[0] for row in found] == list(range(points))
 
 
@@ -138,16 +173,27 @@ def test_the_forecast_beats_each_stores_recent_mean_and_ignores_the_future(spark
     grid = [(store, first_day + timedelta(days=ahead)) for store in stores for ahead in range(14)]
     assert [row[:3] for row in found] == [(*key, counts.get(key, 0)) for key in grid]
 
-    means = {store: np.mean([counts.get((store, first_day - timedelta(back)), 0) for back in range(1, 29)]) for store in stores}
-    assert sum(abs(row[2] - row[3]) for row in found) < 0.95 * sum(abs(row[2] - means[row[0]]) for row in found)
+    means = {
+        store: np.mean(
+            [counts.get((store, first_day - timedelta(back)), 0) for back in range(1, 29)]
+        )
+        for store in stores
+    }
+    assert sum(abs(row[2] - row[3]) for row in found) < 0.95 * sum(
+        abs(row[2] - means[row[0]]) for row in found
+    )
     from_the_past = demand.forecast(daily.where(F.col("day") < first_day), first_day)
     assert_same_rows(rows_of(from_the_past), [(*row[:2], row[3]) for row in found])
 
 
 def test_forecasts_and_anomaly_scores_are_always_finite(spark, data_dir):
-    assert all(0 <= row[3] < math.inf for row in rows_of(queries.rental_demand_forecast(spark, data_dir)))
+    assert all(
+        0 <= row[3] < math.inf for row in rows_of(queries.rental_demand_forecast(spark, data_dir))
+    )
     scores = rows_of(ride_anomaly_scores(spark, data_dir).select("ride_uuid", "anomaly_score"))
-    assert [row[:1] for row in scores] == rows_of(run_sql("SELECT DISTINCT ride_uuid FROM rides", data_dir))
+    assert [row[:1] for row in scores] == rows_of(
+        run_sql("SELECT DISTINCT ride_uuid FROM rides", data_dir)
+    )
     assert all(0 <= score < math.inf for _, score in scores)
 
 
@@ -157,10 +203,23 @@ def test_rides_that_are_unusual_only_for_their_own_people_score_highest(frame):
 
     def ride(name, person, distance, rate, hour):
         distance *= rng.uniform(0.9, 1.1)
-        return (name, person, person, distance, distance * rate * rng.uniform(0.9, 1.1), datetime(2024, 1, 1, hour))
-
-    usual = [ride(f"{person} {number}", person, *habit) for person, habit in habits.items() for number in range(200)]
+        return (
+            name,
+            person,
+            person,
+            distance,
+            distance * rate * rng.uniform(0.9, 1.1),
+            datetime(2024, 1, 1, hour),
+        )
+
+    usual = [
+        ride(f"{person} {number}", person, *habit)
+        for person, habit in habits.items()
+        for number in range(200)
+    ]
     planted = {"distance": (16, 1, 9), "price": (2, 3, 9), "time": (2, 1, 22)}
-    rides = usual + [ride(name, "short cheap mornings", *values) for name, values in planted.items()]
+    rides = usual + [
+        ride(name, "short cheap mornings", *values) for name, values in planted.items()
+    ]
     worst = score_anomalies(frame("rides", rides)).orderBy(F.desc("anomaly_score")).limit(3)
     assert rows_of(worst.select("ride_uuid", "main_factor")) == [(name, name) for name in planted]

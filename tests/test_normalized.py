@@ -18,7 +18,8 @@ ORDER BY title NULLS LAST, name, phone NULLS LAST LIMIT 5"""
 
 
 @pytest.mark.parametrize(
-    ("sql", "query"), [(CATEGORY_SIZES, queries.films_per_category), (FIRST_CALLS, queries.late_rentals)]
+    ("sql", "query"),
+    [(CATEGORY_SIZES, queries.films_per_category), (FIRST_CALLS, queries.late_rentals)],
 )
 def test_sql_on_the_normalized_views_agrees_with_the_jobs(spark, awkward_dir, sql, query):
     normalized.register_views(spark, awkward_dir)
@@ -29,7 +30,9 @@ def test_folding_undoes_normalizing(spark, awkward_dir):
     film, renter = read_tables(spark, awkward_dir, "film", "renter")
     tables = normalized.normalize(film, renter)
 
-    films = normalized.fold_categories(film.drop("categories"), tables["film_category"], tables["category"])
+    films = normalized.fold_categories(
+        film.drop("categories"), tables["film_category"], tables["category"]
+    )
     assert films.count() == film.count()
     assert rows_of(by_category(films)) == rows_of(by_category(film))
 

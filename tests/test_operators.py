@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import graph, overlap
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.ordered import OrderedGroups, max_before, nulls_last, number_rows, sum_before
+from tallyworks.operators.ordered import (
+    OrderedGroups,
+    max_before,
+    nulls_last,
+    number_rows,
+    sum_before,
+)
 from tallyworks.session import session_settings
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -35,24 +41,46 @@ def as_rows(sets):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_aggregates_equal_a_plain_window_and_no_slice_is_large(spark, keys):
     rows = spark.range(30_000).selectExpr(
-        "id", "if(id % 3 = 0, 0, id % 2000) AS key", "nullif(hash(id) % 3, 0) AS tied", "nullif(hash(id, 1) % 99, 5) AS value"
+        "id",
+        "if(id % 3 = 0, 0, id % 2000) AS key",
+        "nullif(hash(id) % 3, 0) AS tied",
+        "nullif(hash(id, 1) % 99, 5) AS value",
     )
     groups = OrderedGroups.of(rows, keys, [*nulls_last("tied"), "id"])
-    sliced = groups.with_preceding(total=sum_before(F.col("value"))).with_preceding(peak=max_before(F.col("total")))
+    sliced = groups.with_preceding(total=sum_before(F.col("value"))).with_preceding(
+        peak=max_before(F.col("total"))
+    )
 
-    earlier = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("tied"), "id").rowsBetween(Window.unboundedPreceding, -1)
-    plain = rows.withColumn("total", F.zeroifnull(F.sum("value").over(earlier))).withColumn("peak", F.max("total").over(earlier))
+    earlier = (
+        Window.partitionBy(*keys)
+        .orderBy(F.asc_nulls_last("tied"), "id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    plain = rows.withColumn("total", F.zeroifnull(F.sum("value").over(earlier))).withColumn(
+        "peak", F.max("total").over(earlier)
+    )
     assert rows_of(sliced.rows.select(*plain.columns)) == rows_of(plain)
     assert groups._sliced.groupBy(*keys, "_slice").count().agg(F.max("count")).first()[0] < 3000
 
 
 def test_rows_are_numbered_when_no_group_needs_cutting(spark):
-    numbered = number_rows(spark.range(6).selectExpr("id", "id % 2 AS key"), [-F.col("id")], "place", ["key"])
-    assert rows_of(numbered.select("id", "place")) == [(0, 3), (1, 3), (2, 2), (3, 2), (4, 1), (5, 1)]
+    numbered = number_rows(
+        spark.range(6).selectExpr("id", "id % 2 AS key"), [-F.col("id")], "place", ["key"]
+    )
+    assert rows_of(numbered.select("id", "place")) == [
+        (0, 3),
+        (1, 3),
+        (2, 2),
+        (3, 2),
+        (4, 1),
+        (5, 1),
+    ]
 
 
 def test_lookup_lets_spark_split_a_hot_key_that_a_plain_join_with_an_aggregate_does_not(spark):
-    rows = spark.range(0, 200_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    rows = spark.range(0, 200_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
+    )
     totals = rows.groupBy("key").count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -62,7 +90,10 @@ def test_lookup_lets_spark_split_a_hot_key_that_a_plain_join_with_an_aggregate_d
         "spark.sql.shuffle.partitions": "32",
     }
     with session_settings(spark, as_if_large):
-        plain, split = (joined.agg(F.sum(F.col("value") % 9 * F.col("count"))) for joined in (rows.join(totals, "key"), lookup(rows, totals, "key")))
+        plain, split = (
+            joined.agg(F.sum(F.col("value") % 9 * F.col("count")))
+            for joined in (rows.join(totals, "key"), lookup(rows, totals, "key"))
+        )
         assert plain.collect() == split.collect()
     assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
 
@@ -73,7 +104,9 @@ def test_overlapping_sets_equal_brute_force_also_when_tiled(frame, monkeypatch,
     sets = random_sets(min_shared)
     weighted = frame(MEMBERSHIPS, as_rows(sets)).withColumn("price", F.col("element") + 1)
     pairs = ((a, b, sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2))
-    expected = [(a, b, len(both), sum(both) + len(both)) for a, b, both in pairs if len(both) >= min_shared]
+    expected = [
+        (a, b, len(both), sum(both) + len(both)) for a, b, both in pairs if len(both) >= min_shared
+    ]
     assert_same_rows(rows_of(overlap.overlapping_sets(weighted, min_shared, "price")), expected)
 
 
@@ -82,17 +115,26 @@ def test_similar_sets_equal_brute_force(frame, monkeypatch, threshold):
     monkeypatch.setattr(overlap, "TILE_SIDE", 4)
     sets = random_sets(7)
     large = sorted(owner for owner in sets if len(sets[owner]) >= 2)
-    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2))
-    expected = [(a, b, both, both / either) for a, b, both, either in pairs if both / either >= threshold]
-    assert_same_rows(rows_of(overlap.similar_sets(frame(MEMBERSHIPS, as_rows(sets)), threshold, 2)), expected)
+    pairs = (
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)
+    )
+    expected = [
+        (a, b, both, both / either) for a, b, both, either in pairs if both / either >= threshold
+    ]
+    assert_same_rows(
+        rows_of(overlap.similar_sets(frame(MEMBERSHIPS, as_rows(sets)), threshold, 2)), expected
+    )
 
 
 def test_an_element_that_every_set_holds_is_never_expanded_into_pairs(spark):
     # Pairing the holders of element -1 would make five billion rows.
-    memberships = spark.range(100_000).selectExpr("id AS set_id", "explode(array(-1, id div 2, -2 - id)) AS element")
+    memberships = spark.range(100_000).selectExpr(
+        "id AS set_id", "explode(array(-1, id div 2, -2 - id)) AS element"
+    )
     assert overlap.overlapping_sets(memberships).count() == 50_000
     assert overlap.similar_sets(memberships, 0.5).count() == 50_000
-    ranks = graph.page_rank(memberships.toDF("node", "hub"), iterations=1)
+    second_copy = memberships.where("element = -1").withColumn("element", F.lit(10**9))
+    ranks = graph.page_rank(memberships.union(second_copy).toDF("node", "hub"), iterations=1)
     assert ranks.agg(F.min("neighbours"), F.max("score")).first() == (99_999, pytest.approx(1))
 
 
@@ -101,7 +143,9 @@ def random_graph():
     rng = random.Random(3)
     chain = rng.sample(range(40), 40)
     hubs = {number: {chain[number], chain[number + 1]} for number in range(39)}
-    hubs |= {number: set(rng.sample(range(40, 120), rng.randint(1, 3))) for number in range(100, 160)}
+    hubs |= {
+        number: set(rng.sample(range(40, 120), rng.randint(1, 3))) for number in range(100, 160)
+    }
     hubs |= {200: hubs[101], 201: hubs[101] | hubs[102]}
     neighbours = defaultdict(set)
     for members in hubs.values():
@@ -121,19 +165,29 @@ def breadth_first(neighbours, source):
 
 def test_components_converge_on_a_long_chain(spark, frame):
     memberships, neighbours = random_graph()
-    components = graph.connected_components(spark.range(125).toDF("node"), frame(GRAPH, memberships))
+    components = graph.connected_components(
+        spark.range(125).toDF("node"), frame(GRAPH, memberships)
+    )
     reached = {node: breadth_first(neighbours, node) for node in range(125)}
-    assert rows_of(components) == [(node, min(found), len(found)) for node, found in reached.items()]
+    assert rows_of(components) == [
+        (node, min(found), len(found)) for node, found in reached.items()
+    ]
 
 
 def test_distances_have_no_depth_limit(frame):
     memberships, neighbours = random_graph()
     source = max(range(40), key=lambda node: max(breadth_first(neighbours, node).values()))
     distances = breadth_first(neighbours, source)
-    closer = {node: [other for other in neighbours[node] if distances[other] < distances[node]] for node in distances}
+    closer = {
+        node: [other for other in neighbours[node] if distances[other] < distances[node]]
+        for node in distances
+    }
     found = graph.distances_from(frame("node bigint", [(source,)]), frame(GRAPH, memberships))
     assert max(distances.values()) == 39
-    assert_same_rows(rows_of(found), [(node, distances[node], min(closer[node], default=None)) for node in distances])
+    assert_same_rows(
+        rows_of(found),
+        [(node, distances[node], min(closer[node], default=None)) for node in distances],
+    )
 
 
 def test_reachable_finds_shortest_paths_through_chains_and_cycles(frame):
@@ -143,5 +197,10 @@ def test_reachable_finds_shortest_paths_through_chains_and_cycles(frame):
     targets = defaultdict(set)
     for source, target in edges:
         targets[source].add(target)
-    expected = [(source, *found) for source in range(50) for found in breadth_first(targets, source).items() if found[1]]
+    expected = [
+        (source, *found)
+        for source in range(50)
+        for found in breadth_first(targets, source).items()
+        if found[1]
+    ]
     assert_same_rows(rows_of(graph.reachable(frame("source int, target int", edges))), expected)

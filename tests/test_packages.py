@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from tallyworks.plans.packages import documents, exploration
 from tests.support import rows_of
 
-# Keys and values that a columnar file cannot take as they are, frequent enough to be split into columns.
+# Keys and values that a columnar file cannot take as they are.
 TROUBLESOME_BODIES = [
     {"name": "a", "Name": "b", "NAME": {"name": 1, "Name": 2}},
-    {"": {"": 1}, "a.b": {"c d": [{"`": None}]}, "value": {"typed_value": 1}, "metadata": {}, "name": 7},
+    {
+        "": {"": 1},
+        "a.b": {"c d": [{"`": None}]},
+        "value": {"typed_value": 1},
+        "metadata": {},
+        "name": 7,
+    },
     {"name": "2022-01-01", "arch": "", "size": {"download": 10**30, "ratio": 1e-300, "empty": []}},
     {f"key{number}": {"inner": number} for number in range(500)},
 ]
@@ -17,27 +23,51 @@ TROUBLESOME_BODIES = [
 
 @pytest.mark.parametrize("body", TROUBLESOME_BODIES)
 def test_whole_documents_survive_storage_whatever_their_keys(frame, tmp_path, body):
-    entries = frame("package_docs", [(number, "apt", None, json.dumps(body)) for number in range(40)])
+    entries = frame(
+        "package_docs", [(number, "apt", None, json.dumps(body)) for number in range(40)]
+    )
     stored = documents.restore_documents(entries, str(tmp_path)).read()
-    assert [json.loads(text) for (text,) in rows_of(stored.select(F.to_json("document")))] == [body] * 40
+    assert (
+        [json.loads(text) for (text,) in rows_of(stored.select(F.to_json("document")))]
+        == [body] * 40
+    )
 
     texts = [value if isinstance(value := body.get(key), str) else None for key in ("name", "arch")]
-    assert {row[3:] for row in rows_of(documents.describe_documents(stored))} == {("object", len(body), *texts)}
+    assert {row[3:] for row in rows_of(documents.describe_documents(stored))} == {
+        ("object", len(body), *texts)
+    }
 
     def paths(value, prefix=""):
         members = value.items() if isinstance(value, dict) else ()
-        return [path for key, inner in members for path in (f"{prefix}/{key}", *paths(inner, f"{prefix}/{key}"))]
+        return [
+            path
+            for key, inner in members
+            for path in (f"{prefix}/{key}", *paths(inner, f"{prefix}/{key}"))
+        ]
 
     assert [row[1] for row in rows_of(exploration.key_profile(entries))] == sorted(paths(body))
 
 
 def test_keys_are_profiled_at_any_depth(frame):
-    entries = frame("package_docs", [(1, "apt", None, '{"a": ' * 12 + "[{}]" + "}" * 12), (2, "apt", None, "{}")])
-    expected = [("apt", "/a" * depth, "object" if depth < 12 else "array", 1, 0.5) for depth in range(1, 13)]
+    entries = frame(
+        "package_docs",
+        [(1, "apt", None, '{"a": ' * 12 + "[{}]" + "}" * 12), (2, "apt", None, "{}")],
+    )
+    expected = [
+        ("apt", "/a" * depth, "object" if depth < 12 else "array", 1, 0.5) for depth in range(1, 13)
+    ]
     assert rows_of(exploration.key_profile(entries)) == expected
 
 
 def test_the_containment_pattern_is_a_parameter(frame):
-    bodies = ['{"name": "a", "files": [{"mode": 420}, {"mode": 1}]}', '{"name": "b", "files": [{"mode": "420"}]}', "{"]
-    entries = frame("package_docs", [(number, "yum", None, body) for number, body in enumerate(bodies)])
-    assert rows_of(exploration.containing(entries, '{"files": [{"mode": 420.0}]}')) == [(0, "yum", "a")]
+    bodies = [
+        '{"name": "a", "files": [{"mode": 420}, {"mode": 1}]}',
+        '{"name": "b", "files": [{"mode": "420"}]}',
+        "{",
+    ]
+    entries = frame(
+        "package_docs", [(number, "yum", None, body) for number, body in enumerate(bodies)]
+    )
+    assert rows_of(exploration.containing(entries, '{"files": [{"mode": 420.0}]}')) == [
+        (0, "yum", "a")
+    ]

@@ -18,8 +18,14 @@ from tests.support import in_order, plan_of, rows_of
         (queries.top_actors_in_category, "TakeOrderedAndProject(limit=3"),
         (queries.top_actors_per_category, "row_number(), 3, Partial"),
         (queries.top_revenue_category, ", 1, Partial"),
-        (queries.late_rentals, "PushedFilters: [IsNotNull(rental_date), IsNull(return_date), LessThan(rental_date"),
-        (driver_distance, "ReadSchema: struct<ride_uuid:string,driver_uuid:string,distance:double>"),
+        (
+            queries.late_rentals,
+            "PushedFilters: [IsNotNull(rental_date), IsNull(return_date), LessThan(rental_date",
+        ),
+        (
+            driver_distance,
+            "ReadSchema: struct<ride_uuid:string,driver_uuid:string,distance:double>",
+        ),
     ],
 )
 def test_plan_shape(spark, sample_dir, query, wanted):
@@ -38,7 +44,11 @@ def test_sorted_reports_arrive_in_order(spark, awkward_dir):
     assert categories == sorted(categories, key=lambda row: (-row[1], row[0]))
     actors = in_order(queries.top_actors_by_rentals(spark, awkward_dir))
     assert actors == sorted(actors, key=lambda row: (-row[1], row[0]))
-    assert [row[1] for row in in_order(queries.top_actors_in_category(spark, awkward_dir))] == [1, 2, 3]
+    assert [row[1] for row in in_order(queries.top_actors_in_category(spark, awkward_dir))] == [
+        1,
+        2,
+        3,
+    ]
     titles = in_order(listings.films_by_title(spark, awkward_dir))
     assert titles == sorted(titles, key=lambda row: (row[0] is None, row[0] or "", row[1]))
 
@@ -52,5 +62,9 @@ def test_a_category_pattern_has_wildcards_and_minds_case(spark, awkward_dir):
 
 
 def test_late_rentals_can_be_taken_as_of_today(spark, awkward_dir):
-    today, far_ahead = (listings.unreturned_rentals(spark, awkward_dir, as_of) for as_of in (None, "2999-01-01"))
-    assert today.count() == far_ahead.count() > listings.unreturned_rentals(spark, awkward_dir).count()
+    today, far_ahead = (
+        listings.unreturned_rentals(spark, awkward_dir, as_of) for as_of in (None, "2999-01-01")
+    )
+    assert (
+        today.count() == far_ahead.count() > listings.unreturned_rentals(spark, awkward_dir).count()
+    )

@@ -1,12 +1,35 @@
-"""Every query that SQL can state returns the same as that SQL: on generated, awkward and empty tables."""
+"""Every query that SQL can state matches that SQL on generated, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, queries_with_sql
 
-MODULES = [f"tallyworks.plans.{area}.queries" for area in ("sales", "rides", "rentals", "packages")]
+QUERIES = queries_with_sql(
+    "tallyworks.plans.sales.queries",
+    "tallyworks.plans.rides.queries",
+    "tallyworks.plans.rentals.queries",
+    "tallyworks.plans.rentals.listings",
+    "tallyworks.plans.packages.queries",
+)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Run the selected comparisons side by side, as one alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(tables, query, sql):
+        assert_matches_sql(query(spark, folders[tables]), sql, folders[tables])
+
+    cases = [item.callspec for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {case.id: pool.submit(compare, **case.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql(*MODULES, "tallyworks.plans.rentals.listings"))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize(("query", "sql"), QUERIES)
+def test_query_matches_its_sql(request, comparisons, tables, query, sql):
+    comparisons[request.node.callspec.id].result()

@@ -33,16 +33,29 @@ def test_awkward_tables_survive_export_and_repeated_restores(spark, awkward_dir,
 def test_the_text_format(spark, frame, tmp_path):
     row = (1, "a\tb\\n\n", ['x"y', None, "NULL"], None, datetime(2022, 3, 13, 2, 30, 0, 1))
     write_export(frame(ROW, [row]), f"{tmp_path}/out")
-    line = "\t".join(["1", r"a\tb\\n\n", r'{"x\\"y",NULL,"NULL"}', r"\N", "2022-03-13 02:30:00.000001"])
+    line = "\t".join(
+        ["1", r"a\tb\\n\n", r'{"x\\"y",NULL,"NULL"}', r"\N", "2022-03-13 02:30:00.000001"]
+    )
     assert "".join(path.read_text() for path in tmp_path.glob("out/part-*")) == line + "\n"
 
     (tmp_path / "dump.txt").write_text('2\t\t{Noir,"Folk Tale",null}\t1.5\t\\N\n')
-    assert in_order(read_export(spark, f"{tmp_path}/dump.txt", ROW)) == [(2, "", ["Noir", "Folk Tale", None], Decimal("1.50"), None)]
+    assert in_order(read_export(spark, f"{tmp_path}/dump.txt", ROW)) == [
+        (2, "", ["Noir", "Folk Tale", None], Decimal("1.50"), None)
+    ]
 
 
 @pytest.mark.parametrize(
     ("place", "text"),
-    [(0, "1.5"), (0, ""), (0, "2147483648"), (1, "a\tb"), (2, '{"open}'), (2, "a,b"), (3, "1e10"), (4, "2022-02-30 00:00:00")],
+    [
+        (0, "1.5"),
+        (0, ""),
+        (0, "2147483648"),
+        (1, "a\tb"),
+        (2, '{"open}'),
+        (2, "a,b"),
+        (3, "1e10"),
+        (4, "2022-02-30 00:00:00"),
+    ],
 )
 def test_a_value_that_does_not_fit_fails_the_read(spark, tmp_path, place, text):
     fields = ["1", "text", "{}", "1.00", "2022-01-01 00:00:00"]
@@ -56,12 +69,16 @@ def test_a_value_that_does_not_fit_fails_the_read(spark, tmp_path, place, text):
 def url(spark):
     """An in-memory database inside the session's JVM, with very unevenly spread ids."""
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
     times = ["CAST(NULL AS TIMESTAMP)", "TIMESTAMP('2022-03-13 02:30:00.000001')"]
     with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
         for name in ("loans", "nothing"):
-            connection.createStatement().execute(f'CREATE TABLE {name} ("id" BIGINT PRIMARY KEY, "due" TIMESTAMP)')
+            connection.createStatement().execute(
+                f'CREATE TABLE {name} ("id" BIGINT PRIMARY KEY, "due" TIMESTAMP)'
+            )
         for start in range(0, len(IDS), 50):
             values = ", ".join(f"({key}, {times[key % 2]})" for key in IDS[start : start + 50])
             connection.createStatement().execute(f"INSERT INTO loans VALUES {values}")
@@ -70,14 +87,20 @@ def url(spark):
 
 def test_a_database_table_is_imported_once_in_balanced_ranges(spark, url, tmp_path):
     for _ in range(2):
-        imported = database.import_table(spark, database.SourceTable(url, "loans", "id"), LOANS, str(tmp_path), 4).read()
-    assert rows_of(imported) == [(key, datetime(2022, 3, 13, 2, 30, 0, 1) if key % 2 else None) for key in IDS]
+        imported = database.import_table(
+            spark, database.SourceTable(url, "loans", "id"), LOANS, str(tmp_path), 4
+        ).read()
+    assert rows_of(imported) == [
+        (key, datetime(2022, 3, 13, 2, 30, 0, 1) if key % 2 else None) for key in IDS
+    ]
     per_task = [row["count"] for row in imported.groupBy(F.input_file_name()).count().collect()]
     assert len(per_task) == 4 and max(per_task) < 130
 
 
 def test_an_import_that_misses_rows_is_not_published(spark, url, tmp_path, monkeypatch):
-    table = database.import_table(spark, database.SourceTable(url, "nothing", "id"), LOANS, str(tmp_path))
+    table = database.import_table(
+        spark, database.SourceTable(url, "nothing", "id"), LOANS, str(tmp_path)
+    )
     monkeypatch.setattr(database, "range_predicates", lambda key, boundaries: [f"{key} > 0"])
     with pytest.raises(database.IncompleteImport, match="403 rows, but 401"):
         database.import_table(spark, database.SourceTable(url, "loans", "id"), LOANS, str(tmp_path))

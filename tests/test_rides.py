@@ -13,23 +13,35 @@ def ride(name, driver, distance, price=1.0):
     return (name, "u", driver, distance, price, datetime(2024, 1, 1))
 
 
-def test_refresh_cycles_report_rejections_and_recover_from_a_failure(spark, frame, tmp_path, monkeypatch):
+def test_refresh_cycles_report_rejections_and_recover_from_a_failure(
+    spark, frame, tmp_path, monkeypatch
+):
     store = RideStore(spark, str(tmp_path))
-    assert [table.exists() for table in (store.rides, store.drivers, store.users, store.statistics)] == [True] * 4
+    assert (
+        [table.exists() for table in (store.rides, store.drivers, store.users, store.statistics)]
+        == [True] * 4
+    )
     first = [ride("1", "a", 1.0), ride("1", "a", 1.0), ride("2", None, 2.0), ride("3", "b", None)]
-    assert rows_of(statistics.refresh_statistics(store, frame("rides", first))) == [(None, 2.0), ("b", None)]
+    assert rows_of(statistics.refresh_statistics(store, frame("rides", first))) == [
+        (None, 2.0),
+        ("b", None),
+    ]
 
     def fail(*arguments, **options):
         raise OSError("storage is away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(store.statistics, "replace", fail)
-        statistics.refresh_statistics(store, frame("rides", [*first, ride("4", "a", 4.0), ride("5", "b", -1.0)]))
+        statistics.refresh_statistics(
+            store, frame("rides", [*first, ride("4", "a", 4.0), ride("5", "b", -1.0)])
+        )
     assert rows_of(store.statistics.read()) == [("a", 1.0)]
 
     for _ in range(2):
         reopened = RideStore(spark, str(tmp_path))
-        assert rows_of(statistics.refresh_statistics(reopened, frame("rides", first))) == [(None, 2.0)]
+        assert rows_of(statistics.refresh_statistics(reopened, frame("rides", first))) == [
+            (None, 2.0)
+        ]
         assert rows_of(reopened.statistics.read()) == [("a", 5.0), ("b", -1.0)]
         assert reopened.rides.read().count() == 5
 
@@ -49,7 +61,9 @@ def test_envelopes_survive_json_and_are_ingested_once(spark, awkward_dir, tmp_pa
 
 
 def test_a_broken_envelope_fails_the_ingest_before_any_table_changes(spark, tmp_path):
-    (tmp_path / "in.json").write_text('{"ride": {"ride_uuid": "1"}}\n{"ride": {"distance": "far"}}\n')
+    (tmp_path / "in.json").write_text(
+        '{"ride": {"ride_uuid": "1"}}\n{"ride": {"distance": "far"}}\n'
+    )
     store = RideStore(spark, f"{tmp_path}/store")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         envelopes.ingest(store, envelopes.read_json(spark, f"{tmp_path}/in.json"))
@@ -61,7 +75,9 @@ def test_riders_come_before_drivers(spark, sample_dir):
     assert flags == sorted(flags) and len(set(flags)) == 2
 
 
-@pytest.mark.parametrize(("rate", "fares"), [("1.5", ["1.52", "-1.52", "4.01"]), (1, ["1.01", "-1.01", "2.68"])])
+@pytest.mark.parametrize(
+    ("rate", "fares"), [("1.5", ["1.52", "-1.52", "4.01"]), (1, ["1.01", "-1.01", "2.68"])]
+)
 def test_fares_round_halves_away_from_zero_at_any_rate(frame, rate, fares):
     rides = frame("rides", [ride("1", "a", 1.01), ride("2", "a", -1.01), ride("3", "a", 2.675)])
     assert [row[1] for row in rows_of(audits.reprice(rides, rate))] == list(map(Decimal, fares))

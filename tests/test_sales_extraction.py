@@ -33,7 +33,9 @@ def test_pages_are_saved_byte_for_byte_under_their_day_and_number(spark, tmp_pat
 
 def test_a_long_day_is_fetched_in_growing_windows_and_no_page_twice(spark, tmp_path):
     (calls := tmp_path / "calls").mkdir()
-    service = fake_service({DAY: [[sale(price=n)] for n in range(20)], OTHER_DAY: [[sale()]]}, calls)
+    service = fake_service(
+        {DAY: [[sale(price=n)] for n in range(20)], OTHER_DAY: [[sale()]]}, calls
+    )
     report = extract(spark, service, [DAY, OTHER_DAY], str(tmp_path / "raw"), token=TOKEN)
     assert [row[1:4] for row in rows_of(report)] == [(20, 20, "missing"), (1, 1, "missing")]
     expected = [(DAY, page) for page in range(1, 33)] + [(OTHER_DAY, page) for page in range(1, 5)]
@@ -53,13 +55,18 @@ def test_a_failing_page_is_retried_and_the_pages_before_it_are_kept(spark, tmp_p
 
 def test_a_reload_replaces_its_days_whole_and_an_outage_wipes_nothing(spark, tmp_path):
     shrinks, empties, fails, untouched = (f"2022-08-0{day}" for day in range(1, 5))
-    run(spark, tmp_path, {day: [[sale()], [sale()]] for day in (shrinks, empties, fails, untouched)})
+    run(
+        spark, tmp_path, {day: [[sale()], [sale()]] for day in (shrinks, empties, fails, untouched)}
+    )
     (tmp_path / "sales" / shrinks / "stale.json").write_text("[]")
     before = (tmp_path / "sales" / untouched).stat()
 
     report = run(spark, tmp_path, {shrinks: [[sale("Bo")]], empties: [], fails: [(None, None)]})
     assert report == [(1, 1, "missing", True), (0, 0, "missing", True), (0, 0, "error", False)]
-    assert [len(files_in(tmp_path / "sales" / day)) for day in (shrinks, empties, fails, untouched)] == [1, 0, 2, 2]
+    assert (
+        [len(files_in(tmp_path / "sales" / day)) for day in (shrinks, empties, fails, untouched)]
+        == [1, 0, 2, 2]
+    )
     assert (tmp_path / "sales" / untouched).stat().st_mtime_ns == before.st_mtime_ns
     assert len(list(tmp_path.glob(f"_superseded/*/{shrinks}/stale.json"))) == 1
     assert files_in(tmp_path / "_drafts") == []
@@ -84,7 +91,9 @@ def test_a_swap_that_fails_puts_the_earlier_files_back(spark, tmp_path, monkeypa
     monkeypatch.setattr(Location, "move_to", refuse_drafts)
     with pytest.raises(OSError, match="disk full"):
         run(spark, tmp_path, {DAY: [[sale("after")]]})
-    assert json.loads((tmp_path / "sales" / DAY / f"sales_{DAY}_1.json").read_text()) == [sale("before")]
+    assert json.loads((tmp_path / "sales" / DAY / f"sales_{DAY}_1.json").read_text()) == [
+        sale("before")
+    ]
 
 
 def test_a_day_left_in_mid_swap_stays_readable_and_is_restored_by_the_next_run(spark, tmp_path):
@@ -96,7 +105,9 @@ def test_a_day_left_in_mid_swap_stays_readable_and_is_restored_by_the_next_run(s
     assert files_in(tmp_path / "sales" / DAY) == [f"sales_{DAY}_1.json"]
 
 
-@pytest.mark.parametrize("days", [None, [], "", "2022-8-9", "20220809", "2022-02-30", ["../2022-08-09"], [None]])
+@pytest.mark.parametrize(
+    "days", [None, [], "", "2022-8-9", "20220809", "2022-02-30", ["../2022-08-09"], [None]]
+)
 def test_missing_and_malformed_dates_are_rejected(spark, tmp_path, days):
     with pytest.raises(ValueError):
         extract(spark, fake_service({}), days, str(tmp_path), token=TOKEN)
@@ -124,7 +135,10 @@ def test_the_token_is_required_and_may_come_from_the_environment(spark, tmp_path
 
 def test_a_recorded_service_answers_with_the_latest_response_and_checks_the_token(frame):
     day = date(2022, 8, 9)
-    feed = frame("sale_feed", [(1, day, 1, 500, None), (2, day, 1, 200, "[1]"), (3, date(2022, 8, 1), 1, None, None)])
+    feed = frame(
+        "sale_feed",
+        [(1, day, 1, 500, None), (2, day, 1, 200, "[1]"), (3, date(2022, 8, 1), 1, None, None)],
+    )
     requests = frame("sale_date date, page int", [(day, 1), (day, 2)])
     service = RecordedSalesService(feed, TOKEN)
     assert rows_of(service.fetch(requests, TOKEN)) == [(day, 1, 200, "[1]"), (day, 2, 404, None)]
@@ -137,10 +151,19 @@ def test_http_get_sends_the_token_and_turns_failures_into_answers(monkeypatch):
     class Response(io.BytesIO):
         status = 200
 
-    outcomes = [Response("[é]".encode()), Response(b"\xff"), urllib.error.HTTPError("", 429, "", {}, None), TimeoutError()]
+    outcomes = [
+        Response("[é]".encode()),
+        Response(b"\xff"),
+        urllib.error.HTTPError("", 429, "", {}, None),
+        TimeoutError(),
+    ]
 
     def open_url(request, timeout):
-        assert (request.unredirected_hdrs, request.headers, timeout) == ({"Authorization": TOKEN}, {}, 5)
+        assert (request.unredirected_hdrs, request.headers, timeout) == (
+            {"Authorization": TOKEN},
+            {},
+            5,
+        )
         if isinstance(outcome := outcomes.pop(0), Exception):
             raise outcome
         return outcome
@@ -150,12 +173,23 @@ def test_http_get_sends_the_token_and_turns_failures_into_answers(monkeypatch):
     assert answers == [(200, "[é]"), (200, None), (429, None), (None, None)]
 
 
-def test_the_daily_load_reports_each_outcome_and_finishes_after_a_stop(spark, tmp_path, monkeypatch):
+def test_the_daily_load_reports_each_outcome_and_finishes_after_a_stop(
+    spark, tmp_path, monkeypatch
+):
     good, bad, nothing = "2022-08-01", "2022-08-02", "2022-08-03"
-    days = {good: [[sale(price=2), sale(price=2)], [sale(price=3)]], bad: [[sale()], [sale(price="5")]], nothing: []}
+    days = {
+        good: [[sale(price=2), sale(price=2)], [sale(price=3)]],
+        bad: [[sale()], [sale(price="5")]],
+        nothing: [],
+    }
 
     def load():
-        return [row[1:] for row in rows_of(load_days(spark, fake_service(days), list(days), str(tmp_path), token=TOKEN))]
+        return [
+            row[1:]
+            for row in rows_of(
+                load_days(spark, fake_service(days), list(days), str(tmp_path), token=TOKEN)
+            )
+        ]
 
     def stop_before_the_last_day(source, target, move_to=Location.move_to):
         if target.uri.endswith(f"stg/sales/{nothing}"):
@@ -165,11 +199,20 @@ def test_the_daily_load_reports_each_outcome_and_finishes_after_a_stop(spark, tm
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Location, "move_to", stop_before_the_last_day)
         load()
-    assert {path.parent for path in tmp_path.glob("stg/**/*.avro")} == {tmp_path / "stg" / "sales" / good}
-
-    expected = [("staged", True, 2, 2, 3, 7), ("failed", True, 2, 0, 0, 0), ("no_data", True, 0, 0, 0, 0)]
+    assert {path.parent for path in tmp_path.glob("stg/**/*.avro")} == {
+        tmp_path / "stg" / "sales" / good
+    }
+
+    expected = [
+        ("staged", True, 2, 2, 3, 7),
+        ("failed", True, 2, 0, 0, 0),
+        ("no_data", True, 0, 0, 0, 0),
+    ]
     assert load() == expected
     assert load() == expected
     assert files_in(tmp_path / "stg" / "sales") == [good, nothing]
-    assert files_in(tmp_path / "stg" / "sales" / good) == [f"sales_{good}_1.avro", f"sales_{good}_2.avro"]
+    assert files_in(tmp_path / "stg" / "sales" / good) == [
+        f"sales_{good}_1.avro",
+        f"sales_{good}_2.avro",
+    ]
     assert len(files_in(tmp_path / "raw" / "sales" / bad)) == 2

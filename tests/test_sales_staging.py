@@ -11,6 +11,7 @@ from tallyworks.plans.sales.quality import quarantine
 from tallyworks.plans.sales.staging import list_files, read_staged, stage
 from tallyworks.session import session_settings
 from tallyworks.sources.avro import AVRO_FORMAT, writing_avro_files
+from tallyworks.sources.named_files import TaskFiles
 from tallyworks.sources.table import Table
 from tests.fake_service import files_in, sale
 from tests.support import in_order, rows_of
@@ -27,7 +28,9 @@ def write_raw(raw, day, files):
     for name, content in files.items():
         path = raw / "sales" / day / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content if isinstance(content, bytes) else json.dumps(content, indent=2).encode())
+        path.write_bytes(
+            content if isinstance(content, bytes) else json.dumps(content, indent=2).encode()
+        )
 
 
 def header_schema(path):
@@ -37,12 +40,24 @@ def header_schema(path):
 
 def test_each_json_file_becomes_an_avro_file_with_its_stem_and_the_exact_schema(spark, zones):
     raw, staging = zones
-    records = [sale("Zoë", 999999, purchase_date="2022-01-01", extra=[1]), sale(price=0), sale(price=0)]
+    records = [
+        sale("Zoë", 999999, purchase_date="2022-01-01", extra=[1]),
+        sale(price=0),
+        sale(price=0),
+    ]
     converted = {"sales_2023-01-01_1.json": records, "a.b c+d%20=é.json": records, "none.json": []}
-    ignored = {"readme.txt": b"text", "data.csv": b"a,b", "LOUD.JSON": b"{", "nested/more.json": b"{", "k=v/more.json": b"{"}
+    ignored = {
+        "readme.txt": b"text",
+        "data.csv": b"a,b",
+        "LOUD.JSON": b"{",
+        "nested/more.json": b"{",
+        "k=v/more.json": b"{",
+    }
     write_raw(raw, DAY, converted | ignored)
 
-    assert rows_of(stage(spark, str(raw), str(staging))) == [(date(2022, 8, 9), True, 3, 6, 0, None)]
+    assert rows_of(stage(spark, str(raw), str(staging))) == [
+        (date(2022, 8, 9), True, 3, 6, 0, None)
+    ]
     folder = staging / "sales" / DAY
     assert files_in(folder) == ["a.b c+d%20=é.avro", "none.avro", "sales_2023-01-01_1.avro"]
     assert [row[1] for row in rows_of(list_files(spark, str(staging), "avro"))] == files_in(folder)
@@ -54,28 +69,43 @@ def test_each_json_file_becomes_an_avro_file_with_its_stem_and_the_exact_schema(
 def test_row_order_survives_large_files_and_split_reads(spark, zones):
     raw, staging = zones
     prices = {f"{name}.json": random.Random(name).sample(range(10**6), 6000) for name in "abc"}
-    write_raw(raw, DAY, {name: [sale(price=price) for price in listed] for name, listed in prices.items()})
+    write_raw(
+        raw, DAY, {name: [sale(price=price) for price in listed] for name, listed in prices.items()}
+    )
     stage(spark, str(raw), str(staging))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         staged = rows_of(read_staged(spark, str(staging)).select("file_name", "record_no", "price"))
     assert staged == [
-        (name.replace("json", "avro"), place, price) for name in prices for place, price in enumerate(prices[name], 1)
+        (name.replace("json", "avro"), place, price)
+        for name in prices
+        for place, price in enumerate(prices[name], 1)
     ]
 
 
 def test_a_failing_day_keeps_its_staged_files_and_does_not_stop_the_others(spark, zones):
     raw, staging = zones
     # Deliberately damaged pages, made up for the test.
-    damaged = [b'[{"client": ', b"[] []", json.dumps([sale("X")]).encode().replace(b"X", b"\xff"), sale(), [sale(price=5.0)]]
+    damaged = [
+        b'[{"client": ',
+        b"[] []",
+        json.dumps([sale("X")]).encode().replace(b"X", b"\xff"),
+        sale(),
+        [sale(price=5.0)],
+    ]
     for number, content in enumerate(damaged, 1):
         write_raw(raw, f"2022-08-0{number}", {"good.json": [sale()], "bad.json": content})
     write_raw(raw, DAY, {"good.json": [sale()]})
     write_raw(staging, "2022-08-01", {"earlier.avro": b"kept"})
     write_raw(staging, DAY, {"stale.avro": b"gone"})
 
-    report = stage(spark, str(raw), str(staging)).select("sale_date", "staged", "files_converted", "first_fault.reason")
+    report = stage(spark, str(raw), str(staging)).select(
+        "sale_date", "staged", "files_converted", "first_fault.reason"
+    )
     reasons = ["bad_json", "bad_json", "bad_json", "not_array", "wrong_type"]
-    assert [row[1:] for row in rows_of(report)] == [*((False, 0, reason) for reason in reasons), (True, 1, None)]
+    assert [row[1:] for row in rows_of(report)] == [
+        *((False, 0, reason) for reason in reasons),
+        (True, 1, None),
+    ]
     assert {day: files_in(staging / "sales" / day) for day in files_in(staging / "sales")} == {
         "2022-08-01": ["earlier.avro"],
         DAY: ["good.avro"],
@@ -91,7 +121,10 @@ def test_an_empty_or_absent_raw_folder_leaves_an_empty_staging_folder(spark, zon
     assert [files_in(staging / "sales" / day) for day in (DAY, OTHER_DAY)] == [[], []]
 
 
-@pytest.mark.parametrize(("raw", "staging"), [("a", "a"), ("a", "a/b"), ("a/b/", "a"), ("a", "b/../a"), ("a", ""), ("", "a")])
+@pytest.mark.parametrize(
+    ("raw", "staging"),
+    [("a", "a"), ("a", "a/b"), ("a/b/", "a"), ("a", "b/../a"), ("a", ""), ("", "a")],
+)
 def test_missing_and_overlapping_folders_are_rejected(spark, tmp_path, raw, staging):
     with pytest.raises(ValueError):
         stage(spark, *(name and f"{tmp_path}/{name}" for name in (raw, staging)))
@@ -106,19 +139,32 @@ def test_a_callers_schema_decides_the_checks_and_the_header(spark, zones):
         "fields": [
             {"name": "price", "type": "long"},
             {"name": "name", "type": "string", "default": "unknown"},
-            {"name": "channel", "type": {"type": "enum", "name": "Channel", "symbols": ["web", "shop"]}},
+            {
+                "name": "channel",
+                "type": {"type": "enum", "name": "Channel", "symbols": ["web", "shop"]},
+            },
             {"name": "delivery", "type": ["null", delivery], "default": None},
             {"name": "codes", "type": {"type": "array", "items": ["null", "int"]}, "default": []},
             {"name": "flags", "type": {"type": "map", "values": "boolean"}, "default": {}},
         ],
     }
-    full = sale(price=2**40, name="x", channel="web", delivery={"fee": 2}, codes=[1, None], flags={"gift": True})
+    full = sale(
+        price=2**40,
+        name="x",
+        channel="web",
+        delivery={"fee": 2},
+        codes=[1, None],
+        flags={"gift": True},
+    )
     write_raw(raw, DAY, {"a.json": [full, {"price": 1, "channel": "shop", "client": 7}]})
     write_raw(raw, OTHER_DAY, {"a.json": [{**full, "delivery": {"fee": "2"}}]})
 
     schema = RecordSchema(definition)
     report = stage(spark, str(raw), str(staging), schema=schema)
-    assert rows_of(report.select("first_fault.reason", "first_fault.field_name")) == [(None, None), ("wrong_type", "delivery")]
+    assert rows_of(report.select("first_fault.reason", "first_fault.field_name")) == [
+        (None, None),
+        ("wrong_type", "delivery"),
+    ]
     assert header_schema(staging / "sales" / DAY / "a.avro") == definition
     assert [row[3:] for row in rows_of(read_staged(spark, str(staging), schema=schema))] == [
         (2**40, "x", "web", {"fee": 2.0}, [1, None], [("gift", True)]),
@@ -126,23 +172,41 @@ def test_a_callers_schema_decides_the_checks_and_the_header(spark, zones):
     ]
 
 
-@pytest.mark.parametrize("field_type", ["bytes", ["int", "string"], {"type": "int", "logicalType": "date"}])
+@pytest.mark.parametrize(
+    "field_type", ["bytes", ["int", "string"], {"type": "int", "logicalType": "date"}]
+)
 def test_a_schema_whose_values_cannot_be_checked_is_refused(field_type):
     with pytest.raises(ValueError, match="unsupported"):
         RecordSchema({"type": "record", "name": "R", "fields": [{"name": "a", "type": field_type}]})
 
 
 def test_records_are_encoded_exactly_as_by_sparks_own_writer(spark, frame, tmp_path):
-    kinds = ["long", "string", ["float", "null"], "boolean", {"type": "array", "items": {"type": "double"}}]
+    kinds = [
+        "long",
+        "string",
+        ["float", "null"],
+        "boolean",
+        {"type": "array", "items": {"type": "double"}},
+    ]
     fields = [{"name": f"field_{number}", "type": kind} for number, kind in enumerate(kinds)]
     schema = RecordSchema({"type": "record", "name": "Mixed", "fields": fields})
-    numbers = [sign * 2**power + step for power in range(63) for sign in (1, -1) for step in (-1, 0)]
+    numbers = [
+        sign * 2**power + step for power in range(63) for sign in (1, -1) for step in (-1, 0)
+    ]
     records = [
-        (number, "é" * (number % 70), [None, 1.5][number % 2], number < 0, [number / 7] * (number % 3))
+        (
+            number,
+            "é" * (number % 70),
+            [None, 1.5][number % 2],
+            number < 0,
+            [number / 7] * (number % 3),
+        )
         for number in [*numbers, 2**63 - 1, -(2**63)]
     ]
     rows = frame(schema.spark_type.toDDL(), records).coalesce(1)
-    rows.write.format(AVRO_FORMAT).save(f"{tmp_path}/spark", avroSchema=schema.json, compression="uncompressed")
+    rows.write.format(AVRO_FORMAT).save(
+        f"{tmp_path}/spark", avroSchema=schema.json, compression="uncompressed"
+    )
 
     def write(name):
         named = rows.select(F.lit(name).alias("name"), F.struct("*").alias("record"), "field_0")
@@ -155,19 +219,61 @@ def test_records_are_encoded_exactly_as_by_sparks_own_writer(spark, frame, tmp_p
 
     assert data_blocks(write("whole.avro")) == data_blocks(next(tmp_path.glob("spark/part-*")))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert in_order(spark.read.format(AVRO_FORMAT).load(str(write("in batches.avro")))) == records
+        assert (
+            in_order(spark.read.format(AVRO_FORMAT).load(str(write("in batches.avro")))) == records
+        )
+
+
+def test_a_task_that_dies_leaves_no_half_file_and_can_be_run_again(tmp_path):
+    lost = TaskFiles(f"file:{tmp_path}")
+    lost.start("day/first")
+    lost.write(b"whole")
+    lost.start("day/second")
+    lost.write(b"ha")
+    assert files_in(tmp_path / "day") == ["first"]
+
+    retried = TaskFiles(f"file:{tmp_path}")
+    for name in ("first", "second"):
+        retried.start(f"day/{name}")
+        retried.write(b"whole")
+    retried.finish()
+    assert [path.read_bytes() for path in (tmp_path / "day").iterdir()] == [b"whole"] * 2
 
 
 def test_every_element_lands_in_the_sales_or_the_quarantine_with_its_text(spark, frame, tmp_path):
     day = date(2022, 8, 9)
-    elements = [sale(), sale(price=5.0), sale(price=10**50), sale(price=1e50), sale(client=10**30), "text", None]
-    feed = frame("sale_feed", [(1, day, 1, 200, json.dumps(elements)), (2, day, 2, 200, "[{"), (3, day, 3, 200, "[]")])
-    sales, quarantined = Table(spark, str(tmp_path / "sales")), Table(spark, str(tmp_path / "quarantine"))
+    elements = [
+        sale(),
+        sale(price=5.0),
+        sale(price=10**50),
+        sale(price=1e50),
+        sale(client=10**30),
+        "text",
+        None,
+    ]
+    feed = frame(
+        "sale_feed",
+        [(1, day, 1, 200, json.dumps(elements)), (2, day, 2, 200, "[{"), (3, day, 3, 200, "[]")],
+    )
+    sales, quarantined = (
+        Table(spark, str(tmp_path / "sales")),
+        Table(spark, str(tmp_path / "quarantine")),
+    )
     quarantine(feed, sales, quarantined)
 
     assert rows_of(sales.read()) == [(day, 1, 1, *sale().values())]
     rows = rows_of(quarantined.read().select("page", "record_no", "reason", "json"))
-    reasons = ["wrong_type", "out_of_range", "wrong_type", "wrong_type", "not_object", "not_object", "bad_json"]
+    reasons = [
+        "wrong_type",
+        "out_of_range",
+        "wrong_type",
+        "wrong_type",
+        "not_object",
+        "not_object",
+        "bad_json",
+    ]
     assert [row[2] for row in rows] == reasons
-    assert [repr(json.loads(row[3])) for row in rows[:-1]] == [repr(element) for element in elements[1:]]
+    assert [repr(json.loads(row[3])) for row in rows[:-1]] == [
+        repr(element) for element in elements[1:]
+    ]
     assert rows[-1] == (2, 0, "bad_json", "[{")

@@ -31,7 +31,9 @@ STEMS = """
 
 @pytest.fixture
 def film(frame):
-    return frame("film", [(number, *texts, [], 3, Decimal("1.00")) for number, texts in enumerate(TEXTS)])
+    return frame(
+        "film", [(number, *texts, [], 3, Decimal("1.00")) for number, texts in enumerate(TEXTS)]
+    )
 
 
 def ids(films):
@@ -51,7 +53,13 @@ def test_other_operators_are_refused_instead_of_misread(film, terms):
 
 @pytest.mark.parametrize(
     ("terms", "expected"),
-    [("fate&india", [0, 1, 3, 5]), ("the&Fates&india", [0, 1, 3, 5]), ("died&skies", [5]), ("doings", [5]), ("of&a", [])],
+    [
+        ("fate&india", [0, 1, 3, 5]),
+        ("the&Fates&india", [0, 1, 3, 5]),
+        ("died&skies", [5]),
+        ("doings", [5]),
+        ("of&a", []),
+    ],
 )
 def test_stemmed_search_matches_word_forms_and_ignores_stop_words(film, terms, expected):
     assert ids(search.matching_word_forms(film, terms)) == expected
@@ -69,10 +77,15 @@ def test_stems():
     assert {word: stemming.stem(word) for word in expected} == expected
 
 
-SUFFIXES = st.sampled_from(["s", "ies", "ed", "ing", "ly", "y", "e", *stemming.DERIVATIONS, *stemming.QUALIFIERS])
+SUFFIXES = st.sampled_from(
+    ["s", "ies", "ed", "ing", "ly", "y", "e", *stemming.DERIVATIONS, *stemming.QUALIFIERS]
+)
 
 
-@given(st.sampled_from(list(stemming.IRREGULAR)) | st.text("abeilnoty", min_size=1, max_size=6), st.lists(SUFFIXES, max_size=3))
+@given(
+    st.sampled_from(list(stemming.IRREGULAR)) | st.text("abeilnoty", min_size=1, max_size=6),
+    st.lists(SUFFIXES, max_size=3),
+)
 def test_every_word_begins_with_the_prefix_that_the_search_filters_on(root, suffixes):
     word = root + "".join(suffixes)
     assert word.startswith(stemming.common_prefix(stemming.stem(word)))

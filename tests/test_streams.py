@@ -35,7 +35,10 @@ class Feed:
         self.deliveries += 1
         for number, (schema, rows) in enumerate(zip(self.schemas, sources, strict=True)):
             (self.folder / f"in{number}").mkdir(exist_ok=True)
-            pq.write_table(arrow_table(schema, rows), self.folder / f"in{number}" / f"{self.deliveries}.parquet")
+            pq.write_table(
+                arrow_table(schema, rows),
+                self.folder / f"in{number}" / f"{self.deliveries}.parquet",
+            )
         publish = Table._publish
 
         def publish_and_crash(table, version):
@@ -50,7 +53,10 @@ class Feed:
         return rows_of(Table(self.spark, self.output).read())
 
     def _finishes(self):
-        streams = [arriving_files(self.spark, f"{self.folder}/in{n}", schema) for n, schema in enumerate(self.schemas)]
+        streams = [
+            arriving_files(self.spark, f"{self.folder}/in{n}", schema)
+            for n, schema in enumerate(self.schemas)
+        ]
         options = StreamOptions(f"{self.folder}/checkpoint", interval=None, state_partitions=2)
         try:
             return self.start(*streams, self.output, options).awaitTermination(120)
@@ -72,7 +78,9 @@ def test_distances_are_current_after_each_batch(feed):
     stream = feed(rides.track_distances, "rides")
     stream.deliver([ride("1"), ride("1"), ride("2", "b"), ride("3", None), ride("4", "c", None)])
     assert stream.rows() == [("a", 1.0), ("b", 1.0)]
-    stream.deliver([ride("1"), ride("5", "a", -3.0, NOON - timedelta(days=900)), ride("6", "c", 0.0)])
+    stream.deliver(
+        [ride("1"), ride("5", "a", -3.0, NOON - timedelta(days=900)), ride("6", "c", 0.0)]
+    )
     assert stream.rows() == [("a", -2.0), ("b", 1.0), ("c", 0.0)]
 
 
@@ -88,16 +96,23 @@ def test_a_late_ride_joins_two_shifts_across_a_month_boundary(feed):
     half_hour, first = timedelta(minutes=30), datetime(2024, 1, 31, 23, 20)
     last, apart = first + 2 * half_hour, first + 3 * half_hour + MICROSECOND
     stream = feed(rides.track_shifts, "rides")
-    stream.deliver([ride("1", time=first), ride("2", time=last), ride("3", time=apart), ride("4", None)])
+    stream.deliver(
+        [ride("1", time=first), ride("2", time=last), ride("3", time=apart), ride("4", None)]
+    )
     assert [row[1] for row in stream.rows()] == [first, last, apart]
     stream.deliver([ride("2", time=last), ride("5", distance=None, time=first + half_hour)])
-    assert stream.rows() == [("a", first, last, 3, 2.0, "2024-01"), ("a", apart, apart, 1, 1.0, "2024-02")]
+    assert stream.rows() == [
+        ("a", first, last, 3, 2.0, "2024-01"),
+        ("a", apart, apart, 1, 1.0, "2024-02"),
+    ]
 
 
 def test_each_ride_is_enriched_once(feed, frame):
     drivers = frame("drivers", [("a", None, None, "car", None, None)])
     riders = frame("riders", [("u", None, "Lee", False)])
-    stream = feed(lambda arriving, *target: rides.enrich_rides(arriving, drivers, riders, *target), "rides")
+    stream = feed(
+        lambda arriving, *target: rides.enrich_rides(arriving, drivers, riders, *target), "rides"
+    )
     stream.deliver([ride("1"), ride("2", "unknown")])
     stream.deliver([ride("1"), ride("3", user=None), ride("4", None, user="a")])
     assert [(row[0], *row[3:]) for row in stream.rows()] == [
@@ -114,18 +129,37 @@ def test_payments_match_whichever_side_arrives_first(feed):
     stream.deliver([(1, NOON, 1, 7, None)], [(1, 9, 2, ONE, week_later), (2, 9, 1, None, NOON)])
     stream.deliver(
         [(2, NOON, 1, None, None)],
-        [(3, 9, 1, ONE, week_later), (4, 9, 1, ONE, week_later + MICROSECOND), (5, 9, 2, ONE, NOON - MICROSECOND)],
+        [
+            (3, 9, 1, ONE, week_later),
+            (4, 9, 1, ONE, week_later + MICROSECOND),
+            (5, 9, 2, ONE, NOON - MICROSECOND),
+        ],
     )
-    assert stream.rows() == [(1, 2, None, NOON, week_later, ONE), (2, 1, 7, NOON, NOON, None), (3, 1, 7, NOON, week_later, ONE)]
+    assert stream.rows() == [
+        (1, 2, None, NOON, week_later, ONE),
+        (2, 1, 7, NOON, NOON, None),
+        (3, 1, 7, NOON, week_later, ONE),
+    ]
 
 
 @pytest.mark.parametrize("may_repeat", [False, True])
 def test_customers_leave_the_open_rentals_when_they_have_returned_everything(feed, may_repeat):
-    stream = feed(lambda events, path, options: rentals.track_open_rentals(events, path, replace(options, unique_source=not may_repeat)), rentals.RENTAL_EVENTS)
+    stream = feed(
+        lambda events, path, options: rentals.track_open_rentals(
+            events, path, replace(options, unique_source=not may_repeat)
+        ),
+        rentals.RENTAL_EVENTS,
+    )
     checkouts = [(1, 7, "checkout", NOON), (2, 8, "checkout", NOON), (3, 8, "checkout", NOON)]
     stream.deliver([*checkouts, (4, 8, "return", NOON), (5, None, "checkout", NOON)])
     assert stream.rows() == [(7, 1, 1, NOON), (8, 2, 2, NOON)]
-    stream.deliver([(1, 7, "return", NOON - timedelta(days=1)), (2, 8, "return", NOON), (4, 8, "checkout", NOON)])
+    stream.deliver(
+        [
+            (1, 7, "return", NOON - timedelta(days=1)),
+            (2, 8, "return", NOON),
+            (4, 8, "checkout", NOON),
+        ]
+    )
     stream.deliver(checkouts if may_repeat else [])
     assert stream.rows() == [(8, 1, 3, NOON)]
 
@@ -134,9 +168,14 @@ def test_the_leaderboard_is_published_after_each_batch(feed, frame):
     static = [
         frame("rental", [(1, NOON, 1, 1, None), (2, NOON, 2, 1, None)]),
         frame("inventory", [(1, 1, 1), (2, 2, 1)]),
-        frame("film", [(1, "", "", ["Noir", "Space", "Noir"], 1, ONE), (2, "", "", ["Heist"], 1, ONE)]),
+        frame(
+            "film", [(1, "", "", ["Noir", "Space", "Noir"], 1, ONE), (2, "", "", ["Heist"], 1, ONE)]
+        ),
     ]
-    stream = feed(lambda arriving, *target: rentals.track_category_revenue(arriving, *static, *target), "payment")
+    stream = feed(
+        lambda arriving, *target: rentals.track_category_revenue(arriving, *static, *target),
+        "payment",
+    )
     stream.deliver([(1, 1, 1, ONE, NOON), (2, 1, 2, None, NOON)])
     assert stream.rows() == [("Noir", 1, ONE, 1), ("Space", 1, ONE, 1)]
     stream.deliver([(3, 1, 1, -ONE, NOON), (4, 1, 2, ONE, NOON)])
@@ -150,7 +189,10 @@ def test_late_payments_are_filed_under_their_month_and_stored_files_stay(spark,
     stream.deliver([(2, 1, 1, None, NOON + timedelta(days=1))])
     stored = Table(spark, stream.output).read()
     assert stored_files < set(stored.inputFiles())
-    assert rows_of(late_arrivals(stored)) == [("2024-01", 2, 1, 2 * ONE, ONE), ("2024-02", 1, 0, 0, 0)]
+    assert rows_of(late_arrivals(stored)) == [
+        ("2024-01", 2, 1, 2 * ONE, ONE),
+        ("2024-02", 1, 0, 0, 0),
+    ]
 
 
 def test_only_a_newer_array_replaces_a_staged_page(spark, feed):
@@ -160,11 +202,29 @@ def test_only_a_newer_array_replaces_a_staged_page(spark, feed):
         return (response_id, day, page, 200, json.dumps(elements))
 
     stream = feed(sales.stage_responses, "sale_feed")
-    stream.deliver([response(5, 1, sale("old"), 7), response(6, 2, sale("stays"), None), response(7, 3, sale("withdrawn"))])
     stream.deliver(
-        [response(8, 1, sale("new", 9)), response(1, 2, sale("older")), response(9, 3), (10, day, 1, 200, "{}"), (11, day, 2, 500, "[]")]
+        [
+            response(5, 1, sale("old"), 7),
+            response(6, 2, sale("stays"), None),
+            response(7, 3, sale("withdrawn")),
+        ]
+    )
+    stream.deliver(
+        [
+            response(8, 1, sale("new", 9)),
+            response(1, 2, sale("older")),
+            response(9, 3),
+            (10, day, 1, 200, "{}"),
+            (11, day, 2, 500, "[]"),
+        ]
     )
     staged = sales.StagedSales(spark, stream.output)
-    assert [row[1:] for row in rows_of(staged.pages())] == [(1, 8, 1, 0, 9), (2, 6, 1, 1, 5), (3, 9, 0, 0, 0)]
+    assert [row[1:] for row in rows_of(staged.pages())] == [
+        (1, 8, 1, 0, 9),
+        (2, 6, 1, 1, 5),
+        (3, 9, 0, 0, 0),
+    ]
     assert [row[1:5] for row in rows_of(staged.records())] == [(1, 8, 1, "new"), (2, 6, 1, "stays")]
-    assert [row[1:] for row in rows_of(staged.rejected())] == [(2, 6, 2, "not_object", None, "null")]
+    assert [row[1:] for row in rows_of(staged.rejected())] == [
+        (2, 6, 2, "not_object", None, "null")
+    ]

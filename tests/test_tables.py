@@ -6,7 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.merge import InvalidBatch, append_with_ids, insert_missing, replace_keys, upsert
+from tallyworks.operators.merge import (
+    InvalidBatch,
+    append_with_ids,
+    insert_missing,
+    replace_keys,
+    upsert,
+)
 from tallyworks.plans.packages.documents import restore_documents
 from tallyworks.plans.rentals import payments, queries
 from tallyworks.sources.scratch import Scratch, shared_dir
@@ -29,7 +35,10 @@ def test_creating_a_table_leaves_existing_rows_alone(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "new")).read()
     Table(spark, str(tmp_path / "new"), TOTALS).create_if_absent()
-    assert Table(spark, str(tmp_path / "new")).read().dtypes == [("key", "string"), ("total", "double")]
+    assert Table(spark, str(tmp_path / "new")).read().dtypes == [
+        ("key", "string"),
+        ("total", "double"),
+    ]
 
 
 def test_upsert_replaces_inserts_and_keeps_and_can_be_repeated(table, frame):
@@ -49,7 +58,11 @@ def test_an_empty_batch_changes_nothing(table, frame):
 
 @pytest.mark.parametrize(
     ("batch", "fault"),
-    [([(None, 1.0)], "null key"), ([("c", 1.0), ("c", 1.0)], "repeated key"), ([("c", None)], "null total")],
+    [
+        ([(None, 1.0)], "null key"),
+        ([("c", 1.0), ("c", 1.0)], "repeated key"),
+        ([("c", None)], "null total"),
+    ],
 )
 def test_a_bad_batch_is_refused_before_anything_changes(table, frame, batch, fault):
     before = table.location.names()
@@ -59,7 +72,9 @@ def test_a_bad_batch_is_refused_before_anything_changes(table, frame, batch, fau
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
-    failing = spark.range(1000).selectExpr("string(id) AS key", "if(id < 999, 1D, raise_error('lost')) AS total")
+    failing = spark.range(1000).selectExpr(
+        "string(id) AS key", "if(id < 999, 1D, raise_error('lost')) AS total"
+    )
     for write in (table.replace, table.append):
         with pytest.raises(Exception, match="lost"):
             write(failing)
@@ -81,7 +96,12 @@ def test_a_replayed_batch_is_taken_once_even_after_compaction(spark, table, fram
 def test_only_the_partitions_named_by_the_keys_are_rewritten(spark, frame, tmp_path):
     schema = "part string, key int, value int"
     table = Table(spark, str(tmp_path), schema, partition_by="part")
-    table.replace(frame(schema, [("a:1", 1, 0), ("a:1", 2, 0), ("b", 3, 0), ("c", 4, 0), (None, 5, 0), (None, 6, 0)]))
+    table.replace(
+        frame(
+            schema,
+            [("a:1", 1, 0), ("a:1", 2, 0), ("b", 3, 0), ("c", 4, 0), (None, 5, 0), (None, 6, 0)],
+        )
+    )
     untouched = [path for path in table.read().inputFiles() if "part=c" in path]
     keys = frame("part string, key int", [("a:1", 1), ("b", 3), (None, 6)])
     replace_keys(table, keys, frame(schema, [("a:1", 1, 7)]))
@@ -109,15 +129,23 @@ def test_ids_continue_without_gaps_across_appends_and_restarts(spark, tmp_path):
         rows = spark.range(start, end).selectExpr("id * 7 AS entry")
         append_with_ids(Table(spark, str(tmp_path)), rows, ["entry"])
     entries = [number * 7 for number in (*range(500, 800), *range(200))]
-    assert rows_of(Table(spark, str(tmp_path)).read().select("id", "entry")) == list(enumerate(entries, 1))
+    assert rows_of(Table(spark, str(tmp_path)).read().select("id", "entry")) == list(
+        enumerate(entries, 1)
+    )
 
 
 def test_payments_load_once_and_a_range_reads_only_its_months(spark, frame, tmp_path):
     rows = [(month, 1, 1, Decimal("1.00"), datetime(2022, month, 1)) for month in range(1, 10)]
-    table, rejected = payments.payment_table(spark, str(tmp_path / "payment")), Table(spark, str(tmp_path / "rejected"))
+    table, rejected = (
+        payments.payment_table(spark, str(tmp_path / "payment")),
+        Table(spark, str(tmp_path / "rejected")),
+    )
     for _ in range(2):
         payments.load_months(frame("payment", rows), table, rejected)
-    assert (rows_of(table.read().drop("payment_month")), rows_of(rejected.read())) == (rows[:7], rows[7:])
+    assert (rows_of(table.read().drop("payment_month")), rows_of(rejected.read())) == (
+        rows[:7],
+        rows[7:],
+    )
 
     for outside in ("2022-02", "2022-05"):
         for path in tmp_path.glob(f"payment/*/payment_month={outside}/*.parquet"):
@@ -131,24 +159,39 @@ def test_the_call_list_is_sorted_across_its_files(spark, sample_dir, tmp_path):
     lines = queries.late_rentals_sorted_export(spark, sample_dir, output_dir=str(tmp_path)).count()
     files = sorted(tmp_path.glob("load=*/part-*"))
     assert len(files) > 1
-    assert [number for path in files for number in pq.read_table(path)["line_no"].to_pylist()] == list(range(1, lines + 1))
+    assert (
+        [number for path in files for number in pq.read_table(path)["line_no"].to_pylist()]
+        == list(range(1, lines + 1))
+    )
 
 
 def test_documents_stay_queryable_and_default_to_the_time_of_loading(spark, frame, tmp_path):
-    rows = [(1, "apt", None, '{"size": {"download": 7}}'), (2, "a/b", datetime(2022, 1, 1), None), (3, "apt", None, "{")]
+    rows = [
+        (1, "apt", None, '{"size": {"download": 7}}'),
+        (2, "a/b", datetime(2022, 1, 1), None),
+        (3, "apt", None, "{"),
+    ]
     started = spark.range(1).select(F.localtimestamp()).first()[0]
     tables = restore_documents(frame("package_docs", rows), str(tmp_path))
-    stored = tables.read().select("repo", "id", F.variant_get("document", "$.size.download", "int"), "last_updated")
+    stored = tables.read().select(
+        "repo", "id", F.variant_get("document", "$.size.download", "int"), "last_updated"
+    )
     other, apt = rows_of(stored)
     assert other == ("a/b", 2, None, datetime(2022, 1, 1))
     assert apt[:3] == ("apt", 1, 7) and apt[3] >= started
-    assert rows_of(Table(spark, str(tmp_path / "rejected")).read().select("id", "invalid_body")) == [(3, "{")]
+    assert (
+        rows_of(Table(spark, str(tmp_path / "rejected")).read().select("id", "invalid_body"))
+        == [(3, "{")]
+    )
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with Scratch(spark, "test") as scratch:
         saved, odd = scratch.save_counting(spark.range(5), F.col("id") % 2 == 1)
-        assert odd == 2 and all(shared_dir(spark).removeprefix("file:") in path for path in saved.inputFiles())
+        assert (
+            odd == 2
+            and all(shared_dir(spark).removeprefix("file:") in path for path in saved.inputFiles())
+        )
     with pytest.raises(Exception, match="FILE_NOT_EXIST"):
         saved.collect()
 
