@@ -47,11 +47,15 @@ QUERIES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it finished but left some day unloaded."""
-    options = _parser().parse_args(arguments)
+    """Run one job. The exit status is 1 if it left some day unloaded, and 2 for bad arguments."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
-    return options.job(build_session(options.master), options) or 0
+    try:
+        return options.job(build_session(options.master), options) or 0
+    except (ValueError, PermissionError) as refusal:
+        parser.error(str(refusal))
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -12,8 +12,8 @@ from tallyworks.operators.joins import union_all
 from tallyworks.operators.merge import append_with_ids, partition_values
 from tallyworks.operators.partitioning import spread
 from tallyworks.session import run_together
+from tallyworks.sources.catalog import SCHEMAS
 from tallyworks.sources.location import Location
-from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.table import Table
 
 DOCUMENTS = "id bigint, last_updated timestamp_ntz, document variant"
@@ -52,28 +52,19 @@ def restore_documents(
     """
     spark = entries.sparkSession
     tables = RepositoryTables(spark, root, DOCUMENTS)
-    now = F.localtimestamp() if load_time is None else moment(load_time)
-    parsed = J.with_document(spread(entries, "entry_id")).select(
-        F.col("entry_id").alias("id"),
-        "repo",
-        F.coalesce("last_updated", now).alias("last_updated"),
-        "document",
-        F.when(F.isnull("document"), F.col("body")).alias("invalid_body"),
+    if load_time is None:
+        (load_time,) = spark.sql("SELECT localtimestamp()").first()
+    parsed = J.with_document(spread(entries, "entry_id")).withColumns(
+        {"id": F.col("entry_id"), "last_updated": F.coalesce("last_updated", moment(load_time))}
     )
-    with Scratch(spark, "documents") as scratch:
-        parsed = scratch.save(parsed)
-        valid, invalid = (
-            parsed.where("invalid_body IS NULL"),
-            parsed.where("invalid_body IS NOT NULL"),
-        )
-        loads = [
-            partial(tables.table(repo).replace, valid.where(F.col("repo") == repo))
-            for repo in partition_values(parsed, "repo")
-        ]
-        run_together(
-            spark,
-            [*loads, partial(Table(spark, f"{root}/rejected").replace, invalid.drop("document"))],
-        )
+    is_valid = F.isnull("body") | F.isnotnull("document")
+
+    def restore(repo: str) -> None:
+        tables.table(repo).replace(parsed.where(is_valid & (F.col("repo") == repo)))
+
+    rejected = Table(spark, f"{root}/rejected", SCHEMAS["package_docs"])
+    loads = [partial(restore, repo) for repo in partition_values(entries, "repo")]
+    run_together(spark, [*loads, partial(rejected.replace, parsed.where(~is_valid))])
     return tables
 
 

@@ -310,7 +310,7 @@ def late_return_prediction(
 def film_category_prediction(
     spark: SparkSession, data_dir: str, hold_out_every: int = 5
 ) -> DataFrame:
-    """Suggest a category for films without one, and for held-out films to judge the model by."""
+    """Suggest a category for films without one, and for held-out films that test the model."""
     film = read_table(spark, data_dir, "film").withColumn(
         "known_category", categories.known_category()
     )

@@ -3,9 +3,8 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyworks.functions.sums import sum_or_zero
 from tallyworks.operators.joins import union_all
@@ -53,17 +52,7 @@ def restore_database(spark: SparkSession, export_dir: str, root: str) -> dict[st
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and characters of every column, for comparing two copies."""
-    column = ["table_name", "column_name", "is_text"]
-    cells = union_all(_cells(name, rows) for name, rows in tables.items())
-    values = cells.groupBy(*column, "value").agg(F.sum("copies").alias("copies"))
-    copies = F.col("copies")
-    profile = values.groupBy(*column).agg(
-        F.sum(copies).alias("row_count"),
-        sum_or_zero(F.when(F.isnull("value"), copies)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.when(F.col("is_text"), sum_or_zero(F.length("value") * copies)).alias("total_chars"),
-    )
-    return profile.drop("is_text")
+    return union_all(_profile(name, rows) for name, rows in tables.items())
 
 
 def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,17 +81,17 @@ def _audit_key(foreign_key: str, child: DataFrame, parent: DataFrame) -> DataFra
     )
 
 
-def _cells(name: str, rows: DataFrame) -> DataFrame:
-    """Every value as text. A null row that counts zero times keeps an empty table in view."""
-    placeholder = rows.sparkSession.range(1, numPartitions=1).selectExpr("0 AS copies")
-    counted = union_all([rows.withColumn("copies", F.lit(1)), placeholder])
-    cells = ", ".join(
-        f"'{field.name}', {isinstance(field.dataType, T.StringType)}, "
-        f"{'to_json' if isinstance(field.dataType, T.ArrayType) else 'string'}(`{field.name}`)"
-        for field in rows.schema
-    )
-    return counted.selectExpr(
-        f"'{name}' AS table_name",
-        f"stack({len(rows.columns)}, {cells}) AS (column_name, is_text, value)",
-        "copies",
-    )
+def _profile(table: str, rows: DataFrame) -> DataFrame:
+    def figures(column: str, kind: str) -> Column:
+        characters = sum_or_zero(F.length(column)) if kind == "string" else F.lit(None)
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.count_distinct(column).alias("distinct_count"),
+            characters.cast("bigint").alias("total_chars"),
+        )
+
+    columns = F.array(*(figures(column, kind) for column, kind in rows.dtypes))
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))

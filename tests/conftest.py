@@ -29,7 +29,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The generated tables at a scale that is large enough to judge the models by."""
+    """The generated tables at a scale that is large enough to score the models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -102,3 +102,9 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, run, sample_dir,
     assert spark.read.parquet(f"{tmp_path}/result").count() == 7
     with pytest.raises(SystemExit, match="category, limit"):
         run(f"{query} --set colour=red")
+
+
+def test_a_bad_argument_is_reported_without_a_traceback(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"stage --raw-dir {tmp_path} --staging-dir {tmp_path}/inside")
+    assert "folders overlap" in capsys.readouterr().err

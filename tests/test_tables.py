@@ -180,7 +180,7 @@ def test_documents_stay_queryable_and_default_to_the_time_of_loading(spark, fram
     assert other == ("a/b", 2, None, datetime(2022, 1, 1))
     assert apt[:3] == ("apt", 1, 7) and apt[3] >= started
     assert (
-        rows_of(Table(spark, str(tmp_path / "rejected")).read().select("id", "invalid_body"))
+        rows_of(Table(spark, str(tmp_path / "rejected")).read().select("entry_id", "body"))
         == [(3, "{")]
     )
 
