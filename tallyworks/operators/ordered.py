@@ -9,6 +9,7 @@ wherever the cuts fall.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,6 +22,8 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 # Bounds the sample, the cuts and the slice summaries, whatever the size of the input.
 MAX_SLICES = 20_000
+# Planning time doubles with each step of the search for a row's slice, so it takes few wide ones.
+SEARCH_FAN_OUT = 8
 
 
 @dataclass(frozen=True)
@@ -94,12 +97,10 @@ class OrderedGroups:
         rows = self._sliced.withColumns(own)
         if self._has_cuts:
             rows = rows.join(F.broadcast(self._carried(columns)), [*self._keys, "_slice"], "left")
-        merged = {
-            name: column.merge(
-                F.col(name), F.col(f"_carried.{name}") if self._has_cuts else F.lit(None)
-            )
-            for name, column in columns.items()
-        }
+        merged = {}
+        for name, column in columns.items():
+            carried = F.col(f"_carried.{name}") if self._has_cuts else F.lit(None)
+            merged[name] = column.merge(F.col(name), carried)
         return replace(self, _sliced=rows.withColumns(merged).drop("_carried"))
 
     def _carried(self, columns: dict[str, Preceding]) -> DataFrame:
@@ -146,15 +147,19 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] |
 def _assign_slices(
     rows: DataFrame, keys: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """A row's slice is the number of cut points at or before it, found by binary search."""
-    rows = (
-        rows.join(F.broadcast(cuts), list(keys), "left")
-        if keys
-        else rows.withColumn("_cuts", cuts.scalar())
-    )
+    """A row's slice is the number of cut points at or before it, found in ever finer strides."""
+    if keys:
+        rows = rows.join(F.broadcast(cuts), list(keys), "left")
+    else:
+        rows = rows.withColumn("_cuts", cuts.scalar())
     rows = rows.withColumns({"_slice": F.lit(0), "_is_cut": F.isnotnull("_cuts")})
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + 2**power
-        reached = F.get("_cuts", further - 1) <= F.col("_order")
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    undecided = most_cuts + 1
+    while undecided > 1:
+        stride = math.ceil(undecided / SEARCH_FAN_OUT)
+        jumps = " ".join(
+            f"WHEN get(_cuts, _slice + {jump - 1}) <= _order THEN {jump}"
+            for jump in reversed(range(stride, undecided, stride))
+        )
+        rows = rows.withColumn("_slice", F.expr(f"_slice + CASE {jumps} ELSE 0 END"))
+        undecided = stride
     return rows.drop("_cuts")

@@ -18,6 +18,7 @@ from tallyworks.sources.zones import Days, Zone, checked_days, each_day
 log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "AUTH_TOKEN"
+LAST_PAGE = 2**31 - 1
 
 
 class ExtractionError(RuntimeError):
@@ -88,7 +89,7 @@ def scan_pages(
         days = sorted(set(days) - set(days_in(window.where("stop_reason IS NOT NULL"))))
         if not days:
             break
-        first, last = last + 1, last * service.window_growth
+        first, last = last + 1, min(last * service.window_growth, LAST_PAGE)
 
     answers = scratch.read_all()
     one_per_day = (

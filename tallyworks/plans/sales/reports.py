@@ -13,6 +13,7 @@ from tallyworks.sources.table import Table
 
 # A frequent-items sketch with m counters overestimates a count by at most 3.5 N / m.
 SKETCH_ERROR_FACTOR = 3.5
+MERGE_GROUPS = 1000
 
 
 def compact_sales(spark: SparkSession, sales: DataFrame, path: str) -> Table:
@@ -70,15 +71,18 @@ def heavy_hitters(
     """
     if not 0 < 2 * error < share:
         raise ValueError("error must be positive and less than half of share")
-    most_hitters, counters = math.ceil(1 / (share - error)), math.ceil(SKETCH_ERROR_FACTOR / error)
-    sketches = [
-        F.expr(f"approx_top_k(`{field}`, {most_hitters}, {counters})").alias(field)
-        for field in fields
-    ]
-    found = sales.agg(F.count("*").alias("total_sales"), *sketches).unpivot(
-        "total_sales", fields, "field_name", "top"
+    most_hitters = math.ceil(1 / (share - error))
+    counters = math.ceil(SKETCH_ERROR_FACTOR / error)
+    # Sketches are merged in two levels, so that no task receives those of all the others.
+    partial = sales.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("*").alias("sales"),
+        *(F.expr(f"approx_top_k_accumulate(`{name}`, {counters})").alias(name) for name in fields),
     )
-    values = found.select(
-        "field_name", F.inline("top").alias("field_value", "count_estimate"), "total_sales"
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_hitters})")
+    return (
+        partial.unpivot("sales", fields, "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("sales").alias("total_sales"), top.alias("top"))
+        .select("field_name", F.inline("top").alias("field_value", "count_estimate"), "total_sales")
+        .where(F.col("count_estimate") / F.col("total_sales") >= share)
     )
-    return values.where(F.col("count_estimate") / F.col("total_sales") >= share)

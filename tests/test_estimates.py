@@ -97,7 +97,8 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_heavy_hitters_among_far_more_values_than_the_sketch_has_counters(spark):
-    client = "CASE WHEN id % 200 = 0 THEN 'on the limit' WHEN id % 1000 IN (1, 2, 3) THEN 'below' ELSE string(id) END"
+    client = """CASE WHEN id % 200 = 0 THEN 'on the limit' WHEN id % 1000 IN (1, 2, 3) THEN 'below'
+                ELSE string(id) END"""
     ((_, value, estimate, total),) = rows_of(
         heavy_hitters(spark.range(10**6).selectExpr(f"{client} AS client"), ("client",))
     )

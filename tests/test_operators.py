@@ -1,6 +1,7 @@
 """The skew-proof operators give the same results as brute force."""
 
 import random
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators import graph, overlap
+from tallyworks.operators import graph, ordered, overlap
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordered import (
     OrderedGroups,
@@ -63,6 +64,14 @@ def test_running_aggregates_equal_a_plain_window_and_no_slice_is_large(spark, ke
     assert groups._sliced.groupBy(*keys, "_slice").count().agg(F.max("count")).first()[0] < 3000
 
 
+def test_numbering_is_exact_and_quick_to_plan_with_the_cuts_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "task_count", lambda session: 5000)
+    rows = spark.range(500_000).selectExpr("id * 7919 % 500000 AS value")
+    started = time.monotonic()
+    assert number_rows(rows, ["value"], "place").where("place = value + 1").count() == 500_000
+    assert time.monotonic() - started < 120
+
+
 def test_rows_are_numbered_when_no_group_needs_cutting(spark):
     numbered = number_rows(
         spark.range(6).selectExpr("id", "id % 2 AS key"), [-F.col("id")], "place", ["key"]
