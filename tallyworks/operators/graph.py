@@ -2,7 +2,7 @@
 
 Undirected graphs are given as distinct ``(node, hub)`` rows: nodes are linked if they share a
 hub, as actors share a film. Values travel from nodes to hubs and back, so a hub with n nodes
-costs n rows and its n² links are never written out. Each step is saved to the shared folder,
+costs n rows and its n² links are never written out. Progress is saved to the shared folder,
 which keeps plans short and limits what a lost executor can cost.
 """
 

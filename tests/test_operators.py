@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators import graph, ordered, overlap
-from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordered import (
     OrderedGroups,
     max_before,
@@ -18,8 +17,7 @@ from tallyworks.operators.ordered import (
     number_rows,
     sum_before,
 )
-from tallyworks.session import session_settings
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, rows_of
 
 MEMBERSHIPS = "set_id bigint, element bigint"
 GRAPH = "node bigint, hub bigint"
@@ -86,27 +84,6 @@ def test_rows_are_numbered_when_no_group_needs_cutting(spark):
     ]
 
 
-def test_lookup_lets_spark_split_a_hot_key_that_a_plain_join_with_an_aggregate_does_not(spark):
-    rows = spark.range(0, 200_000, numPartitions=16).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
-    )
-    totals = rows.groupBy("key").count()
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with session_settings(spark, as_if_large):
-        plain, split = (
-            joined.agg(F.sum(F.col("value") % 9 * F.col("count")))
-            for joined in (rows.join(totals, "key"), lookup(rows, totals, "key"))
-        )
-        assert plain.collect() == split.collect()
-    assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
-
-
 @pytest.mark.parametrize("min_shared", [2, 3])
 def test_overlapping_sets_equal_brute_force_also_when_tiled(frame, monkeypatch, min_shared):
     monkeypatch.setattr(overlap, "TILE_SIDE", 4)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks import cli
 from tallyworks.plans.rentals import restore
 from tallyworks.sources import database
 from tallyworks.sources.catalog import read_table
@@ -97,6 +98,13 @@ def test_a_database_table_is_imported_once_in_balanced_ranges(spark, url, tmp_pa
     assert len(per_task) == 4 and max(per_task) < 130
 
 
+def test_the_import_command_reports_its_rows(spark, url, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    command = f"import --url {url} --table loans --key id --table-dir {tmp_path} --columns"
+    assert cli.main([*command.split(), LOANS]) == 0
+    assert capsys.readouterr().out == '{"rows_imported":403}\n'
+
+
 def test_an_import_that_misses_rows_is_not_published(spark, url, tmp_path, monkeypatch):
     table = database.import_table(
         spark, database.SourceTable(url, "nothing", "id"), LOANS, str(tmp_path)
