@@ -6,6 +6,7 @@ rare to common, sets that overlap enough must already meet in their rarer elemen
 that a third of all sets hold comes last in each of them and so proposes no candidates.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -112,19 +113,29 @@ def _with_rarity(memberships: DataFrame) -> DataFrame:
 
 
 def _similarity_candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that meet early enough for their remaining elements to reach the threshold."""
+    """Pairs, smaller set first, that meet early enough for the rest to reach the threshold.
+
+    The smaller set must start to overlap sooner, as its partner is at least as large (Xiao et
+    al., 2008). Many sets with a common core that is too small therefore propose nothing.
+    """
     placed = number_rows(ranked, ["rarity"], "place", keys=["set_id"])
-    placed = placed.withColumn("remaining", F.col("size") - F.col("place") + 1)
-    in_prefix = _reaches(F.col("remaining"), F.col("size"), threshold)
-    prefixes = placed.where(in_prefix).where("rarity.holders > 1")
-    prefixes = materialize(prefixes.select("element", "set_id", "size", "remaining"), "prefixes")
+    size, remaining = F.col("size"), F.col("remaining")
+    prefixes = (
+        placed.where("rarity.holders > 1")
+        .selectExpr("element", "set_id", "size", "size - place + 1 AS remaining")
+        .where(_reaches(remaining, size, threshold))
+    )
+    pairs = _candidates(
+        materialize(prefixes, "prefixes"),
+        "element",
+        order=("size", "set_id"),
+        may_lead=_reaches(remaining, 2 * size - remaining, threshold),
+    )
     sizes, most_shared = F.col("a.size") + F.col("b.size"), F.least("a.remaining", "b.remaining")
     return (
-        _candidates(prefixes, "element")
-        .where(_reaches(most_shared, sizes - most_shared, threshold))
-        .select(
-            F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"), sizes.alias("sizes")
-        )
+        pairs.where(_reaches(most_shared, sizes - most_shared, threshold))
+        .select("a.set_id", "b.set_id", sizes)
+        .toDF("set_a", "set_b", "sizes")
         .distinct()
     )
 
@@ -148,10 +159,16 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _candidates(entries: DataFrame, key: str) -> DataFrame:
-    """Structs ``a`` and ``b`` of the filtered entries that share ``key``, lower ``set_id`` first.
+def _candidates(
+    entries: DataFrame,
+    key: str,
+    order: Sequence[str] = ("set_id",),
+    may_lead: Column | str = "true",
+) -> DataFrame:
+    """Filtered entries that share ``key``, as structs ``a`` and ``b`` in the given ``order``.
 
-    A key that still has many entries is cut into square tiles, which run as separate tasks.
+    Only an entry that ``may_lead`` becomes an ``a``. A key that still has many entries is cut
+    into square tiles, which run as separate tasks.
     """
     tiles = F.ceil(F.count("*") / TILE_SIDE).alias("tiles")
     crowded = entries.groupBy(key).agg(tiles).where("tiles > 1")
@@ -160,10 +177,12 @@ def _candidates(entries: DataFrame, key: str) -> DataFrame:
 
     own_tile = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
     each_tile = F.explode(F.expr("sequence(0, tiles - 1)"))
-    left = tiled.select(key, payload.alias("a"), own_tile.alias("row"), each_tile.alias("column"))
+    leaders = tiled.where(may_lead)
+    left = leaders.select(key, payload.alias("a"), own_tile.alias("row"), each_tile.alias("column"))
     right = tiled.select(key, payload.alias("b"), each_tile.alias("row"), own_tile.alias("column"))
 
     tile = [key, "row", "column"]
     # A fixed task count, because adaptive execution would size this stage by its small input.
     paired = left.repartition(task_count(entries.sparkSession), *tile).join(right, tile)
-    return paired.where("a.set_id < b.set_id").select("a", "b")
+    first, second = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("a", "b"))
+    return paired.where(first < second).select("a", "b")

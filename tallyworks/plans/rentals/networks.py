@@ -62,11 +62,8 @@ def rented_together(rental: DataFrame, inventory: DataFrame, min_checkouts: int
 
     pairs = overlapping_sets(items, min_checkouts)
     for side in ("a", "b"):
-        pairs = lookup(
-            pairs,
-            items.groupBy("set_id").count().toDF(f"set_{side}", f"with_{side}"),
-            f"set_{side}",
-        )
+        checkouts_with = items.groupBy("set_id").count().toDF(f"set_{side}", f"with_{side}")
+        pairs = lookup(pairs, checkouts_with, f"set_{side}")
     lift = F.col("shared") * checkouts / F.col("with_a") / F.col("with_b")
     return pairs.select("set_a", "set_b", "shared", lift).toDF(
         "film_a", "film_b", "together", "lift"

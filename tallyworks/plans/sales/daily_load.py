@@ -33,12 +33,12 @@ def load_days(
     extracted = extract(spark, service, days, raw_dir, token=token)
     staged_days = []
     if extracted_days := days_in(extracted.where("replaced")):
-        staged_days = days_in(
-            stage(spark, raw_dir, staging_dir, days=extracted_days).where("staged")
-        )
+        staged = stage(spark, raw_dir, staging_dir, days=extracted_days)
+        staged_days = days_in(staged.where("staged"))
 
     is_staged = F.col("sale_date").isin(staged_days)
-    delivered = read_staged(spark, staging_dir, days).where(is_staged).groupBy("sale_date").agg(
+    records = read_staged(spark, staging_dir, days).where(is_staged)
+    delivered = records.groupBy("sale_date").agg(
         F.count_distinct("file_name").alias("files_converted"),
         F.count("*").alias("records_staged"),
         F.sum("price").alias("total_price"),

@@ -124,6 +124,12 @@ def test_an_element_that_every_set_holds_is_never_expanded_into_pairs(spark):
     assert ranks.agg(F.min("neighbours"), F.max("score")).first() == (99_999, pytest.approx(1))
 
 
+def test_a_common_core_that_is_too_small_proposes_no_similar_sets(spark):
+    elements = "explode(array(-1, -2, id)) AS element"
+    memberships = spark.range(100_000).selectExpr("id AS set_id", elements)
+    assert overlap.similar_sets(memberships, 0.6).count() == 0
+
+
 def random_graph():
     """A shuffled chain of 40 nodes, some small clusters, and nodes without links."""
     rng = random.Random(3)

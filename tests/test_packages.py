@@ -1,4 +1,5 @@
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,32 @@ def test_whole_documents_survive_storage_whatever_their_keys(frame, tmp_path, bo
     assert [row[1] for row in rows_of(exploration.key_profile(entries))] == sorted(paths(body))
 
 
+def test_documents_whose_keys_change_type_survive_storage(frame, tmp_path):
+    rng = random.Random(0)
+    scalars = [None, True, "", "a\0é", 0, -(2**63), 10**37, 10**60, 0.5, 0.0001, 1e-9, 1e300]
+
+    def value(depth, kinds):
+        shape = rng.choice(["scalar", "array", "object", "object"]) if depth else "scalar"
+        if shape == "array":
+            return [value(depth - 1, kinds) for _ in range(rng.randrange(3))]
+        if shape == "object":
+            return {key: value(depth - 1, kinds) for key in rng.sample("aAb", rng.randrange(4))}
+        return rng.choice(kinds)
+
+    mixes = {f"key{number}": rng.sample(scalars, 2) for number in range(40)}
+    bodies = [
+        {key: value(number % 4, kinds) for number, (key, kinds) in enumerate(mixes.items())}
+        for _ in range(200)
+    ]
+    rows = [(number, "apt", None, json.dumps(body)) for number, body in enumerate(bodies)]
+    stored = documents.restore_documents(frame("package_docs", rows), str(tmp_path)).read()
+    found = rows_of(stored.select("id", F.to_json("document")))
+    # Numbers with more than 38 digits are kept as doubles.
+    assert [json.loads(text, parse_int=float) for _, text in found] == [
+        json.loads(row[3], parse_int=float) for row in rows
+    ]
+
+
 def test_keys_are_profiled_at_any_depth(frame):
     entries = frame(
         "package_docs",
