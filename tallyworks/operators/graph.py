@@ -19,24 +19,14 @@ ROUTE = ["route", "private"]
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for each of ``nodes``; a component is named by its lowest node.
-
-    Alternates large-star and small-star steps (Kiveris et al., 2014) until no edge moves, which
-    takes about log n passes even on a long chain.
-    """
+    """``(node, component, size)`` for each of ``nodes``; a component is named by its lowest node."""
     lowest = memberships.groupBy("hub").agg(F.min("node").alias("low"))
     edges = (
         lookup(memberships, lowest, "hub")
         .where("node > low")
         .select(F.col("node").alias("high"), "low")
     )
-    scratch = Scratch(nodes.sparkSession, "components")
-    edges, moved = scratch.save_counting(edges.distinct())
-    while moved:
-        edges, moved = scratch.save_counting(_small_star(_large_star(edges)), F.col("moved"))
-        scratch.release_earlier()
-
-    stars = edges.select(F.col("high").alias("node"), "low")
+    stars = contract_to_stars(edges).withColumnRenamed("high", "node")
     labels = nodes.join(stars, "node", "left").select(
         "node", F.coalesce("low", "node").alias("component")
     )
@@ -48,6 +38,20 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Rewire ``(high, low)`` edges so that each node points at the lowest node of its component.
+
+    Alternates large-star and small-star steps (Kiveris et al., 2014) until no edge moves, which
+    takes about log n passes even on a long chain.
+    """
+    scratch = Scratch(edges.sparkSession, "components")
+    edges, moved = scratch.save_counting(edges.distinct())
+    while moved:
+        edges, moved = scratch.save_counting(_small_star(_large_star(edges)), F.col("moved"))
+        scratch.release_earlier()
+    return edges.select("high", "low")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that end's own lowest neighbour."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")

@@ -19,7 +19,9 @@ def lookup(
     plain ``join`` is enough between stored tables.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = F.hash(*keys)
+    # An int hashes differently from the equal bigint, so both sides hash their common type.
+    common = rows.select(*keys).union(details.select(*keys)).schema
+    route = F.hash(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
     joined = rows.withColumn("_route", route).join(
         details.withColumn("_route", route), [*keys, "_route"], how
     )

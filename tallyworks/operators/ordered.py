@@ -124,6 +124,15 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def with_ranges(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add ``name``, which numbers ranges of ``order`` that hold about equally many rows.
+
+    The splitters come from a sample; there are at most about ``MAX_SLICES`` of them.
+    """
+    sliced = OrderedGroups.of(rows, (), order)._sliced
+    return sliced.withColumnRenamed("_slice", name).drop("_order", "_is_cut")
+
+
 def _earlier_rows(group: Sequence[str], order: str) -> Window:
     return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
