@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.ordered import number_rows
 from tallyworks.sources.scratch import Scratch
-from tallyworks.sources.table import BatchId, Table
+from tallyworks.sources.table import NULL_PARTITION, BatchId, Partitions, Table
 
 
 class InvalidBatch(ValueError):
@@ -24,7 +24,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], required: Sequenc
         # Stored first, so that the rows merged are the very rows that were checked.
         rows, count = scratch.save_counting(rows)
         if count:
-            _check_batch(rows, keys, required)
+            check_keys(rows, keys, required)
             replace_keys(table, rows.select(*keys), rows)
     return count
 
@@ -60,12 +60,16 @@ def insert_missing(table: Table, rows: DataFrame, key: str) -> None:
 
 
 def append_with_ids(
-    table: Table, rows: DataFrame, order: Sequence[str], id_column: str = "id"
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str],
+    id_column: str = "id",
+    batch: BatchId | None = None,
 ) -> None:
     """Append ``rows`` under ids that follow the table's highest in steps of 1, starting at 1."""
     highest = table.read().agg(F.max(id_column)).first()[0] if table.exists() else None
     numbered = number_rows(rows, order, id_column)
-    table.append(numbered.withColumn(id_column, F.col(id_column) + (highest or 0)))
+    table.append(numbered.withColumn(id_column, F.col(id_column) + (highest or 0)), batch=batch)
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -73,7 +77,14 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def _check_batch(rows: DataFrame, keys: Sequence[str], required: Sequence[str]) -> None:
+def partitions_of(rows: DataFrame, column: str) -> Partitions:
+    """Chooses the partitions that ``rows`` name in a column of numbers, dates or text."""
+    values = partition_values(rows, column)
+    return {NULL_PARTITION if value is None else str(value) for value in values}.__contains__
+
+
+def check_keys(rows: DataFrame, keys: Sequence[str], required: Sequence[str] = ()) -> None:
+    """Refuse rows with a null key, a repeated key or a null in a ``required`` column."""
     null_counts = [F.count_if(F.isnull(name)).alias(f"null {name}") for name in (*keys, *required)]
     per_key = (
         rows.groupBy(*keys).agg((F.count("*") - 1).alias("repeated key"), *null_counts).drop(*keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
@@ -30,6 +31,15 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take some of its characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+
     @property
     def is_mounted(self) -> bool:
         """Whether this is a local or mounted disk, as opposed to HDFS or an object store."""
@@ -84,5 +94,6 @@ class WorkFolder(Location):
     def __exit__(self, *error: object) -> None:
         self.remove()
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or only its subfolder ``part``."""
+        self._system.delete((self / part)._path, True)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from tallyworks.sources.location import Location, WorkFolder
 
+# For each open ``removing_scratch`` block, the folders made within it that still exist.
+_OPEN_BLOCKS: list[set[WorkFolder]] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,13 +30,27 @@ def shared_dir(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
+    context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return _new_folder(spark, label).uri
+
+
+@contextmanager
+def removing_scratch() -> Iterator[None]:
+    """On exit, remove all that the jobs of this process put in the shared folder within the block.
+
+    Results may rest on those tables, so write or show them before the block ends.
+    """
+    _OPEN_BLOCKS.append(set())
+    try:
+        yield
+    finally:
+        for folder in _OPEN_BLOCKS.pop():
+            folder.remove()
 
 
 class Scratch:
@@ -39,7 +58,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        self._root = WorkFolder(Location(spark, shared_dir(spark)), label)
+        self._root = _new_folder(spark, label)
         self._saved: list[WorkFolder] = []
         self._latest_schema: StructType | None = None
 
@@ -48,6 +67,8 @@ class Scratch:
 
     def __exit__(self, *error: object) -> None:
         self._root.remove()
+        for block in _OPEN_BLOCKS:
+            block.discard(self._root)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return the stored copy."""
@@ -84,3 +105,16 @@ class Scratch:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Store a result that a plan reads more than once."""
     return Scratch(rows.sparkSession, label).save(rows)
+
+
+def _new_folder(spark: SparkSession, label: str) -> WorkFolder:
+    folder = WorkFolder(Location(spark, shared_dir(spark)), label)
+    if _OPEN_BLOCKS:
+        _OPEN_BLOCKS[-1].add(folder)
+    return folder
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for a local session's shared folder. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyworks-", ignore_cleanup_errors=True)

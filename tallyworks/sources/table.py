@@ -4,18 +4,21 @@ Spark's overwrite mode deletes before it writes, and its append mode shows files
 Here each write goes to a new folder, and a small version file then lists the folders that make
 up the table::
 
-    <table>/load=<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/load=<tier>-<id>/[<partition column>=<value>/]part-*.parquet
     <table>/_versions/<number>.json
 
-Data files are never moved or deleted, so a failed write changes nothing and a running reader is
-never disturbed. A table has one writer at a time.
+A write moves and deletes no data file, so a failed one changes nothing and a running reader is not
+disturbed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import bisect
 import json
+import re
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -25,9 +28,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyworks.sources.location import Location
+from tallyworks.sources.location import Location, WorkFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# An append has tier 0. This many loads of one tier are merged into one load of the next.
+LOADS_PER_MERGE = 8
+WHOLE_TABLE_TIER = 99
+RETENTION_SECONDS = 3600.0
+
+# Chooses partitions by their value, as the folder's name spells it; None chooses all.
+Partitions = Callable[[str], bool] | None
 
 
 class BatchId(NamedTuple):
@@ -68,6 +78,8 @@ class Table:
         self.location = Location(spark, path)
         self.partition_by = partition_by or self._latest().partition_by
         self._declared = StructType.fromDDL(schema) if schema else None
+        self._own_folders: dict[str, WorkFolder] = {}
+        self._unused_since: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self._version_file(1).exists()
@@ -79,13 +91,25 @@ class Table:
         if not self.exists():
             self._advance(_Version(), self._declared, None)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later changes do not affect the returned DataFrame."""
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The table as it is now; later changes do not affect the returned DataFrame.
+
+        The folders of other ``partitions`` than the chosen ones are not even listed.
+        """
         version = self._latest()
         schema = self._schema_of(version)
         if schema is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        return self._read_folders(version.folders, schema)
+        chosen = [
+            folder
+            for folder in version.folders
+            if partitions is None or partitions(unquote(folder.rpartition("=")[2]))
+        ]
+        return self._read_folders(chosen, schema)
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._latest().number
 
     def properties(self) -> dict:
         """The small JSON values that were published together with the current rows."""
@@ -104,7 +128,7 @@ class Table:
         if version.includes(batch):
             return
         schema = self._declared or rows.schema
-        version.folders = self._write(rows, schema)
+        version.folders = self._write(rows, schema, WHOLE_TABLE_TIER)
         version.properties = properties or {}
         if check:
             check(self._read_folders(version.folders, schema))
@@ -131,13 +155,39 @@ class Table:
             for folder in version.folders
             if unquote(folder.rpartition("/")[2]) not in dropped
         ]
-        version.folders = kept + self._write(rows, schema)
+        version.folders = kept + self._write(rows, schema, tier=0)
         self._advance(version, schema, batch)
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as a few large ones."""
         self.replace(self.read().hint("rebalance"), properties=self.properties())
 
+    def tidy(
+        self, retention_seconds: float, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Merge the small loads that have piled up, through ``combine``, and then ``expire``.
+
+        Called after each of n appends, this leaves a partition about log n folders and rewrites a
+        row about log n times.
+        """
+        while piled_up := _piled_up((version := self._latest()).folders):
+            schema = self._schema_of(version)
+            rows = combine(self._read_folders(piled_up, schema)).hint("rebalance")
+            merged = self._write(rows, schema, _tier(piled_up[0]) + 1)
+            version.folders = sorted(set(version.folders) - set(piled_up)) + merged
+            self._advance(version, schema, None)
+        self.expire(retention_seconds)
+
+    def expire(self, retention_seconds: float) -> None:
+        """Remove the folders that this very object wrote and has found unused for that long."""
+        now = time.monotonic()
+        for folder in self._own_folders.keys() - set(self._latest().folders):
+            if now - self._unused_since.setdefault(folder, now) >= retention_seconds:
+                del self._unused_since[folder]
+                load = self._own_folders.pop(folder)
+                still_used = load in self._own_folders.values()
+                load.remove(folder.partition("/")[2] if still_used else "")
+
     def superseded_loads(self) -> list[str]:
         """Folders that the current version does not use. Ask while nothing is being written."""
         live = {folder.partition("/")[0] for folder in self._latest().folders}
@@ -155,19 +205,21 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.location.uri)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
+    def _write(self, rows: DataFrame, schema: StructType, tier: int) -> list[str]:
         """Write a new load and return those of its folders that hold rows."""
-        load = f"load={uuid.uuid4()}"
-        target, rows = self.location / load, rows.to(schema.toNullable())
+        load, rows = WorkFolder(self.location, f"load={tier}"), rows.to(schema.toNullable())
         if self.partition_by is None:
             written = Observation()
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(target.uri)
-            return [load] if written.get["rows"] else []
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(load.uri)
+            self._own_folders[load.name] = load
+            return [load.name] if written.get["rows"] else []
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(target.uri)
+        balanced.write.partitionBy(self.partition_by).parquet(load.uri)
         prefix = f"{self.partition_by}="
-        return [f"{load}/{name}" for name in target.names() if name.startswith(prefix)]
+        folders = [f"{load.name}/{name}" for name in load.names() if name.startswith(prefix)]
+        self._own_folders.update(dict.fromkeys(folders or [load.name], load))
+        return folders
 
     def _version_file(self, number: int) -> Location:
         return self.location / f"_versions/{number:010d}.json"
@@ -198,3 +250,17 @@ class Table:
         draft = self.location / f"_versions/_draft-{uuid.uuid4().hex}"
         draft.write_bytes(json.dumps(asdict(version)).encode())
         draft.move_to(self._version_file(version.number))
+
+
+def _tier(folder: str) -> int:
+    named = re.match(r"load=([0-9]{1,2})-", folder)
+    return int(named[1]) if named else 0
+
+
+def _piled_up(folders: list[str]) -> list[str]:
+    """The folders of the lowest tier of which some partition has too many."""
+    piles = defaultdict(list)
+    for folder in folders:
+        piles[_tier(folder), folder.partition("/")[2]].append(folder)
+    full = sorted(key for key, pile in piles.items() if len(pile) >= LOADS_PER_MERGE)
+    return [folder for key in full if key[0] == full[0][0] for folder in piles[key]]

@@ -30,6 +30,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated tables at a scale that is large enough to score the models on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

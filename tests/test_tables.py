@@ -15,7 +15,7 @@ from tallyworks.operators.merge import (
 )
 from tallyworks.plans.packages.documents import restore_documents
 from tallyworks.plans.rentals import payments, queries
-from tallyworks.sources.scratch import Scratch, shared_dir
+from tallyworks.sources.scratch import Scratch, materialize, removing_scratch, shared_dir
 from tallyworks.sources.table import BatchId, Table
 from tests.support import plan_of, rows_of
 
@@ -196,6 +196,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
         saved.collect()
 
 
+def test_a_block_removes_the_scratch_tables_made_within_it_and_no_others(spark):
+    before = materialize(spark.range(2), "test")
+    with removing_scratch():
+        within = materialize(spark.range(3), "test")
+        assert within.count() == 3
+    assert before.count() == 2
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        within.collect()
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
