@@ -12,10 +12,24 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
+BEYOND_LIMITS = "beyond_limits"
+# What Spark's parser takes at most.
+MAX_DEPTH, MAX_NUMBER, MAX_KEY, MAX_STRING = 999, 1000, 50_000, 20_000_000
+LIMITS_COMPLAINT = (
+    f"JSON beyond the parser's limits of {MAX_DEPTH} levels, and of {MAX_NUMBER} characters in a "
+    f"number, {MAX_KEY} in a key and {MAX_STRING} in a string"
+)
+STRING = r'(?s)"(?:[^"\\]++|\\.)*+"?'
+
+
+def with_document(
+    rows: DataFrame, text: str = "body", fail_beyond_limits: bool = True
+) -> DataFrame:
     """Add ``document``, the parsed ``text``: null unless the text is valid JSON.
 
+    A text beyond the parser's limits may well be valid, so it fails the job. A caller that turns
+    that off gets null, and must report such rows by their ``failure_reason``.
+
     Of repeated keys the last counts. Spark offers that only as a session setting, read when the
     plan is optimized, so the setting is left on.
     """
@@ -28,6 +42,9 @@ def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
     )
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     document = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
+    if fail_beyond_limits:
+        complaint = F.concat(F.lit(f"{LIMITS_COMPLAINT}: "), F.left(text, F.lit(100)))
+        document = document.when(_beyond_limits(text), F.raise_error(complaint))
     # Filters are not pushed through a generator, so each text is parsed once.
     return (
         rows.withColumn("_sealed", sealed)
@@ -36,6 +53,11 @@ def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
     )
 
 
+def failure_reason(text: str = "body") -> Column:
+    """Why ``text`` gave no document: ``beyond_limits`` or ``bad_json``."""
+    return F.when(_beyond_limits(text), BEYOND_LIMITS).otherwise("bad_json")
+
+
 def member(value: str | Column, path: str) -> Column:
     """The value under a case-sensitive key, or under nested keys joined by dots."""
     return F.try_variant_get(value, f"$.{path}", "variant")
@@ -126,6 +148,29 @@ def contains(value: Column, pattern: object) -> Column:
     return is_number(value) & _equals_number(value, Decimal(str(pattern)))
 
 
+def _beyond_limits(text: str) -> Column:
+    """Whether a text that the parser refused breaks a limit, and is not plainly cut off."""
+
+    def descend(so_far: Column, bracket: Column) -> Column:
+        depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, so_far[1]))
+
+    structure = F.regexp_replace(text, STRING, " ")
+    brackets = F.regexp_extract_all(structure, F.lit(r"[\[\]{}]"), 0)
+    strings = F.regexp_extract_all(text, F.lit(rf"{STRING}\s*+:?"), 0)
+    too_long = (
+        (F.length(text) > MAX_STRING)
+        | structure.rlike(rf"(?<![0-9.eE+-])[0-9.eE+-]{{{MAX_NUMBER + 1}}}")
+        | F.exists(strings, lambda key: key.endswith(":") & (F.length(key) > MAX_KEY))
+    )
+    return (F.length(text) > MAX_NUMBER) & F.aggregate(
+        brackets,
+        F.lit([0, 0]).cast("array<int>"),
+        descend,
+        lambda depths: (depths[0] == 0) & ((depths[1] > MAX_DEPTH) | too_long),
+    )
+
+
 def _any_contains(elements: Column, pattern: object) -> Column:
     return F.exists(elements, lambda element: contains(element, pattern))
 

@@ -1,5 +1,7 @@
 """The daily job: extraction, then staging."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ def load_days(
     base_dir: str,
     *,
     token: str | None = None,
+    on_error: Literal["stop", "fail"] = "stop",
 ) -> DataFrame:
     """Extract the days to ``<base_dir>/raw`` and stage them to ``<base_dir>/stg``.
 
@@ -26,11 +29,12 @@ def load_days(
     ``outcome`` is ``staged``, ``failed`` (its raw files stay for inspection) or ``no_data``, and
     the figures of a staged day are read back from its Avro files. ``replaced`` is false for a day
     that the service failed on from the start, and whose folders were therefore left alone.
+    ``stop_reason`` and ``on_error`` are those of ``extract``.
     """
     days, base = checked_days(days), Location(spark, base_dir)
     raw_dir, staging_dir = f"{base}/raw", f"{base}/stg"
 
-    extracted = extract(spark, service, days, raw_dir, token=token)
+    extracted = extract(spark, service, days, raw_dir, token=token, on_error=on_error)
     staged_days = []
     if extracted_days := days_in(extracted.where("replaced")):
         staged = stage(spark, raw_dir, staging_dir, days=extracted_days)
@@ -46,5 +50,7 @@ def load_days(
     outcome = (
         F.when(F.col("pages_saved") == 0, "no_data").when(is_staged, "staged").otherwise("failed")
     )
-    report = extracted.select("sale_date", outcome.alias("outcome"), "replaced", "pages_saved")
+    report = extracted.select(
+        "sale_date", outcome.alias("outcome"), "replaced", "stop_reason", "pages_saved"
+    )
     return materialize(report.join(delivered, "sale_date", "left").fillna(0), "load-report")

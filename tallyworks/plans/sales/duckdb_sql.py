@@ -169,3 +169,12 @@ SELECT sale_date, concat('sales_', sale_date, '_', page, '.avro') AS file_name,
        row_number() OVER (PARTITION BY sale_date, page ORDER BY sales.record_no)::INT AS record_no,
        client, purchase_date, product, price
 FROM sales"""
+
+METERED_EXTRACTION = f"""
+WITH {FEED}, {extraction("run", "is_last")}
+SELECT sale_date, page, status, 'saved' AS outcome, concat('sales_', sale_date, '_', page, '.json') AS file_name
+FROM run_pages
+UNION ALL
+SELECT run_stops.sale_date, stop_page::INT, if(response_id IS NULL, 404, status), reason, NULL
+FROM run_stops LEFT JOIN (FROM responses WHERE is_last) answers
+ON answers.sale_date = run_stops.sale_date AND page = stop_page"""

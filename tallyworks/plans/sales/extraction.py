@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "AUTH_TOKEN"
 LAST_PAGE = 2**31 - 1
+# The reasons for ending a day after which the service may have had more pages.
+CUT_SHORT = ("error", "bad_json", J.BEYOND_LIMITS)
 
 
 class ExtractionError(RuntimeError):
@@ -37,13 +39,13 @@ def extract(
     """Replace each day's ``<raw_dir>/sales/<day>`` with the pages that the service has for it.
 
     Pages are saved byte for byte, from 1 up to the first that is ``missing``, an ``error``,
-    ``bad_json`` or ``empty``. An error on page 1 leaves the day as it was, so an outage wipes
-    nothing. With ``on_error="fail"``, any error or bad JSON raises and no day changes. The token
-    defaults to the environment variable ``AUTH_TOKEN``.
+    ``bad_json``, ``beyond_limits`` of the parser or ``empty``. An error on page 1 leaves the day as
+    it was, so an outage wipes nothing. With ``on_error="fail"``, a day that is cut short raises and
+    no day changes. The token defaults to the environment variable ``AUTH_TOKEN``.
 
     Returns ``(sale_date, pages_saved, records_saved, stop_reason, replaced)`` for each day.
     """
-    days, zone, token = checked_days(days), Zone(spark, raw_dir), _checked_token(token)
+    days, zone, token = checked_days(days), Zone(spark, raw_dir), checked_token(token)
     if on_error not in ("stop", "fail"):
         raise ValueError("on_error must be 'stop' or 'fail'")
 
@@ -56,7 +58,7 @@ def extract(
         report = materialize(_day_report(writing_files(files, draft.uri)), "extraction-report")
         outcomes = sorted(report.collect())
 
-        cut_short = [day for day in outcomes if day.stop_reason in ("error", "bad_json")]
+        cut_short = [day for day in outcomes if day.stop_reason in CUT_SHORT]
         for day in cut_short:
             log.warning(
                 "sales of %s stopped at page %d: %s",
@@ -81,6 +83,8 @@ def scan_pages(
     Pages are therefore requested in growing windows, each spread over many tasks, until the day
     ends. Each window is saved to ``scratch``, so later steps never ask the service again.
     """
+    if service.first_window < 1:
+        raise ValueError("the first window must hold at least one page")
     first, last = 1, service.first_window
     while True:
         window = scratch.save(
@@ -89,7 +93,7 @@ def scan_pages(
         days = sorted(set(days) - set(days_in(window.where("stop_reason IS NOT NULL"))))
         if not days:
             break
-        first, last = last + 1, min(last * service.window_growth, LAST_PAGE)
+        first, last = last + 1, min(max(last * service.window_growth, last + 1), LAST_PAGE)
 
     answers = scratch.read_all()
     one_per_day = (
@@ -110,12 +114,12 @@ def classify_answers(answers: DataFrame) -> DataFrame:
     stop_reason = (
         F.when(F.col("status") == NOT_FOUND, "missing")
         .when(~F.col("status").eqNullSafe(OK), "error")
-        .when(document.isNull(), "bad_json")
+        .when(document.isNull(), J.failure_reason())
         .when(J.is_empty(document), "empty")
     )
     records = F.zeroifnull(F.when(F.col("status") == OK, F.array_size(J.as_array(document))))
     return (
-        J.with_document(answers)
+        J.with_document(answers, fail_beyond_limits=False)
         .withColumns({"stop_reason": stop_reason, "records": records})
         .drop("document")
     )
@@ -126,7 +130,8 @@ def changed_days(responses: DataFrame) -> list[date]:
     return days_in(responses.groupBy(*PAGE).count().where("count > 1"))
 
 
-def _checked_token(token: str | None) -> str:
+def checked_token(token: str | None) -> str:
+    """The given access token, or else that of the environment."""
     token = (token or os.environ.get(TOKEN_VARIABLE, "")).strip()
     if not token:
         raise PermissionError(f"no access token: pass one or set {TOKEN_VARIABLE}")
@@ -148,4 +153,5 @@ def _day_report(answers: DataFrame) -> DataFrame:
         F.sum("records").alias("records_saved"),
         F.max("stop_reason").alias("stop_reason"),
     )
-    return days.withColumn("replaced", F.expr("pages_saved > 0 OR stop_reason != 'error'"))
+    unanswered = F.col("stop_reason").isin("error", J.BEYOND_LIMITS) & (F.col("pages_saved") == 0)
+    return days.withColumn("replaced", ~unanswered)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyworks.functions import json_values as J
 from tallyworks.functions.records import RecordSchema, fault_of
 from tallyworks.operators.merge import partition_values
-from tallyworks.operators.partitioning import spread
 from tallyworks.sources.sales_service import OK, latest_responses
 
 # The record of the staging zone. No field may be null, and sales have no key.
@@ -44,7 +43,7 @@ def staged_file_name(raw_name: str | Column) -> Column:
 
 def current_pages(responses: DataFrame) -> DataFrame:
     """Each page's latest response, if that one succeeded."""
-    return spread(latest_responses(responses).where(F.col("status") == OK), "response_id")
+    return latest_responses(responses).where(F.col("status") == OK)
 
 
 def elements_of(pages: DataFrame) -> DataFrame:
@@ -62,40 +61,43 @@ def sales_of(pages: DataFrame) -> DataFrame:
     return elements_of(pages).select("*", F.inline(sound)).drop("element")
 
 
-def check_pages(pages: DataFrame, schema: RecordSchema = SALE, keep_text: bool = True) -> DataFrame:
+def page_fault() -> Column:
+    """Why a ``body`` and its ``document`` are no array: ``not_array``, or why it was not parsed."""
+    return F.when(F.isnull("document"), J.failure_reason()).otherwise("not_array")
+
+
+def check_pages(pages: DataFrame, schema: RecordSchema = SALE) -> DataFrame:
     """Replace ``body`` with a row per element, holding its typed ``record`` or its ``fault``.
 
-    ``record_no`` counts from 1. A page without elements gives one row numbered 0: with the fault
-    ``bad_json`` or ``not_array``, or with neither fault nor record if it is an empty array. With
-    ``keep_text``, which costs a second parse, ``json`` is the text of whatever has a fault.
+    ``record_no`` counts from 1. A page without elements gives one row numbered 0: with its
+    ``page_fault``, or with neither fault nor record if it is an empty array. ``json`` is the text
+    of whatever has a fault.
     """
-    parsed = J.with_document(pages).withColumn("element", J.as_array(F.col("document")))
+    parsed = J.with_document(pages, fail_beyond_limits=False).withColumn(
+        "element", J.as_array(F.col("document"))
+    )
     is_array = F.isnotnull("element")
-    page_reason = F.when(F.isnull("document"), "bad_json").otherwise("not_array")
-    items = [F.col("element")]
-    if keep_text:
-        # A parsed value prints 5.0 as 5, so an element's text comes from the body itself.
-        items.append(F.when(is_array, F.from_json("body", "array<string>")).alias("text"))
+    # A parsed value prints 5.0 as 5, so an element's text comes from the body itself.
+    texts = F.when(is_array, F.from_json("body", "array<string>")).alias("text")
 
     carried = pages.drop("body").columns
     opened = parsed.select(
         *carried,
-        F.when(~is_array, fault_of(page_reason)).alias("page_fault"),
+        F.when(~is_array, fault_of(page_fault())).alias("page_fault"),
         F.when(~is_array, F.col("body")).alias("page_text"),
-        F.arrays_zip(*items).alias("items"),
+        F.arrays_zip("element", texts).alias("items"),
     )
     elements = opened.select("*", F.posexplode_outer("items").alias("place", "item"))
 
     element, is_element = F.col("item.element"), F.isnotnull("place")
     fault = F.when(is_element, schema.fault(element)).otherwise(F.col("page_fault"))
-    results = [
+    return elements.withColumn("fault", fault).select(
+        *carried,
         F.zeroifnull(F.col("place") + 1).alias("record_no"),
         F.when(is_element & F.isnull("fault"), schema.convert(element)).alias("record"),
-        F.col("fault"),
-    ]
-    if keep_text:
-        results.append(_faulty_text().alias("json"))
-    return elements.withColumn("fault", fault).select(*carried, *results)
+        "fault",
+        _faulty_text().alias("json"),
+    )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -111,7 +113,9 @@ def rejected(checked: DataFrame, schema: RecordSchema = SALE) -> DataFrame:
     # text with its long numbers cut short no longer has the same fault.
     shortened = F.regexp_replace("json", r"([0-9]{18})[0-9]+", "$1")
     faulty = J.with_document(
-        checked.where("fault IS NOT NULL").withColumn("_shortened", shortened), "_shortened"
+        checked.where("fault IS NOT NULL").withColumn("_shortened", shortened),
+        "_shortened",
+        fail_beyond_limits=False,
     )
     too_long = (
         (F.col("fault.reason") == "wrong_type")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.plans.sales import quality, reports, staging
 from tallyworks.plans.sales.daily_load import load_days
 from tallyworks.plans.sales.extraction import classify_answers, extract, scan_pages
+from tallyworks.plans.sales.metered import extract_metered
 from tallyworks.plans.sales.pages import (
     current_pages,
     days_in,
@@ -21,6 +22,7 @@ from tallyworks.sources.table import Table
 REPLAY_TOKEN = "replay"
 
 EXTRACTION_REPORT = "sale_date date, pages_saved bigint, records_saved bigint, stop_reason string"
+REQUEST_REPORT = "sale_date date, page int, status int, outcome string, file_name string"
 LOAD_REPORT = (
     "sale_date date, outcome string, pages_saved bigint, files_converted bigint, "
     "records_staged bigint, total_price bigint"
@@ -63,6 +65,18 @@ def extract_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return extract(spark, service, days, f"{base_dir}/raw", token=REPLAY_TOKEN).drop("replaced")
 
 
+def metered_extraction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Page through each day of the log without asking ahead, and account for every request."""
+    feed = read_table(spark, data_dir, "sale_feed")
+    if not (days := days_in(feed)):
+        return spark.createDataFrame([], REQUEST_REPORT)
+    base_dir = output_dir or scratch_dir(spark, "sales")
+    service, targets = RecordedSalesService(feed, REPLAY_TOKEN), {d: f"{base_dir}/{d}" for d in days}
+    return extract_metered(spark, service, targets, token=REPLAY_TOKEN)
+
+
 def sales_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the raw zone from the log, and return its files with their content."""
     base_dir = output_dir or scratch_dir(spark, "sales")
@@ -81,7 +95,8 @@ def sales_daily_load(
         RecordedSalesService(feed, REPLAY_TOKEN),
         output_dir or scratch_dir(spark, "sales"),
     )
-    return load_days(spark, service, days, base_dir, token=REPLAY_TOKEN).drop("replaced")
+    report = load_days(spark, service, days, base_dir, token=REPLAY_TOKEN)
+    return report.drop("replaced", "stop_reason")
 
 
 def sales_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,19 @@
-"""Staging: from raw JSON files to schema-checked Avro files with the same stems and row order."""
+"""Staging: converting the days of a raw zone to a staging zone, and reading both."""
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import json_values as J
 from tallyworks.functions.records import RecordSchema
-from tallyworks.plans.sales.pages import (
-    SALE,
-    check_pages,
-    days_in,
-    page_file_name,
-    staged_file_name,
-)
-from tallyworks.sources.avro import avro_reader, writing_avro_files
-from tallyworks.sources.scratch import materialize
-from tallyworks.sources.zones import Days, Zone, checked_days, each_day
+from tallyworks.plans.sales.conversion import check_files, convert
+from tallyworks.plans.sales.pages import SALE, days_in, page_file_name
+from tallyworks.sources.avro import read_avro_files, write_avro_files
+from tallyworks.sources.named_files import list_folders, with_text
+from tallyworks.sources.scratch import Scratch, materialize
+from tallyworks.sources.zones import Days, Zone, check_apart, checked_days, each_day, folder_day
 
 log = logging.getLogger(__name__)
 
@@ -39,29 +35,15 @@ def stage(
     Returns ``(sale_date, staged, files_converted, records_staged, faults, first_fault)`` per day.
     """
     raw, staging = Zone(spark, raw_dir), Zone(spark, staging_dir)
-    if raw.root.overlaps(staging.root):
-        raise ValueError(f"the raw and staging folders overlap: {raw.root}, {staging.root}")
+    check_apart([raw.root, staging.root])
     days = _days_of(raw, days)
-
-    avro_name = F.concat_ws("/", "sale_date", staged_file_name("file_name"))
-    checked = check_pages(
-        _raw_files(spark, raw, days).withColumn("name", avro_name), schema, keep_text=False
-    )
-    # One pass reads, checks and writes every file; only the sound days are then published.
-    with staging.draft() as draft:
-        report = materialize(
-            _day_report(writing_avro_files(checked, schema, draft.uri), days), "staging-report"
+    staging.settle()
+    files = convert(spark, raw.folders(days), [staging.day(day) for day in days], schema)
+    report = materialize(_day_report(files, days), "staging-report")
+    for day in report.where("NOT staged").collect():
+        log.warning(
+            "sales of %s not staged: %d faults, first %s", day.sale_date, day.faults, day.first_fault
         )
-        outcomes = report.collect()
-        staging.publish(draft, [day.sale_date for day in outcomes if day.staged])
-    for day in outcomes:
-        if not day.staged:
-            log.warning(
-                "sales of %s not staged: %d faults, first %s",
-                day.sale_date,
-                day.faults,
-                day.first_fault,
-            )
     return report
 
 
@@ -72,15 +54,21 @@ def export_sound_records(pages: DataFrame, zone_dir: str, schema: RecordSchema =
     """
     zone = Zone(pages.sparkSession, zone_dir)
     named = pages.select("sale_date", page_file_name("avro").alias("name"), "body")
-    with zone.draft() as draft:
-        written = writing_avro_files(check_pages(named, schema, keep_text=False), schema, draft.uri)
-        zone.publish(draft, days_in(written))
+    with Scratch(pages.sparkSession, "export") as scratch, zone.draft() as draft:
+        unread = F.col("first_fault.fault.reason") == J.BEYOND_LIMITS
+        files, unread_pages = scratch.save_counting(check_files(named, schema), unread)
+        if unread_pages:
+            raise ValueError(f"{unread_pages} pages hold {J.LIMITS_COMPLAINT}")
+        write_avro_files(files, schema, draft)
+        zone.publish(draft, days_in(files))
 
 
 def read_raw(spark: SparkSession, raw_dir: str, days: Days | None = None) -> DataFrame:
     """``(sale_date, file_name, body)`` for each raw file; the body is null if it is not UTF-8."""
     zone = Zone(spark, raw_dir)
-    return _raw_files(spark, zone, _days_of(zone, days))
+    days = _days_of(zone, days)
+    listed = materialize(list_folders(spark, zone.folders(days), "json"), "raw-files")
+    return with_text(listed).select(folder_day(days), "file_name", "body")
 
 
 def scan_raw(spark: SparkSession, raw_dir: str, days: Days | None = None) -> DataFrame:
@@ -97,11 +85,9 @@ def read_staged(
 ) -> DataFrame:
     """The staged records, with their ``sale_date``, ``file_name`` and ``record_no``."""
     zone = Zone(spark, staging_dir)
-    records = zone.read(avro_reader(spark, schema), "avro", _days_of(zone, days))
-    # A file holds one page, so this window is no larger than a response.
-    in_file = Window.partitionBy("sale_date", "file_name").orderBy("split_start", "read_order")
-    return records.withColumn("read_order", F.monotonically_increasing_id()).select(
-        "sale_date", "file_name", F.row_number().over(in_file).alias("record_no"), "row.*"
+    days = _days_of(zone, days)
+    return read_avro_files(spark, zone.folders(days), schema).select(
+        folder_day(days), "file_name", "record_no", "record.*"
     )
 
 
@@ -110,30 +96,25 @@ def list_files(
 ) -> DataFrame:
     """``(sale_date, file_name, bytes)`` for each file with this extension, without opening any."""
     zone = Zone(spark, zone_dir)
-    files = zone.read(spark.read.format("binaryFile"), extension, _days_of(zone, days))
-    return files.select("sale_date", "file_name", F.col("row.length").alias("bytes"))
+    days = _days_of(zone, days)
+    return list_folders(spark, zone.folders(days), extension).select(
+        folder_day(days), "file_name", "bytes"
+    )
 
 
 def _days_of(zone: Zone, days: Days | None) -> list[date]:
     return zone.days() if days is None else checked_days(days)
 
 
-def _raw_files(spark: SparkSession, zone: Zone, days: list[date]) -> DataFrame:
-    files = zone.read(spark.read.format("binaryFile"), "json", days)
-    body = F.try_validate_utf8(F.col("row.content").cast("string"))
-    return files.select("sale_date", "file_name", body.alias("body"))
-
-
-def _day_report(checked: DataFrame, days: list[date]) -> DataFrame:
-    found = checked.groupBy("sale_date").agg(
-        F.expr("count_if(record_no <= 1) AS files"),
-        F.expr("count_if(record_no > 0) AS records"),
-        F.count("fault").alias("faults"),
-        F.min(F.when(F.isnotnull("fault"), F.struct("file_name", "record_no", "fault.*"))).alias(
-            "first_fault"
-        ),
+def _day_report(files: DataFrame, days: list[date]) -> DataFrame:
+    fault = F.struct("file_name", "first_fault.record_no", "first_fault.fault.*")
+    found = files.groupBy(folder_day(days)).agg(
+        F.count("*").alias("files"),
+        F.sum("records").alias("records"),
+        F.sum("faults").alias("faults"),
+        F.min(F.when(F.isnotnull("first_fault"), fault)).alias("first_fault"),
     )
-    requested = checked.sparkSession.range(1, numPartitions=1).select(each_day(days))
+    requested = files.sparkSession.range(1, numPartitions=1).select(each_day(days))
     return requested.join(found, "sale_date", "left").fillna(0).selectExpr(
         "sale_date",
         "faults = 0 AS staged",

@@ -1,132 +1,109 @@
 """Avro files with an exact name, schema and row order.
 
-Spark reads them. Its writer, though, can reach one named file per page only through a shuffle,
-a folder per page and two renames of every file, which costs several times the rest of staging.
-So the task that checked a page writes its file too, encoding a whole Arrow batch at a time.
+Spark's own writer and reader do all encoding and decoding. The writer chooses its file names, so
+each file is written as a partition of its own and then renamed by a task.
 """
 
-import hashlib
-import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyworks.functions.records import RecordSchema
-from tallyworks.sources.named_files import TaskFiles
+from tallyworks.sources.literals import literal_table
+from tallyworks.sources.location import Location, WorkFolder
+from tallyworks.sources.named_files import TaskFiles, list_folders, with_content, writing_files
+from tallyworks.sources.scratch import Scratch, scratch_dir
 
 # The class ships with Spark; only the short name "avro" needs the separate spark-avro package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
-MAGIC = b"Obj\x01"
+# No Avro field can have this name.
+FILE_COLUMN = "file-no"
+# On a mounted disk, Hadoop would write a checksum file beside each file, which no rename follows.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
-def avro_reader(spark: SparkSession, schema: RecordSchema) -> DataFrameReader:
-    return spark.read.format(AVRO_FORMAT).schema(schema.spark_type)
+def write_avro_files(files: DataFrame, schema: RecordSchema, folder: Location) -> None:
+    """Write each row's list of ``records`` to ``<folder>/<name>``, without a shuffle.
 
-
-def writing_avro_files(rows: DataFrame, schema: RecordSchema, folder: str) -> DataFrame:
-    """Pass ``rows`` on without ``name`` and ``record``, writing each record to ``<folder>/<name>``.
-
-    The files are written when the result is computed. The rows of one name must follow each
-    other within a partition, as they do straight after ``explode``. A null record is left out,
-    but still gets its file.
+    ``files`` is read twice, so it must be stored, and it needs a unique ``file_no``.
     """
-    schema_json, passed_on = schema.json, rows.drop("name", "record").schema
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marker = hashlib.blake2b(schema_json.encode(), digest_size=16).digest()
-        header, output = _header(schema_json) + marker, TaskFiles(folder)
-        for batch in batches:
-            for name, block in _blocks(batch, json.loads(schema_json)):
-                if name != output.name:
-                    output.start(name)
-                    output.write(header)
-                if block:
-                    output.write(block + marker)
-            yield batch.select(passed_on.names)
-        output.finish()
-
-    return rows.mapInArrow(write, passed_on)
-
-
-def _header(schema_json: str) -> bytes:
-    entries = [("avro.schema", schema_json), ("avro.codec", "null")]
-    metadata = pa.array([entries], pa.map_(pa.string(), pa.string()))
-    return MAGIC + _encode(metadata, {"type": "map", "values": "string"})[0].as_py()
-
-
-def _blocks(batch: pa.RecordBatch, record_type: dict) -> Iterator[tuple[str, bytes | None]]:
-    """A data block for each run of rows with the same name; None for a run without records."""
-    runs = pc.run_end_encode(batch["name"])
-    records_so_far = np.cumsum(batch["record"].is_valid().to_numpy(zero_copy_only=False))
-    offsets = np.append(0, records_so_far[runs.run_ends.to_numpy() - 1])
-    counts, data = _joined(offsets, _encode(batch["record"].drop_null(), record_type))
-    blocks = pc.if_else(pc.greater(counts, 0), _concat(_integers(counts), _sized(data)), None)
-    return zip(runs.values.to_pylist(), blocks.to_pylist())
-
-
-def _encode(values: pa.Array, avro_type: str | list | dict) -> pa.Array:
-    """The binary encoding of each value, for the types that ``RecordSchema`` accepts."""
-    match avro_type:
-        case "int" | "long":
-            return _integers(values)
-        case "string":
-            return _sized(values.cast(pa.binary()))
-        case "boolean":
-            return pc.if_else(values, b"\1", b"\0")
-        case "float" | "double":
-            return values.view(pa.binary(values.type.byte_width)).cast(pa.binary())
-        case ["null", other] | [other, "null"]:
-            branch = pc.if_else(values.is_valid(), avro_type.index(other), avro_type.index("null"))
-            return _concat(
-                _integers(branch), pc.if_else(values.is_valid(), _encode(values, other), b"")
-            )
-        case {"type": "enum", "symbols": symbols}:
-            return _integers(pc.index_in(values, pa.array(symbols)))
-        case {"type": "record", "fields": fields}:
-            return _concat(
-                *(_encode(values.field(field["name"]), field["type"]) for field in fields)
-            )
-        case {"type": "array", "items": items}:
-            return _collections(values.offsets, _encode(values.values, items))
-        case {"type": "map", "values": items}:
-            return _collections(
-                values.offsets,
-                _concat(_encode(values.keys, "string"), _encode(values.items, items)),
-            )
-    return _encode(values, avro_type["type"])
-
-
-def _integers(values: pa.Array) -> pa.Array:
-    """Zigzag integers of variable length: seven bits to a byte, the eighth set if more follow."""
-    signed = values.fill_null(0).to_numpy().astype(np.int64)
-    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
-    shifts = np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
-    rest = zigzag[:, None] >> shifts
-    needed = (rest > 0) | (shifts == 0)
-    data = np.where(rest > 127, rest | 128, rest).astype(np.uint8)[needed]
-    offsets = np.append(0, np.cumsum(needed.sum(axis=1))).astype(np.int32)
-    return pa.Array.from_buffers(
-        pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    records = (
+        files.select("file_no", F.posexplode("records").alias("place", "record"))
+        .sortWithinPartitions("file_no", "place")
+        .select(F.col("file_no").alias(FILE_COLUMN), "record.*")
     )
 
+    def save(rows: DataFrame, target: Location, *partition_by: str) -> None:
+        writer = rows.write.format(AVRO_FORMAT).options(**WITHOUT_CHECKSUM_FILES)
+        writer.options(avroSchema=schema.json, compression="uncompressed", maxRecordsPerFile=0)
+        writer.save(target.uri, partitionBy=list(partition_by))
 
-def _sized(data: pa.Array) -> pa.Array:
-    return _concat(_integers(pc.binary_length(data)), data)
-
-
-def _collections(offsets: pa.Array, items: pa.Array) -> pa.Array:
-    counts, data = _joined(offsets, items)
-    return _concat(_integers(counts), data, pc.if_else(pc.greater(counts, 0), b"\0", b""))
+    with WorkFolder(folder, "parts") as parts:
+        save(records, parts / "filled", FILE_COLUMN)
+        save(records.drop(FILE_COLUMN).limit(0), empty := parts / "empty")
+        (empty_name,) = (name for name in empty.names() if name.endswith(".avro"))
+        _name_parts(files, folder.uri, f"{parts.name}/filled", (empty / empty_name).read_bytes())
 
 
-def _joined(offsets: pa.Array | np.ndarray, items: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The number and the bytes of the items between each offset and the next."""
-    groups = pa.ListArray.from_arrays(offsets, items)
-    return groups.value_lengths(), pc.binary_join(groups, b"")
+def read_avro_files(spark: SparkSession, folders: Sequence[str], schema: RecordSchema) -> DataFrame:
+    """``(folder_no, file_name, record_no, record)`` from the Avro files directly in ``folders``."""
+    # Spark's readers pass over names that start with "_" or ".", so those are read from copies.
+    hidden, count = Scratch(spark, "hidden-files").save_counting(
+        list_folders(spark, folders, "avro").where(F.col("file_name").rlike("^[_.]"))
+    )
+    places = [(Location(spark, folder), number, 0) for number, folder in enumerate(folders)]
+    if count:
+        copies = Location(spark, scratch_dir(spark, "visible-copies"))
+        name = F.format_string("%d/x%s", "folder_no", "file_name")
+        writing_files(with_content(hidden).withColumn("name", name), copies.uri).count()
+        places += [(copies / number, number, 1) for number in range(len(folders))]
+    places = [place for place in places if place[0].exists()]
+
+    reader = spark.read.format(AVRO_FORMAT).schema(schema.spark_type)
+    reader.options(pathGlobFilter="*.avro", recursiveFileLookup=True, **WITHOUT_CHECKSUM_FILES)
+    # Spark reports paths as URIs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    records = reader.load([folder.pattern for folder, _, _ in places]).select(
+        path.alias("path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.struct(*schema.spark_type.names).alias("record"),
+    )
+    name = F.substring_index("path", "/", -1)
+    parents = literal_table(
+        spark,
+        ((f"{folder}/", number, added_letters) for folder, number, added_letters in places),
+        "parent string, folder_no bigint, added_letters int",
+    )
+    direct = records.withColumn("parent", F.left("path", F.length("path") - F.length(name))).join(
+        F.broadcast(parents), "parent"
+    )
+    # A file holds one page, so this window is no larger than a response.
+    record_no = F.row_number().over(Window.partitionBy("folder_no", "file_name").orderBy("place"))
+    return direct.withColumn("file_name", F.substr(name, F.col("added_letters") + 1)).select(
+        "folder_no", "file_name", record_no.alias("record_no"), "record"
+    )
 
 
-def _concat(*parts: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(*parts, b"")
+def _name_parts(files: DataFrame, folder: str, parts: str, empty_file: bytes) -> None:
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        output = TaskFiles(folder)
+        for batch in batches:
+            for file in batch.to_pylist():
+                partition = f"{parts}/{FILE_COLUMN}={file['file_no']}"
+                if file["is_empty"]:
+                    output.save(file["name"], empty_file)
+                elif written := output.sizes(partition, ".avro"):
+                    (part,) = written
+                    output.move(f"{partition}/{part}", file["name"])
+                # An earlier attempt of this task may have renamed it already.
+                elif not output.exists(file["name"]):
+                    raise FileNotFoundError(f"{folder}/{partition}")
+            yield batch.select(["file_no"])
+
+    named = files.select("file_no", "name", (F.size("records") == 0).alias("is_empty"))
+    named.mapInArrow(rename, "file_no bigint").count()

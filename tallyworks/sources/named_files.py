@@ -1,25 +1,34 @@
-"""Files with exact names, written by tasks.
+"""Files with exact names, listed, read and written by tasks.
 
-Spark's writers choose their own file names. Where the name carries meaning, tasks write the files
-themselves, so no list of files is ever collected. A file gets its name only once it is complete,
-and a retried task simply writes it again.
+Spark's writers choose their own file names, and its readers pass over empty files and names that
+start with ``_`` or ``.``. Where every file and its name matter, tasks handle the files themselves,
+so no list of files is ever collected. A file gets its name only once it is complete, and a retried
+task simply writes it again.
 """
 
+import math
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.session import task_count
+
+BYTES_PER_TASK = 64 << 20
+BYTES_PER_BATCH = 4 << 20
+# Opening a file takes as long as reading this many bytes.
+OPENING_BYTES = 32 << 10
 ARROW_SCHEMES = {"s3a": "s3"}
 
 
 class TaskFiles:
-    """Writes files below a qualified Hadoop path, one after another, from a Python task."""
+    """The files below a qualified Hadoop path, for a Python task. It writes one after another."""
 
     def __init__(self, folder: str):
         scheme, _, rest = folder.partition(":")
@@ -33,6 +42,31 @@ class TaskFiles:
         self._stream: pa.NativeFile | None = None
         self.name: str | None = None
 
+    def sizes(self, folder: str, suffix: str) -> dict[str, int]:
+        """The size of each file directly in ``folder`` whose name ends in ``suffix``."""
+        selector = fs.FileSelector(f"{self._root}/{folder}".rstrip("/"), allow_not_found=True)
+        entries = self._system.get_file_info(selector)
+        return {
+            entry.base_name: entry.size
+            for entry in entries
+            if entry.is_file and entry.base_name.endswith(suffix)
+        }
+
+    def exists(self, name: str) -> bool:
+        return self._system.get_file_info(f"{self._root}/{name}").is_file
+
+    def read(self, name: str) -> bytes:
+        with self._system.open_input_stream(f"{self._root}/{name}", compression=None) as stream:
+            return stream.read()
+
+    def move(self, name: str, new_name: str) -> None:
+        self._system.move(f"{self._root}/{name}", self._prepared(new_name))
+
+    def save(self, name: str, content: bytes) -> None:
+        self.start(name)
+        self.write(content)
+        self.finish()
+
     def start(self, name: str) -> None:
         """Finish the current file and begin the one at the relative path ``name``."""
         self.finish()
@@ -47,7 +81,7 @@ class TaskFiles:
     def finish(self) -> None:
         if self.name is not None:
             self._stream.close()
-            self._system.move(self._prepared(self._partial), self._prepared(self.name))
+            self.move(self._partial, self.name)
             self.name = None
 
     def _prepared(self, name: str) -> str:
@@ -59,6 +93,61 @@ class TaskFiles:
         return path
 
 
+def list_folders(spark: SparkSession, folders: Sequence[str], extension: str) -> DataFrame:
+    """``(folder_no, folder, file_name, bytes)`` for the files directly in the qualified ``folders``.
+
+    The extension is case-sensitive. An absent folder has no files.
+    """
+    folders = list(folders)
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                if sizes := TaskFiles(folders[number]).sizes("", f".{extension}"):
+                    yield pa.record_batch(
+                        {
+                            "folder_no": [number] * len(sizes),
+                            "folder": [folders[number]] * len(sizes),
+                            "file_name": list(sizes),
+                            "bytes": list(sizes.values()),
+                        }
+                    )
+
+    numbers = spark.range(len(folders), numPartitions=max(min(len(folders), task_count(spark)), 1))
+    return numbers.mapInArrow(
+        list_each, "folder_no bigint, folder string, file_name string, bytes bigint"
+    )
+
+
+def with_content(listed: DataFrame) -> DataFrame:
+    """``(folder_no, file_name, content)`` for a stored listing, read in tasks sized by bytes."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files_in = cache(TaskFiles)
+        for batch in batches:
+            contents, held = [], 0
+            for end, file in enumerate(batch.to_pylist(), 1):
+                contents.append(files_in(file["folder"]).read(file["file_name"]))
+                held += len(contents[-1])
+                if held >= BYTES_PER_BATCH or end == len(batch):
+                    names = batch.select(["folder_no", "file_name"])[end - len(contents) : end]
+                    yield names.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    (effort,) = listed.agg(F.sum(F.col("bytes") + OPENING_BYTES)).first()
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil((effort or 0) / BYTES_PER_TASK), cores)
+    return listed.repartition(tasks, "folder_no", "file_name").mapInArrow(
+        read, "folder_no bigint, file_name string, content binary"
+    )
+
+
+def with_text(listed: DataFrame) -> DataFrame:
+    """``(folder_no, file_name, body)``; the body is null if the file is not UTF-8."""
+    body = F.try_validate_utf8(F.col("content").cast("string"))
+    return with_content(listed).select("folder_no", "file_name", body.alias("body"))
+
+
 def writing_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` to ``<folder>/<name>``, and pass its other columns on.
 
@@ -70,9 +159,7 @@ def writing_files(rows: DataFrame, folder: str) -> DataFrame:
         output = TaskFiles(folder)
         for batch in batches:
             for file in batch.select(["name", "content"]).drop_null().to_pylist():
-                output.start(file["name"])
-                output.write(file["content"])
+                output.save(file["name"], file["content"])
             yield batch.select(passed_on.names)
-        output.finish()
 
     return rows.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, passed_on)

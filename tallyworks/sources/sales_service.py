@@ -4,13 +4,20 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
+from functools import partial
 from http.client import HTTPException
+from itertools import groupby
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyworks.session import task_count
 
 OK, UNAUTHORIZED, NOT_FOUND, TOO_MANY_REQUESTS, SERVER_ERROR = 200, 401, 404, 429, 500
 
@@ -18,10 +25,12 @@ PAGE = ["sale_date", "page"]
 
 Answer = tuple[int | None, str | None]
 Transport = Callable[[str, str, float], Answer]
+Ask = Callable[[int], Answer]
+Walk = Callable[[date, Ask], dict]
 
 
 class SalesService(Protocol):
-    """Answers many page requests at once."""
+    """Answers many page requests at once, or those of each day one after another."""
 
     first_window: int
     """How many pages of a day to request before anything is known about its length."""
@@ -32,6 +41,12 @@ class SalesService(Protocol):
     def fetch(self, requests: DataFrame, token: str) -> DataFrame:
         """Add ``status``, null if a request failed, and ``body`` to ``(sale_date, page)`` rows."""
 
+    def walk_days(self, days: DataFrame, token: str, walk: Walk, schema: str) -> DataFrame:
+        """The row that ``walk`` returns for each ``sale_date``. It runs in a task.
+
+        ``walk`` gets a function that makes exactly one request, to be called with rising pages.
+        """
+
 
 def http_get(url: str, token: str, timeout: float) -> Answer:
     """One GET request. The token is not passed on to the target of a redirect."""
@@ -76,6 +91,17 @@ class HttpSalesService:
         shared_out = requests.select(*PAGE).repartition(self.connections, *PAGE)
         return shared_out.mapInArrow(answer, "sale_date date, page int, status int, body string")
 
+    def walk_days(self, days: DataFrame, token: str, walk: Walk, schema: str) -> DataFrame:
+        without_retries, layout = replace(self, attempts=1), _layout(schema)
+
+        def walk_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for day in batch["sale_date"].to_pylist():
+                    end = walk(day, partial(without_retries._get, day, token=token))
+                    yield pa.RecordBatch.from_pylist([end], layout)
+
+        return days.repartition(self.connections, "sale_date").mapInArrow(walk_each, schema)
+
     def _get(self, day: object, page: int, token: str) -> Answer:
         """Request a page, retrying the failures that may pass."""
         url = f"{self.base_url.rstrip('/')}/sales?date={day}&page={page}"
@@ -110,8 +136,32 @@ class RecordedSalesService:
         status = F.when(F.isnull("response_id"), NOT_FOUND).otherwise(F.col("status"))
         return requests.join(asked_for, PAGE, "left").select(*PAGE, status.alias("status"), "body")
 
+    def walk_days(self, days: DataFrame, token: str, walk: Walk, schema: str) -> DataFrame:
+        refuses, layout = self.accepted_token not in (None, token), _layout(schema)
+
+        def answer(log: Iterator[dict], upcoming: dict, page: int) -> Answer:
+            while upcoming["page"] < page and (following := next(log, None)):
+                upcoming.update(following)
+            if refuses or upcoming["page"] != page:
+                return UNAUTHORIZED if refuses else NOT_FOUND, None
+            return upcoming["status"], upcoming["body"]
+
+        def walk_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            responses = (response for batch in batches for response in batch.to_pylist())
+            for day, log in groupby(responses, key=lambda response: response["sale_date"]):
+                end = walk(day, partial(answer, log, {"page": 0}))
+                yield pa.RecordBatch.from_pylist([end], layout)
+
+        logs = days.join(latest_responses(self.responses), "sale_date", "left").fillna({"page": 0})
+        by_day = logs.repartition(task_count(days.sparkSession), "sale_date")
+        return by_day.sortWithinPartitions(*PAGE).mapInArrow(walk_each, schema)
+
 
 def latest_responses(responses: DataFrame) -> DataFrame:
     """The response with the highest id for each page. Winners are chosen without reading bodies."""
     winners = responses.groupBy(*PAGE).agg(F.max("response_id").alias("response_id"))
     return responses.join(winners.select("response_id"), "response_id", "left_semi")
+
+
+def _layout(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))

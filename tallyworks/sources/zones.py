@@ -1,14 +1,17 @@
-"""File zones that are loaded a day at a time: ``<root>/sales/<yyyy-MM-dd>/<files>``."""
+"""Folders that are replaced whole, and zones of them: ``<root>/sales/<yyyy-MM-dd>/<files>``."""
+
+from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.session import task_count
 from tallyworks.sources.location import Location, WorkFolder
 
 DATASET = "sales"
@@ -28,85 +31,111 @@ def checked_days(days: Days) -> list[date]:
     return sorted({date.fromisoformat(str(day)) for day in given})
 
 
+def day_list(days: Iterable[date]) -> Column:
+    listed = F.regexp_extract_all(F.lit(" ".join(map(str, days))), F.lit(DAY.pattern), 0)
+    return listed.cast("array<date>")
+
+
 def each_day(days: Iterable[date]) -> Column:
     """A generator of one ``sale_date`` row per day."""
-    listed = F.regexp_extract_all(F.lit(" ".join(map(str, days))), F.lit(DAY.pattern), 0)
-    return F.explode(listed.cast("array<date>")).alias("sale_date")
+    return F.explode(day_list(days)).alias("sale_date")
 
 
-class Zone:
-    """A raw or staging zone, with one writer at a time.
+def folder_day(days: Sequence[date]) -> Column:
+    """The ``sale_date`` of a ``folder_no``, where there is a folder for each of ``days``."""
+    return F.get(day_list(days), F.col("folder_no").cast("int")).alias("sale_date")
+
 
-    A day is built in a draft folder and swapped in by renaming folders, so it is replaced whole
-    or not at all. The folder it replaces is kept under ``<root>/_superseded`` for rollback.
+def check_apart(folders: Iterable[Location]) -> None:
+    """Refuse folders of which one equals another or lies inside it."""
+    for outer, inner in pairwise(sorted(folders, key=lambda folder: folder.uri.split("/"))):
+        if outer.overlaps(inner):
+            raise ValueError(f"the folders overlap: {outer}, {inner}")
+
+
+@dataclass(frozen=True)
+class ReplacedFolder:
+    """A folder, with one writer at a time, that is replaced whole or not at all.
+
+    Its successor is built as a draft and swapped in by renaming folders. The folder that this
+    replaces is kept under ``<work_area>/_superseded`` for rollback.
     """
 
+    current: Location
+    work_area: Location
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> ReplacedFolder:
+        """Any folder. Its work area is the hidden folder ``_<name>.work`` beside it."""
+        folder = Location(spark, path)
+        return cls(folder, folder / f"../_{folder.name}.work")
+
+    @property
+    def _aside(self) -> Location:
+        return self.work_area / f"_swapping/{DATASET}/{self.current.name}"
+
+    def readable(self) -> Location:
+        """Where the files are: a folder caught in the middle of a swap has been set aside."""
+        return self.current if self.current.exists() or not self._aside.exists() else self._aside
+
+    def draft(self) -> WorkFolder:
+        """A private folder on the same file system, for use in a ``with`` block."""
+        return WorkFolder(self.work_area / "_drafts", DATASET)
+
+    def replace_with(self, new: Location) -> None:
+        """Put ``new`` in this folder's place, or an empty folder if ``new`` does not exist."""
+        self.settle()
+        new.make_folder()
+        if self.current.exists():
+            _move(self.current, self._aside)
+        try:
+            _move(new, self.current)
+        finally:
+            self.settle()
+
+    def settle(self) -> None:
+        """Retire the folder set aside for a swap if its successor arrived, else put it back."""
+        if self._aside.exists():
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            retired = self.work_area / f"_superseded/{stamp}/{self.current.name}"
+            _move(self._aside, retired if self.current.exists() else self.current)
+
+
+class Zone:
+    """A raw or staging zone: a ``ReplacedFolder`` per day, with the zone's root as work area."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = Location(spark, root)
-        self._current = self.root / DATASET
         self._swapping = self.root / f"_swapping/{DATASET}"
 
     def days(self) -> list[date]:
         """The days that have a folder."""
-        names = {*self._current.names(), *self._swapping.names()}
+        names = {*(self.root / DATASET).names(), *self._swapping.names()}
         return sorted(date.fromisoformat(name) for name in names if DAY.fullmatch(name))
 
-    def read(self, reader: DataFrameReader, extension: str, days: Iterable[date]) -> DataFrame:
-        """Read the files with this case-sensitive extension that lie directly in the days' folders.
-
-        Returns ``sale_date``, ``file_name``, ``split_start`` (where in the file the reading task
-        began) and the reader's own columns in the struct ``row``.
-        """
-        # A day caught in the middle of a swap is read from where it was set aside.
-        stored = {
-            name: f"{area}/{name}"
-            for area in (self._swapping, self._current)
-            for name in area.names()
-        }
-        folders = [stored[str(day)] for day in days if str(day) in stored]
-        files = reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True).load(
-            folders
-        )
-        # Spark reports paths as URIs, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        located = files.select(
-            F.split(F.substring_index(path, "/", -3), "/").alias("tail"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.struct(*files.columns).alias("row"),
-        )
-        named = located.where(F.get("tail", 0) == DATASET).selectExpr(
-            "try_cast(tail[1] AS date) AS sale_date", "tail[2] AS file_name", "split_start", "row"
-        )
-        # Spark packs only a few dozen small files into a task, too few to repay starting one.
-        return named.where("sale_date IS NOT NULL").coalesce(task_count(files.sparkSession))
+    def day(self, day: date | str) -> ReplacedFolder:
+        return ReplacedFolder(self.root / f"{DATASET}/{day}", self.root)
+
+    def folders(self, days: Iterable[date]) -> list[str]:
+        """Where to read each of ``days``."""
+        return [self.day(day).readable().uri for day in days]
 
     def draft(self) -> WorkFolder:
         """A private folder in which to build ``<day>/<files>``, for use in a ``with`` block."""
         return WorkFolder(self.root / "_drafts", DATASET)
 
+    def settle(self) -> None:
+        """Finish the swaps that an earlier run left half done."""
+        for interrupted in self._swapping.names():
+            self.day(interrupted).settle()
+
     def publish(self, draft: Location, days: Iterable[date]) -> None:
         """Replace each day's folder with the draft's, or with an empty one if there is none."""
-        superseded = (
-            self.root / f"_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        )
-        self._current.make_folder()
-        for interrupted in self._swapping.names():
-            self._settle(interrupted, superseded / "interrupted")
-        for day in sorted(map(str, days)):
-            new, current = draft / day, self._current / day
-            new.make_folder()
-            if not current.exists():
-                new.move_to(current)
-                continue
-            self._swapping.make_folder()
-            current.move_to(self._swapping / day)
-            try:
-                new.move_to(current)
-            finally:
-                self._settle(day, superseded)
-
-    def _settle(self, day: str, superseded: Location) -> None:
-        """Retire the folder set aside for a swap if its successor arrived, else put it back."""
-        home = superseded if (self._current / day).exists() else self._current
-        home.make_folder()
-        (self._swapping / day).move_to(home / day)
+        self.settle()
+        for day in sorted(days):
+            self.day(day).replace_with(draft / day)
+
+
+def _move(folder: Location, target: Location) -> None:
+    (target / "..").make_folder()
+    folder.move_to(target)

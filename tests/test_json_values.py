@@ -106,3 +106,26 @@ def test_containment(frame, pattern, expected):
     }
     parsed = J.with_document(frame("body string", [(json.dumps(body),)]))
     assert parsed.where(J.contains(F.col("document"), pattern)).count() == expected
+
+
+BEYOND_THE_PARSER = {
+    "depth": "[" * 1000 + "]" * 1000,
+    "number": "[" + "7" * 1001 + "]",
+    "key": json.dumps({"k" * 50_001: '"]['}),
+    "string": json.dumps(["s" * 21_000_000]),
+}
+
+
+@pytest.mark.parametrize("limit", BEYOND_THE_PARSER)
+def test_valid_json_beyond_the_parsers_limits_is_never_called_invalid(frame, limit):
+    rows = frame("body string", [(BEYOND_THE_PARSER[limit],)]).repartition(1)
+    with pytest.raises(Exception, match="beyond the parser's limits"):
+        J.with_document(rows).where("document IS NULL").count()
+    reported = J.with_document(rows, fail_beyond_limits=False).where("document IS NULL")
+    assert rows_of(reported.select(J.failure_reason())) == [("beyond_limits",)]
+
+
+def test_long_texts_that_are_plainly_broken_are_invalid(frame):
+    bodies = ["[" * 2000, json.dumps(["7" * 2000, "[" * 2000])[:-1] + ",]", '["' + "x" * 60_000]
+    parsed = J.with_document(frame("body string", [(body,) for body in bodies]))
+    assert rows_of(parsed.select(F.isnull("document"), J.failure_reason())) == [(True, "bad_json")] * 3

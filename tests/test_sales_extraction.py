@@ -204,9 +204,9 @@ def test_the_daily_load_reports_each_outcome_and_finishes_after_a_stop(
     }
 
     expected = [
-        ("staged", True, 2, 2, 3, 7),
-        ("failed", True, 2, 0, 0, 0),
-        ("no_data", True, 0, 0, 0, 0),
+        ("staged", True, "missing", 2, 2, 3, 7),
+        ("failed", True, "missing", 2, 0, 0, 0),
+        ("no_data", True, "missing", 0, 0, 0, 0),
     ]
     assert load() == expected
     assert load() == expected

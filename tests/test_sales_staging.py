@@ -3,14 +3,14 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyworks.functions.records import RecordSchema
+from tallyworks.plans.sales import conversion
 from tallyworks.plans.sales.pages import SALE
 from tallyworks.plans.sales.quality import quarantine
-from tallyworks.plans.sales.staging import list_files, read_staged, stage
+from tallyworks.plans.sales.staging import list_files, read_staged, scan_raw, stage
 from tallyworks.session import session_settings
-from tallyworks.sources.avro import AVRO_FORMAT, writing_avro_files
+from tallyworks.sources.avro import AVRO_FORMAT
 from tallyworks.sources.named_files import TaskFiles
 from tallyworks.sources.table import Table
 from tests.fake_service import files_in, sale
@@ -180,7 +180,8 @@ def test_a_schema_whose_values_cannot_be_checked_is_refused(field_type):
         RecordSchema({"type": "record", "name": "R", "fields": [{"name": "a", "type": field_type}]})
 
 
-def test_records_are_encoded_exactly_as_by_sparks_own_writer(spark, frame, tmp_path):
+def test_extreme_values_of_every_kind_survive_staging(spark, zones):
+    raw, staging = zones
     kinds = [
         "long",
         "string",
@@ -194,34 +195,65 @@ def test_records_are_encoded_exactly_as_by_sparks_own_writer(spark, frame, tmp_p
         sign * 2**power + step for power in range(63) for sign in (1, -1) for step in (-1, 0)
     ]
     records = [
-        (
-            number,
-            "é" * (number % 70),
-            [None, 1.5][number % 2],
-            number < 0,
-            [number / 7] * (number % 3),
-        )
+        (number, "é" * (number % 70), [None, 1.5][number % 2], number < 0, [number / 7] * (number % 3))
         for number in [*numbers, 2**63 - 1, -(2**63)]
     ]
-    rows = frame(schema.spark_type.toDDL(), records).coalesce(1)
-    rows.write.format(AVRO_FORMAT).save(
-        f"{tmp_path}/spark", avroSchema=schema.json, compression="uncompressed"
-    )
+    write_raw(raw, DAY, {"a.json": [dict(zip(schema.spark_type.names, row)) for row in records]})
+    stage(spark, str(raw), str(staging), schema=schema)
+    assert [row[3:] for row in rows_of(read_staged(spark, str(staging), schema=schema))] == records
 
-    def write(name):
-        named = rows.select(F.lit(name).alias("name"), F.struct("*").alias("record"), "field_0")
-        assert writing_avro_files(named, schema, f"file:{tmp_path}").count() == len(records)
-        return tmp_path / name
 
-    def data_blocks(path):
-        content = path.read_bytes()
-        return content.split(content[-16:])[1:-1]
+def test_hidden_names_are_staged_and_a_truncated_page_fails_its_day(spark, zones):
+    raw, staging = zones
+    nested = f"backup/sales/{DAY}/old.json"
+    write_raw(raw, DAY, {name: [sale(name)] for name in ("1.json", "_2.json", ".3.json", nested)})
+    assert stage(spark, str(raw), str(staging)).first()[1:4] == (True, 3, 3)
+
+    write_raw(raw, DAY, {"1.json": b""})
+    report = stage(spark, str(raw), str(staging)).first()
+    assert (report.staged, report.first_fault[:3]) == (False, ("1.json", 0, "bad_json"))
+    assert rows_of(read_staged(spark, str(staging)).select("file_name", "client")) == [
+        (".3.avro", ".3.json"),
+        ("1.avro", "1.json"),
+        ("_2.avro", "_2.json"),
+    ]
+    assert ("1.json", 0) in rows_of(list_files(spark, str(raw), "json").drop("sale_date"))
+    assert [row[2] for row in rows_of(scan_raw(spark, str(raw)))] == [True, False, True]
+
+
+def test_plain_folders_of_any_name_convert_independently(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(conversion, "FOLDERS_AT_ONCE", 2)
+    folders = tmp_path / "sales"
+    write_raw(tmp_path, "in [1]*", {"a:b.json": [sale(price=2), sale(price=3)], "_c.json": []})
+    write_raw(tmp_path, "broken", {"a.json": [sale()], "b.json": [sale(), 7]})
+    for target in ("out {1}*", "out2", "out3"):
+        write_raw(tmp_path, target, {"stale.avro": b"earlier"})
+    pairs = {"in [1]*": "out {1}*", "absent": "out2", "broken": "out3"}
+    targets = {f"{folders}/{source}": f"{folders}/{target}" for source, target in pairs.items()}
+
+    report = conversion.convert_folders(spark, targets)
+    assert rows_of(report.select("source_dir", "file_name", "outcome")) == [
+        (f"{folders}/broken", "a.json", "held_back"),
+        (f"{folders}/broken", "b.json", "faulty"),
+        (f"{folders}/in [1]*", "_c.json", "converted"),
+        (f"{folders}/in [1]*", "a:b.json", "converted"),
+    ]
+    assert [files_in(folders / target) for target in pairs.values()] == [
+        ["_c.avro", "a:b.avro"],
+        [],
+        ["stale.avro"],
+    ]
+    assert rows_of(conversion.describe_sale_files(spark, [f"{folders}/out {{1}}*"])) == [
+        (0, "_c.avro", 0, 0),
+        (0, "a:b.avro", 2, 5),
+    ]
 
-    assert data_blocks(write("whole.avro")) == data_blocks(next(tmp_path.glob("spark/part-*")))
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert (
-            in_order(spark.read.format(AVRO_FORMAT).load(str(write("in batches.avro")))) == records
-        )
+
+@pytest.mark.parametrize("pairs", [{}, {"a": "a/b"}, {"a": "b", "a b": "b"}, {"a": ""}])
+def test_missing_and_overlapping_plain_folders_are_rejected(spark, tmp_path, pairs):
+    targets = {f"{tmp_path}/{a}": b and f"{tmp_path}/{b}" for a, b in pairs.items()}
+    with pytest.raises(ValueError):
+        conversion.convert_folders(spark, targets)
 
 
 def test_a_task_that_dies_leaves_no_half_file_and_can_be_run_again(tmp_path):
