@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.times import moment, month_of
 from tallyworks.operators.joins import union_all
+from tallyworks.plans.rentals.films import by_category
 from tallyworks.plans.rentals.payments import payment_table, with_month
-from tallyworks.plans.rentals.revenue import add_up, category_revenue, with_rank
+from tallyworks.plans.rentals.revenue import add_up, with_rank
 from tallyworks.sources.table import BatchId, Table
 from tallyworks.streaming.runner import StreamOptions, for_each_batch, without_copies
+from tallyworks.streaming.static_side import StaticSide
 
 RENTAL_EVENTS = "rental_id bigint, customer_id bigint, event string, event_time timestamp_ntz"
 OPEN_RENTALS = (
@@ -34,9 +36,12 @@ UNSETTLED = "rental_id bigint, customer_id bigint, rental_date timestamp_ntz, re
 def append_payments(payments: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Append each payment to its own month of the table at ``path``, however late it is."""
     table = payment_table(payments.sparkSession, path)
-    return for_each_batch(
-        with_month(payments), lambda arrived, batch: table.append(arrived, batch=batch), options
-    )
+
+    def append(arrived: DataFrame, batch: BatchId) -> None:
+        table.append(arrived, batch=batch)
+        table.tidy(options.retention_seconds)
+
+    return for_each_batch(with_month(payments), append, options)
 
 
 def track_category_revenue(
@@ -49,11 +54,15 @@ def track_category_revenue(
 ) -> StreamingQuery:
     """Publish a revenue leaderboard of film categories at ``path`` after each batch of payments."""
     table = Table(payments.sparkSession, path, LEADERBOARD)
+    rented = rental.join(inventory, "inventory_id").join(film, "film_id")
+    categories = StaticSide(rented.select("rental_id", "categories"), "rental_id", rental.count())
 
     def publish(arrived: DataFrame, batch: BatchId) -> None:
-        added = category_revenue(arrived, rental, inventory, film)
+        paid = by_category(arrived.join(categories.around(arrived), "rental_id"))
+        added = paid.selectExpr("category_name", "1 AS payments", "amount AS revenue")
         totals = add_up(union_all([table.read(), added]), "category_name")
         table.replace(with_rank(totals), batch=batch)
+        table.expire(options.retention_seconds)
 
     return for_each_batch(payments.select("rental_id", "amount").dropna(), publish, options)
 
@@ -72,15 +81,18 @@ def match_payments(
     window = F.make_dt_interval(F.lit(within_days))
 
     def match(arrived: DataFrame, batch: BatchId) -> None:
-        reach = arrived.agg(F.min("time") - window, F.max("time") + window).first()
-        first, last = map(moment, reach)
-        in_months = F.col("month").between(month_of(first), month_of(last))
-        earlier = arrivals.read().where(in_months & F.col("time").between(first, last))
+        reach = F.min("time") - window, F.max("time") + window
+        first, last, first_month, last_month = arrived.agg(*reach, *map(month_of, reach)).first()
+        earlier = arrivals.read(lambda month: first_month <= month <= last_month).where(
+            F.col("time").between(moment(first), moment(last))
+        )
         of_new_payments = _matched(arrived, earlier.unionByName(arrived), window)
         of_earlier_payments = _matched(earlier, arrived, window)
         # Matches go first: if the batch is replayed, ``earlier`` must not hold it yet.
         matches.append(of_new_payments.union(of_earlier_payments), batch=batch)
         arrivals.append(arrived, batch=batch)
+        for table in (matches, arrivals):
+            table.tidy(options.retention_seconds)
 
     payments = payments.where("rental_id IS NOT NULL")
     both = (
@@ -113,6 +125,8 @@ def track_open_rentals(events: DataFrame, path: str, options: StreamOptions) ->
             oldest["rental_date"].alias("oldest_rental_date"),
         )
         customers.replace(holders, batch=batch)
+        for table in (unsettled, customers):
+            table.expire(options.retention_seconds)
 
     known = events.where("customer_id IS NOT NULL AND event IN ('checkout', 'return')")
     changes = without_copies(known, ["rental_id", "event"], options).selectExpr(

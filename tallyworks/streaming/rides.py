@@ -1,23 +1,23 @@
 """Streams of rides.
 
 Every job remembers the ids it has seen, so a ride counts once however late its copies arrive.
+A batch writes only the rows that it changes.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.sums import sum_or_zero
-from tallyworks.functions.times import moment, month_of, slot_start
-from tallyworks.operators.merge import replace_keys
+from tallyworks.functions.times import day_of, slot_start
 from tallyworks.plans.rides.envelopes import with_people
 from tallyworks.plans.rides.statistics import total_distances
 from tallyworks.plans.rides.store import STATISTICS
+from tallyworks.sources.change_log import ChangeLog
 from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.table import BatchId, Table
 from tallyworks.streaming.runner import StreamOptions, for_each_batch, without_copies
+from tallyworks.streaming.static_side import StaticSide
 
 HOURS = "hour_start timestamp_ntz, ride_count bigint, total_distance double, total_price double"
 ENRICHED_RIDES = (
@@ -26,27 +26,38 @@ ENRICHED_RIDES = (
 )
 SHIFTS = (
     "driver_uuid string, shift_start timestamp_ntz, shift_end timestamp_ntz, ride_count bigint, "
-    "total_distance double, period string"
+    "total_distance double, end_day date"
 )
 
 
+def distance_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, STATISTICS, ["driver_id"])
+
+
+def hour_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, HOURS, ["hour_start"])
+
+
+def shift_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, SHIFTS, ["end_day", "driver_uuid", "shift_start"], "end_day")
+
+
 def track_distances(rides: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
-    """Keep each driver's all-time distance current in the table at ``path``."""
+    """Keep each driver's all-time distance current in the ``distance_table`` at ``path``."""
     usable = rides.dropna(subset=["driver_uuid", "distance"])
     totals = total_distances(_once(usable, options, "driver_uuid", "distance"))
-    table = Table(rides.sparkSession, path, STATISTICS)
-    return _upsert_changes(totals, table, "driver_id", options)
+    return _upsert_changes(totals, distance_table(rides.sparkSession, path), options)
 
 
 def track_hours(rides: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
-    """Keep each clock hour's rides, distance and takings current in the table at ``path``."""
+    """Keep each clock hour's rides, distance and takings in the ``hour_table`` at ``path``."""
     unique = _once(rides, options, "ride_ts", "distance", "price")
     hours = unique.groupBy(slot_start("ride_ts", 60).alias("hour_start")).agg(
         F.count("*").alias("ride_count"),
         sum_or_zero("distance").alias("total_distance"),
         sum_or_zero("price").alias("total_price"),
     )
-    return _upsert_changes(hours, Table(rides.sparkSession, path, HOURS), "hour_start", options)
+    return _upsert_changes(hours, hour_table(rides.sparkSession, path), options)
 
 
 def enrich_rides(
@@ -54,6 +65,10 @@ def enrich_rides(
 ) -> StreamingQuery:
     """Append each ride to the table at ``path``, with its people's details where they are known."""
     table = Table(rides.sparkSession, path, ENRICHED_RIDES)
+    people = [
+        StaticSide(drivers.select("driver_uuid", "surname", "car_uuid"), "driver_uuid", drivers.count()),
+        StaticSide(riders.select("user_uuid", "surname"), "user_uuid", riders.count()),
+    ]
     has_driver, has_rider = F.isnotnull("driver"), F.isnotnull("user")
     match_state = (
         F.when(has_driver & has_rider, "both")
@@ -69,45 +84,40 @@ def enrich_rides(
     }
 
     def append(arrived: DataFrame, batch: BatchId) -> None:
-        enriched = with_people(arrived, drivers, riders, "left").withColumns(details)
-        table.append(enriched, batch=batch)
+        enriched = with_people(arrived, *(side.around(arrived) for side in people), "left")
+        table.append(enriched.withColumns(details), batch=batch)
+        table.tidy(options.retention_seconds)
 
     unique = _once(rides, options, "ride_ts", "driver_uuid", "user_uuid")
     return for_each_batch(unique, append, options)
 
 
 def track_shifts(
-    rides: DataFrame,
-    path: str,
-    options: StreamOptions,
-    break_minutes: int = 30,
-    period: Callable[[str], Column] = month_of,
+    rides: DataFrame, path: str, options: StreamOptions, break_minutes: int = 30
 ) -> StreamingQuery:
-    """Keep each driver's shifts in the table at ``path``; a pause over ``break_minutes`` ends one.
+    """Keep drivers' shifts in the ``shift_table`` at ``path``; a pause over ``break_minutes`` ends one.
 
     Spark's session windows need a watermark and would drop a late ride. Here the stored shifts
-    are the state, so such a ride can still extend one or join two. A batch rewrites only the
-    periods it touches; pass ``period=day_of`` when a month is too much.
+    are the state, so such a ride can still extend one or join two. A batch reads only the days
+    since its earliest ride.
     """
-    table = Table(rides.sparkSession, path, SHIFTS, partition_by="period")
+    table = shift_table(rides.sparkSession, path)
     pause = F.make_dt_interval(mins=F.lit(break_minutes))
-    key = ["period", "driver_uuid", "shift_start"]
 
     def merge(arrived: DataFrame, batch: BatchId) -> None:
         reach = arrived.groupBy("driver_uuid").agg(
             (F.min("ride_ts") - pause).alias("earliest"), (F.max("ride_ts") + pause).alias("latest")
         )
-        # The overall bound reaches the scan, which then skips the files of older shifts.
-        (earliest,) = arrived.agg(F.min("ride_ts") - pause).first()
-        recent = table.read().where(F.col("shift_end") >= moment(earliest))
-        near = recent.join(reach, "driver_uuid").where(
-            "shift_end >= earliest AND shift_start <= latest"
-        )
-        pieces = _shift_pieces(arrived, break_minutes)
-        shifts = _joined_up(pieces.unionByName(near.select(*pieces.columns)), pause)
-        with Scratch(table.spark, "shifts") as scratch:
-            shifts = scratch.save(shifts.withColumn("period", period("shift_start").cast("string")))
-            replace_keys(table, near.select(*key).union(shifts.select(*key)), shifts, batch)
+        (first_day,) = arrived.agg(day_of(F.min("ride_ts") - pause).cast("string")).first()
+        recent = table.read(lambda day: day >= first_day, among=reach.select("driver_uuid"))
+        with Scratch(arrived.sparkSession, "shifts") as scratch:
+            near = scratch.save(
+                recent.join(reach, "driver_uuid").where("shift_end >= earliest AND shift_start <= latest")
+            )
+            pieces = _shift_pieces(arrived, break_minutes)
+            shifts = _joined_up(pieces.unionByName(near.select(*pieces.columns)), pause)
+            table.upsert(shifts.withColumn("end_day", day_of("shift_end")), near, batch)
+        table.tidy(options.retention_seconds)
 
     unique = _once(
         rides.where("driver_uuid IS NOT NULL"), options, "driver_uuid", "ride_ts", "distance"
@@ -119,11 +129,10 @@ def _once(rides: DataFrame, options: StreamOptions, *columns: str) -> DataFrame:
     return without_copies(rides.select("ride_uuid", *columns), ["ride_uuid"], options)
 
 
-def _upsert_changes(
-    totals: DataFrame, table: Table, key: str, options: StreamOptions
-) -> StreamingQuery:
+def _upsert_changes(totals: DataFrame, table: ChangeLog, options: StreamOptions) -> StreamingQuery:
     def upsert(changed: DataFrame, batch: BatchId) -> None:
-        replace_keys(table, changed.select(key), changed, batch)
+        table.upsert(changed, batch=batch)
+        table.tidy(options.retention_seconds)
 
     return for_each_batch(totals, upsert, options, output_mode="update")
 

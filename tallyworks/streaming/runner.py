@@ -1,16 +1,16 @@
 """Starting a stream that applies each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.session import session_settings
 from tallyworks.sources.location import Location
 from tallyworks.sources.scratch import Scratch
-from tallyworks.sources.table import BatchId
+from tallyworks.sources.table import RETENTION_SECONDS, BatchId
 
 # No event is too late for these jobs, so state never expires. RocksDB keeps it on disk instead
 # of the heap, and a checkpoint then uploads only the changes.
@@ -38,12 +38,15 @@ class StreamOptions:
     takes what has arrived and stops. ``state_partitions`` is fixed by the first start and
     defaults to the session's shuffle partitions. Set ``unique_source`` if no event is ever sent
     twice; a job that would remember every event to recognize its copies then does not.
+    Files that a running stream has written and merged are removed after ``retention_seconds``,
+    so that is how long a reader of its tables may take.
     """
 
     checkpoint_dir: str
     interval: str | None = "60 seconds"
     state_partitions: int | None = None
     unique_source: bool = False
+    retention_seconds: float = RETENTION_SECONDS
 
 
 def arriving_files(
@@ -59,18 +62,13 @@ def arriving_files(
 def without_copies(stream: DataFrame, keys: list[str], options: StreamOptions) -> DataFrame:
     """Keep the first event with each key, however far apart its copies arrive.
 
-    On a stream, ``dropDuplicates`` sends all copies of an event to one task. Each Arrow batch is
-    therefore thinned before the shuffle, so that a flood of one event arrives as a trickle.
+    On a stream, ``dropDuplicates`` sends all copies of an event to one task. A first pass is
+    therefore salted by the reading task, so that a flood of one event arrives as a trickle.
     """
     if options.unique_source:
         return stream
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_copy = batch.select(keys).to_pandas(integer_object_nulls=True).duplicated()
-            yield batch.filter(pa.array(~is_copy))
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"])
+    return thinned.drop("_salt").dropDuplicates(keys)
 
 
 def for_each_batch(

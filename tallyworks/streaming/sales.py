@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.functions.json_values import BEYOND_LIMITS
 from tallyworks.functions.sums import sum_or_zero
-from tallyworks.operators.merge import partition_values
+from tallyworks.operators.merge import partitions_of
 from tallyworks.plans.sales.pages import accepted, check_pages, rejected
 from tallyworks.session import run_together
 from tallyworks.sources.sales_service import OK, PAGE
 from tallyworks.sources.scratch import Scratch
-from tallyworks.sources.table import BatchId, Table
+from tallyworks.sources.table import BatchId, Partitions, Table
 from tallyworks.streaming.runner import StreamOptions, for_each_batch
 
 RESPONSE = "sale_date date, page int, response_id bigint"
@@ -26,61 +27,61 @@ PAGES = f"{RESPONSE}, records_staged bigint, records_rejected bigint, total_pric
 class StagedSales:
     """The staged content of each page's winning response.
 
-    The table ``records`` holds exactly the winners' sound sales, by ``sale_date``. The tables
-    ``pages`` and ``rejected`` are only ever appended to, and are read through their winners.
+    The tables ``records``, ``rejected`` and ``pages`` are kept by ``sale_date``. A newer response is
+    appended, and all three are read through the winners, so a corrected page rewrites nothing.
+    What it superseded is dropped when small loads are merged.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._records = Table(spark, f"{root}/records", RECORDS, partition_by="sale_date")
-        self._rejected = Table(spark, f"{root}/rejected", REJECTED)
-        self._pages = Table(spark, f"{root}/pages", PAGES)
+        self._rejected = Table(spark, f"{root}/rejected", REJECTED, partition_by="sale_date")
+        self._pages = Table(spark, f"{root}/pages", PAGES, partition_by="sale_date")
 
-    def records(self) -> DataFrame:
-        return self._records.read()
-
-    def pages(self) -> DataFrame:
+    def pages(self, days: Partitions = None) -> DataFrame:
         """Each page's winning response and its totals."""
-        return _newest(self._pages.read())
+        return _newest(self._pages.read(days))
 
-    def rejected(self) -> DataFrame:
-        """The elements of the winning responses that are not sound sales."""
-        return self._rejected.read().join(self.pages(), [*PAGE, "response_id"], "left_semi")
+    def records(self, days: Partitions = None) -> DataFrame:
+        """The sound sales of the winning responses."""
+        return self._of_winners(self._records.read(days), days)
 
-    def merge(self, checked: DataFrame, batch: BatchId) -> None:
-        """Take the responses that are newer than their page's stored one.
+    def rejected(self, days: Partitions = None) -> DataFrame:
+        """The winning responses' other elements, and the pages beyond the parser's limits."""
+        rejects = self._rejected.read(days)
+        return self._of_winners(rejects, days).unionByName(rejects.where("record_no = 0"))
 
-        New pages are appended; only a day in which a stored page is superseded is rewritten.
-        """
+    def merge(self, checked: DataFrame, batch: BatchId, retention_seconds: float) -> None:
+        """Take the responses that are newer than their page's stored one; other days are not read."""
+        days = partitions_of(checked, "sale_date")
+        is_unread = F.expr("record_no = 0 AND fault IS NOT NULL")
         with Scratch(self._spark, "winning-pages") as scratch:
-            winners, superseding = scratch.save_counting(
-                self._winners(checked), F.isnotnull("stored_id")
-            )
+            winners = scratch.save(self._winners(checked.where(~is_unread), days))
             elements = checked.join(winners, "response_id", "left_semi")
-            records, days = accepted(elements), []
-            if superseding:
-                days = partition_values(winners.where("stored_id IS NOT NULL"), "sale_date")
-                kept = (
-                    self.records()
-                    .where(F.col("sale_date").isin(days))
-                    .join(winners, PAGE, "left_anti")
-                )
-                records = kept.unionByName(records)
+            rejects = rejected(elements.unionByName(checked.where(is_unread)))
             appends = [
-                partial(self._records.append, records, replacing=days, batch=batch),
-                partial(self._rejected.append, rejected(elements), batch=batch),
+                partial(self._records.append, accepted(elements), batch=batch),
+                partial(self._rejected.append, rejects, batch=batch),
             ]
             run_together(self._spark, appends)
-            # Last, so that a batch replayed after a stop finds the same winners again.
+            # Last, so that readers see the batch only now, and a replay finds the same winners.
             self._pages.append(winners, batch=batch)
+        self._records.tidy(
+            retention_seconds, lambda rows: self._of_winners(rows, partitions_of(rows, "sale_date"))
+        )
+        self._rejected.tidy(retention_seconds)
+        self._pages.tidy(retention_seconds, _newest)
+
+    def _of_winners(self, rows: DataFrame, days: Partitions) -> DataFrame:
+        return rows.join(self.pages(days), [*PAGE, "response_id"], "left_semi")
 
-    def _winners(self, checked: DataFrame) -> DataFrame:
+    def _winners(self, checked: DataFrame, days: Partitions) -> DataFrame:
         responses = checked.groupBy(*PAGE, "response_id").agg(
             F.count("record.price").alias("records_staged"),
             F.count("fault").alias("records_rejected"),
             sum_or_zero("record.price").alias("total_price"),
         )
-        stored = self._pages.read().groupBy(*PAGE).agg(F.max("response_id").alias("stored_id"))
+        stored = self._pages.read(days).groupBy(*PAGE).agg(F.max("response_id").alias("stored_id"))
         return (
             _newest(responses)
             .join(stored, PAGE, "left")
@@ -96,8 +97,10 @@ def stage_responses(responses: DataFrame, root: str, options: StreamOptions) ->
     checked = check_pages(
         responses.where(F.col("status") == OK).select(*PAGE, "response_id", "body")
     )
-    arrays = checked.where("record_no > 0 OR fault IS NULL")
-    return for_each_batch(arrays, StagedSales(responses.sparkSession, root).merge, options)
+    usable = checked.where(f"record_no > 0 OR fault IS NULL OR fault.reason = '{BEYOND_LIMITS}'")
+    staged = StagedSales(responses.sparkSession, root)
+    merge = partial(staged.merge, retention_seconds=options.retention_seconds)
+    return for_each_batch(usable, merge, options)
 
 
 def _newest(responses: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ class Feed:
             patch.setattr(Table, "_publish", publish_and_crash)
             assert any(self._finishes() for _ in range(5))
 
-    def rows(self):
-        return rows_of(Table(self.spark, self.output).read())
+    def rows(self, table=Table):
+        return rows_of(table(self.spark, self.output).read())
 
     def _finishes(self):
         streams = [
@@ -77,11 +77,11 @@ def ride(name, driver="a", distance=1.0, time=NOON, user="u"):
 def test_distances_are_current_after_each_batch(feed):
     stream = feed(rides.track_distances, "rides")
     stream.deliver([ride("1"), ride("1"), ride("2", "b"), ride("3", None), ride("4", "c", None)])
-    assert stream.rows() == [("a", 1.0), ("b", 1.0)]
+    assert stream.rows(rides.distance_table) == [("a", 1.0), ("b", 1.0)]
     stream.deliver(
         [ride("1"), ride("5", "a", -3.0, NOON - timedelta(days=900)), ride("6", "c", 0.0)]
     )
-    assert stream.rows() == [("a", -2.0), ("b", 1.0), ("c", 0.0)]
+    assert stream.rows(rides.distance_table) == [("a", -2.0), ("b", 1.0), ("c", 0.0)]
 
 
 def test_a_late_ride_updates_its_clock_hour(feed):
@@ -89,7 +89,7 @@ def test_a_late_ride_updates_its_clock_hour(feed):
     stream = feed(rides.track_hours, "rides")
     stream.deliver([ride("1", time=skipped_by_daylight_saving, distance=None), ride("2")])
     stream.deliver([ride("2"), ride("3", time=NOON + timedelta(hours=1) - MICROSECOND)])
-    assert stream.rows() == [(NOON, 2, 2.0, 4.0), (skipped_by_daylight_saving, 1, 0.0, 2.0)]
+    assert stream.rows(rides.hour_table) == [(NOON, 2, 2.0, 4.0), (skipped_by_daylight_saving, 1, 0.0, 2.0)]
 
 
 def test_a_late_ride_joins_two_shifts_across_a_month_boundary(feed):
@@ -99,11 +99,11 @@ def test_a_late_ride_joins_two_shifts_across_a_month_boundary(feed):
     stream.deliver(
         [ride("1", time=first), ride("2", time=last), ride("3", time=apart), ride("4", None)]
     )
-    assert [row[1] for row in stream.rows()] == [first, last, apart]
+    assert [row[1] for row in stream.rows(rides.shift_table)] == [first, last, apart]
     stream.deliver([ride("2", time=last), ride("5", distance=None, time=first + half_hour)])
-    assert stream.rows() == [
-        ("a", first, last, 3, 2.0, "2024-01"),
-        ("a", apart, apart, 1, 1.0, "2024-02"),
+    assert stream.rows(rides.shift_table) == [
+        ("a", first, last, 3, 2.0, date(2024, 2, 1)),
+        ("a", apart, apart, 1, 1.0, date(2024, 2, 1)),
     ]
 
 
