@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.sums import sum_or_zero
 from tallyworks.operators.joins import union_all
 from tallyworks.session import run_together
 from tallyworks.sources.catalog import SCHEMAS
+from tallyworks.sources.literals import literal_table
 from tallyworks.sources.table import Table
 from tallyworks.sources.text_export import read_export, write_export
 
@@ -52,7 +52,25 @@ def restore_database(spark: SparkSession, export_dir: str, root: str) -> dict[st
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and characters of every column, for comparing two copies."""
-    return union_all(_profile(name, rows) for name, rows in tables.items())
+    values = union_all(_as_values(name, rows) for name, rows in tables.items())
+    column = ["table_name", "column_name"]
+    figures = values.groupBy(*column, "value").count().groupBy(*column).agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.sum(F.col("count") * F.length("value")).alias("total_chars"),
+    )
+    columns = literal_table(
+        values.sparkSession,
+        ((table, *typed) for table, rows in tables.items() for typed in rows.dtypes),
+        "table_name string, column_name string, kind string",
+    )
+    return (
+        columns.join(figures, column, "left")
+        .fillna(0)
+        .withColumn("total_chars", F.when(F.col("kind") == "string", F.col("total_chars")))
+        .drop("kind")
+    )
 
 
 def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,17 +99,12 @@ def _audit_key(foreign_key: str, child: DataFrame, parent: DataFrame) -> DataFra
     )
 
 
-def _profile(table: str, rows: DataFrame) -> DataFrame:
-    def figures(column: str, kind: str) -> Column:
-        characters = sum_or_zero(F.length(column)) if kind == "string" else F.lit(None)
-        return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-            characters.cast("bigint").alias("total_chars"),
-        )
-
-    columns = F.array(*(figures(column, kind) for column, kind in rows.dtypes))
-    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+def _as_values(table: str, rows: DataFrame) -> DataFrame:
+    """A row per field, with a text that tells its value apart from all others of its column."""
+
+    def field(column: str, kind: str) -> Column:
+        text = F.to_json(column) if kind.startswith("array") else F.col(column).cast("string")
+        return F.struct(F.lit(column).alias("column_name"), text.alias("value"))
+
+    fields = F.array(*(field(column, kind) for column, kind in rows.dtypes))
+    return rows.select(F.lit(table).alias("table_name"), F.inline(fields))

@@ -1,8 +1,9 @@
 """Tab-separated database exports, in the text format of SQL ``COPY``.
 
 A row is a line and ``\\N`` is null. Backslash, tab, line feed and carriage return are escaped
-with a backslash, and a list is written as ``{plain,"quoted text",NULL}``. Spark's CSV reader
-knows none of this, so lines are split and decoded with column expressions.
+with a backslash, any byte may be given in octal or hexadecimal, and a list is written as
+``{plain,"quoted text",NULL}``. Spark's CSV reader knows none of this, so lines are split and
+decoded with column expressions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,10 @@ BACKSLASH = "\\"
 # The format's escapes for control characters, besides the doubled backslash.
 ESCAPES = {r"\t": "\t", r"\n": "\n", r"\r": "\r", r"\b": "\b", r"\f": "\f", r"\v": "\v"}
 WRITTEN_ESCAPES = (r"\t", r"\n", r"\r")
+ESCAPE_OR_RUN = r"(?s)\\[0-7]{1,3}|\\x[0-9A-Fa-f]{1,2}|\\.?|[^\\]+"
+
+DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME = rf"{DAY}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}}0*)?"
 
 LIST_ITEM = r'(?s:"(?:[^"\\]++|\\.)*+"|[^,"{}\\]++)'
 LIST = rf"\A\{{(?:{LIST_ITEM}(?:,{LIST_ITEM})*+)?\}}\z"
@@ -31,7 +36,8 @@ def write_export(rows: DataFrame, folder: str) -> None:
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read export files as typed rows. A line that does not fit ``schema`` fails the job."""
     columns = T.StructType.fromDDL(schema)
-    lines = spark.read.text(path).select(F.split("value", "\t").alias("fields"))
+    line = F.coalesce(F.try_validate_utf8("value"), F.raise_error("a line is not valid UTF-8"))
+    lines = spark.read.text(path).select(F.split(line, "\t").alias("fields"))
     complete = F.size("fields") == len(columns)
     complaint = F.format_string(
         f"expected {len(columns)} fields in a line, found %d", F.size("fields")
@@ -74,7 +80,31 @@ def _decode_list(text: Column, data_type: T.ArrayType) -> Column:
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
-    return F.coalesce(text.try_cast(data_type), _misfit(text, data_type))
+    """A cast would round, trim and complete values, so only a type's exact form gets that far."""
+    form = _exact_form(data_type)
+    exact = F.when(text.rlike(rf"\A(?:{form})\z"), text) if form else text
+    return F.coalesce(exact.try_cast(data_type), _misfit(text, data_type))
+
+
+def _exact_form(data_type: T.DataType) -> str | None:
+    match data_type:
+        case T.StringType():
+            return None
+        case T.IntegralType():
+            return r"[+-]?[0-9]+"
+        case T.DecimalType(scale=scale):
+            return rf"[+-]?[0-9]*(\.[0-9]{{0,{scale}}}0*)?"
+        case T.DoubleType() | T.FloatType():
+            return r"[+-]?([0-9]*\.?[0-9]+([eE][+-]?[0-9]+)?|Infinity)|NaN"
+        case T.BooleanType():
+            return "t|f|true|false"
+        case T.DateType():
+            return DAY
+        case T.TimestampNTZType():
+            return TIME
+        case T.TimestampType():
+            return rf"{TIME}(Z|[+-][0-9]{{2}}(:[0-9]{{2}})?)?"
+    raise ValueError(f"an export cannot hold values of type {data_type.simpleString()}")
 
 
 def _misfit(text: Column, data_type: T.DataType) -> Column:
@@ -94,12 +124,20 @@ def _escape(text: Column) -> Column:
 
 
 def _unescape(text: Column) -> Column:
-    """Doubled backslashes are cut out first, so that a letter after one stays a letter."""
-
-    def unescape_piece(piece: Column) -> Column:
-        for escape, character in ESCAPES.items():
-            piece = F.replace(piece, F.lit(escape), F.lit(character))
-        return piece
+    """Escapes may spell single bytes of a character, so the text is put together as bytes."""
+    controls = F.create_map(*(F.lit(part) for escape in ESCAPES.items() for part in escape))
+
+    def in_hex(piece: Column) -> Column:
+        code = F.substr(piece, F.lit(2))
+        return (
+            F.when(~piece.startswith(BACKSLASH), F.hex(piece))
+            .when(code.rlike(r"\A[0-3]?[0-7]{1,2}\z"), F.lpad(F.conv(code, 8, 16), 2, "0"))
+            .when(code.rlike("^x."), F.lpad(F.substr(code, F.lit(2)), 2, "0"))
+            .when(F.length(code) == 1, F.hex(F.coalesce(F.try_element_at(controls, piece), code)))
+            .otherwise(_misfit(text, T.StringType()))
+        )
 
-    decoded = F.array_join(F.transform(F.split(text, r"\\\\"), unescape_piece), BACKSLASH)
-    return F.when(text.contains(BACKSLASH), decoded).otherwise(text)
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(ESCAPE_OR_RUN), 0), in_hex)
+    decoded = F.try_validate_utf8(F.unhex(F.array_join(pieces, "")).cast("string"))
+    exact = F.coalesce(decoded, _misfit(text, T.StringType()))
+    return F.when(text.contains(BACKSLASH), exact).otherwise(text)

@@ -56,16 +56,35 @@ def test_the_text_format(spark, frame, tmp_path):
         (2, "a,b"),
         (3, "1e10"),
         (4, "2022-02-30 00:00:00"),
+        (0, " 1"),
+        (1, "caf\xe9"),
+        (1, r"\351"),
+        (1, r"\777"),
+        (1, "end\\"),
+        (3, "1.005"),
+        (3, "0.004"),
+        (3, "."),
+        (4, "2022"),
+        (4, "2022-01-01 00:00:00-05"),
+        (4, "2022-01-01 00:00:00.1234567"),
     ],
 )
 def test_a_value_that_does_not_fit_fails_the_read(spark, tmp_path, place, text):
     fields = ["1", "text", "{}", "1.00", "2022-01-01 00:00:00"]
     fields[place] = text
-    (tmp_path / "dump.txt").write_text("\t".join(fields))
+    (tmp_path / "dump.txt").write_text("\t".join(fields), "latin-1")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         read_export(spark, str(tmp_path), ROW).collect()
 
 
+def test_byte_escapes_and_padded_numbers_are_read_exactly(spark, tmp_path):
+    fields = ["+1", r"\101\x41\303\251\\101\q\b\0é", "{}", "1.500", "2022-01-01T00:00:00.1234560"]
+    (tmp_path / "dump.txt").write_text("\t".join(fields))
+    assert in_order(read_export(spark, str(tmp_path), ROW)) == [
+        (1, "AAé\\101q\b\0é", [], Decimal("1.50"), datetime(2022, 1, 1, microsecond=123456))
+    ]
+
+
 @pytest.fixture(scope="module")
 def url(spark):
     """An in-memory database inside the session's JVM, with very unevenly spread ids."""
