@@ -107,10 +107,16 @@ def _next_level(memberships: DataFrame, frontier: DataFrame, previous: DataFrame
 def page_rank(memberships: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """``(node, neighbours, score)`` for each linked node. Scores start at 1; links are unweighted.
 
-    Nodes and hubs must be of the same type.
+    Nodes and hubs must be of the same type. Nodes with the same hubs always have the same score,
+    so one of them stands in for all, sending as many ``times`` as there are.
     """
     spark = memberships.sparkSession
-    routes = materialize(_neighbour_routes(_without_twin_hubs(memberships)), "routes")
+    memberships = _without_twin_hubs(memberships)
+    twins = identical_sets(memberships.selectExpr("node AS set_id", "hub AS element"))
+    twins = materialize(twins.selectExpr("set_id AS twin", "original AS node"), "twin-nodes")
+    classes = twins.groupBy("node").agg(F.count("*").alias("twins"))
+    stand_ins = materialize(lookup(memberships, classes, "node"), "stand-ins")
+    routes = materialize(_neighbour_routes(stand_ins), "routes")
     receivers = routes.where("NOT private OR route = node").drop("times")
 
     def deliver(sent: DataFrame) -> DataFrame:
@@ -130,7 +136,8 @@ def page_rank(memberships: DataFrame, iterations: int = 10, damping: float = 0.8
         if step % RANK_STEPS_PER_SAVE == 0:
             scores = scratch.save(scores)
             scratch.release_earlier()
-    return degrees.join(scores, "node")
+    ranked = lookup(twins, degrees.join(scores, "node"), "node")
+    return ranked.selectExpr("twin AS node", "neighbours", "score")
 
 
 def _without_twin_hubs(memberships: DataFrame) -> DataFrame:
@@ -143,18 +150,22 @@ def _without_twin_hubs(memberships: DataFrame) -> DataFrame:
 def _neighbour_routes(memberships: DataFrame) -> DataFrame:
     """How many ``times`` a node sends its value along each route to reach every neighbour once.
 
-    A hub is a route to all its nodes. Adding up a node's hubs counts the node itself once per
-    hub, and a neighbour once per shared hub. A private route into each node takes that surplus
-    off again, so the only pairs ever listed are those that share several hubs.
+    A hub is a route to all its nodes. Adding up a node's hubs counts the node and its ``twins``
+    once per hub, and a neighbour once per shared hub. A private route into each node takes that
+    surplus off again, so the only pairs ever listed are those of stand-ins that share several hubs.
     """
     repeated = overlapping_sets(memberships.selectExpr("node AS set_id", "hub AS element"))
-    both_ways = "stack(2, set_a, set_b, set_b, set_a) AS (node, route)"
-    hub_counts = memberships.groupBy("node").count()
+    both_ways = repeated.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (node, route)", "shared")
+    nodes = memberships.groupBy("node", "twins").agg(F.count("*").alias("hubs"))
     return union_all(
         [
-            memberships.selectExpr("node", "hub AS route", "false AS private", "1 AS times"),
-            repeated.selectExpr(both_ways, "true AS private", "1 - shared AS times"),
-            hub_counts.selectExpr("node", "node AS route", "true AS private", "-count AS times"),
+            memberships.selectExpr("node", "hub AS route", "false AS private", "twins AS times"),
+            lookup(both_ways, nodes, "node").selectExpr(
+                "node", "route", "true AS private", "(1 - shared) * twins AS times"
+            ),
+            nodes.selectExpr(
+                "node", "node AS route", "true AS private", "(1 - hubs) * twins - 1 AS times"
+            ),
         ]
     )
 
@@ -162,22 +173,43 @@ def _neighbour_routes(memberships: DataFrame) -> DataFrame:
 def reachable(edges: DataFrame) -> DataFrame:
     """``(source, target, depth)`` for all paths along directed ``(source, target)`` edges.
 
-    ``depth`` is the length of the shortest path, and no node is listed as reaching itself. Each
-    pass extends only the paths that the pass before it found.
+    ``depth`` is the length of the shortest path, and no node is listed as reaching itself. Nodes
+    may be of any type; the search runs on integers that stand for them.
     """
-    scratch = Scratch(edges.sparkSession, "reachable")
-    frontier, found = scratch.save_counting(
-        edges.where("source != target").distinct().withColumn("depth", F.lit(1))
-    )
-    steps = frontier.selectExpr("source AS target", "target AS next")
-    while found:
-        longer = frontier.join(steps, "target").selectExpr(
-            "source", "next AS target", "depth + 1 AS depth"
-        )
-        unseen = (
-            longer.where("source != target")
-            .distinct()
-            .join(scratch.read_all(), ["source", "target"], "left_anti")
-        )
-        frontier, found = scratch.save_counting(unseen)
-    return scratch.read_all()
+    edges = materialize(edges.where("source != target").distinct(), "edges")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    ids = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "node-ids")
+    paths = _shortest_paths(_renamed(edges, ids.select("node", "id")))
+    return _renamed(paths, ids.select("id", "node"))
+
+
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace both ends by the second column of ``names``, which lists them in its first."""
+    for end in ("source", "target"):
+        named = edges.join(names.toDF(end, "new_name"), end).withColumn(end, F.col("new_name"))
+        edges = named.select(edges.columns)
+    return edges
+
+
+def _shortest_paths(edges: DataFrame) -> DataFrame:
+    """Each pass extends only the paths that the pass before it found.
+
+    Only the paths of sources that are still on that frontier are carried along to recognize
+    targets seen before, so a finished source is never read again.
+    """
+    levels = Scratch(edges.sparkSession, "reachable")
+    frontier, found = levels.save_counting(edges.withColumn("depth", F.lit(1)))
+    steps, known = frontier.selectExpr("source AS target", "target AS next"), frontier
+    with Scratch(edges.sparkSession, "open-paths") as open_paths:
+        while found:
+            longer = frontier.join(steps, "target").selectExpr(
+                "source", "next AS target", "depth + 1 AS depth"
+            )
+            unseen = longer.where("source != target").distinct().join(
+                known, ["source", "target"], "left_anti"
+            )
+            frontier, found = levels.save_counting(unseen)
+            still_open = lookup(known, frontier.select("source").distinct(), "source", "left_semi")
+            known = open_paths.save(still_open.unionByName(frontier))
+            open_paths.release_earlier()
+    return levels.read_all()

@@ -124,6 +124,19 @@ def test_an_element_that_every_set_holds_is_never_expanded_into_pairs(spark):
     assert ranks.agg(F.min("neighbours"), F.max("score")).first() == (99_999, pytest.approx(1))
 
 
+def test_two_huge_casts_that_differ_by_one_actor_are_ranked_without_pairs(spark):
+    size = 100_000
+    casts = spark.range(size).selectExpr("stack(2, id, -1L, id + 1, -2L) AS (node, hub)")
+    inner = outer = 1.0
+    for _ in range(2):
+        inner, outer = (
+            0.15 + 0.85 * ((size - 2) * inner / size + 2 * outer / (size - 1)),
+            0.15 + 0.85 * (size - 1) * inner / size,
+        )
+    ranks = graph.page_rank(casts, iterations=2).groupBy("neighbours", "score").count()
+    assert_same_rows(rows_of(ranks), [(size - 1, outer, 2), (size, inner, size - 1)])
+
+
 def test_a_common_core_that_is_too_small_proposes_no_similar_sets(spark):
     elements = "explode(array(-1, -2, id)) AS element"
     memberships = spark.range(100_000).selectExpr("id AS set_id", elements)

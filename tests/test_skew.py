@@ -8,7 +8,7 @@ from tallyworks.plans.rentals import circulation, revenue
 from tallyworks.plans.rides import audits, envelopes
 from tallyworks.session import session_settings
 from tallyworks.sources.catalog import read_table, read_tables
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,6 +36,14 @@ def test_lookup_splits_a_key_that_a_plain_join_with_an_aggregate_does_not(spark)
     assert splits_a_key(routed) and not splits_a_key(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("kinds", [("int", "bigint"), ("bigint", "int"), ("decimal(9,0)", "bigint")])
+def test_lookup_equals_a_plain_join_when_the_key_types_differ(spark, how, kinds):
+    rows = spark.range(9).selectExpr(f"cast(nullif(id, 0) AS {kinds[0]}) AS key")
+    details = spark.range(0, 20, 2).selectExpr(f"cast(id AS {kinds[1]}) AS key", "id AS detail")
+    assert rows_of(lookup(rows, details, "key", how)) == rows_of(rows.join(details, "key", how)) != []
+
+
 @pytest.mark.parametrize(
     ("job", "people"),
     [(audits.outside_validity, 1), (audits.broken_rules, 2), (envelopes.to_envelopes, 2)],
