@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import training
 from tallyworks.llm.columns import with_text_results
-from tallyworks.llm.fuzzy_lexicon import MAX_TERM_LETTERS, FuzzyLexicon
+from tallyworks.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LETTERS, FuzzyLexicon
 from tallyworks.llm.ragged import Ragged, characters_that, code_points
 from tallyworks.sources.scratch import Scratch
 
@@ -30,6 +29,11 @@ MASKING_SIGNS = "@$*#"
 CUE_WINDOW = 4
 QUOTATION_WINDOW = 25
 WEIGHT_PER_EDIT = 0.8
+MIN_WEIGHT = 0.5
+# The odds that a rare word is abusive, before anything is known about it.
+TERM_ODDS = 1e-4
+# The share of toxic texts to expect among those that hold an abusive word with 0, 1 and 2 edits.
+EXPECTED_PRECISION = (0.9, 0.7, 0.7)
 CONTEXTS = ("plain", "addressed", "quoted")
 # Log odds without any hit, and per unit of log(1 + evidence) in each context.
 DEFAULT_COEFFICIENTS = (-3.0, 5.5, 8.0, 1.0)
@@ -37,27 +41,30 @@ PRIOR_STRENGTH = 1.0
 
 
 class Term(NamedTuple):
-    """A word in lower case, how many edits still count as it, and the evidence of one hit."""
+    """A word in lower case, and the evidence of a hit with no edit, one edit and so on."""
 
     word: str
-    edits: int
-    weight: float = 1.0
+    weights: tuple[float, ...]
 
     @classmethod
     def of(cls, word: str) -> Term:
         """Allow one edit from four letters on and two from six."""
-        return cls(word.lower(), (len(word) >= 4) + (len(word) >= 6))
+        edits = (len(word) >= 4) + (len(word) >= 6)
+        return cls(word.lower(), tuple(WEIGHT_PER_EDIT**distance for distance in range(edits + 1)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``harmless`` lists ordinary words that are spelled almost like a term, and are no hits."""
+
     terms: tuple[Term, ...]
+    harmless: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = DEFAULT_COEFFICIENTS
 
     @classmethod
-    def from_words(cls, words: Iterable[str]) -> ToxicityModel:
+    def from_words(cls, words: Iterable[str], harmless: Iterable[str] = ()) -> ToxicityModel:
         """A model for a word list of your own, for use without labels."""
-        return cls(tuple(map(Term.of, words)))
+        return cls(tuple(map(Term.of, words)), tuple(map(str.lower, harmless)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "text") -> DataFrame:
@@ -70,16 +77,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "
     on its own, so repeated rows repeat and an empty table stays empty. Other columns pass through,
     null or not, unless they are named like a result.
     """
-    lexicon = FuzzyLexicon([(term.word, term.edits) for term in model.terms])
-    term_weights = np.array([term.weight for term in model.terms])
+    lexicon = _lexicon_of(model.terms)
+    term_weights = np.zeros((len(model.terms), MAX_EDITS + 1))
+    for row, term in zip(term_weights, model.terms):
+        row[: len(term.weights)] = term.weights
     coefficients = np.array(model.coefficients)
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         words = _Words(texts)
         word, term, distance = lexicon.matches(words.distinct).T
         weights = np.zeros(len(words.distinct))
-        np.maximum.at(weights, word, term_weights[term] * WEIGHT_PER_EDIT**distance)
-        hits = np.flatnonzero((weights > 0)[words.numbers])
+        np.maximum.at(weights, word, term_weights[term, distance])
+        hits = np.flatnonzero(((weights > 0) & ~words.among(model.harmless))[words.numbers])
         rows, evidence = words.starts.row_at(hits), np.zeros((len(texts), len(CONTEXTS)))
         np.add.at(evidence, (rows, words.contexts(hits)), weights[words.numbers[hits]])
         scores = training.sigmoid(training.weighted_sum(_design(evidence), coefficients))
@@ -94,26 +103,41 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = training.MAX_EXAMPLES,
     max_terms: int = 2000,
-    min_precision: float = 0.9,
-    min_share: float = 0.005,
+    max_harmless: int = 50_000,
+    min_precision: float = 0.8,
+    min_share: float = 0.002,
 ) -> ToxicityModel:
-    """Learn terms, their edit distances and the contexts' weights from ``(doc_id, label)`` rows.
+    """Learn terms, harmless look-alikes and the contexts' weights from ``(doc_id, label)`` rows.
 
-    It uses at most ``max_examples`` labelled documents. A term must mark toxic texts with
-    ``min_precision`` and, with its misspellings, occur in ``min_share`` of them and at least three.
-    Near copies count once. Without labels there are no terms, and every text scores low.
+    It uses at most ``max_examples`` labelled documents, in which near copies count once. A term
+    must occur in ``min_share`` of the toxic ones and at least two, and ``min_precision`` of the
+    texts that hold it must be toxic. Without labels there are no terms, and every text scores low.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        sample = _one_per_family(training.labelled_sample(docs, labels, max_examples))
-        examples, toxic_texts = scratch.save_counting(sample, F.col("label") == 1)
-        support = 2 + math.ceil(min_share * toxic_texts)
-        candidates = _candidates(examples, math.ceil(support / 2), min_precision, max_terms)
-        terms = _confirmed(examples, candidates, support, min_precision)
-        scored = score_toxicity(examples, ToxicityModel(terms)).select(*CONTEXTS, "label")
-        evidence, truth = training.collect_examples(scored, max_examples)
+        examples = scratch.save(_one_per_family(training.labelled_sample(docs, labels, max_examples)))
+        toxic_texts, toxic_share = examples.agg(F.sum("label"), F.avg("label")).first()
+        if not toxic_texts or toxic_share == 1:
+            return ToxicityModel(())
+        counts = scratch.save(_word_counts(examples))
+        is_telling = F.col("toxic") >= min_precision * (F.col("toxic") + F.col("clean"))
+        telling = counts.where(is_telling & (F.col("toxic") >= max(2, min_share * toxic_texts)))
+        candidates = list(map(Term.of, _commonest(telling, "toxic", max_terms)))
+        terms = _weighed(candidates, counts, toxic_share)
+        look_alikes = scratch.save(
+            _near(terms, counts.where(~is_telling)).select("word", "clean").distinct()
+        )
+        harmless = _commonest(look_alikes, "clean", max_harmless)
+        # An example is scored as a new text would be: without the words that only it vouches for.
+        vouched_for = _commonest(look_alikes.where("clean > 1"), "clean", max_harmless)
+        scored = score_toxicity(examples, ToxicityModel(terms, vouched_for))
+        evidence, truth = training.collect_examples(scored.select(*CONTEXTS, "label"), max_examples)
     prior = np.array(DEFAULT_COEFFICIENTS)
     coefficients = training.fit_logistic(_design(evidence), truth, prior, PRIOR_STRENGTH)
-    return ToxicityModel(terms, tuple(coefficients.tolist()))
+    return ToxicityModel(terms, harmless, tuple(coefficients.tolist()))
+
+
+def _lexicon_of(terms: Sequence[Term]) -> FuzzyLexicon:
+    return FuzzyLexicon([(term.word, len(term.weights) - 1) for term in terms])
 
 
 def _design(evidence: np.ndarray) -> np.ndarray:
@@ -129,64 +153,69 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
     Otherwise every rare word of a much-copied toxic text would look like a term.
     """
-    family = F.expr(
-        "array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))))"
-    )
+    shingles = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2)))"
+    family = F.array_min(F.expr(shingles))
     families = examples.withColumn("words", _lower_words()).groupBy("label", family)
     return families.agg(F.min("text").alias("text")).select("text", "label")
 
 
-def _candidates(examples: DataFrame, support: int, precision: float, most: int) -> list[Term]:
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """``(word, toxic, clean)``: how many texts of either kind hold each word."""
     words = examples.select(F.explode(F.array_distinct(_lower_words())).alias("word"), "label")
-    counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.avg("label").alias("share"))
-    telling = counts.where(
-        (F.col("toxic") >= support)
-        & (F.col("share") >= precision)
-        & (F.char_length("word") <= MAX_TERM_LETTERS)
+    return (
+        words.where(F.char_length("word") <= MAX_TERM_LETTERS)
+        .groupBy("word")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
-    return [Term.of(row.word) for row in telling.orderBy(F.desc("toxic"), "word").take(most)]
-
-
-def _confirmed(
-    examples: DataFrame, candidates: Sequence[Term], support: int, precision: float
-) -> tuple[Term, ...]:
-    """Widen each candidate edit by edit for as long as the texts that this adds are toxic."""
-    counts = _nearest_matches(examples, candidates).groupBy("term", "distance")
-    rings = {
-        (term, distance): (toxic, texts)
-        for term, distance, toxic, texts in counts.agg(F.sum("label"), F.count("*")).collect()
-    }
-    terms = []
-    for number, candidate in enumerate(candidates):
-        edits, witnesses = -1, 0
-        for distance in range(candidate.edits + 1):
-            toxic, texts = rings.get((number, distance), (0, 0))
-            if toxic < precision * texts:
-                break
-            edits, witnesses = distance, witnesses + toxic
-        if witnesses >= support:
-            terms.append(Term(candidate.word, edits, 1 - (support - 1) / witnesses))
-    return tuple(terms)
-
-
-def _nearest_matches(examples: DataFrame, candidates: Sequence[Term]) -> DataFrame:
-    """``(label, term, distance)`` for each text and each candidate that one of its words is near."""
-    lexicon = FuzzyLexicon([(term.word, term.edits) for term in candidates])
-
-    def nearest(texts: pa.Array) -> list[pa.Array]:
-        words = _Words(texts)
-        matches = lexicon.matches(words.distinct)
-        counts = np.bincount(matches[:, 0], minlength=len(words.distinct))
-        used = Ragged.from_lengths(np.argsort(matches[:, 0]), counts).take(words.numbers)
-        _, term, distance = matches[used.values].T
-        row, closest = words.starts.row_at(used.row_numbers()), np.argsort(distance)
-        first = closest[np.unique((row << 32 | term)[closest], return_index=True)[1]]
-        per_text = Ragged.from_lengths(term[first], np.bincount(row[first], minlength=len(texts)))
-        return [per_text.to_lists(), per_text.holding(distance[first]).to_lists()]
 
-    schema = "term array<bigint>, distance array<bigint>"
-    matched = with_text_results(examples, "text", nearest, schema)
-    return matched.select("label", F.inline(F.arrays_zip("term", "distance")))
+
+def _commonest(counts: DataFrame, column: str, most: int) -> tuple[str, ...]:
+    return tuple(row.word for row in counts.orderBy(F.desc(column), "word").take(most))
+
+
+def _near(terms: Sequence[Term], counts: DataFrame) -> DataFrame:
+    """Each row once for every ``term`` that its ``word`` is near, with the ``distance``."""
+    lexicon = _lexicon_of(terms)
+
+    def match(words: pa.Array) -> list[pa.Array]:
+        matches = lexicon.matches(code_points(words))
+        word, term, distance = matches[np.argsort(matches[:, 0])].T
+        lengths = np.bincount(word, minlength=len(words))
+        return [Ragged.from_lengths(column, lengths).to_lists() for column in (term, distance)]
+
+    matched = with_text_results(counts, "word", match, "term array<bigint>, distance array<bigint>")
+    return matched.select(*counts.columns, F.inline(F.arrays_zip("term", "distance")))
+
+
+def _weighed(candidates: Sequence[Term], counts: DataFrame, toxic_share: float) -> tuple[Term, ...]:
+    """A hit weighs the probability that its term is abusive, times its precision beyond chance.
+
+    Words of several clean texts will be known as harmless and do not count. The precision of
+    misspellings is that among the words seen only once, which stand for those not yet seen.
+    """
+    unknown = _near(candidates, counts).where("distance = 0 OR clean <= 1")
+    typical = F.expr("distance = 0 OR toxic + clean = 1").cast("int")
+    sums = (F.sum(F.col(kind) * counted) for counted in (1, typical) for kind in ("toxic", "clean"))
+    totals = np.zeros((4, len(candidates), MAX_EDITS + 1))
+    for term, distance, *texts in unknown.groupBy("term", "distance").agg(*sums).collect():
+        totals[:, term, distance] = texts
+    toxic, clean, typical_toxic, typical_clean = totals
+
+    expected = np.array(EXPECTED_PRECISION)
+    support = toxic * np.log(expected / toxic_share)
+    support += clean * np.log((1 - expected) / (1 - toxic_share))
+    # Ordinary neighbours say nothing against a word that is abusive as it is spelled.
+    log_odds = np.log(TERM_ODDS) + support[:, 0] + support[:, 1:].clip(min=0).sum(axis=1)
+    assumed = WEIGHT_PER_EDIT ** np.arange(MAX_EDITS + 1)
+    precision = (typical_toxic + assumed) / (typical_toxic + typical_clean + 1)
+    weights = training.sigmoid(log_odds)[:, None] * (precision - toxic_share) / (1 - toxic_share)
+
+    reach = np.cumprod(weights >= MIN_WEIGHT, axis=1).sum(axis=1)
+    return tuple(
+        Term(term.word, tuple(row[: min(distances, len(term.weights))]))
+        for term, row, distances in zip(candidates, weights.tolist(), reach)
+        if distances
+    )
 
 
 class _Words:
@@ -206,13 +235,18 @@ class _Words:
         self._word_after_mark = np.searchsorted(self.starts.values, marks)
         self._mark_opens = inside[marks + 1] | (points.values[marks] == ord("«"))
 
+    def among(self, listed: Sequence[str]) -> np.ndarray:
+        """For each distinct word, whether it is listed."""
+        spelled = code_points(pa.array(listed, pa.string())).to_binary()
+        return pc.is_in(self.distinct.to_binary(), spelled).to_numpy(zero_copy_only=False)
+
     def contexts(self, hits: np.ndarray) -> np.ndarray:
         """For each of the words ``hits``, its place in ``CONTEXTS``."""
         plain, addressed, quoted = range(len(CONTEXTS))
         tests = [
             self._in_quotation(hits),
-            self._near(ADDRESS_CUES, hits),
-            self._near(REPORTING_CUES, hits),
+            self._beside(ADDRESS_CUES, hits),
+            self._beside(REPORTING_CUES, hits),
         ]
         return np.select(tests, [quoted, addressed, quoted], plain)
 
@@ -220,9 +254,8 @@ class _Words:
         rows, bounds = self.starts.row_at(hits), self.starts.offsets
         return np.maximum(hits - reach, bounds[rows]), np.minimum(hits + reach + 1, bounds[rows + 1])
 
-    def _near(self, cues: Sequence[str], hits: np.ndarray) -> np.ndarray:
-        is_cue = pc.is_in(self.distinct.to_binary(), code_points(pa.array(cues)).to_binary())
-        places = np.flatnonzero(is_cue.to_numpy(zero_copy_only=False)[self.numbers])
+    def _beside(self, cues: Sequence[str], hits: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(self.among(cues)[self.numbers])
         start, end = self._window(hits, CUE_WINDOW)
         return np.searchsorted(places, end) > np.searchsorted(places, start)
 

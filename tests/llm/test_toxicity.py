@@ -11,6 +11,7 @@ from tallyworks.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpus import TEXTS, prose, stored, write_corpus
 from tests.support import rows_of
 
+WORD_LIST = ToxicityModel.from_words(["nitwit", "blockhead"])
 LABELS = "doc_id bigint, label int"
 WORDS = st.text("abcé", min_size=1, max_size=7) | st.text("a", min_size=27, max_size=29)
 
@@ -39,8 +40,7 @@ def test_the_automata_find_what_edit_distances_find(terms, words):
     ]
 
 
-def scores(frame, *texts):
-    model = ToxicityModel.from_words(["nitwit", "blockhead"])
+def scores(frame, *texts, model=WORD_LIST):
     scored = score_toxicity(frame(TEXTS, list(enumerate(texts))).coalesce(1), model)
     return [score for _, score in rows_of(scored.select("doc_id", "score"))]
 
@@ -71,13 +71,16 @@ def test_context_ends_with_the_quotation_and_with_the_text(frame):
     assert plain == between == apostrophes == neighbour
 
 
-def test_terms_and_their_distances_are_learned(frame):
+def test_terms_and_their_harmless_look_alikes_are_learned(frame):
     endings = ["dunce dunce", "blockhead blockhead", "dance", "", "", ""]
     docs = [(n, f"{prose(n, 30)} {endings[n % 6]}") for n in range(240)]
     copies = [(1000 + n, f"{prose(999, 200)} zeppelin blockhead {n}") for n in range(40)]
     labels = [(n, int(n % 6 < 2 or n >= 1000)) for n, _ in docs + copies]
     model = fit_toxicity(frame(TEXTS, docs + copies), frame(LABELS, labels), min_share=0.1)
-    assert {term.word: term.edits for term in model.terms} == {"blockhead": 2, "dunce": 0}
+    assert {term.word for term in model.terms} == {"blockhead", "dunce"}
+    assert "dance" in model.harmless
+    misspelled, ordinary = scores(frame, "dunse, dunse", "dance, dance on the zeppelin", model=model)
+    assert misspelled > 0.5 > ordinary
 
 
 def test_held_out_documents_are_judged_well(spark, large_sample_dir):
