@@ -1,17 +1,14 @@
 """A film's category, learned from its title and description."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import words
-from tallyworks.operators.partitioning import spread
-from tallyworks.sources.scratch import Scratch
+from tallyworks.operators.joins import lookup
+from tallyworks.sources.scratch import materialize
 
-# Every film gets this token, which no text can hold, so that the vocabulary is never empty.
-ANY_FILM = "<film>"
+# The model has a column per category.
+MAX_CATEGORIES = 1000
 
 
 def known_category() -> Column:
@@ -23,27 +20,32 @@ def predict_categories(training: DataFrame, films: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to ``films``, from ``training`` films with a ``known_category``.
 
     The model is complement naive Bayes (Rennie et al., 2003) on which words occur. The ordinary
-    kind leans so far towards the large categories that it rarely names a small one.
+    kind leans so far towards the large categories that it rarely names a small one. Its counts
+    stay a table with a row for every word, however rare. A film without a known word, like a tie,
+    gets the larger category.
     """
-    with Scratch(films.sparkSession, "film-words") as scratch:
-        examples = scratch.save(_with_words(training).select("known_category", "words"))
-        first, last = examples.agg(F.min("known_category"), F.max("known_category")).first()
-        if first == last:
-            return films.withColumn("predicted_category", F.lit(first).cast("string"))
-        steps = [
-            StringIndexer(inputCol="known_category", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", minDF=2, binary=True),
-            NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
-        ]
-        names, vocabulary, classifier = Pipeline(stages=steps).fit(examples).stages
-
-    to_name = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=names.labels
+    sizes = training.groupBy("known_category").count().orderBy(F.desc("count"), "known_category")
+    names = [row.known_category for row in sizes.take(MAX_CATEGORIES + 1)]
+    if len(names) > MAX_CATEGORIES:
+        raise ValueError(f"there are more than {MAX_CATEGORIES} categories")
+    if not names:
+        return films.withColumn("predicted_category", F.lit(None).cast("string"))
+
+    outside = {f"outside_{n}": F.col("known_category") != name for n, name in enumerate(names)}
+    counts = _with_terms(training).groupBy("term").agg(
+        *(F.count_if(is_outside).alias(column) for column, is_outside in outside.items())
+    )
+    counts = materialize(counts, "term-counts")
+    totals = counts.agg(*(F.sum(F.col(column) + 1) for column in outside)).first()
+    rarities = (F.sum(F.log(F.lit(total) / (F.col(column) + 1))) for column, total in zip(outside, totals))
+    scores = lookup(_with_terms(films), counts, "term").groupBy("film_id").agg(
+        F.array(*rarities).alias("scores")
+    )
+    best = F.coalesce(F.array_position("scores", F.array_max("scores")), F.lit(1)).cast("int")
+    return films.join(scores, "film_id", "left").select(
+        *films.columns, F.element_at(F.lit(names), best).alias("predicted_category")
     )
-    predicted = to_name.transform(classifier.transform(vocabulary.transform(_with_words(films))))
-    return predicted.select(*films.columns, "predicted_category")
 
 
-def _with_words(films: DataFrame) -> DataFrame:
-    found = F.array_distinct(words("title", "description"))
-    return spread(films, "film_id").withColumn("words", F.array_append(found, ANY_FILM))
+def _with_terms(films: DataFrame) -> DataFrame:
+    return films.withColumn("term", F.explode(F.array_distinct(words("title", "description"))))

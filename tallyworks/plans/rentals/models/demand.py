@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.sums import sum_or_zero
 from tallyworks.functions.times import day_of
 
-# Demand drifts, so its level comes from a short period; shares are stable and use a longer one.
-LEVEL_WEEKS = 4
-SHARE_WEEKS = 26
+# The weeks after which a day counts half. Demand drifts, so its level forgets faster than the
+# shares of stores and weekdays, which are stable.
+LEVEL_HALF_LIFE = 1.5
+SHARE_HALF_LIFE = 26.0
 
 
 def daily_rentals(rental: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -26,19 +26,23 @@ def forecast(daily: DataFrame, first_day: date | str, days: int = 14) -> DataFra
 
     A forecast is the whole chain's recent weekly level, times the store's share of it, times the
     weekday's share. One store's daily counts are too small to show a weekly pattern of their own.
+    Every earlier day counts, with a weight that falls week by week.
     """
     first_day = date.fromisoformat(str(first_day))
     history = daily.where(F.col("day") < first_day)
+    weeks_ago = F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7)
     recent, long_run = (
-        sum_or_zero(F.when(F.col("day") >= first_day - timedelta(weeks=weeks), F.col("rentals")))
-        for weeks in (LEVEL_WEEKS, SHARE_WEEKS)
+        F.sum(F.col("rentals") * F.pow(0.5, weeks_ago / half_life))
+        for half_life in (LEVEL_HALF_LIFE, SHARE_HALF_LIFE)
     )
     weekdays = history.groupBy(F.weekday("day").alias("weekday")).agg(
-        recent.alias("recent"), long_run.alias("long_run")
+        recent.alias("recent"), long_run.alias("long_run"), F.min("day").alias("since")
     )
     weekdays = {row.weekday: row for row in weekdays.collect()}
-    weekly_level = sum(row.recent for row in weekdays.values()) / LEVEL_WEEKS
-    total = max(sum(row.long_run for row in weekdays.values()), 1)
+    span = max(((first_day - row.since).days for row in weekdays.values()), default=1)
+    weeks_weighed = sum(0.5 ** (days_ago // 7 / LEVEL_HALF_LIFE) for days_ago in range(span)) / 7
+    weekly_level = sum(row.recent for row in weekdays.values()) / weeks_weighed
+    total = sum(row.long_run for row in weekdays.values()) or 1.0
     weekday_shares = F.lit(
         [weekdays[weekday].long_run / total if weekday in weekdays else 0.0 for weekday in range(7)]
     )

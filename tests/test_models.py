@@ -223,3 +223,18 @@ def test_rides_that_are_unusual_only_for_their_own_people_score_highest(frame):
     ]
     worst = score_anomalies(frame("rides", rides)).orderBy(F.desc("anomaly_score")).limit(3)
     assert rows_of(worst.select("ride_uuid", "main_factor")) == [(name, name) for name in planted]
+
+
+def test_a_word_seen_once_decides_a_category(frame):
+    schema = "film_id bigint, title string, description string, known_category string"
+    training = frame(schema, [(1, "rain", None, "Noir"), (2, "fog", None, "Noir"), (3, "orbit", None, "Space")])
+    predicted = categories.predict_categories(training, frame(schema, [(9, "Orbit", None, None)]))
+    assert predicted.first().predicted_category == "Space"
+
+
+def test_a_day_of_a_year_ago_still_counts_in_a_forecast(frame):
+    first_day = date(2022, 7, 18)
+    history = [(1, first_day - timedelta(7), 10), (2, first_day - timedelta(364), 10)]
+    daily = frame("store_id bigint, day date, rentals bigint", history)
+    recent, old = (row[2] for row in rows_of(demand.forecast(daily, first_day, days=1)))
+    assert recent > old > 0
