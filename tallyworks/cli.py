@@ -14,14 +14,16 @@ from tallyworks.functions.records import RecordSchema
 from tallyworks.plans.packages import queries as package_queries
 from tallyworks.plans.rentals import listings
 from tallyworks.plans.rentals import queries as rental_queries
-from tallyworks.plans.rentals.normalized import register_views
+from tallyworks.plans.rentals.normalized import register_views, restore_normalized
 from tallyworks.plans.rentals.restore import audit_foreign_keys, restore_database
 from tallyworks.plans.rides import queries as ride_queries
 from tallyworks.plans.rides.statistics import refresh_statistics
 from tallyworks.plans.rides.store import RideStore
 from tallyworks.plans.sales import queries as sales_queries
+from tallyworks.plans.sales.conversion import convert_folders
 from tallyworks.plans.sales.daily_load import load_days
-from tallyworks.plans.sales.extraction import extract
+from tallyworks.plans.sales.extraction import CUT_SHORT, extract
+from tallyworks.plans.sales.metered import extract_metered
 from tallyworks.plans.sales.pages import SALE
 from tallyworks.plans.sales.staging import stage
 from tallyworks.session import build_session
@@ -29,6 +31,7 @@ from tallyworks.sources.catalog import SCHEMAS
 from tallyworks.sources.database import SourceTable, import_table
 from tallyworks.sources.location import Location
 from tallyworks.sources.sales_service import HttpSalesService
+from tallyworks.sources.scratch import removing_scratch
 from tallyworks.streaming.rides import track_distances
 from tallyworks.streaming.runner import StreamOptions, arriving_files
 
@@ -47,13 +50,14 @@ QUERIES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it left some day unloaded, and 2 for bad arguments."""
+    """Run one job. The exit status is 1 if a day or file was not loaded whole, 2 for bad arguments."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     try:
-        return options.job(build_session(options.master), options) or 0
+        with removing_scratch():
+            return options.job(build_session(options.master), options) or 0
     except (ValueError, PermissionError) as refusal:
         parser.error(str(refusal))
 
@@ -63,35 +67,49 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
     service = HttpSalesService(options.url, options.connections)
     return _report(
         extract(spark, service, options.dates, options.raw_dir, on_error=options.on_error),
-        "NOT replaced",
+        f"stop_reason IN {CUT_SHORT}",
     )
 
 
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Fetch one day of sales into any folder, without asking ahead; the token is AUTH_TOKEN."""
+    service = HttpSalesService(options.url, connections=1)
+    requests = extract_metered(spark, service, {options.date: options.target_dir})
+    return _report(requests.where("outcome != 'saved'"), f"outcome IN {CUT_SHORT}")
+
+
 def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Convert raw JSON files to Avro."""
-    schema = (
-        RecordSchema(Location(spark, options.schema).read_bytes().decode())
-        if options.schema
-        else SALE
-    )
+    """Convert the JSON files of a raw zone to Avro."""
+    schema = _record_schema(spark, options)
     return _report(
         stage(spark, options.raw_dir, options.staging_dir, days=options.dates, schema=schema),
         "NOT staged",
     )
 
 
+def _convert(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Convert the JSON files of any folder to Avro."""
+    targets = {options.source_dir: options.target_dir}
+    files = convert_folders(spark, targets, _record_schema(spark, options))
+    outcomes = files.groupBy("outcome").agg(
+        F.count("*").alias("files"), F.min(F.struct("file_name", "first_fault")).alias("first")
+    )
+    return _report(outcomes, "outcome = 'faulty'")
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Extract and then stage days of sales."""
     service = HttpSalesService(options.url, options.connections)
     return _report(
-        load_days(spark, service, options.dates, options.base_dir),
-        "outcome = 'failed' OR NOT replaced",
+        load_days(spark, service, options.dates, options.base_dir, on_error=options.on_error),
+        f"outcome = 'failed' OR stop_reason IN {CUT_SHORT}",
     )
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute each driver's total distance, once or in cycles."""
 
+    @removing_scratch()
     def cycle() -> None:
         rides = spark.read.schema(SCHEMAS["rides"]).parquet(options.rides, recursiveFileLookup=True)
         refresh_statistics(RideStore(spark, options.store_dir), rides)
@@ -123,6 +141,11 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
     )
 
 
+def _restore_normalized(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the normalized film and customer exports, and rebuild film and renter from them."""
+    restore_normalized(spark, options.export_dir, options.tables_dir)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> int:
     """Copy a database table; the login is read from DATABASE_USER and DATABASE_PASSWORD."""
     login = {
@@ -148,6 +171,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options.output)
 
 
+def _record_schema(spark: SparkSession, options: argparse.Namespace) -> RecordSchema:
+    if not options.schema:
+        return SALE
+    return RecordSchema(Location(spark, options.schema).read_bytes().decode())
+
+
 def _deliver(result: DataFrame, output_dir: str | None) -> None:
     if output_dir:
         result.write.parquet(output_dir)
@@ -188,16 +217,18 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     extracting = job("extract", _extract, "--url", "--raw-dir")
-    extracting.add_argument("--on-error", choices=["stop", "fail"], default="stop")
     for command in (extracting, job("load", _load, "--url", "--base-dir")):
         command.add_argument("--dates", nargs="+", required=True, metavar="YYYY-MM-DD")
         command.add_argument("--connections", type=int, default=CONNECTIONS)
+        command.add_argument("--on-error", choices=["stop", "fail"], default="stop")
+    job("fetch", _fetch, "--url", "--date", "--target-dir")
 
-    command = job("stage", _stage, "--raw-dir", "--staging-dir")
-    command.add_argument(
+    staging = job("stage", _stage, "--raw-dir", "--staging-dir")
+    staging.add_argument(
         "--dates", nargs="+", metavar="YYYY-MM-DD", help="default: every day of the raw zone"
     )
-    command.add_argument("--schema", help="file with an Avro record schema; default: Sale")
+    for command in (staging, job("convert", _convert, "--source-dir", "--target-dir")):
+        command.add_argument("--schema", help="file with an Avro record schema; default: Sale")
 
     command = job("refresh", _refresh, "--rides", "--store-dir")
     command.add_argument(
@@ -209,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--once", action="store_true", help="take what has arrived and stop")
 
     job("restore", _restore, "--export-dir", "--tables-dir")
+    job("restore-normalized", _restore_normalized, "--export-dir", "--tables-dir")
     command = job("import", _import, "--url", "--table", "--key", "--columns", "--table-dir")
     command.add_argument("--connections", type=int, default=CONNECTIONS)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyworks.functions import json_values as J
 from tallyworks.operators.graph import reachable
 from tallyworks.operators.ordered import OrderedGroups, max_before, sum_before
-from tallyworks.operators.partitioning import spread
 from tallyworks.sources.scratch import materialize
 
 PACKAGE = ["repo", "name"]
@@ -74,9 +73,7 @@ def _text(key: str) -> Column:
 
 def _named(entries: DataFrame, **fields: Column) -> DataFrame:
     """The objects that have a name, reduced to ``fields`` so that no body is shuffled."""
-    extracted = J.with_document(spread(entries, "entry_id")).withColumns(
-        {"name": _text("name"), **fields}
-    )
+    extracted = J.with_document(entries).withColumns({"name": _text("name"), **fields})
     return extracted.where("name IS NOT NULL").select(*PACKAGE, "entry_id", "last_updated", *fields)
 
 

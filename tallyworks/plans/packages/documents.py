@@ -1,5 +1,6 @@
 """Document tables: one per repository, holding whole JSON bodies without a fixed schema."""
 
+from collections.abc import Callable
 from functools import partial
 from urllib.parse import quote, unquote
 
@@ -10,13 +11,15 @@ from tallyworks.functions import json_values as J
 from tallyworks.functions.times import Moment, moment
 from tallyworks.operators.joins import union_all
 from tallyworks.operators.merge import append_with_ids, partition_values
-from tallyworks.operators.partitioning import spread
 from tallyworks.session import run_together
 from tallyworks.sources.catalog import SCHEMAS
 from tallyworks.sources.location import Location
-from tallyworks.sources.table import Table
+from tallyworks.sources.scratch import Scratch
+from tallyworks.sources.table import BatchId, Table
 
 DOCUMENTS = "id bigint, last_updated timestamp_ntz, document variant"
+NUMBERED_DOCUMENTS = f"{DOCUMENTS}, entry_id bigint"
+REJECTED = f"{SCHEMAS['package_docs']}, reason string"
 ARCHIVE = "id bigint, entry_id bigint, append_no int, last_updated timestamp_ntz, body string"
 
 
@@ -33,6 +36,10 @@ class RepositoryTables:
     def table(self, repo: str) -> Table:
         return Table(self.spark, f"{self.root}/{self.PREFIX}{quote(repo, safe='')}", self._schema)
 
+    def rejected(self) -> Table:
+        """The entries that were not stored, with their ``reason``."""
+        return Table(self.spark, f"{self.root}/rejected", REJECTED)
+
     def read(self) -> DataFrame:
         """All tables as one, with their ``repo``."""
         names = [name for name in self.root.names() if name.startswith(self.PREFIX)]
@@ -50,21 +57,30 @@ def restore_documents(
     A missing ``last_updated`` becomes ``load_time``, by default now. Entries whose body is
     present but not valid JSON go to the table ``<root>/rejected`` instead.
     """
-    spark = entries.sparkSession
-    tables = RepositoryTables(spark, root, DOCUMENTS)
-    if load_time is None:
-        (load_time,) = spark.sql("SELECT localtimestamp()").first()
-    parsed = J.with_document(spread(entries, "entry_id")).withColumns(
-        {"id": F.col("entry_id"), "last_updated": F.coalesce("last_updated", moment(load_time))}
-    )
-    is_valid = F.isnull("body") | F.isnotnull("document")
+    tables = RepositoryTables(entries.sparkSession, root, DOCUMENTS)
 
-    def restore(repo: str) -> None:
-        tables.table(repo).replace(parsed.where(is_valid & (F.col("repo") == repo)))
+    def restore(repo: str, documents: DataFrame) -> None:
+        tables.table(repo).replace(documents.withColumn("id", F.col("entry_id")))
 
-    rejected = Table(spark, f"{root}/rejected", SCHEMAS["package_docs"])
-    loads = [partial(restore, repo) for repo in partition_values(entries, "repo")]
-    run_together(spark, [*loads, partial(rejected.replace, parsed.where(~is_valid))])
+    _check_and_store(entries, load_time, restore, tables.rejected().replace)
+    return tables
+
+
+def append_documents(
+    entries: DataFrame, root: str, load_time: Moment | None = None, append_no: int | None = None
+) -> RepositoryTables:
+    """Append entries, checked as by ``restore_documents``, under ids generated without gaps.
+
+    Each table numbers its accepted entries in the order of ``entry_id``, going on from its highest
+    id. Give appends a rising ``append_no``, and one that failed for some tables can be repeated.
+    """
+    tables = RepositoryTables(entries.sparkSession, root, NUMBERED_DOCUMENTS)
+    batch = None if append_no is None else BatchId("appends", append_no)
+
+    def append(repo: str, documents: DataFrame) -> None:
+        append_with_ids(tables.table(repo), documents, ["entry_id"], batch=batch)
+
+    _check_and_store(entries, load_time, append, partial(tables.rejected().append, batch=batch))
     return tables
 
 
@@ -93,3 +109,30 @@ def archive_entries(entries: DataFrame, root: str, append_no: int) -> Repository
     )
     run_together(entries.sparkSession, appends)
     return tables
+
+
+def _check_and_store(
+    entries: DataFrame,
+    load_time: Moment | None,
+    store: Callable[[str, DataFrame], None],
+    reject: Callable[[DataFrame], None],
+) -> None:
+    """Parse each body once, and hand on each repository's documents and all rejected entries."""
+    spark = entries.sparkSession
+    is_rejected = F.isnotnull("body") & F.isnull("document")
+    now = F.localtimestamp() if load_time is None else moment(load_time)
+    checked = J.with_document(entries, fail_beyond_limits=False).withColumns(
+        {
+            "reason": F.when(is_rejected, J.failure_reason()),
+            "body": F.when(is_rejected, F.col("body")),
+            "last_updated": F.coalesce("last_updated", F.when(~is_rejected, now)),
+        }
+    )
+    with Scratch(spark, "documents") as scratch:
+        checked = scratch.save(checked)
+        accepted = checked.where("reason IS NULL").drop("reason", "body")
+        stores = [
+            partial(store, repo, accepted.where(F.col("repo") == repo))
+            for repo in partition_values(checked, "repo")
+        ]
+        run_together(spark, [*stores, partial(reject, checked.where("reason IS NOT NULL"))])

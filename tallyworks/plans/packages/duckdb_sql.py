@@ -33,6 +33,16 @@ SELECT repo, entry_id AS id, coalesce(last_updated, TIMESTAMP '2022-08-01') AS l
        CASE WHEN type = 'OBJECT' THEN top_keys END AS key_count, name, arch
 FROM (SELECT *, json_type(document) AS type FROM entries) WHERE body IS NULL OR document IS NOT NULL"""
 
+CHECKED_DOCUMENT_APPEND = f"""
+WITH RECURSIVE {DOCUMENTS}
+SELECT entry_id, repo, 'stored' AS outcome,
+       row_number() OVER (PARTITION BY repo ORDER BY in_backlog DESC, entry_id) AS id,
+       coalesce(last_updated, TIMESTAMP '2022-08-01') AS last_updated, {JSON_TYPE}, name
+FROM (SELECT *, json_type(document) AS type, (last_updated < '2022-05-01') IS TRUE AS in_backlog FROM entries)
+WHERE body IS NULL OR document IS NOT NULL
+UNION ALL BY NAME
+SELECT entry_id, repo, 'rejected' AS outcome FROM documents WHERE body IS NOT NULL AND document IS NULL"""
+
 IDENTITY_APPEND = """
 SELECT entry_id, repo, row_number() OVER (PARTITION BY repo ORDER BY append_no, entry_id) AS id, append_no
 FROM (SELECT *, CASE WHEN last_updated < TIMESTAMP '2022-05-01' THEN 1 ELSE 2 END AS append_no FROM package_docs)"""

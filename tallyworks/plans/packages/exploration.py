@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions import json_values as J
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.partitioning import spread
 from tallyworks.sources.scratch import Scratch
 
 
 def containing(entries: DataFrame, pattern: str) -> DataFrame:
     """The entries whose body contains the JSON ``pattern``, whatever else it holds."""
     wanted = json.loads(pattern, parse_float=Decimal)
-    matches = J.with_document(spread(entries, "entry_id")).where(
-        J.contains(F.col("document"), wanted)
-    )
+    matches = J.with_document(entries).where(J.contains(F.col("document"), wanted))
     return matches.select(
         "entry_id", "repo", J.as_string(J.member("document", "name")).alias("name")
     )
@@ -29,7 +26,7 @@ def key_profile(entries: DataFrame) -> DataFrame:
     Objects nested in objects are followed to any depth, a level per pass; arrays are not entered.
     """
     scratch = Scratch(entries.sparkSession, "key-profile")
-    objects = J.with_document(spread(entries, "entry_id")).where(J.is_object(F.col("document")))
+    objects = J.with_document(entries).where(J.is_object(F.col("document")))
     parents = objects.select("repo", F.lit("").alias("key_path"), F.col("document").alias("nested"))
     level, unopened = scratch.save_counting(_members(parents), F.isnotnull("nested"))
     used = level.where("is_first").groupBy("repo").agg(F.count("*").alias("used"))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions import json_values as J
 from tallyworks.functions.times import Moment, moment
+from tallyworks.operators.joins import union_all
 from tallyworks.plans.packages import catalog, documents, exploration
 from tallyworks.sources.catalog import read_table
 from tallyworks.sources.scratch import scratch_dir
@@ -12,7 +14,7 @@ from tallyworks.sources.scratch import scratch_dir
 def json_document_table(
     spark: SparkSession,
     data_dir: str,
-    load_time: Moment | None = "2022-08-01",
+    load_time: Moment | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Restore the documents into a table per repository and describe what was stored."""
@@ -36,6 +38,31 @@ def identity_append(
     return archive.read().select("entry_id", "repo", "id", "append_no")
 
 
+def checked_document_append(
+    spark: SparkSession,
+    data_dir: str,
+    load_time: Moment | None = None,
+    cutover: Moment = "2022-05-01",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Check and append the backlog before ``cutover``, then the rest, and account for each entry."""
+    entries, root = _entries(spark, data_dir), output_dir or scratch_dir(spark, "documents")
+    in_backlog = F.coalesce(F.col("last_updated") < moment(cutover), F.lit(False))
+    documents.append_documents(entries.where(in_backlog), root, load_time)
+    tables = documents.append_documents(entries.where(~in_backlog), root, load_time)
+    stored = tables.read().select(
+        "entry_id",
+        "repo",
+        F.lit("stored").alias("outcome"),
+        "id",
+        "last_updated",
+        J.json_type(F.col("document")).alias("json_type"),
+        J.as_string(J.member("document", "name")).alias("name"),
+    )
+    rejected = tables.rejected().read().selectExpr("entry_id", "repo", "'rejected' AS outcome")
+    return union_all([stored, rejected])
+
+
 def package_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a typed catalog from the newest document of each package."""
     return catalog.latest_versions(_entries(spark, data_dir))

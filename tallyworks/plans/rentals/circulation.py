@@ -66,10 +66,10 @@ def export_calls(calls: DataFrame, path: str) -> Table:
 
 
 def overdue_by_customer(
-    rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: Moment
+    rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: Moment | None = None
 ) -> DataFrame:
-    """The customers who, at ``as_of``, held copies beyond the film's rental duration."""
-    now = moment(as_of)
+    """The customers who held copies too long at ``as_of``, by default the start of today."""
+    now = start_of_today() if as_of is None else moment(as_of)
     out = rental.where(
         F.isnotnull("customer_id")
         & (F.col("rental_date") < now)

@@ -357,3 +357,23 @@ FULLTEXT_INDEX_LOOKUP = f"""
 WITH {FILM_WORDS}
 SELECT film_id, len(list_filter(words, lambda word: word IN ('fate', 'india'))) AS occurrences
 FROM film_words WHERE list_has_all(words, ['fate', 'india'])"""
+
+
+def _broken(table: str, row_id: str, column: str, parent: str, loaded: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, {row_id} AS row_id, '{column}' AS column_name, {column} AS parent_id,
+           if({column} IN (SELECT {column} FROM {parent}), 'rejected', 'absent') AS reason
+    FROM {table} ANTI JOIN {loaded} USING ({column}) WHERE {column} IS NOT NULL"""
+
+
+FOREIGN_KEY_LOAD = f"""
+WITH bad_copies AS ({_broken("inventory", "inventory_id", "film_id", "film", "film")}),
+good_copies AS (FROM inventory ANTI JOIN bad_copies ON row_id = inventory_id),
+bad_rentals AS ({_broken("rental", "rental_id", "inventory_id", "inventory", "good_copies")}
+    UNION ALL {_broken("rental", "rental_id", "customer_id", "renter", "renter")}),
+good_rentals AS (FROM rental ANTI JOIN bad_rentals ON row_id = rental_id)
+FROM bad_copies UNION ALL FROM bad_rentals
+UNION ALL {_broken("film_actor", "actor_id", "actor_id", "actor", "actor")}
+UNION ALL {_broken("film_actor", "actor_id", "film_id", "film", "film")}
+UNION ALL {_broken("payment", "payment_id", "rental_id", "rental", "good_rentals")}
+UNION ALL {_broken("payment", "payment_id", "customer_id", "renter", "renter")}"""

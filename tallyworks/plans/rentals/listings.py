@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.times import Moment
 from tallyworks.operators.ordered import number_rows
 from tallyworks.plans.rentals import circulation, films, revenue
-from tallyworks.plans.rentals.queries import PAYMENT_TO_FILM, REPORT_TIME
+from tallyworks.plans.rentals.queries import PAYMENT_TO_FILM
 from tallyworks.sources.catalog import read_table, read_tables
 from tallyworks.sources.scratch import materialize
 
@@ -132,7 +132,7 @@ def rental_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreturned_rentals(
-    spark: SparkSession, data_dir: str, as_of: Moment | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, as_of: Moment | None = None
 ) -> DataFrame:
     """List all rentals begun before ``as_of`` and not returned, even if nobody can be called."""
     return circulation.unreturned(read_table(spark, data_dir, "rental"), as_of).drop("return_date")

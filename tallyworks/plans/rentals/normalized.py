@@ -5,19 +5,73 @@ them three joins. A database has ``category``, ``film_category``, ``customer`` a
 instead, and SQL written for it expects those.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.merge import check_keys
 from tallyworks.plans.rentals.films import by_category
 from tallyworks.plans.rentals.restore import TABLES
-from tallyworks.sources.catalog import read_table
+from tallyworks.session import run_together
+from tallyworks.sources.catalog import SCHEMAS, read_table
+from tallyworks.sources.table import Table
+from tallyworks.sources.text_export import read_export
+
+# Each normalized table's key and columns.
+NORMALIZED = {
+    "film": (
+        ["film_id"],
+        "film_id bigint, title string, description string, rental_duration int, "
+        "rental_rate decimal(12,2)",
+    ),
+    "category": (["category_id"], "category_id bigint, name string"),
+    "film_category": (["film_id", "category_id"], "film_id bigint, category_id bigint"),
+    "customer": (
+        ["customer_id"],
+        "customer_id bigint, first_name string, last_name string, email string, address_id bigint",
+    ),
+    "address": (["address_id"], "address_id bigint, phone string"),
+}
+
+
+def restore_normalized(spark: SparkSession, export_dir: str, root: str) -> dict[str, DataFrame]:
+    """Restore the five ``NORMALIZED`` exports, and return ``film`` and ``renter`` rebuilt from them.
+
+    ``<export_dir>/<name>`` replaces the table ``<root>/normalized/<name>``, unless a line does not
+    fit or a key is null or repeated. Only if all five load are ``<root>/film`` and
+    ``<root>/renter`` replaced, which the rental reports read.
+    """
+
+    def restore(name: str) -> DataFrame:
+        keys, schema = NORMALIZED[name]
+        table = Table(spark, f"{root}/normalized/{name}", schema)
+        rows = read_export(spark, f"{export_dir}/{name}", schema)
+        table.replace(rows, check=partial(check_keys, keys=keys))
+        return table.read()
+
+    def rebuild(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        table = Table(spark, f"{root}/{name}", SCHEMAS[name])
+        table.replace(rows)
+        return name, table.read()
+
+    film, category, film_category, customer, address = run_together(
+        spark, (partial(restore, name) for name in NORMALIZED)
+    )
+    rebuilds = [
+        partial(rebuild, "film", fold_categories(film, film_category, category)),
+        partial(rebuild, "renter", fold_addresses(customer, address)),
+    ]
+    return dict(run_together(spark, rebuilds))
 
 
 def fold_categories(film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
-    """Give each film its sorted ``categories``; the list is null for a film without any."""
+    """Give each film its sorted ``categories``; the list is empty for a film without any."""
     named = film_category.join(category, "category_id")
     lists = named.groupBy("film_id").agg(F.sort_array(F.collect_set("name")).alias("categories"))
-    return film.join(lists, "film_id", "left")
+    return film.join(lists, "film_id", "left").withColumn(
+        "categories", F.coalesce("categories", F.array())
+    )
 
 
 def fold_addresses(customer: DataFrame, address: DataFrame) -> DataFrame:

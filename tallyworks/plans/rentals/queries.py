@@ -10,6 +10,7 @@ from tallyworks.plans.rentals import (
     circulation,
     customers,
     films,
+    foreign_keys,
     networks,
     payments,
     restore,
@@ -27,7 +28,6 @@ from tallyworks.sources.catalog import read_table, read_tables
 from tallyworks.sources.scratch import materialize, scratch_dir
 from tallyworks.sources.table import Table
 
-REPORT_TIME = "2022-07-15"
 SEARCH = "fate&india"
 PAYMENT_TO_FILM = ("payment", "rental", "inventory", "film")
 RENTAL_TO_FILM = ("rental", "inventory", "film")
@@ -134,7 +134,7 @@ def rental_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def late_rentals(
-    spark: SparkSession, data_dir: str, as_of: Moment | None = REPORT_TIME, limit: int = 5
+    spark: SparkSession, data_dir: str, as_of: Moment | None = None, limit: int = 5
 ) -> DataFrame:
     """List the first unreturned rentals by title, with the customer's name and phone."""
     return circulation.first_calls(_call_list(spark, data_dir, as_of), limit)
@@ -143,7 +143,7 @@ def late_rentals(
 def late_rentals_sorted_export(
     spark: SparkSession,
     data_dir: str,
-    as_of: Moment | None = REPORT_TIME,
+    as_of: Moment | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the whole call list, sorted by title across its files, and return it."""
@@ -152,9 +152,9 @@ def late_rentals_sorted_export(
 
 
 def overdue_rentals_by_customer(
-    spark: SparkSession, data_dir: str, as_of: Moment = REPORT_TIME
+    spark: SparkSession, data_dir: str, as_of: Moment | None = None
 ) -> DataFrame:
-    """Show which customers held copies beyond their due time at a past moment."""
+    """Show which customers held copies beyond their due time at ``as_of``, by default today."""
     return circulation.overdue_by_customer(*read_tables(spark, data_dir, *RENTAL_TO_FILM), as_of)
 
 
@@ -238,6 +238,26 @@ def fulltext_index_lookup(
     return search.look_up(index, terms)
 
 
+def fulltext_stemmed_lookup(
+    spark: SparkSession, data_dir: str, terms: str = SEARCH, index_dir: str | None = None
+) -> DataFrame:
+    """Answer a search for word forms from the tables under ``index_dir``, built there if absent."""
+    root = index_dir or scratch_dir(spark, "index")
+    index, forms = Table(spark, f"{root}/postings"), Table(spark, f"{root}/forms")
+    if not forms.exists():
+        postings = fulltext_index_build(spark, data_dir, index.location.uri)
+        search.build_word_forms(postings, forms.location.uri)
+    return search.look_up_word_forms(index.read(), forms.read(), terms)
+
+
+def foreign_key_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the rental tables without the rows that break a foreign key, and list those."""
+    root = output_dir or scratch_dir(spark, "consistent")
+    sources = {name: read_table(spark, data_dir, name) for name in restore.TABLES}
+    foreign_keys.load_consistent(spark, sources, root)
+    return foreign_keys.broken_references(spark, root)
+
+
 def rental_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all foreign keys of the rental tables."""
     return restore.audit_foreign_keys(

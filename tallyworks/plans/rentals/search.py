@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.stemming import common_prefix, stem
 from tallyworks.functions.text import words
-from tallyworks.operators.partitioning import spread
+from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.table import Table
 
 TEXTS = ("title", "description")
@@ -39,8 +39,7 @@ def matching_word_forms(film: DataFrame, search: str) -> DataFrame:
     Stop words count in neither the search nor the text, so a search of only those finds nothing.
     Spark picks out the few words that begin like a term, and only they are stemmed in Python.
     """
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english")) - SEARCHABLE_STOP_WORDS
-    stems = sorted({stem(term) for term in search_terms(search) if term not in stop_words})
+    stop_words, stems = _stop_words(), _search_stems(search)
     if not stems:
         return film.limit(0)
 
@@ -64,9 +63,7 @@ def build_index(film: DataFrame, path: str) -> Table:
     It is sorted by term across files, so a lookup skips all but a few of them by their Parquet
     statistics, while a very common term still spreads over many tasks.
     """
-    found = spread(film, "film_id").select(
-        "film_id", F.posexplode(words(*TEXTS)).alias("place", "term")
-    )
+    found = film.select("film_id", F.posexplode(words(*TEXTS)).alias("place", "term"))
     postings = found.groupBy("term", "film_id").agg(
         F.count("*").alias("occurrences"), (F.min("place") + 1).alias("first_position")
     )
@@ -86,6 +83,44 @@ def look_up(index: DataFrame, search: str) -> DataFrame:
     return hits.where(F.col("terms") == len(terms)).drop("terms")
 
 
+def build_word_forms(index: DataFrame, path: str) -> Table:
+    """Replace the table at ``path`` with the ``stem`` of each ``term`` of an index, sorted by stem.
+
+    Each distinct term is stemmed once. Stop words are left out.
+    """
+
+    @F.pandas_udf("string")
+    def stem_of(terms: pd.Series) -> pd.Series:
+        return terms.map(stem)
+
+    terms = index.select("term").distinct().where(~F.col("term").isin(_stop_words()))
+    forms = Table(index.sparkSession, path)
+    with Scratch(index.sparkSession, "stems") as scratch:
+        forms.replace(scratch.save(terms.withColumn("stem", stem_of("term"))).orderBy("stem"))
+    return forms
+
+
+def look_up_word_forms(index: DataFrame, forms: DataFrame, search: str) -> DataFrame:
+    """``(film_id, occurrences)`` of the films that hold some form of every term; reads no text."""
+    stems = _search_stems(search)
+    # A stem has only as many forms as English has endings.
+    stem_of = dict(forms.where(F.col("stem").isin(stems)).select("term", "stem").collect())
+    own_stem = F.create_map(*(F.lit(part) for form in stem_of.items() for part in form))
+    hits = index.where(F.col("term").isin(list(stem_of))).groupBy("film_id").agg(
+        F.count_distinct(own_stem.cast("map<string,string>")[F.col("term")]).alias("stems"),
+        F.sum("occurrences").alias("occurrences"),
+    )
+    return hits.where(F.col("stems") == len(stems)).drop("stems")
+
+
+def _stop_words() -> set[str]:
+    return set(StopWordsRemover.loadDefaultStopWords("english")) - SEARCHABLE_STOP_WORDS
+
+
+def _search_stems(search: str) -> list[str]:
+    return sorted(set(map(stem, set(search_terms(search)) - _stop_words())))
+
+
 def _mentioning(film: DataFrame, fragments: list[str]) -> DataFrame:
     """A substring test, which spares most texts from being split into words."""
     text = F.lower(F.concat_ws(" ", *TEXTS))

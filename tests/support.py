@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.plans import snapshots
 from tallyworks.sources.catalog import SCHEMAS
 
 
@@ -78,13 +79,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def queries_with_sql(*modules: str) -> list:
-    """A test parameter for each query with a statement of its name in ``duckdb_sql``."""
+    """A test parameter for each query with a statement of its name in ``duckdb_sql``.
+
+    A query that depends on the clock is compared as its snapshot.
+    """
     found = []
     for queries in map(import_module, modules):
         sql = import_module(".duckdb_sql", queries.__package__)
         for name, query in inspect.getmembers(queries, inspect.isfunction):
             if query.__module__ == queries.__name__ and hasattr(sql, name.upper()):
-                found.append(pytest.param(query, getattr(sql, name.upper()), id=name))
+                repeatable = getattr(snapshots, name, query)
+                found.append(pytest.param(repeatable, getattr(sql, name.upper()), id=name))
     return found
 
 

@@ -6,8 +6,10 @@ import pytest
 from tallyworks import cli
 from tallyworks.plans.rentals import restore
 from tallyworks.plans.rides.duckdb_sql import DRIVER_STATISTICS_REFRESH
+from tallyworks.plans.sales.extraction import ExtractionError
 from tallyworks.sources.catalog import read_table
 from tallyworks.sources.table import Table
+from tallyworks.streaming.rides import distance_table
 from tests.fake_service import TOKEN, fake_service, files_in, sale
 from tests.support import assert_matches_sql
 
@@ -41,6 +43,24 @@ def test_sales_jobs_print_their_report_and_signal_unloaded_days(run, tmp_path, m
     assert files_in(tmp_path / "stg" / "sales") == [GOOD_DAY, BAD_DAY]
 
 
+def test_a_day_that_is_cut_short_is_no_success(run, tmp_path, monkeypatch):
+    service = fake_service({BAD_DAY: [[sale()], "[{"]})
+    monkeypatch.setattr(cli, "HttpSalesService", lambda url, connections: service)
+    monkeypatch.setenv("AUTH_TOKEN", TOKEN)
+    load = f"load --url unused --base-dir {tmp_path} --dates {BAD_DAY}"
+    with pytest.raises(ExtractionError):
+        run(f"{load} --on-error fail")
+    status, lines = run(load)
+    assert (status, json.loads(lines[0])["stop_reason"]) == (1, "bad_json")
+    assert run(f"extract --url unused --raw-dir {tmp_path}/raw --dates {BAD_DAY}")[0] == 1
+    assert run(f"fetch --url unused --date {BAD_DAY} --target-dir {tmp_path}/pages")[0] == 1
+
+    convert = f"convert --source-dir {tmp_path}/pages --target-dir {tmp_path}/avro"
+    assert (run(convert)[0], files_in(tmp_path / "avro")) == (0, [f"sales_{BAD_DAY}_1.avro"])
+    (tmp_path / "pages" / "empty.json").touch()
+    assert run(convert)[0] == 1
+
+
 def test_repeated_refreshes_outlast_a_failed_cycle(spark, run, awkward_dir, tmp_path, monkeypatch):
     pauses = []
 
@@ -68,7 +88,7 @@ def test_following_rides_once(spark, run, awkward_dir, tmp_path):
         f"follow --rides {tmp_path}/inbox --table-dir {tmp_path}/totals --checkpoint-dir {tmp_path}/progress --once"
     )
     assert_matches_sql(
-        Table(spark, f"{tmp_path}/totals").read(), DRIVER_STATISTICS_REFRESH, awkward_dir
+        distance_table(spark, f"{tmp_path}/totals").read(), DRIVER_STATISTICS_REFRESH, awkward_dir
     )
 
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.plans import snapshots
 from tallyworks.plans.rentals import normalized, queries
 from tallyworks.plans.rentals.films import by_category
 from tallyworks.sources.catalog import read_tables
@@ -19,7 +20,7 @@ ORDER BY title NULLS LAST, name, phone NULLS LAST LIMIT 5"""
 
 @pytest.mark.parametrize(
     ("sql", "query"),
-    [(CATEGORY_SIZES, queries.films_per_category), (FIRST_CALLS, queries.late_rentals)],
+    [(CATEGORY_SIZES, queries.films_per_category), (FIRST_CALLS, snapshots.late_rentals)],
 )
 def test_sql_on_the_normalized_views_agrees_with_the_jobs(spark, awkward_dir, sql, query):
     normalized.register_views(spark, awkward_dir)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyworks.plans import snapshots
 from tallyworks.plans.packages.queries import package_latest_versions
 from tallyworks.plans.rentals import listings, queries
 from tallyworks.plans.rides.queries import driver_distance
@@ -66,5 +67,5 @@ def test_late_rentals_can_be_taken_as_of_today(spark, awkward_dir):
         listings.unreturned_rentals(spark, awkward_dir, as_of) for as_of in (None, "2999-01-01")
     )
     assert (
-        today.count() == far_ahead.count() > listings.unreturned_rentals(spark, awkward_dir).count()
+        today.count() == far_ahead.count() > snapshots.unreturned_rentals(spark, awkward_dir).count()
     )

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyworks.functions import stemming
-from tallyworks.plans.rentals import search
+from tallyworks.plans.rentals import queries, search
 from tallyworks.sources.catalog import read_table
 from tests.support import plan_of, rows_of
 
@@ -61,8 +61,17 @@ def test_other_operators_are_refused_instead_of_misread(film, terms):
         ("of&a", []),
     ],
 )
-def test_stemmed_search_matches_word_forms_and_ignores_stop_words(film, terms, expected):
+def test_stemmed_search_matches_word_forms_and_ignores_stop_words(film, tmp_path, terms, expected):
     assert ids(search.matching_word_forms(film, terms)) == expected
+    index = search.build_index(film, f"{tmp_path}/index").read()
+    forms = search.build_word_forms(index, f"{tmp_path}/forms").read()
+    assert ids(search.look_up_word_forms(index, forms, terms)) == expected
+
+
+def test_the_index_finds_the_word_forms_that_a_scan_finds(spark, data_dir):
+    found = queries.fulltext_stemmed_lookup(spark, data_dir)
+    assert ids(found) == ids(queries.fulltext_stemmed_search(spark, data_dir))
+    assert "description" not in plan_of(found) and "Python" not in plan_of(found)
 
 
 def test_the_index_answers_like_a_scan_and_pushes_the_terms_down(spark, sample_dir, tmp_path):
