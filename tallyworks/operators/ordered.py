@@ -13,10 +13,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyworks.session import task_count
+from tallyworks.sources.scratch import materialize
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
@@ -147,10 +148,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] |
     )
     cuts = sample.groupBy(*keys).agg(points.alias("_cuts")).where(F.size("_cuts") > 0)
     # Fixed once, so that every pass over the rows, and every retried task, cuts at the same points.
-    fixed = cuts.toArrow()
-    if not fixed.num_rows:
-        return None
-    return rows.sparkSession.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
+    written = Observation()
+    fixed = materialize(cuts.observe(written, F.max(F.size("_cuts")).alias("longest")), "cuts")
+    return (fixed, written.get["longest"]) if written.get["longest"] else None
 
 
 def _assign_slices(
