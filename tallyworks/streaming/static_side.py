@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyworks.operators.merge import partitions_of
+from tallyworks.operators.merge import partition_values
+from tallyworks.sources.location import Location
 from tallyworks.sources.scratch import scratch_dir
-from tallyworks.sources.table import Table
 
 ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 20_000
@@ -24,14 +24,20 @@ class StaticSide:
     def __init__(self, rows: DataFrame, key: str, size: int):
         self._key, self._key_type = key, rows.schema[key].dataType
         self._buckets = min(max(math.ceil(size / ROWS_PER_BUCKET), 1), MAX_BUCKETS)
-        spark = rows.sparkSession
-        self._table = Table(spark, scratch_dir(spark, "static-side"), partition_by="bucket")
-        self._table.replace(rows.where(F.isnotnull(key)).withColumn("bucket", self._bucket()))
+        self._rows = rows
+        self._folder = Location(rows.sparkSession, scratch_dir(rows.sparkSession, "static-side"))
+        keyed = rows.where(F.isnotnull(key)).withColumn("bucket", self._bucket())
+        keyed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self._folder.uri)
+        self._filled = set(self._folder.names())
 
     def around(self, arrived: DataFrame) -> DataFrame:
         """The buckets that hold the keys of ``arrived``."""
         named = arrived.where(F.isnotnull(self._key)).select(self._bucket().alias("bucket"))
-        return self._table.read(partitions_of(named, "bucket")).drop("bucket")
+        wanted = {f"bucket={bucket}" for bucket in partition_values(named, "bucket")} & self._filled
+        if not wanted:
+            return self._rows.limit(0)
+        reader = arrived.sparkSession.read.schema(self._rows.schema)
+        return reader.parquet(*(f"{self._folder}/{name}" for name in sorted(wanted)))
 
     def _bucket(self) -> Column:
         key = F.col(self._key).try_cast(self._key_type)
