@@ -93,5 +93,6 @@ def _identities(decisions: DataFrame) -> DataFrame:
 
 def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The ``chosen`` documents. Repeated rows become one before they are shuffled."""
-    rows = _identified(docs).groupBy("identity").agg(F.min(F.struct(*DOCUMENT_COLUMNS)).alias("row"))
+    lowest = F.min(F.struct(*DOCUMENT_COLUMNS))
+    rows = _identified(docs).groupBy("identity").agg(lowest.alias("row"))
     return rows.join(_identities(chosen), "identity", "left_semi").select("row.*")
