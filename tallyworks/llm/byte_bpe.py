@@ -66,7 +66,7 @@ def pack(token_ids: str | Column) -> Column:
 
 
 def merge_padded(sequences: Ragged, pairs: PairTable) -> Ragged:
-    """Merge sequences in one matrix per power of two of their length, so half is padding at most."""
+    """Merge sequences in one matrix per power of two of their length, which limits the padding."""
     buckets = np.ceil(np.log2(sequences.lengths))
     finished = []
     for bucket in np.unique(buckets):

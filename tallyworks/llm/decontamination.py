@@ -50,7 +50,7 @@ def find_contamination(
     doc_id: str | Column = "doc_id",
     text: str | Column = "text",
 ) -> DataFrame:
-    """Index ``docs`` in the shared folder, search it as ``search_index`` does, and drop the index."""
+    """Index ``docs`` in the shared folder, search as ``search_index`` does, and drop the index."""
     spark = docs.sparkSession
     with WorkFolder(Location(spark, shared_dir(spark)), "word-index") as folder:
         index = write_index(docs, folder.uri, doc_id, text)
@@ -235,7 +235,7 @@ class _Segment:
         )
 
     def _occurrences(self, windows: _Windows, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """``(window, exact, first position, last position)``, for a part of the windows at a time."""
+        """``(window, exact, first position, last position)``, for some windows at a time."""
         own = pc.index_in(windows.terms, self._terms).fill_null(NO_TERM).to_numpy()
         frequencies = np.append(np.append(self._postings.lengths, 0)[own], FAR_AWAY)
         possible = np.flatnonzero((frequencies > 0)[windows.words].all(axis=1))

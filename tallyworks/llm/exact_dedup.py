@@ -70,7 +70,7 @@ def _runs_of_equals(ranged: DataFrame) -> DataFrame:
     The text is kept, as ``border_content``, only by the first row of a run at either end.
     """
     claim = F.struct(
-        (-F.col("length")).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id", "range"
+        (-F.col("length")).alias("shortness"), F.isnull("doc_id").alias("no_id"), "doc_id", "range"
     )
     in_order = Window.partitionBy("range").orderBy("head", "digest", "content", "claim")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

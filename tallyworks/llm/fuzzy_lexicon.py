@@ -69,7 +69,7 @@ class FuzzyLexicon:
         return np.concatenate(found)
 
     def _letter_bits(self, words: Ragged) -> dict[str, np.ndarray]:
-        """For each letter of the trie and each word: bit i is set if its i-th letter is that one."""
+        """For each letter of the trie and each word: bit i is set if it is the word's i-th."""
         points = [ord(letter) for letter in self._letters]
         numbers = np.full(max(points, default=0) + 2, len(points))
         numbers[points] = np.arange(len(points))

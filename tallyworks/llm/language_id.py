@@ -48,7 +48,8 @@ def fit_profiles(
             for part in text_slices(batch["text"]):
                 langs = batch["lang"][part].dictionary_encode()
                 group, gram, times = _count_grams(batch["text"][part], langs.indices.to_numpy())
-                yield pa.record_batch({"lang": langs.dictionary.take(group), "gram": gram, "n": times})
+                names = langs.dictionary.take(group)
+                yield pa.record_batch({"lang": names, "gram": gram, "n": times})
 
     limit_transfers(docs.sparkSession)
     labelled = docs.select(
@@ -65,7 +66,9 @@ def fit_profiles(
     return {name: [_spell(gram) for gram in grams] for name, grams in profiles}
 
 
-def identify_language(docs: DataFrame, profiles: Profiles, text: str | Column = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, profiles: Profiles, text: str | Column = "text"
+) -> DataFrame:
     """Add ``lang_pred``, the language nearest by out-of-place distance, without a shuffle.
 
     ``score`` is 1 minus that distance as a share of the largest possible, and ``margin`` is its
@@ -105,7 +108,7 @@ def _text_profiles(texts: pa.Array, size: int) -> Ragged:
 
 
 def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(group, n-gram, occurrences)``, sorted, for a slice of texts that each belong to a group."""
+    """``(group, n-gram, occurrences)``, sorted, for a slice of texts and the group of each."""
     lowered = pc.utf8_lower(texts.cast(pa.string()))
     points = code_points(pc.binary_join_element_wise(" ", lowered, " ", ""))
     is_letter = characters_that(np.char.isalpha, points.values)

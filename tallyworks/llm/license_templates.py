@@ -77,7 +77,7 @@ def standard_templates() -> list[Template]:
         notices += [(identifier, f"{name}, version {version}"), (identifier, header)]
     for code, name in _CREATIVE_COMMONS:
         for version in ("3.0", "4.0"):
-            forms = (f"CC {code}", f"Creative Commons {name}", f"creativecommons.org/licenses/{code}")
+            forms = f"CC {code}", f"Creative Commons {name}", f"creativecommons.org/licenses/{code}"
             notices += [(f"CC-{code}-{version}", f"{form} {version}") for form in forms]
     identifiers = dict.fromkeys(identifier for identifier, _ in notices)
     notices += [(name, f"SPDX-License-Identifier: {name}") for name in identifiers]

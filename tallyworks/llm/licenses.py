@@ -72,7 +72,7 @@ def scan_licenses(
 
 
 def bands_needed(template_words: int, min_containment: float, miss_probability: float) -> int:
-    """Bands of one MinHash each, so that a notice goes unretrieved with ``miss_probability`` at most.
+    """Bands of one MinHash each, so that a notice is missed with ``miss_probability`` at most.
 
     The shingles that a match must have are spread over a known number of windows, so one window
     has its share of them. A band collides with the probability of that window's Jaccard similarity.
@@ -115,7 +115,8 @@ def _matches(
         (1 - first - F.array_position("nearby", F.get(shared, 0))).alias("earliness"),
     )
     verified = compared.where(place["containment"] >= min_containment)
-    best = verified.groupBy("doc_id", "template", "license", "n_words").agg(F.max(place).alias("at"))
+    by_template = verified.groupBy("doc_id", "template", "license", "n_words")
+    best = by_template.agg(F.max(place).alias("at"))
     first_word = (-F.col("at.earliness")).alias("first_word")
     return best.select(
         "doc_id", F.struct("license", "at.containment", first_word, "n_words").alias("match")

@@ -132,7 +132,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be good. A source is a host, and its languages are its paths."""
+    """How likely each document is to be good. A source is a host, with a path per language."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = fit_quality(docs, _training_labels(spark, data_dir, "quality"))
     return score_quality(docs, model, host="source", path="lang").select(

@@ -114,7 +114,8 @@ def fit_toxicity(
     texts that hold it must be toxic. Without labels there are no terms, and every text scores low.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        examples = scratch.save(_one_per_family(training.labelled_sample(docs, labels, max_examples)))
+        sample = training.labelled_sample(docs, labels, max_examples)
+        examples = scratch.save(_one_per_family(sample))
         toxic_texts, toxic_share = examples.agg(F.sum("label"), F.avg("label")).first()
         if not toxic_texts or toxic_share == 1:
             return ToxicityModel(())
@@ -252,7 +253,7 @@ class _Words:
 
     def _window(self, hits: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
         rows, bounds = self.starts.row_at(hits), self.starts.offsets
-        return np.maximum(hits - reach, bounds[rows]), np.minimum(hits + reach + 1, bounds[rows + 1])
+        return (hits - reach).clip(min=bounds[rows]), (hits + reach + 1).clip(max=bounds[rows + 1])
 
     def _beside(self, cues: Sequence[str], hits: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(self.among(cues)[self.numbers])
@@ -265,7 +266,8 @@ class _Words:
         opens = np.concatenate([[False], self._mark_opens, [True]])
         after = np.searchsorted(marks, hits, side="right")
         start, end = self._window(hits, QUOTATION_WINDOW)
-        return opens[after - 1] & ~opens[after] & (marks[after - 1] >= start) & (marks[after] <= end)
+        within = (marks[after - 1] >= start) & (marks[after] <= end)
+        return opens[after - 1] & ~opens[after] & within
 
 
 def _positions_of(signs: str, points: np.ndarray) -> np.ndarray:

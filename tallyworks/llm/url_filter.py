@@ -35,7 +35,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Log odds of blocking: the intercept plus the weight of each bucket that an n-gram falls in."""
+    """Log odds of blocking: the intercept plus the weight of each bucket that holds an n-gram."""
 
     intercept: float
     weights: tuple[float, ...] = (0.0,)
@@ -95,7 +95,7 @@ def _with_host_and_path(rows: DataFrame, url: str | Column) -> DataFrame:
 
 
 def _gram_hashes() -> Column:
-    """The hashed n-grams of ``host`` and ``path``, with marks at the ends and kept apart by part."""
+    """The hashed n-grams of ``host`` and of ``path``, kept apart and with marks at the ends."""
 
     def hashed(part: str, length: int) -> Column:
         marked = F.concat(F.lit("^"), part, F.lit("$"))

@@ -151,7 +151,10 @@ class Vocabulary(ABC):
 
 
 class ByteVocabulary(Vocabulary):
-    """A byte-level rank file: one base64 token and its rank, which is also its id, per line."""
+    """A byte-level rank file: one base64 token and its rank, which is also its id, per line.
+
+    What the split ``pattern`` takes for a letter follows the Unicode version of ``regex``.
+    """
 
     def __init__(self, path: str | Path, pattern: str = SPLIT_PATTERN):
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
