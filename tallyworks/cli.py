@@ -50,7 +50,7 @@ QUERIES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a day or file was not loaded whole, 2 for bad arguments."""
+    """Run one job. It exits with 1 if a day or file was not loaded whole, 2 on bad arguments."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

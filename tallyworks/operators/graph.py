@@ -19,7 +19,7 @@ ROUTE = ["route", "private"]
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for each of ``nodes``; a component is named by its lowest node."""
+    """``(node, component, size)`` for each of ``nodes``; a component's name is its lowest node."""
     lowest = memberships.groupBy("hub").agg(F.min("node").alias("low"))
     edges = (
         lookup(memberships, lowest, "hub")
@@ -155,7 +155,9 @@ def _neighbour_routes(memberships: DataFrame) -> DataFrame:
     surplus off again, so the only pairs ever listed are those of stand-ins that share several hubs.
     """
     repeated = overlapping_sets(memberships.selectExpr("node AS set_id", "hub AS element"))
-    both_ways = repeated.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (node, route)", "shared")
+    both_ways = repeated.selectExpr(
+        "stack(2, set_a, set_b, set_b, set_a) AS (node, route)", "shared"
+    )
     nodes = memberships.groupBy("node", "twins").agg(F.count("*").alias("hubs"))
     return union_all(
         [

@@ -45,7 +45,7 @@ def checked_document_append(
     cutover: Moment = "2022-05-01",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Check and append the backlog before ``cutover``, then the rest, and account for each entry."""
+    """Check and append the backlog before ``cutover``, then the rest, and list each outcome."""
     entries, root = _entries(spark, data_dir), output_dir or scratch_dir(spark, "documents")
     in_backlog = F.coalesce(F.col("last_updated") < moment(cutover), F.lit(False))
     documents.append_documents(entries.where(in_backlog), root, load_time)

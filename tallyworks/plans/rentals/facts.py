@@ -32,7 +32,8 @@ class RentalFacts:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._facts = ChangeLog(spark, f"{root}/facts", FACTS, ["id_block", "rental_id"], "id_block")
+        keys = ["id_block", "rental_id"]
+        self._facts = ChangeLog(spark, f"{root}/facts", FACTS, keys, "id_block")
         self._early = Table(spark, f"{root}/early", EARLY, "id_block")
 
     def read(self) -> DataFrame:
@@ -40,7 +41,8 @@ class RentalFacts:
 
     def waiting_payments(self) -> DataFrame:
         """The payments whose rental is not known so far."""
-        waiting = self._early.read().where("payments > 0").drop("return_date", "payments", "id_block")
+        early_payments = self._early.read().where("payments > 0")
+        waiting = early_payments.drop("return_date", "payments", "id_block")
         return lookup(waiting, self._facts.read().select("rental_id"), "rental_id", "left_anti")
 
     def apply(
@@ -70,7 +72,8 @@ class RentalFacts:
         with Scratch(self._spark, "rental-changes") as scratch:
             changes = scratch.save(_per_rental(_as_known(described), events))
             blocks, ids = partitions_of(changes, "id_block"), changes.select("rental_id")
-            stored = _as_known(self._facts.read(blocks, ids).withColumnRenamed("amount_paid", "amount"))
+            stored = _as_known(self._facts.read(blocks, ids))
+            stored = stored.withColumnRenamed("amount_paid", "amount")
             arrivals = changes.where("details IS NOT NULL").join(stored, "rental_id", "left_anti")
             due = self._early.read(blocks).join(arrivals, "rental_id", "left_semi")
             changed = scratch.save(_per_rental(stored, changes, due).where("details IS NOT NULL"))

@@ -72,5 +72,6 @@ def _with_broken_references(
         )
         holds = F.isnull(column) | F.col("loaded").eqNullSafe(True)
         broken = F.when(holds, F.col("broken")).otherwise(F.array_append("broken", fault))
-        rows = lookup(rows, states, column, "left").withColumn("broken", broken).select(rows.columns)
+        marked = lookup(rows, states, column, "left").withColumn("broken", broken)
+        rows = marked.select(rows.columns)
     return rows

@@ -37,7 +37,9 @@ def predict_categories(training: DataFrame, films: DataFrame) -> DataFrame:
     )
     counts = materialize(counts, "term-counts")
     totals = counts.agg(*(F.sum(F.col(column) + 1) for column in outside)).first()
-    rarities = (F.sum(F.log(F.lit(total) / (F.col(column) + 1))) for column, total in zip(outside, totals))
+    rarities = (
+        F.sum(F.log(F.lit(total) / (F.col(column) + 1))) for column, total in zip(outside, totals)
+    )
     scores = lookup(_with_terms(films), counts, "term").groupBy("film_id").agg(
         F.array(*rarities).alias("scores")
     )

@@ -36,7 +36,7 @@ NORMALIZED = {
 
 
 def restore_normalized(spark: SparkSession, export_dir: str, root: str) -> dict[str, DataFrame]:
-    """Restore the five ``NORMALIZED`` exports, and return ``film`` and ``renter`` rebuilt from them.
+    """Restore the ``NORMALIZED`` exports, and return ``film`` and ``renter`` rebuilt from them.
 
     ``<export_dir>/<name>`` replaces the table ``<root>/normalized/<name>``, unless a line does not
     fit or a key is null or repeated. Only if all five load are ``<root>/film`` and

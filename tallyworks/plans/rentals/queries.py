@@ -250,7 +250,9 @@ def fulltext_stemmed_lookup(
     return search.look_up_word_forms(index.read(), forms.read(), terms)
 
 
-def foreign_key_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def foreign_key_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the rental tables without the rows that break a foreign key, and list those."""
     root = output_dir or scratch_dir(spark, "consistent")
     sources = {name: read_table(spark, data_dir, name) for name in restore.TABLES}

@@ -23,7 +23,7 @@ FOLDERS_AT_ONCE = 32
 def convert_folders(
     spark: SparkSession, targets: Mapping[str, str], schema: RecordSchema = SALE
 ) -> DataFrame:
-    """Convert the ``*.json`` files directly in each source folder; ``targets`` maps it to its target.
+    """Convert the ``*.json`` files directly in each key of ``targets`` into the folder it maps to.
 
     Folders may have any names, but must not overlap, and the targets must share a file system. A
     target is replaced whole, and only if no file of its source is faulty; an empty or absent source
@@ -79,7 +79,9 @@ def check_files(files: DataFrame, schema: RecordSchema) -> DataFrame:
 
     def checked(element: Column, place: Column) -> Column:
         return F.struct(
-            (place + 1).alias("record_no"), schema.fault(element).alias("fault"), element.alias("value")
+            (place + 1).alias("record_no"),
+            schema.fault(element).alias("fault"),
+            element.alias("value"),
         )
 
     elements = J.as_array(F.col("document"))

@@ -84,7 +84,7 @@ def outcome_of(status: int | None, body: str | None) -> str:
     if status != OK:
         return "missing" if status == NOT_FOUND else "error"
     try:
-        # ``int`` refuses NaN and Infinity, which are not JSON; ``float`` takes any number of digits.
+        # ``int`` refuses NaN and Infinity, which are not JSON; ``float`` takes any length.
         value = json.loads(body or "", parse_constant=int, parse_int=float)
     except ValueError:
         return "bad_json"

@@ -73,7 +73,8 @@ def metered_extraction(
     if not (days := days_in(feed)):
         return spark.createDataFrame([], REQUEST_REPORT)
     base_dir = output_dir or scratch_dir(spark, "sales")
-    service, targets = RecordedSalesService(feed, REPLAY_TOKEN), {d: f"{base_dir}/{d}" for d in days}
+    service = RecordedSalesService(feed, REPLAY_TOKEN)
+    targets = {day: f"{base_dir}/{day}" for day in days}
     return extract_metered(spark, service, targets, token=REPLAY_TOKEN)
 
 

@@ -42,7 +42,8 @@ def stage(
     report = materialize(_day_report(files, days), "staging-report")
     for day in report.where("NOT staged").collect():
         log.warning(
-            "sales of %s not staged: %d faults, first %s", day.sale_date, day.faults, day.first_fault
+            "sales of %(sale_date)s not staged: %(faults)d faults, first %(first_fault)s",
+            day.asDict(),
         )
     return report
 

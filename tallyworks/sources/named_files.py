@@ -94,7 +94,7 @@ class TaskFiles:
 
 
 def list_folders(spark: SparkSession, folders: Sequence[str], extension: str) -> DataFrame:
-    """``(folder_no, folder, file_name, bytes)`` for the files directly in the qualified ``folders``.
+    """``(folder_no, folder, file_name, bytes)`` of the files directly in the qualified ``folders``.
 
     The extension is case-sensitive. An absent folder has no files.
     """

@@ -163,7 +163,9 @@ class Table:
         self.replace(self.read().hint("rebalance"), properties=self.properties())
 
     def tidy(
-        self, retention_seconds: float, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        retention_seconds: float,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Merge the small loads that have piled up, through ``combine``, and then ``expire``.
 

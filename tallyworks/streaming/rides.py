@@ -65,8 +65,9 @@ def enrich_rides(
 ) -> StreamingQuery:
     """Append each ride to the table at ``path``, with its people's details where they are known."""
     table = Table(rides.sparkSession, path, ENRICHED_RIDES)
+    cars = drivers.select("driver_uuid", "surname", "car_uuid")
     people = [
-        StaticSide(drivers.select("driver_uuid", "surname", "car_uuid"), "driver_uuid", drivers.count()),
+        StaticSide(cars, "driver_uuid", drivers.count()),
         StaticSide(riders.select("user_uuid", "surname"), "user_uuid", riders.count()),
     ]
     has_driver, has_rider = F.isnotnull("driver"), F.isnotnull("user")
@@ -95,7 +96,7 @@ def enrich_rides(
 def track_shifts(
     rides: DataFrame, path: str, options: StreamOptions, break_minutes: int = 30
 ) -> StreamingQuery:
-    """Keep drivers' shifts in the ``shift_table`` at ``path``; a pause over ``break_minutes`` ends one.
+    """Keep shifts in the ``shift_table`` at ``path``; a pause over ``break_minutes`` ends one.
 
     Spark's session windows need a watermark and would drop a late ride. Here the stored shifts
     are the state, so such a ride can still extend one or join two. A batch reads only the days
@@ -112,7 +113,9 @@ def track_shifts(
         recent = table.read(lambda day: day >= first_day, among=reach.select("driver_uuid"))
         with Scratch(arrived.sparkSession, "shifts") as scratch:
             near = scratch.save(
-                recent.join(reach, "driver_uuid").where("shift_end >= earliest AND shift_start <= latest")
+                recent.join(reach, "driver_uuid").where(
+                    "shift_end >= earliest AND shift_start <= latest"
+                )
             )
             pieces = _shift_pieces(arrived, break_minutes)
             shifts = _joined_up(pieces.unionByName(near.select(*pieces.columns)), pause)

@@ -27,7 +27,7 @@ PAGES = f"{RESPONSE}, records_staged bigint, records_rejected bigint, total_pric
 class StagedSales:
     """The staged content of each page's winning response.
 
-    The tables ``records``, ``rejected`` and ``pages`` are kept by ``sale_date``. A newer response is
+    The tables ``records``, ``rejected`` and ``pages`` are kept by ``sale_date``. A newer answer is
     appended, and all three are read through the winners, so a corrected page rewrites nothing.
     What it superseded is dropped when small loads are merged.
     """
@@ -52,7 +52,7 @@ class StagedSales:
         return self._of_winners(rejects, days).unionByName(rejects.where("record_no = 0"))
 
     def merge(self, checked: DataFrame, batch: BatchId, retention_seconds: float) -> None:
-        """Take the responses that are newer than their page's stored one; other days are not read."""
+        """Take the responses that are newer than their page's stored one, reading no other day."""
         days = partitions_of(checked, "sale_date")
         is_unread = F.expr("record_no = 0 AND fault IS NOT NULL")
         with Scratch(self._spark, "winning-pages") as scratch:

@@ -42,4 +42,5 @@ class StaticSide:
     def _bucket(self) -> Column:
         key = F.col(self._key).try_cast(self._key_type)
         is_number = isinstance(self._key_type, IntegralType)
-        return F.pmod(F.floor(key / ROWS_PER_BUCKET) if is_number else F.xxhash64(key), self._buckets)
+        place = F.floor(key / ROWS_PER_BUCKET) if is_number else F.xxhash64(key)
+        return F.pmod(place, self._buckets)
