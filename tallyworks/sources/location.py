@@ -80,9 +80,9 @@ class Location:
 
 
 class WorkFolder(Location):
-    """A folder with a new, unique name inside ``parent``. It is the only kind that is ever removed.
+    """A path with a new, unique name inside ``parent``. It is the only kind that is ever removed.
 
-    It comes into being with the first file written to it. As a context manager, it goes on exit.
+    It comes into being with the first write to it. As a context manager, it goes on exit.
     """
 
     def __init__(self, parent: Location, label: str):
@@ -94,6 +94,11 @@ class WorkFolder(Location):
     def __exit__(self, *error: object) -> None:
         self.remove()
 
+    def rename(self, target: Location) -> None:
+        """Move to a name that is not yet taken, and stay removable under it."""
+        self.move_to(target)
+        self._path, self.uri = target._path, target.uri
+
     def remove(self, part: str = "") -> None:
         """Remove the folder, or only its subfolder ``part``."""
         self._system.delete((self / part)._path, True)

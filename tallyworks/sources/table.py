@@ -13,11 +13,9 @@ disturbed. A table has one writer at a time.
 
 from __future__ import annotations
 
-import bisect
 import json
 import re
 import time
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -78,7 +76,7 @@ class Table:
         self.location = Location(spark, path)
         self.partition_by = partition_by or self._latest().partition_by
         self._declared = StructType.fromDDL(schema) if schema else None
-        self._own_folders: dict[str, WorkFolder] = {}
+        self._own: dict[str, WorkFolder] = {}
         self._unused_since: dict[str, float] = {}
 
     def exists(self) -> bool:
@@ -181,14 +179,14 @@ class Table:
         self.expire(retention_seconds)
 
     def expire(self, retention_seconds: float) -> None:
-        """Remove the folders that this very object wrote and has found unused for that long."""
-        now = time.monotonic()
-        for folder in self._own_folders.keys() - set(self._latest().folders):
-            if now - self._unused_since.setdefault(folder, now) >= retention_seconds:
-                del self._unused_since[folder]
-                load = self._own_folders.pop(folder)
-                still_used = load in self._own_folders.values()
-                load.remove(folder.partition("/")[2] if still_used else "")
+        """Remove the folders and versions that this very object wrote and found unused that long."""
+        version, now = self._latest(), time.monotonic()
+        used = {*version.folders, *map(_version_name, _search_path(version.number))}
+        for name in self._own.keys() - used:
+            if now - self._unused_since.setdefault(name, now) >= retention_seconds:
+                del self._unused_since[name]
+                whole = self._own.pop(name)
+                whole.remove(name.partition("/")[2] if whole in self._own.values() else "")
 
     def superseded_loads(self) -> list[str]:
         """Folders that the current version does not use. Ask while nothing is being written."""
@@ -213,33 +211,31 @@ class Table:
         if self.partition_by is None:
             written = Observation()
             rows.observe(written, F.count("*").alias("rows")).write.parquet(load.uri)
-            self._own_folders[load.name] = load
+            self._own[load.name] = load
             return [load.name] if written.get["rows"] else []
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", self.partition_by)
         balanced.write.partitionBy(self.partition_by).parquet(load.uri)
         prefix = f"{self.partition_by}="
         folders = [f"{load.name}/{name}" for name in load.names() if name.startswith(prefix)]
-        self._own_folders.update(dict.fromkeys(folders or [load.name], load))
+        self._own.update(dict.fromkeys(folders or [load.name], load))
         return folders
 
     def _version_file(self, number: int) -> Location:
-        return self.location / f"_versions/{number:010d}.json"
+        return self.location / _version_name(number)
 
     def _latest(self) -> _Version:
-        """Versions are numbered without gaps, so the last is found without listing them all."""
-        beyond = 1
-        while self._version_file(beyond).exists():
-            beyond *= 2
-        if beyond == 1:
+        """The last version's number is found bit by bit, without listing the versions."""
+        highest_bit = 0
+        while self._version_file(1 << highest_bit).exists():
+            highest_bit += 1
+        if not highest_bit:
             return _Version()
-        first_absent = bisect.bisect_left(
-            range(beyond),
-            True,
-            lo=beyond // 2 + 1,
-            key=lambda number: not self._version_file(number).exists(),
-        )
-        return _Version(**json.loads(self._version_file(first_absent - 1).read_bytes()))
+        number = 1 << highest_bit - 1
+        for bit in reversed(range(highest_bit - 1)):
+            if self._version_file(number | 1 << bit).exists():
+                number |= 1 << bit
+        return _Version(**json.loads(self._version_file(number).read_bytes()))
 
     def _advance(self, version: _Version, schema: StructType, batch: BatchId | None) -> None:
         version.number += 1
@@ -249,9 +245,20 @@ class Table:
         self._publish(version)
 
     def _publish(self, version: _Version) -> None:
-        draft = self.location / f"_versions/_draft-{uuid.uuid4().hex}"
+        draft = WorkFolder(self.location / "_versions", "_draft")
         draft.write_bytes(json.dumps(asdict(version)).encode())
-        draft.move_to(self._version_file(version.number))
+        draft.rename(self._version_file(version.number))
+        self._own[_version_name(version.number)] = draft
+
+
+def _version_name(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
+def _search_path(number: int) -> set[int]:
+    """The versions by which the last one is found: the powers of two, and its leading bits."""
+    bits = range(number.bit_length())
+    return {1 << bit for bit in bits} | {number >> bit << bit for bit in bits}
 
 
 def _tier(folder: str) -> int:

@@ -115,4 +115,5 @@ def test_a_change_log_stays_small_and_expires_only_what_it_wrote(spark, frame, t
 
     log.tidy(retention_seconds=0)
     assert len(list(tmp_path.glob("load=*"))) == 2 and of_an_earlier_run.exists()
+    assert sorted(int(file.stem) for file in tmp_path.glob("_versions/*.json")) == [1, 2, 4, 6, 7]
     assert rows_of(log.read()) == [(0, 3), (8, 0)]
