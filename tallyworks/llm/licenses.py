@@ -2,7 +2,7 @@
 
 Each text is covered by overlapping windows of shingles. A window that shares a band with a window
 of a template retrieves that template, whose shingles are then looked for, as strings, in the text
-around the window. The templates are broadcast, so texts are scanned once and never shuffled.
+around the window. The templates are broadcast, so only those excerpts are ever shuffled.
 """
 
 import math
@@ -95,24 +95,23 @@ def _matches(
     catalog = _with_words(
         literal_table(texts.sparkSession, rows, "template int, license string, text string")
     )
-    index = _with_bands(catalog, 1, bands).select("band", "template").distinct()
-    wanted = catalog.select(
-        "template",
-        "license",
-        F.size("words").alias("n_words"),
-        F.array_distinct(_shingles(F.lit(0), F.size("words"))).alias("wanted"),
-    )
+    catalog = catalog.withColumn("n_words", F.size("words"))
+    index = _with_bands(catalog, 1, bands).select("band", "template", "n_words").distinct()
+    wanted = catalog.select("template", "license", F.array_distinct(_shingles()).alias("wanted"))
     retrieved = _with_bands(_with_words(texts), WINDOW_STEP, bands).join(F.broadcast(index), "band")
 
-    first = F.greatest(F.col("start") - F.col("n_words"), F.lit(0))
-    end = F.least(F.col("start") + WINDOW_SHINGLES + F.col("n_words"), F.size("words"))
-    compared = retrieved.join(F.broadcast(wanted), "template").withColumn(
-        "nearby", _shingles(first, end)
-    )
+    # An excerpt reaches a template's length beyond its window. Neighbouring windows share one,
+    # which is verified once however many bands collide.
+    first = F.greatest(F.expr("start - start % n_words - n_words"), F.lit(0))
+    excerpt = F.slice("words", first + 1, 3 * F.col("n_words") + WINDOW_SHINGLES)
+    candidates = retrieved.select(
+        "doc_id", "template", "n_words", first.alias("first"), excerpt.alias("words")
+    ).distinct()
+    compared = candidates.join(F.broadcast(wanted), "template").withColumn("nearby", _shingles())
     shared = F.array_intersect("nearby", "wanted")
     place = F.struct(
         (F.size(shared) / F.size("wanted")).alias("containment"),
-        (1 - first - F.array_position("nearby", F.get(shared, 0))).alias("earliness"),
+        (1 - F.col("first") - F.array_position("nearby", F.get(shared, 0))).alias("earliness"),
     )
     verified = compared.where(place["containment"] >= min_containment)
     by_template = verified.groupBy("doc_id", "template", "license", "n_words")
@@ -127,10 +126,10 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
 
 
-def _shingles(first: Column, end: Column) -> Column:
-    """The shingles of ``words`` from the word ``first`` to before the word ``end``."""
+def _shingles() -> Column:
+    """The shingles of ``words``, in order."""
     return F.transform(
-        F.sequence(first + 1, end - SHINGLE_WORDS + 1),
+        F.sequence(F.lit(1), F.size("words") - SHINGLE_WORDS + 1),
         lambda start: F.array_join(F.slice("words", start, SHINGLE_WORDS), " "),
     )
 

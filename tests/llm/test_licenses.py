@@ -48,6 +48,13 @@ def test_containment_is_exact_and_local(frame, monkeypatch):
     ]
 
 
+def test_a_long_text_of_nothing_but_notices(frame):
+    found = scan_licenses(frame(TEXTS, [(1, "Intro. " + "All rights reserved. " * 50_000)]))
+    assert [tuple(match) for match in found.first().matches] == [
+        ("LicenseRef-All-Rights-Reserved", 1.0, 1, 3)
+    ]
+
+
 def test_a_corpus_scan_equals_comparing_every_template(spark, sample_dir):
     wanted = [(template.license, shingles(template.text)) for template in standard_templates()]
     expected = []
