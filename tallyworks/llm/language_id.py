@@ -28,6 +28,7 @@ MAX_LANGUAGES = 2000
 LETTER_BITS = 18
 GRAM_BITS = 3 * LETTER_BITS
 SPACE = ord(" ")
+STRETCH = 1_200_000
 
 Profiles = Mapping[str, Sequence[str]]
 
@@ -111,17 +112,27 @@ def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     """``(group, n-gram, occurrences)``, sorted, for a slice of texts and the group of each."""
     lowered = pc.utf8_lower(texts.cast(pa.string()))
     points = code_points(pc.binary_join_element_wise(" ", lowered, " ", ""))
-    is_letter = characters_that(np.char.isalpha, points.values)
-    spaced, at = np.where(is_letter, points.values, SPACE), np.flatnonzero(is_letter)
-    before, letter, after = (spaced[at + step].astype(np.uint64) for step in (-1, 0, 1))
-    group = np.repeat(groups.astype(np.uint64) << GRAM_BITS, points.holding(is_letter).sums())
+    spaced = np.where(characters_that(np.char.isalpha, points.values), points.values, SPACE)
+    owners = np.repeat(groups.astype(np.uint16), points.lengths)
+    # A very long text is counted in stretches, each with one character of context on either side.
+    stretches = [slice(at, at + STRETCH + 2) for at in range(0, len(spaced), STRETCH)]
+    keys, times = _count_stretch(spaced[stretches[0]], owners[stretches[0]])
+    for stretch in stretches[1:]:
+        more_keys, more_times = _count_stretch(spaced[stretch], owners[stretch])
+        keys, entries = np.unique(np.append(keys, more_keys), return_inverse=True)
+        times = np.bincount(entries, np.append(times, more_times)).astype(np.int64)
+    return (keys >> GRAM_BITS).view(np.int64), (keys % (1 << GRAM_BITS)).view(np.int64), times
+
 
+def _count_stretch(spaced: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams around each inner letter, packed behind its group, and how often each occurs."""
+    at = np.flatnonzero(spaced[1:-1] != SPACE) + 1
+    before, letter, after = (spaced[at + step].astype(np.uint64) for step in (-1, 0, 1))
+    group = owners[at].astype(np.uint64) << GRAM_BITS
     single = group | letter << 2 * LETTER_BITS
     double = group | before << 2 * LETTER_BITS | letter << LETTER_BITS
     word_end = single[after == SPACE] | SPACE << LETTER_BITS
-    every = np.concatenate([single, double, word_end, double | after])
-    keys, times = np.unique(every, return_counts=True)
-    return (keys >> GRAM_BITS).view(np.int64), (keys % (1 << GRAM_BITS)).view(np.int64), times
+    return np.unique(np.concatenate([single, double, word_end, double | after]), return_counts=True)
 
 
 def _pack(gram: str) -> int:

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 import regex
 
-from tallyworks.llm import queries
+from tallyworks.llm import language_id, queries
 from tallyworks.llm.language_id import fit_profiles, identify_language
 from tests.llm.corpus import TEXTS, stored
 from tests.support import rows_of
@@ -30,7 +30,9 @@ def closeness(own, profile, size):
     return 1 - sum(moves) / (len(own) * size)
 
 
-def test_profiles_and_distances_equal_plain_counting(frame):
+@pytest.mark.parametrize("stretch", [language_id.STRETCH, 37])
+def test_profiles_and_distances_equal_plain_counting(frame, monkeypatch, stretch):
+    monkeypatch.setattr(language_id, "STRETCH", stretch)
     profiles = fit_profiles(frame("lang string, text string", TRAINING), size=60)
     assert profiles == {
         name: profile_of([text for lang, text in TRAINING if lang == name], 60)
