@@ -52,7 +52,8 @@ def extract_metered(
             requested, token, lambda day, ask: page_through(day, ask, draft_uri), LAST_REQUEST
         )
         ends = materialize(walks, "last-requests")
-        for day in days_in(ends.where("last_page > 1 OR outcome != 'error'")):
+        unanswered = (F.col("last_page") == 1) & F.col("outcome").isin("error", BEYOND_LIMITS)
+        for day in days_in(ends.where(~unanswered)):
             folders[str(day)].replace_with(draft / day)
 
     saved = F.col("page") < F.col("last_page")
