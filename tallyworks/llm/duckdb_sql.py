@@ -28,12 +28,23 @@ windows AS (
 tokens AS (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
 onward AS (
     SELECT doc, place, list(word) OVER (
-        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 11 FOLLOWING) AS words
     FROM tokens
 ),
+candidates AS MATERIALIZED (
+    SELECT DISTINCT doc, place, words, item_id, width, phrase
+    FROM (SELECT *, unnest(words[2:4] || ['']) AS soon FROM onward)
+    JOIN windows ON words[1] = phrase[1] AND soon = coalesce(phrase[2], '')
+    WHERE list_has_all(words, phrase)
+),
 hits AS (
     SELECT doc, item_id, unnest(range(place, place + width)) AS hit
-    FROM onward JOIN windows ON words[1] = phrase[1] AND words[1:width] = phrase
+    FROM candidates WHERE words[1:width] = phrase
+),
+near AS (
+    SELECT doc, item_id FROM candidates, range(2, 13) one(a), range(2, 13) other(b)
+    WHERE a < b AND (words[1:a - 1] || words[a + 1:b - 1] || words[b + 1:])[1:width] = phrase
+    EXCEPT SELECT doc, item_id FROM hits
 ),
 totals AS (
     SELECT doc, count(DISTINCT hit) AS n_hit,
@@ -43,6 +54,7 @@ totals AS (
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        coalesce(len(names), 0) AS n_items,
        sha256(coalesce(array_to_string(names, ','), '')) AS items_sha256,
-       totals.doc IS NOT NULL AS contaminated
+       totals.doc IS NOT NULL AS contaminated,
+       (SELECT count(item_id) FROM near WHERE near.doc = docs.doc) AS n_near_items
 FROM docs LEFT JOIN totals ON docs.doc = totals.doc
 """

@@ -118,9 +118,13 @@ def token_round_trip(
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat ten words of a benchmark item, and of which items."""
+    """How many words of each document repeat ten words of a benchmark item, and of which items.
+
+    ``n_near_items`` counts the further items whose words occur with one or two others in between.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     item_list = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    near_items = F.array_except(F.array_compact("spans.item_id"), "item_ids")
     return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -128,6 +132,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(item_list, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size(near_items).cast("bigint").alias("n_near_items"),
     )
 
 

@@ -14,7 +14,7 @@ def odd_corpus_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
         tmp_path_factory.mktemp("odd-corpus"),
         documents=documents(ODD_ROWS),
         labels=[(0, 0, 0), (5, 1, 0), (5, 1, 1), (6, None, None), (None, 1, 1), (11, 0, 7), (99, 1, 0)],
-        benchmark=[*items, (5, end_of_longest)],
+        benchmark=[*items, (6, "hello it 2024"), (5, end_of_longest)],
     )
 
 
