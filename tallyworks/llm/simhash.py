@@ -7,7 +7,11 @@ that reach 8 - d are retained, and those are verified bit by bit.
 One index for a whole corpus would have only 2,048 lists, so it is sharded: a shard holds the
 fingerprints that agree at a few positions, and indexes their other bytes. The positions are
 chosen so that every pair that can reach the minimum meets in some shard. Equal fingerprints enter
-once, a crowded shard is cut into tiles, and tasks return spanning trees instead of pairs.
+once, and tasks return spanning trees instead of pairs.
+
+A large group of near copies crowds its shards. Those are first indexed in short runs of similar
+fingerprints, which connects nearly all of the group. Only the strays outside a shard's largest
+component are then looked up in the whole shard, as no other pair could join two components.
 """
 
 from collections.abc import Iterator
@@ -24,12 +28,16 @@ from tallyworks.llm.columns import ids_and_texts, limit_transfers, with_text_res
 from tallyworks.llm.ragged import Ragged, bounded_slices, raw_bytes
 from tallyworks.operators.graph import contract_to_stars
 from tallyworks.operators.joins import lookup
-from tallyworks.sources.scratch import materialize
+from tallyworks.operators.ordered import number_rows
+from tallyworks.session import task_count
+from tallyworks.sources.scratch import Scratch, materialize
 
 HASH_SEED = 42
 POSITIONS = 8
 SHARD_POSITIONS = 3
-BLOCK_SIZE = 2048
+SHARD = ["mask", "shared"]
+BLOCK_SIZE = 1024
+RUNS_PER_BLOCK = 8
 TALLIES_AT_ONCE = 1 << 20
 
 
@@ -50,10 +58,7 @@ def find_near_copies(
     """
     hashed = with_fingerprints(ids_and_texts(docs, doc_id, text), shingle_words)
     prints = materialize(hashed.drop("text"), "fingerprints")
-    stars = contract_to_stars(spanning_links(prints, max_distance)).toDF("fingerprint", "root")
-    rooted = lookup(prints, stars, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+    rooted = with_roots(prints, max_distance)
     components = rooted.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -79,27 +84,38 @@ def with_fingerprints(
     return with_text_results(docs, text, fingerprints, "fingerprint bigint")
 
 
-def spanning_links(prints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(high, low)`` edges between values of ``fingerprint`` that connect what the links connect.
+def with_roots(prints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``root``, the lowest ``fingerprint`` that links lead to, to a stored table.
 
-    ``block_size`` bounds the work on one tile and has no effect on what is connected.
+    ``block_size`` bounds the work on one tile and has no effect on the result.
     """
     if not 0 <= max_distance < POSITIONS:
         raise ValueError(f"max_distance must be from 0 to {POSITIONS - 1}")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles = Ragged.from_lists(batch["members"])
-            nodes, node_of = np.unique(tiles.values, return_inverse=True)
-            roots = np.arange(len(nodes))
-            for left, right in _close_pairs(tiles, batch["mask"].to_numpy(), max_distance):
-                _unite(roots, node_of[left], node_of[right])
-            linked = roots != np.arange(len(nodes))
-            yield pa.record_batch({"high": nodes[linked], "low": nodes[roots[linked]]})
-
-    limit_transfers(prints.sparkSession)
-    tiles = _tiles(prints.select("fingerprint").distinct(), shard_masks(max_distance), block_size)
-    return tiles.mapInArrow(link, "high bigint, low bigint")
+    spark = prints.sparkSession
+    # A fixed task count, because adaptive execution would size this stage by its small input.
+    distinct = prints.select("fingerprint").distinct()
+    distinct = distinct.repartition(task_count(spark), F.xxhash64("fingerprint"))
+    masks = F.lit(shard_masks(max_distance)).cast("array<bigint>")
+    entries = distinct.withColumn("mask", F.explode(masks)).withColumn(
+        "shared", F.expr("fingerprint & mask")
+    )
+    with Scratch(spark, "shards") as scratch:
+        sizes = entries.groupBy(*SHARD).count()
+        crowded, any_crowded = scratch.save_counting(sizes.where(F.col("count") > block_size))
+        whole = lookup(entries, crowded, SHARD, "left_anti").withColumn("tile", F.lit(0))
+        if not any_crowded:
+            return _rooted(prints, contract_to_stars(_spanning_links(whole, max_distance)))
+
+        crowd = scratch.save(lookup(entries, crowded, SHARD, "left_semi"))
+        # Runs end at different places in different shards, so that they chain up.
+        shifted = F.col("place") + F.pmod(F.hash("mask"), F.lit(block_size))
+        runs = number_rows(crowd, ["fingerprint"], "place", SHARD).select(
+            *entries.columns, F.floor(shifted * RUNS_PER_BLOCK / block_size).alias("tile")
+        )
+        stars = contract_to_stars(_spanning_links(whole.unionByName(runs), max_distance))
+        tiles = _stray_tiles(scratch.save(_rooted(crowd, stars)), block_size)
+        remaining = _spanning_links(tiles, max_distance, probes=F.col("probes"))
+        return _rooted(prints, contract_to_stars(stars.union(remaining)))
 
 
 def shard_masks(max_distance: int) -> list[int]:
@@ -117,28 +133,62 @@ def shard_masks(max_distance: int) -> list[int]:
     return masks
 
 
-def _tiles(distinct: DataFrame, masks: list[int], block_size: int) -> DataFrame:
-    """``(mask, members)``: a whole shard, or two of the blocks that a crowded shard is dealt into."""
-    shard = ["mask", "shared"]
-    entries = distinct.select(
-        "fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")
-    ).withColumn("shared", F.expr("fingerprint & mask"))
-    sizes = entries.groupBy(*shard).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 2"), "crowded-shards")
-    dealt = (
-        lookup(entries, crowded, shard, "left")
-        .fillna({"blocks": 2})
-        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
-        .withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .where("partner != block")
-        .withColumn("tile", F.expr("least(block, partner) * blocks + greatest(block, partner)"))
+def _rooted(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    linked = lookup(rows, stars.toDF("fingerprint", "root"), "fingerprint", "left")
+    return linked.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _stray_tiles(crowd: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which each block of a shard's strays ``probes`` each block of the whole shard."""
+    components = crowd.groupBy(*SHARD, "root").count()
+    shards = components.groupBy(*SHARD).agg(
+        F.max(F.struct("count", "root"))["root"].alias("main_root"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("rows"),
+        F.ceil(F.sum("count") / block_size).alias("columns"),
+    )
+    members = lookup(crowd, shards.where("rows > 0"), SHARD)
+
+    def dealt(part: DataFrame, own: str, every: str, probes: bool) -> DataFrame:
+        placed = part.withColumn(own, F.pmod(F.xxhash64("fingerprint"), f"{own}s"))
+        copied = placed.withColumn(every, F.explode(F.expr(f"sequence(0, {every}s - 1)")))
+        tile = F.expr("row * columns + column")
+        return copied.withColumns({"tile": tile, "probes": F.lit(probes)})
+
+    strays = members.where("root != main_root")
+    return dealt(strays, "row", "column", True).unionByName(dealt(members, "column", "row", False))
+
+
+def _spanning_links(
+    entries: DataFrame, max_distance: int, probes: Column | None = None
+) -> DataFrame:
+    """``(high, low)`` edges that connect what the links within each ``tile`` of a shard connect.
+
+    With ``probes``, only the links of the entries that it marks are looked for.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiles = Ragged.from_lists(batch["members"])
+            masks, n_probes = batch["mask"].to_numpy(), batch["n_probes"].to_numpy()
+            nodes, node_of = np.unique(tiles.values, return_inverse=True)
+            roots = np.arange(len(nodes))
+            for left, right in _close_pairs(tiles, masks, n_probes, max_distance):
+                _unite(roots, node_of[left], node_of[right])
+            linked = roots != np.arange(len(nodes))
+            yield pa.record_batch({"high": nodes[linked], "low": nodes[roots[linked]]})
+
+    limit_transfers(entries.sparkSession)
+    probes = F.lit(True) if probes is None else probes
+    first, rest = (F.collect_list(F.when(part, F.col("fingerprint"))) for part in (probes, ~probes))
+    tiles = entries.groupBy(*SHARD, "tile").agg(
+        F.concat(first, rest).alias("members"), F.size(first).alias("n_probes")
     )
-    tiles = dealt.groupBy(*shard, "tile").agg(F.collect_list("fingerprint").alias("members"))
-    return tiles.where(F.size("members") > 1).select("mask", "members")
+    paired = tiles.where(F.size("members") > 1).select("mask", "members", "n_probes")
+    return paired.mapInArrow(link, "high bigint, low bigint")
 
 
 def _close_pairs(
-    tiles: Ragged, masks: np.ndarray, max_distance: int
+    tiles: Ragged, masks: np.ndarray, n_probes: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index each tile by positional bytes, tally, filter by count and verify; a part at a time."""
     tile = tiles.row_numbers()
@@ -149,6 +199,7 @@ def _close_pairs(
     # For each member and indexed position: the postings that follow its own in the same list.
     firsts = (np.argsort(order) + 1).reshape(len(tile), -1)
     counts = np.searchsorted(lists[order], lists, side="right").reshape(firsts.shape) - firsts
+    counts[tiles.places() >= n_probes[tile]] = 0
     minimum = firsts.shape[1] - max_distance
 
     work = counts.sum(axis=1)

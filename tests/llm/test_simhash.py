@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from tallyworks.llm import queries
-from tallyworks.llm.simhash import shard_masks, spanning_links
+from tallyworks.llm import queries, simhash
+from tallyworks.llm.simhash import shard_masks, with_roots
 from tests.llm.corpus import stored
 from tests.support import rows_of, sort_rows
 
@@ -44,7 +44,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, corpus_dir):
     assert rows_of(queries.near_copies(spark, corpus_dir)) == sort_rows(expected)
 
 
-@pytest.mark.parametrize("distance, block_size", [(4, 2048), (4, 8), (1, 2048), (7, 64)])
+@pytest.mark.parametrize("distance, block_size", [(4, 2048), (4, 8), (4, 32), (1, 2048), (7, 64)])
 def test_links_connect_exactly_the_close_fingerprints(frame, distance, block_size):
     choose, prints = random.Random(distance), set()
     for _ in range(6):
@@ -54,15 +54,25 @@ def test_links_connect_exactly_the_close_fingerprints(frame, distance, block_siz
             family.append(choose.choice(family) ^ flips)
         prints.update(value - (1 << 63) for value in family)
     table = frame("fingerprint bigint", [(value,) for value in prints])
-    edges = rows_of(spanning_links(table, distance, block_size))
-    assert components(prints, edges) == components(prints, close_pairs(prints, distance))
+    expected = components(prints, close_pairs(prints, distance))
+    assert dict(rows_of(with_roots(table, distance, block_size))) == {
+        value: min(group) for value, group in expected.items()
+    }
 
 
-def test_a_clique_yields_far_fewer_edges_than_pairs(frame):
-    clique = [(1 << a | 1 << b,) for a, b in combinations(range(60), 2)]
-    edges = rows_of(spanning_links(frame("fingerprint bigint", clique), 4))
-    assert len(edges) < 30 * len(clique)
-    assert len(components([value for value, in clique], edges)[3]) == len(clique)
+def test_a_crowd_of_near_copies_is_connected_without_comparing_its_pairs(frame, monkeypatch):
+    crowd = [sum(1 << bit for bit in bits) for bits in combinations(range(63), 3)]
+    stray, looked_up = 0xFFFF, []
+
+    def counting(entries, block_size, stray_tiles=simhash._stray_tiles):
+        tiles = stray_tiles(entries, block_size)
+        looked_up.extend(rows_of(tiles.where("probes").select("fingerprint").distinct()))
+        return tiles
+
+    monkeypatch.setattr(simhash, "_stray_tiles", counting)
+    rooted = with_roots(frame("fingerprint bigint", list(zip([*crowd, stray]))), 4, block_size=256)
+    assert rows_of(rooted.groupBy("root").count()) == [(0b111, len(crowd)), (stray, 1)]
+    assert looked_up == [(stray,)]
 
 
 @pytest.mark.parametrize("distance", range(8))
