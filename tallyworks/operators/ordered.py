@@ -76,11 +76,8 @@ class OrderedGroups:
         ``order`` is ascending with nulls first and must tell the rows of a group apart. The
         input is read several times, so an expensive one should be materialized first.
         """
-        parts = [F.col(part) if isinstance(part, str) else part for part in order]
-        rows = rows.withColumn(
-            "_order", F.struct(*(part.alias(f"by_{i}") for i, part in enumerate(parts)))
-        )
-        cuts = _find_cuts(rows, keys)
+        cuts = _find_cuts(_with_order(sample_for_cuts(rows), order), keys)
+        rows = _with_order(rows, order)
         if cuts is None:
             return cls(rows.withColumn("_slice", F.lit(0)), tuple(keys), False)
         return cls(_assign_slices(rows, keys, *cuts), tuple(keys), True)
@@ -125,24 +122,38 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def with_ranges(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+def sample_for_cuts(rows: DataFrame) -> DataFrame:
+    """About ``SAMPLES_PER_SLICE`` rows for each slice, for at most ``MAX_SLICES`` slices."""
+    slices = min(SLICES_PER_PARTITION * task_count(rows.sparkSession), MAX_SLICES)
+    return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1)), seed=0)
+
+
+def with_ranges(
+    rows: DataFrame, sample: DataFrame, order: Sequence[str | Column], name: str
+) -> DataFrame:
     """Add ``name``, which numbers ranges of ``order`` that hold about equally many rows.
 
-    The splitters come from a sample; there are at most about ``MAX_SLICES`` of them.
+    ``sample`` comes from ``sample_for_cuts``, best taken before costly sort columns are added.
     """
-    sliced = OrderedGroups.of(rows, (), order)._sliced
+    cuts = _find_cuts(_with_order(sample, order), ())
+    if cuts is None:
+        return rows.withColumn(name, F.lit(0))
+    sliced = _assign_slices(_with_order(rows, order), (), *cuts)
     return sliced.withColumnRenamed("_slice", name).drop("_order", "_is_cut")
 
 
+def _with_order(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    parts = [F.col(part) if isinstance(part, str) else part for part in order]
+    named = (part.alias(f"by_{i}") for i, part in enumerate(parts))
+    return rows.withColumn("_order", F.struct(*named))
+
+
 def _earlier_rows(group: Sequence[str], order: str) -> Window:
     return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] | None:
+def _find_cuts(sample: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] | None:
     """The sorted cut points of every group larger than a slice, and the longest list's length."""
-    slices = min(SLICES_PER_PARTITION * task_count(rows.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
-    sample = rows.select(*keys, "_order").sample(fraction, seed=0)
     points = F.filter(
         F.sort_array(F.collect_list("_order")), lambda _, i: (i + 1) % SAMPLES_PER_SLICE == 0
     )
