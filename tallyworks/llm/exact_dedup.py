@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import ids_and_texts
-from tallyworks.operators.ordered import with_ranges
+from tallyworks.operators.ordered import sample_for_cuts, with_ranges
 from tallyworks.sources.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -36,11 +36,8 @@ def find_copies(
     reported, and exactly one row of a group is ``kept``. An empty table gives an empty result, and
     other columns are not read.
     """
-    normalised = reduce(lambda rest, gone: F.replace(rest, F.lit(gone)), ignored, F.col("text"))
-    contents = ids_and_texts(docs, doc_id, text).select(
-        "doc_id", F.char_length("text").alias("length"), normalised.cast("binary").alias("content")
-    )
-    runs = materialize(_runs_of_equals(_in_ranges(contents)), "sorted-runs")
+    ranged = _in_ranges(ids_and_texts(docs, doc_id, text), ignored)
+    runs = materialize(_runs_of_equals(ranged), "sorted-runs")
 
     # At most two runs per range, and the number of ranges is bounded.
     joined = runs.join(F.broadcast(_joined_across_ranges(runs)), ["range", "run"], "left")
@@ -54,14 +51,23 @@ def find_copies(
     )
 
 
-def _in_ranges(contents: DataFrame) -> DataFrame:
-    keyed = contents.withColumns(
+def _in_ranges(texts: DataFrame, ignored: str) -> DataFrame:
+    order = ["head", "digest", F.xxhash64("doc_id", "length")]
+    sample = _contents(sample_for_cuts(texts), ignored)
+    return with_ranges(_contents(texts, ignored), sample, order, "range")
+
+
+def _contents(texts: DataFrame, ignored: str) -> DataFrame:
+    normalised = reduce(lambda rest, gone: F.replace(rest, F.lit(gone)), ignored, F.col("text"))
+    contents = texts.select(
+        "doc_id", F.char_length("text").alias("length"), normalised.cast("binary").alias("content")
+    )
+    return contents.withColumns(
         {
             "head": F.substring("content", 1, SPLITTER_BYTES),
             "digest": F.unhex(F.sha2("content", 256)),
         }
     )
-    return with_ranges(keyed, ["head", "digest", F.xxhash64("doc_id", "length")], "range")
 
 
 def _runs_of_equals(ranged: DataFrame) -> DataFrame:

@@ -39,8 +39,7 @@ def test_a_third_of_all_rows_in_one_group_is_split_and_joined_again(spark):
     assert decisions(find_copies(docs)) == [
         (n, 1500, 1000, n == 1500) if n % 3 == 0 else (n, n, 1, True) for n in range(3000)
     ]
-    contents = docs.selectExpr("doc_id", "1 AS length", "cast(trim(text) AS binary) AS content")
-    sizes = exact_dedup._in_ranges(contents).groupBy("range").count()
+    sizes = exact_dedup._in_ranges(docs, exact_dedup.WHITE_SPACE).groupBy("range").count()
     assert sizes.agg(F.max("count")).first()[0] < 300
 
 
