@@ -10,10 +10,11 @@ from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, write_corpus
 def odd_corpus_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     end_of_longest = " ".join(ODD_TEXTS[-1].split()[-12:])
     items = [(10, "WORLD it s"), (9, "see"), (9, "see"), (3, None), (4, "?"), (None, "straße")]
+    unusable_labels = [(6, None, None), (None, 1, 1), (11, 0, 7), (99, 1, 0)]
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=documents(ODD_ROWS),
-        labels=[(0, 0, 0), (5, 1, 0), (5, 1, 1), (6, None, None), (None, 1, 1), (11, 0, 7), (99, 1, 0)],
+        labels=[(0, 0, 0), (5, 1, 0), (5, 1, 1), *unusable_labels],
         benchmark=[*items, (6, "hello it 2024"), (5, end_of_longest)],
     )
 

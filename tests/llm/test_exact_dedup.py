@@ -11,7 +11,7 @@ def decisions(result):
 
 
 def test_the_longest_original_stays_then_the_smallest_id(frame):
-    rows = [(1, "ab c"), (2, "a b\tc"), (3, "a\nb c"), (4, "ABC"), (5, "a\xa0bc"), (6, None), (7, " ")]
+    rows = list(enumerate(["ab c", "a b\tc", "a\nb c", "ABC", "a\xa0bc", None, " "], 1))
     assert decisions(find_copies(frame(TEXTS, rows))) == [
         (1, 2, 3, False),
         (2, 2, 3, True),

@@ -19,8 +19,9 @@ TRAINING = [
 
 
 def profile_of(texts, size):
-    words = [f" {word} " for text in texts for word in regex.findall(r"\p{L}+", (text or "").lower())]
-    grams = (word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    joined = " ".join(text or "" for text in texts).lower()
+    words = [f" {word} " for word in regex.findall(r"\p{L}+", joined)]
+    grams = (word[i : i + n] for word in words for n in (1, 2, 3) for i in range(len(word) - n + 1))
     counts = Counter(gram for gram in grams if gram != " ")
     return sorted(counts, key=lambda gram: (-counts[gram], gram))[:size]
 
@@ -38,7 +39,8 @@ def test_profiles_and_distances_equal_plain_counting(frame, monkeypatch, stretch
         name: profile_of([text for lang, text in TRAINING if lang == name], 60)
         for name in ("de", "en", "ru")
     }
-    texts = ["the other thing", "Die Kinder und der Garten", "ДЕТИ играли", "𠀀", "the " * 50 + "und " * 9000]
+    long_text = "the " * 50 + "und " * 9000
+    texts = ["the other thing", "Die Kinder und der Garten", "ДЕТИ играли", "𠀀", long_text]
     found = rows_of(identify_language(frame(TEXTS, list(enumerate(texts))), profiles))
     assert [row[2] for row in found[:3]] == ["en", "de", "ru"]
     for _, text, lang, score, margin in found:

@@ -18,7 +18,8 @@ from tests.llm.corpus import stored
 from tests.support import rows_of, sort_rows
 
 CLASHING_NAMES = """score SCORE n_tokens token_ids lang_pred fingerprint component_id keep_id kept
-    n_words n_hit license words start host path rule verdict content range run plain a.b `c""".split()
+    n_words n_hit license words start host path rule verdict content range run plain
+    a.b `c""".split()
 
 
 def ranks():
@@ -52,11 +53,14 @@ def test_extra_columns_and_broken_bytes_do_no_harm(frame, name):
 
 
 @pytest.mark.parametrize("folder", ["odd_corpus_dir", "empty_corpus_dir"])
-@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores, queries.languages])
+@pytest.mark.parametrize(
+    "query", [queries.toxicity_scores, queries.quality_scores, queries.languages]
+)
 def test_every_row_gets_a_score(spark, request, folder, query):
     data_dir = request.getfixturevalue(folder)
     rows = query(spark, data_dir).collect()
-    assert sort_rows((row.doc_id,) for row in rows) == sort_rows(stored(data_dir, "documents", "doc_id"))
+    ids = stored(data_dir, "documents", "doc_id")
+    assert sort_rows((row.doc_id,) for row in rows) == sort_rows(ids)
     assert all(0 <= row.score <= 1 and row.held_out is not None for row in rows)
 
 

@@ -30,11 +30,13 @@ def components(nodes, edges):
 
 
 def close_pairs(prints, distance):
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark, corpus_dir):
-    rows = [(n, fingerprint_of(text)) for n, text in stored(corpus_dir, "documents", "doc_id", "text")]
+    texts = stored(corpus_dir, "documents", "doc_id", "text")
+    rows = [(doc_id, fingerprint_of(text)) for doc_id, text in texts]
     prints = {value for _, value in rows}
     group = components(prints, close_pairs(prints, 4))
     expected = [
@@ -50,7 +52,8 @@ def test_links_connect_exactly_the_close_fingerprints(frame, distance, block_siz
     for _ in range(6):
         family = [choose.getrandbits(64)]
         for _ in range(120):
-            flips = sum(1 << bit for bit in choose.sample(range(64), choose.randint(1, distance + 1)))
+            bits = choose.sample(range(64), choose.randint(1, distance + 1))
+            flips = sum(1 << bit for bit in bits)
             family.append(choose.choice(family) ^ flips)
         prints.update(value - (1 << 63) for value in family)
     table = frame("fingerprint bigint", [(value,) for value in prints])

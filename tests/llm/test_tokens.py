@@ -18,7 +18,8 @@ FRAGMENTS = st.sampled_from([*" \n\r\t=-.aeé0▁漢🙂", "th", "ing", "'s", "a
 REPETITIVE_TEXTS = st.lists(
     st.tuples(FRAGMENTS, st.sampled_from([1, 1, 1, 2, 3, 17, 129, 300])), max_size=8
 ).map(lambda runs: "".join(fragment * times for fragment, times in runs))
-BATCHES = st.lists(REPETITIVE_TEXTS | st.text(st.characters(max_codepoint=0x52F)), min_size=1, max_size=6)
+ANY_TEXTS = st.text(st.characters(max_codepoint=0x52F))
+BATCHES = st.lists(REPETITIVE_TEXTS | ANY_TEXTS, min_size=1, max_size=6)
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +65,8 @@ def test_a_run_of_a_million_characters_is_counted_exactly(pieces, piece_library,
 
 
 def test_token_counts_of_a_corpus(spark, corpus_dir, piece_library):
-    texts = [(doc_id, text or "") for doc_id, text in stored(corpus_dir, "documents", "doc_id", "text")]
-    counted = [(doc_id, len(text.encode()), len(piece_library.encode(text))) for doc_id, text in texts]
+    texts = [(n, text or "") for n, text in stored(corpus_dir, "documents", "doc_id", "text")]
+    counted = [(n, len(text.encode()), len(piece_library.encode(text))) for n, text in texts]
     result = queries.token_counts(spark, corpus_dir)
     assert rows_of(result) == sort_rows((*row, row[-1] > 4096) for row in counted)
     assert "Exchange" not in plan_of(result)

@@ -8,7 +8,7 @@ from tallyworks.llm import queries
 from tallyworks.llm.fuzzy_lexicon import FuzzyLexicon
 from tallyworks.llm.ragged import code_points
 from tallyworks.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tests.llm.corpus import TEXTS, prose, stored, write_corpus
+from tests.llm.corpus import TEXTS, documents, prose, stored, write_corpus
 from tests.support import rows_of
 
 WORD_LIST = ToxicityModel.from_words(["nitwit", "blockhead"])
@@ -46,7 +46,8 @@ def scores(frame, *texts, model=WORD_LIST):
 
 
 def test_misspelled_abuse_is_caught_even_at_the_end_of_a_long_text(frame):
-    abusive = ["you n1twit", "You BLOKHED!", "you nit*it", "you xitwit", prose(0, 200_000) + " nitwit"]
+    long_text = prose(0, 200_000) + " nitwit"
+    abusive = ["you n1twit", "You BLOKHED!", "you nit*it", "you xitwit", long_text]
     assert min(scores(frame, *abusive)) > 0.5
     assert max(scores(frame, None, "", "you knit with wit", "blockchain")) < 0.1
 
@@ -66,7 +67,13 @@ def test_quotation_scores_below_abuse(frame):
 
 def test_context_ends_with_the_quotation_and_with_the_text(frame):
     plain, between, apostrophes, _, neighbour, _ = scores(
-        frame, "nitwit", '"yes" nitwit "no"', "it's nitwit, isn't it", 'you "said', "nitwit", 'you" too'
+        frame,
+        "nitwit",
+        '"yes" nitwit "no"',
+        "it's nitwit, isn't it",
+        'you "said',
+        "nitwit",
+        'you" too',
     )
     assert plain == between == apostrophes == neighbour
 
@@ -96,7 +103,7 @@ def test_held_out_labels_do_not_change_any_score(spark, sample_dir, tmp_path):
     labels = stored(sample_dir, "labels", "doc_id", "toxic")
     altered = write_corpus(
         tmp_path,
-        documents=[(*row, None, None, 0) for row in stored(sample_dir, "documents", "doc_id", "text")],
+        documents=documents(stored(sample_dir, "documents", "doc_id", "text")),
         labels=[(doc_id, None, toxic ^ (doc_id in held_out)) for doc_id, toxic in labels],
     )
     assert rows_of(queries.toxicity_scores(spark, altered)) == before
