@@ -179,7 +179,7 @@ class Table:
         self.expire(retention_seconds)
 
     def expire(self, retention_seconds: float) -> None:
-        """Remove the folders and versions that this very object wrote and found unused that long."""
+        """Remove the folders and versions that this object wrote and has found unused that long."""
         version, now = self._latest(), time.monotonic()
         used = {*version.folders, *map(_version_name, _search_path(version.number))}
         for name in self._own.keys() - used:

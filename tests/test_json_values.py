@@ -128,4 +128,5 @@ def test_valid_json_beyond_the_parsers_limits_is_never_called_invalid(frame, lim
 def test_long_texts_that_are_plainly_broken_are_invalid(frame):
     bodies = ["[" * 2000, json.dumps(["7" * 2000, "[" * 2000])[:-1] + ",]", '["' + "x" * 60_000]
     parsed = J.with_document(frame("body string", [(body,) for body in bodies]))
-    assert rows_of(parsed.select(F.isnull("document"), J.failure_reason())) == [(True, "bad_json")] * 3
+    outcomes = parsed.select(F.isnull("document"), J.failure_reason())
+    assert rows_of(outcomes) == [(True, "bad_json")] * 3

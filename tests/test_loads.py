@@ -45,7 +45,8 @@ def test_normalized_exports_become_tables_that_the_reports_read(spark, tmp_path)
         (1, "One", None, ["B", "b"], 3, ONE),
         (2, "", "", [], 3, ONE),
     ]
-    assert [row[-2:] for row in rows_of(read_table(spark, root, "renter"))] == [(5, "123"), (None, None)]
+    renters = rows_of(read_table(spark, root, "renter"))
+    assert [row[-2:] for row in renters] == [(5, "123"), (None, None)]
     assert rows_of(queries.films_per_category(spark, root)) == [("B", 1), ("b", 1)]
 
 
@@ -56,7 +57,8 @@ def test_every_row_is_loaded_or_quarantined_and_the_loaded_ones_hold(spark, awkw
     for name in restore.TABLES:
         rejected = foreign_keys.quarantine(spark, str(tmp_path), name).read().drop("broken")
         loaded = read_table(spark, str(tmp_path), name)
-        assert sort_rows(rows_of(loaded) + rows_of(rejected)) == rows_of(read_table(spark, awkward_dir, name))
+        source = read_table(spark, awkward_dir, name)
+        assert sort_rows(rows_of(loaded) + rows_of(rejected)) == rows_of(source)
     assert queries.foreign_key_load(spark, str(tmp_path)).isEmpty()
 
 
@@ -91,7 +93,7 @@ def test_payments_and_returns_wait_for_their_rental_through_a_failed_load(
     assert rows_of(facts.waiting_payments().select("payment_id")) == [(13,), (22,)]
 
 
-def test_rejected_documents_use_no_id_and_a_failed_append_can_be_repeated(frame, tmp_path, monkeypatch):
+def test_rejects_use_no_id_and_a_failed_append_can_be_repeated(frame, tmp_path, monkeypatch):
     def append(append_no, *entries):
         rows = frame("package_docs", [(key, repo, None, body) for key, repo, body in entries])
         return append_documents(rows, str(tmp_path), NOON, append_no)

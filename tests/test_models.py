@@ -227,7 +227,8 @@ def test_rides_that_are_unusual_only_for_their_own_people_score_highest(frame):
 
 def test_a_word_seen_once_decides_a_category(frame):
     schema = "film_id bigint, title string, description string, known_category string"
-    training = frame(schema, [(1, "rain", None, "Noir"), (2, "fog", None, "Noir"), (3, "orbit", None, "Space")])
+    films = [(1, "rain", None, "Noir"), (2, "fog", None, "Noir"), (3, "orbit", None, "Space")]
+    training = frame(schema, films)
     predicted = categories.predict_categories(training, frame(schema, [(9, "Orbit", None, None)]))
     assert predicted.first().predicted_category == "Space"
 

@@ -195,7 +195,13 @@ def test_extreme_values_of_every_kind_survive_staging(spark, zones):
         sign * 2**power + step for power in range(63) for sign in (1, -1) for step in (-1, 0)
     ]
     records = [
-        (number, "é" * (number % 70), [None, 1.5][number % 2], number < 0, [number / 7] * (number % 3))
+        (
+            number,
+            "é" * (number % 70),
+            [None, 1.5][number % 2],
+            number < 0,
+            [number / 7] * (number % 3),
+        )
         for number in [*numbers, 2**63 - 1, -(2**63)]
     ]
     write_raw(raw, DAY, {"a.json": [dict(zip(schema.spark_type.names, row)) for row in records]})

@@ -41,7 +41,8 @@ def test_lookup_splits_a_key_that_a_plain_join_with_an_aggregate_does_not(spark)
 def test_lookup_equals_a_plain_join_when_the_key_types_differ(spark, how, kinds):
     rows = spark.range(9).selectExpr(f"cast(nullif(id, 0) AS {kinds[0]}) AS key")
     details = spark.range(0, 20, 2).selectExpr(f"cast(id AS {kinds[1]}) AS key", "id AS detail")
-    assert rows_of(lookup(rows, details, "key", how)) == rows_of(rows.join(details, "key", how)) != []
+    plain = rows.join(details, "key", how)
+    assert rows_of(lookup(rows, details, "key", how)) == rows_of(plain) != []
 
 
 @pytest.mark.parametrize(

@@ -38,7 +38,9 @@ class Meter:
             (self.folder / name).mkdir(exist_ok=True)
             file = self.folder / name / f"{self.deliveries}.parquet"
             pq.write_table(arrow_table(SCHEMAS[name], rows), file)
-        streams = [arriving_files(self.spark, f"{self.folder}/{name}", SCHEMAS[name]) for name in sources]
+        streams = [
+            arriving_files(self.spark, f"{self.folder}/{name}", SCHEMAS[name]) for name in sources
+        ]
         options = StreamOptions(f"{self.folder}/checkpoint", interval=None, state_partitions=2)
         query = start(*streams, f"{self.folder}/output", options)
         assert query.awaitTermination(120)
@@ -100,7 +102,7 @@ def test_a_batch_reads_only_its_own_buckets_of_a_static_side(spark, monkeypatch,
     assert near.count() < 150
 
 
-def test_a_change_log_stays_small_and_expires_only_what_it_wrote(spark, frame, tmp_path, monkeypatch):
+def test_a_change_log_stays_small_and_expires_only_its_own(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "LOADS_PER_MERGE", 2)
     schema = "key int, value int"
     ChangeLog(spark, str(tmp_path), schema, ["key"]).upsert(frame(schema, [(0, 0), (7, 0), (8, 0)]))

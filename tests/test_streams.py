@@ -89,7 +89,10 @@ def test_a_late_ride_updates_its_clock_hour(feed):
     stream = feed(rides.track_hours, "rides")
     stream.deliver([ride("1", time=skipped_by_daylight_saving, distance=None), ride("2")])
     stream.deliver([ride("2"), ride("3", time=NOON + timedelta(hours=1) - MICROSECOND)])
-    assert stream.rows(rides.hour_table) == [(NOON, 2, 2.0, 4.0), (skipped_by_daylight_saving, 1, 0.0, 2.0)]
+    assert stream.rows(rides.hour_table) == [
+        (NOON, 2, 2.0, 4.0),
+        (skipped_by_daylight_saving, 1, 0.0, 2.0),
+    ]
 
 
 def test_a_late_ride_joins_two_shifts_across_a_month_boundary(feed):

@@ -71,7 +71,8 @@ def test_top_actors_merge_namesakes_count_repeated_credits_and_cut_ties_by_name(
 def test_a_double_charge_follows_its_predecessor_within_a_minute(run):
     times = [NOON, NOON, NOON + 60 * SECOND, NOON + 120 * SECOND + TICK, NOON + 122 * SECOND]
     others = [(1, 2 * ONE), *[(1, 0 * ONE), (None, ONE)] * 2]
-    result = run(rentals.duplicate_payments, payment=payments(*((1, ONE, t) for t in times), *others))
+    charged = payments(*((1, ONE, time) for time in times), *others)
+    result = run(rentals.duplicate_payments, payment=charged)
     assert rows_of(result) == [(2, 1, ONE, 1, 0), (3, 1, ONE, 2, 60), (5, 1, ONE, 4, 1)]
 
 
@@ -80,9 +81,14 @@ def test_a_clash_is_with_the_longest_earlier_hold_and_ends_at_its_return(run):
     loans = [(NOON, end), (NOON + HOUR, end), (end - TICK, end - TICK), (end, None), (end, end)]
     result = run(
         rentals.overlapping_rentals,
-        rental=[*(rental(n, 1, *loan) for n, loan in enumerate(loans, 1)), rental(6, None), rental(7, None)],
+        rental=[
+            *(rental(n, 1, *loan) for n, loan in enumerate(loans, 1)),
+            rental(6, None),
+            rental(7, None),
+        ],
     )
-    assert [(row[0], *row[3:]) for row in rows_of(result)] == [(2, 1, end), (3, 1, end), (5, 4, None)]
+    blocked = result.select("rental_id", "blocking_rental_id", "blocking_return_date")
+    assert rows_of(blocked) == [(2, 1, end), (3, 1, end), (5, 4, None)]
 
 
 def test_a_copy_is_out_if_it_is_away_at_the_midnight_that_ends_the_day(run):
@@ -120,7 +126,8 @@ def test_reconciliation_gives_the_first_finding_that_applies(run):
 
 def test_cohorts_count_calendar_months(run):
     new_year = datetime(2022, 1, 1)
-    visits = [(1, new_year), (1, new_year), (1, new_year - TICK), (2, new_year - HOUR), (3, new_year)]
+    eve = new_year - TICK
+    visits = [(1, new_year), (1, new_year), (1, eve), (2, eve), (3, new_year)]
     result = run(
         rentals.customer_cohort_retention,
         rental=[rental(n, 1, t, customer=c) for n, (c, t) in enumerate([*visits, (None, NOON)])],
@@ -183,7 +190,8 @@ def test_a_returning_version_opens_a_new_period_even_at_the_same_time(run):
         (n, "apt", time, json.dumps({"name": "a", "version": version}))
         for n, (time, version) in enumerate(versions)
     ]
-    assert [row[2:] for row in rows_of(run(packages.package_version_history, package_docs=entries))] == [
+    history = run(packages.package_version_history, package_docs=entries)
+    assert [row[2:] for row in rows_of(history)] == [
         (1, "1", NOON, later, 2),
         (2, "2", later, later, 1),
         (3, "1", later, None, 1),
