@@ -16,7 +16,8 @@ from tallyworks.llm.exact_dedup import find_copies
 from tallyworks.llm.simhash import find_near_copies
 from tallyworks.llm.toxicity import score_toxicity
 from tallyworks.llm.vocabulary import ByteVocabulary
-from tallyworks.sources.scratch import Scratch
+from tallyworks.operators.joins import lookup
+from tallyworks.sources.scratch import Scratch, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -29,20 +30,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the rows that differ only in white space, keep the longest, then that of smallest id."""
-    return _one_row_each(docs, find_copies(docs, doc_id=_identity()).where("kept"))
+    return _one_row_each(docs, find_copies(docs, doc_id=_identity()), F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that SimHash links, keep one row: that of the smallest id."""
     grouped = find_near_copies(docs, shingle_words=4, max_distance=4, doc_id=_identity())
-    return _one_row_each(docs, grouped.where("doc_id = component_id"))
+    return _one_row_each(docs, grouped, F.col("doc_id") == F.col("component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that repeat no window of a benchmark item, repeated ones too."""
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
     leaks = find_contamination(docs, benchmark, doc_id=_identity()).where("n_hit > 0")
-    return _identified(docs).join(_identities(leaks), "identity", "left_anti").drop("identity")
+    leaked = leaks.select(F.col("doc_id").alias("identity"))
+    return _identified(docs).join(leaked, "identity", "left_anti").drop("identity")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,12 +89,15 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(_identity().alias("identity"), *DOCUMENT_COLUMNS)
 
 
-def _identities(decisions: DataFrame) -> DataFrame:
-    return decisions.select(F.col("doc_id").alias("identity"))
-
-
-def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The ``chosen`` documents. Repeated rows become one before they are shuffled."""
-    lowest = F.min(F.struct(*DOCUMENT_COLUMNS))
-    rows = _identified(docs).groupBy("identity").agg(lowest.alias("row"))
-    return rows.join(_identities(chosen), "identity", "left_semi").select("row.*")
+def _one_row_each(docs: DataFrame, decisions: DataFrame, stays: Column) -> DataFrame:
+    """The documents that stay, each once. Only those with repeated rows are aggregated for that."""
+    counted = decisions.groupBy(F.col("doc_id").alias("identity")).agg(
+        F.bool_or(stays).alias("stays"), F.count("*").alias("rows")
+    )
+    chosen = materialize(counted.where("stays"), "chosen-documents")
+    single, repeated = (
+        lookup(_identified(docs), chosen.where(how_many), "identity", "left_semi")
+        for how_many in ("rows = 1", "rows > 1")
+    )
+    lowest = repeated.groupBy("identity").agg(F.min(F.struct(*DOCUMENT_COLUMNS)).alias("row"))
+    return single.drop("identity").unionByName(lowest.select("row.*"))
