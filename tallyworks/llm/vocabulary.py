@@ -18,6 +18,16 @@ from tallyworks.llm.ragged import Ragged, code_points, raw_bytes
 
 # The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits assigned after Unicode 16. The ``regex`` package may know them, but the
+# tokenizers that read rank files do not, and split them off as they do symbols.
+LATER_ALPHANUMERICS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    """
 WORD_MARK = "▁"
 NO_RANK = np.iinfo(np.int32).max
 # A symbol that is part of no pair.
@@ -153,7 +163,7 @@ class Vocabulary(ABC):
 class ByteVocabulary(Vocabulary):
     """A byte-level rank file: one base64 token and its rank, which is also its id, per line.
 
-    What the split ``pattern`` takes for a letter follows the Unicode version of ``regex``.
+    The split ``pattern`` sees the letters and digits of Unicode 16, and later ones as symbols.
     """
 
     def __init__(self, path: str | Path, pattern: str = SPLIT_PATTERN):
@@ -167,11 +177,20 @@ class ByteVocabulary(Vocabulary):
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
+        later = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_ALPHANUMERICS)
+        self._later = regex.compile(f"[{later}]")
 
     def _split(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        matches = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()))
+        has_later = pc.match_substring_regex(texts, self._later.pattern).to_pylist()
+        matches = pa.array(map(self._matches, texts.to_pylist(), has_later), pa.list_(pa.string()))
         return raw_bytes(matches.flatten()), matches.value_lengths().to_numpy()
 
+    def _matches(self, text: str, has_later: bool) -> list[str]:
+        if not has_later:
+            return self._pattern.findall(text)
+        as_symbols = self._later.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(as_symbols)]
+
     def _symbols(self, pre_tokens: Ragged) -> Ragged:
         """A pre-token that is a token stays whole, whether or not merging would lead to it."""
         whole = pc.index_in(pre_tokens.to_binary(), self.spellings).fill_null(-1).to_numpy()

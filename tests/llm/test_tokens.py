@@ -18,7 +18,7 @@ FRAGMENTS = st.sampled_from([*" \n\r\t=-.aeé0▁漢🙂", "th", "ing", "'s", "a
 REPETITIVE_TEXTS = st.lists(
     st.tuples(FRAGMENTS, st.sampled_from([1, 1, 1, 2, 3, 17, 129, 300])), max_size=8
 ).map(lambda runs: "".join(fragment * times for fragment, times in runs))
-ANY_TEXTS = st.text(st.characters(max_codepoint=0x52F))
+ANY_TEXTS = st.text(st.characters(max_codepoint=0x52F)) | st.text()
 BATCHES = st.lists(REPETITIVE_TEXTS | ANY_TEXTS, min_size=1, max_size=6)
 
 
@@ -57,6 +57,16 @@ def test_byte_level_ids_equal_the_library(ranks_and_library, texts, merge):
     assert ids == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_split_off_as_in_the_library():
+    vocabulary = ByteVocabulary(queries.tokenizer_file(queries.BYTE_RANKS))
+    library = tiktoken_encoding(queries.BYTE_RANKS)
+    # A symbol takes the apostrophe with it; after a letter or a digit, the ending stays whole.
+    words = [f"{chr(point)}'s " for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(words[start : start + 64]) for start in range(0, len(words), 64)]
+    encoded = zip(texts, symbols_of(vocabulary, texts, byte_bpe.merge_padded))
+    assert not [ord(text[0]) for text, ids in encoded if list(ids) != library.encode_ordinary(text)]
+
+
 @pytest.mark.parametrize("unit", [" ", "a", "=", "abc"])
 def test_a_run_of_a_million_characters_is_counted_exactly(pieces, piece_library, unit):
     text = "x" + unit * (1_000_000 // len(unit)) + "the"
