@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -55,11 +56,15 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``harmless`` lists ordinary words that are spelled almost like a term, and are no hits."""
+    """``harmless`` lists ordinary words that are spelled almost like a term, and are no hits.
+
+    The terms' weights hold for texts of up to ``typical_words`` words.
+    """
 
     terms: tuple[Term, ...]
     harmless: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = DEFAULT_COEFFICIENTS
+    typical_words: float = math.inf
 
     @classmethod
     def from_words(cls, words: Iterable[str], harmless: Iterable[str] = ()) -> ToxicityModel:
@@ -72,10 +77,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "
 
     A word near a term is a hit; of several terms, the weightiest counts. The hit is ``quoted``
     within quotation marks, else ``addressed`` near a word such as "you", else ``quoted`` near a
-    word such as "wrote", and else ``plain``. Evidence adds up over the whole text, so length does
-    not dilute it. Null and empty texts get the score of any text without hits. Every row is scored
-    on its own, so repeated rows repeat and an empty table stays empty. Other columns pass through,
-    null or not, unless they are named like a result.
+    word such as "wrote", and else ``plain``. Evidence adds up over the whole text. Length does not
+    dilute a certain hit, but the odds that a doubtful one is chance grow with it.
+
+    Null and empty texts get the score of any text without hits. Every row is scored on its own, so
+    repeated rows repeat and an empty table stays empty. Other columns pass through, null or not,
+    unless they are named like a result.
     """
     lexicon = _lexicon_of(model.terms)
     term_weights = np.zeros((len(model.terms), MAX_EDITS + 1))
@@ -90,7 +97,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "
         np.maximum.at(weights, word, term_weights[term, distance])
         hits = np.flatnonzero(((weights > 0) & ~words.among(model.harmless))[words.numbers])
         rows, evidence = words.starts.row_at(hits), np.zeros((len(texts), len(CONTEXTS)))
-        np.add.at(evidence, (rows, words.contexts(hits)), weights[words.numbers[hits]])
+        real = weights[words.numbers[hits]]
+        chance = (1 - real) * np.maximum(words.starts.lengths[rows] / model.typical_words, 1)
+        np.add.at(evidence, (rows, words.contexts(hits)), real / (real + chance))
         scores = training.sigmoid(training.weighted_sum(_design(evidence), coefficients))
         return [scores, np.bincount(rows, minlength=len(texts)), *evidence.T]
 
@@ -116,7 +125,9 @@ def fit_toxicity(
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = training.labelled_sample(docs, labels, max_examples)
         examples = scratch.save(_one_per_family(sample))
-        toxic_texts, toxic_share = examples.agg(F.sum("label"), F.avg("label")).first()
+        toxic_texts, toxic_share, typical_words = examples.agg(
+            F.sum("label"), F.avg("label"), F.greatest(F.avg(F.size(_lower_words())), F.lit(1.0))
+        ).first()
         if not toxic_texts or toxic_share == 1:
             return ToxicityModel(())
         counts = scratch.save(_word_counts(examples))
@@ -130,11 +141,12 @@ def fit_toxicity(
         harmless = _commonest(look_alikes, "clean", max_harmless)
         # An example is scored as a new text would be: without the words that only it vouches for.
         vouched_for = _commonest(look_alikes.where("clean > 1"), "clean", max_harmless)
-        scored = score_toxicity(examples, ToxicityModel(terms, vouched_for))
+        unfitted = ToxicityModel(terms, vouched_for, typical_words=typical_words)
+        scored = score_toxicity(examples, unfitted)
         evidence, truth = training.collect_examples(scored.select(*CONTEXTS, "label"), max_examples)
     prior = np.array(DEFAULT_COEFFICIENTS)
     coefficients = training.fit_logistic(_design(evidence), truth, prior, PRIOR_STRENGTH)
-    return ToxicityModel(terms, harmless, tuple(coefficients.tolist()))
+    return ToxicityModel(terms, harmless, tuple(coefficients.tolist()), typical_words)
 
 
 def _lexicon_of(terms: Sequence[Term]) -> FuzzyLexicon:
@@ -161,12 +173,21 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """``(word, toxic, clean)``: how many texts of either kind hold each word."""
-    words = examples.select(F.explode(F.array_distinct(_lower_words())).alias("word"), "label")
-    return (
-        words.where(F.char_length("word") <= MAX_TERM_LETTERS)
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    """``(word, toxic, clean, brevity)``: how many texts of either kind hold each word.
+
+    ``brevity`` adds up, over the toxic ones, the log of how much shorter than average they are.
+    """
+    texts = examples.select(F.array_distinct(_lower_words()).alias("words"), "label")
+    average = texts.agg(F.avg(F.size("words"))).scalar()
+    # Decimal sums do not depend on the order in which tasks finish.
+    brevity = F.log(F.try_divide(average, F.size("words"))).cast("decimal(8,4)")
+    words = texts.select("label", brevity.alias("brevity"), "words").select(
+        "label", "brevity", F.explode("words").alias("word")
+    )
+    return words.where(F.char_length("word") <= MAX_TERM_LETTERS).groupBy("word").agg(
+        F.sum("label").alias("toxic"),
+        F.sum(1 - F.col("label")).alias("clean"),
+        F.sum(F.col("label") * F.col("brevity")).alias("brevity"),
     )
 
 
@@ -193,17 +214,20 @@ def _weighed(candidates: Sequence[Term], counts: DataFrame, toxic_share: float)
 
     Words of several clean texts will be known as harmless and do not count. The precision of
     misspellings is that among the words seen only once, which stand for those not yet seen.
+    Chance puts a word into a text in proportion to its length, so a short toxic text speaks
+    strongly against its words, and a long one hardly at all.
     """
     unknown = _near(candidates, counts).where("distance = 0 OR clean <= 1")
     typical = F.expr("distance = 0 OR toxic + clean = 1").cast("int")
     sums = (F.sum(F.col(kind) * counted) for counted in (1, typical) for kind in ("toxic", "clean"))
-    totals = np.zeros((4, len(candidates), MAX_EDITS + 1))
-    for term, distance, *texts in unknown.groupBy("term", "distance").agg(*sums).collect():
+    by_distance = unknown.groupBy("term", "distance").agg(*sums, F.sum("brevity").cast("double"))
+    totals = np.zeros((5, len(candidates), MAX_EDITS + 1))
+    for term, distance, *texts in by_distance.collect():
         totals[:, term, distance] = texts
-    toxic, clean, typical_toxic, typical_clean = totals
+    toxic, clean, typical_toxic, typical_clean, brevity = totals
 
     expected = np.array(EXPECTED_PRECISION)
-    support = toxic * np.log(expected / toxic_share)
+    support = toxic * np.log(expected / toxic_share) + brevity
     support += clean * np.log((1 - expected) / (1 - toxic_share))
     # Ordinary neighbours say nothing against a word that is abusive as it is spelled.
     log_odds = np.log(TERM_ODDS) + support[:, 0] + support[:, 1:].clip(min=0).sum(axis=1)

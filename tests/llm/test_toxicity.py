@@ -1,5 +1,7 @@
 """The insults in these tests are made up for them."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -90,6 +92,21 @@ def test_terms_and_their_harmless_look_alikes_are_learned(frame):
     assert misspelled > 0.5 > ordinary
 
 
+def test_a_rare_word_is_blamed_for_short_toxic_texts_but_not_for_long_ones(frame):
+    short = [f"{prose(n, 5)} blockhead" for n in range(3)]
+    long = [" ".join(f"item{n}x{i}" for i in range(3000)) + " zeppelin" for n in range(3)]
+    docs = list(enumerate(short + long + [prose(100 + n, 30) for n in range(300)]))
+    model = fit_toxicity(frame(TEXTS, docs), frame(LABELS, [(n, int(n < 6)) for n, _ in docs]))
+    assert [term.word for term in model.terms] == ["blockhead"]
+
+
+def test_length_dilutes_a_doubtful_hit_but_not_a_certain_one(frame):
+    model, filler = replace(WORD_LIST, typical_words=100), prose(0, 20_000)
+    texts = ["what a nitwik", f"{filler} nitwik", "what a nitwit", f"{filler} nitwit"]
+    doubtful, doubtful_in_long, certain, certain_in_long = scores(frame, *texts, model=model)
+    assert certain == certain_in_long > doubtful > 0.5 > doubtful_in_long
+
+
 def test_held_out_documents_are_judged_well(spark, large_sample_dir):
     truth = dict(stored(large_sample_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, large_sample_dir).where("held_out").collect()
