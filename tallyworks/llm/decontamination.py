@@ -26,7 +26,9 @@ from tallyworks.llm.ragged import Ragged, bounded_slices, raw_bytes
 from tallyworks.sources.location import Location, WorkFolder
 from tallyworks.sources.scratch import Scratch, materialize, shared_dir
 
+# The windows of a block take about ten times its bytes in every task.
 BENCHMARK_BLOCK_BYTES = 2 << 20
+BLOCKS_PER_PASS = 8
 CANDIDATES_AT_ONCE = 1 << 19
 # Rows are large, so the writer must look at its size after each one. Positions are delta-encoded.
 INDEX_OPTIONS = {
@@ -101,32 +103,37 @@ def search_index(
     Each corpus row is judged on its own, whether its id is null or repeated. Repeated items count
     once; an item with a null id hits words but is not named. An empty corpus gives an empty result
     and an empty benchmark no hits. Other columns are not read. The benchmark goes to the tasks in
-    blocks of about ``block_bytes``, one pass over the index each.
+    blocks of about ``block_bytes``, and one pass over the index serves ``BLOCKS_PER_PASS`` of them.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("window_words must be positive and slop must not be negative")
     limit_transfers(index.sparkSession)
     items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
     total_bytes = benchmark.agg(F.sum(F.octet_length(whole_text("text")) + 16)).first()[0] or 1
-    blocks = math.ceil(total_bytes / block_bytes)
+    count = math.ceil(total_bytes / block_bytes)
+    block_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    blocks = [items.where(block_no == number) for number in range(count)]
     found = Scratch(index.sparkSession, "passages")
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        found.save(_search_block(index, block, window_words, slop))
+    for first in range(0, count, BLOCKS_PER_PASS):
+        together = blocks[first : first + BLOCKS_PER_PASS]
+        found.save(_search_blocks(index, together, window_words, slop))
     return _report(index, found.read_all())
 
 
-def _search_block(index: DataFrame, block: DataFrame, window_words: int, slop: int) -> DataFrame:
-    windows = _Windows.of(block.toArrow(), window_words)
+def _search_blocks(
+    index: DataFrame, blocks: list[DataFrame], window_words: int, slop: int
+) -> DataFrame:
+    block_windows = [_Windows.of(block.toArrow(), window_words) for block in blocks]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for segment in batch.to_struct_array():
-                yield from _Segment(segment).passages(windows, slop)
+            for segment in map(_Segment, batch.to_struct_array()):
+                for windows in block_windows:
+                    yield from segment.passages(windows, slop)
 
     layout = StructType.fromDDL(
         "segment bigint, row bigint, start bigint, end bigint, exact boolean"
-    ).add("item_id", block.schema["item_id"].dataType)
+    ).add("item_id", blocks[0].schema["item_id"].dataType)
     return index.drop("doc_ids").mapInArrow(search, layout)
 
 

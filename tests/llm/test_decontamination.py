@@ -46,7 +46,9 @@ def covered_by_trying_everything(words, items, width, slop):
     return covered
 
 
-@pytest.mark.parametrize("width, slop, block_bytes", [(4, 0, 10_000), (4, 2, 150), (1, 1, 10_000)])
+@pytest.mark.parametrize(
+    "width, slop, block_bytes", [(4, 0, 10_000), (4, 2, 150), (3, 1, 30), (1, 1, 10_000)]
+)
 def test_a_stored_index_answers_as_brute_force_does(frame, tmp_path, width, slop, block_bytes):
     choose = random.Random(width + slop)
 
