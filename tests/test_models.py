@@ -12,7 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.plans.rentals import queries
-from tallyworks.plans.rentals.models import categories, demand, late_returns, segments
+from tallyworks.plans.rentals.models import (
+    categories,
+    demand,
+    late_returns,
+    recommendations,
+    segments,
+)
 from tallyworks.plans.rides.models import score_anomalies
 from tallyworks.plans.rides.queries import ride_anomaly_scores
 from tallyworks.sources.catalog import read_table, read_tables
@@ -56,6 +62,36 @@ def test_recommendations_are_complete_unseen_and_better_than_the_chart(spark, da
         assert hits > 1.2 * chart_hits
 
 
+@pytest.mark.parametrize(("films", "dimensions"), [(300, 64), (1200, 3)])
+def test_recommendations_equal_scoring_every_film(frame, monkeypatch, films, dimensions):
+    rng = np.random.default_rng(0)
+    tastes, traits = (
+        (rng.normal(size=(rows, 64)) * rng.uniform(0.2, 2, (rows, 1))).astype(np.float32)
+        for rows in (40, films)
+    )
+    tastes[:, dimensions:] = traits[:, dimensions:] = 0
+    # Customer 0 has seen all but four films, 1 is indifferent to all, and 2 dislikes all.
+    traits[:, 0], traits[5] = abs(traits[:, 0]), 0
+    tastes[1:3], tastes[2, 0] = 0, -1
+    seen = [range(4, films), range(4), *(rng.choice(films, 20).tolist() for _ in tastes[2:])]
+    factors = (
+        frame("id bigint, factors array<double>", list(enumerate(rows.tolist()))).select(
+            F.col("id").alias(key), F.col("factors").cast("array<float>").alias(name)
+        )
+        for key, name, rows in [("customer_id", "taste", tastes), ("film_id", "traits", traits)]
+    )
+    monkeypatch.setattr(recommendations, "_factorize", lambda *_: factors)
+    monkeypatch.setattr(recommendations, "TILE_SIDE", 4, raising=False)
+    rentals = [(customer, film) for customer, own in enumerate(seen) for film in own]
+    found = recommendations.recommend(frame("customer_id bigint, film_id bigint", rentals))
+
+    expected = []
+    for customer, fit in enumerate((tastes.astype(float) @ traits.astype(float).T).tolist()):
+        unseen = sorted(set(range(films)) - set(seen[customer]), key=lambda n: (-fit[n], n))
+        expected += [(customer, no, film, fit[film]) for no, film in enumerate(unseen[:10], 1)]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_late_returns_are_ranked_well_by_a_saved_model_that_never_sees_their_returns(
     spark, sample_dir, tmp_path
 ):
