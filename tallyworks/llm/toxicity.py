@@ -39,6 +39,8 @@ CONTEXTS = ("plain", "addressed", "quoted")
 # Log odds without any hit, and per unit of log(1 + evidence) in each context.
 DEFAULT_COEFFICIENTS = (-3.0, 5.5, 8.0, 1.0)
 PRIOR_STRENGTH = 1.0
+# Running totals count in whole units, so that a score does not depend on the texts before it.
+EVIDENCE_UNIT = 2.0**-32
 
 
 class Term(NamedTuple):
@@ -78,7 +80,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "
     A word near a term is a hit; of several terms, the weightiest counts. The hit is ``quoted``
     within quotation marks, else ``addressed`` near a word such as "you", else ``quoted`` near a
     word such as "wrote", and else ``plain``. Evidence adds up over the whole text. Length does not
-    dilute a certain hit, but the odds that a doubtful one is chance grow with it.
+    dilute a certain hit, but the odds that a doubtful one is chance grow with it. So that no
+    passage can hide in a long text, the ``typical_words`` words from each hit on are also scored
+    on their own. The highest score counts, and the evidence reported is that behind it.
 
     Null and empty texts get the score of any text without hits. Every row is scored on its own, so
     repeated rows repeat and an empty table stays empty. Other columns pass through, null or not,
@@ -99,9 +103,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "
         rows, evidence = words.starts.row_at(hits), np.zeros((len(texts), len(CONTEXTS)))
         real = weights[words.numbers[hits]]
         chance = (1 - real) * np.maximum(words.starts.lengths[rows] / model.typical_words, 1)
-        np.add.at(evidence, (rows, words.contexts(hits)), real / (real + chance))
-        scores = training.sigmoid(training.weighted_sum(_design(evidence), coefficients))
-        return [scores, np.bincount(rows, minlength=len(texts)), *evidence.T]
+        contexts = words.contexts(hits)
+        np.add.at(evidence, (rows, contexts), real / (real + chance))
+
+        long = words.starts.lengths[rows] > model.typical_words
+        ends = np.minimum(hits + model.typical_words, words.starts.offsets[rows + 1])
+        stretches = _stretch_evidence(hits[long], ends[long], contexts[long], real[long])
+        evidence = np.concatenate([evidence, stretches])
+        owners = np.concatenate([np.arange(len(texts)), rows[long]])
+        log_odds = training.weighted_sum(_design(evidence), coefficients)
+        order = np.lexsort((-log_odds, owners))
+        best = order[np.searchsorted(owners[order], np.arange(len(texts)))]
+        scores = training.sigmoid(log_odds[best])
+        return [scores, np.bincount(rows, minlength=len(texts)), *evidence[best].T]
 
     evidence_columns = ", ".join(f"{context} double" for context in CONTEXTS)
     return with_text_results(docs, text, score, f"score double, n_hits bigint, {evidence_columns}")
@@ -157,6 +171,16 @@ def _design(evidence: np.ndarray) -> np.ndarray:
     return training.with_intercept(np.log1p(evidence))
 
 
+def _stretch_evidence(
+    hits: np.ndarray, ends: np.ndarray, contexts: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each hit, the undiluted evidence in each context from it up to the word at ``ends``."""
+    units = np.zeros((len(hits) + 1, len(CONTEXTS)), np.int64)
+    units[np.arange(len(hits)) + 1, contexts] = np.rint(weights / EVIDENCE_UNIT)
+    totals = units.cumsum(axis=0)
+    return (totals[np.searchsorted(hits, ends)] - totals[:-1]) * EVIDENCE_UNIT
+
+
 def _lower_words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,6 +52,8 @@ def test_misspelled_abuse_is_caught_even_at_the_end_of_a_long_text(frame):
     long_text = prose(0, 200_000) + " nitwit"
     abusive = ["you n1twit", "You BLOKHED!", "you nit*it", "you xitwit", long_text]
     assert min(scores(frame, *abusive)) > 0.5
+    misspelled = long_text.replace("nitwit", "you n1twit")
+    assert scores(frame, misspelled, model=replace(WORD_LIST, typical_words=100))[0] > 0.5
     assert max(scores(frame, None, "", "you knit with wit", "blockchain")) < 0.1
 
 
@@ -100,11 +103,32 @@ def test_a_rare_word_is_blamed_for_short_toxic_texts_but_not_for_long_ones(frame
     assert [term.word for term in model.terms] == ["blockhead"]
 
 
-def test_length_dilutes_a_doubtful_hit_but_not_a_certain_one(frame):
+def test_length_hides_neither_a_doubtful_hit_nor_a_certain_one(frame):
     model, filler = replace(WORD_LIST, typical_words=100), prose(0, 20_000)
     texts = ["what a nitwik", f"{filler} nitwik", "what a nitwit", f"{filler} nitwit"]
     doubtful, doubtful_in_long, certain, certain_in_long = scores(frame, *texts, model=model)
-    assert certain == certain_in_long > doubtful > 0.5 > doubtful_in_long
+    assert certain == certain_in_long > doubtful > 0.5
+    assert doubtful_in_long == pytest.approx(doubtful)
+
+
+def test_doubtful_hits_far_apart_or_in_other_texts_do_not_add_up(frame):
+    model, filler = replace(WORD_LIST, typical_words=100), prose(0, 2000)
+    texts = ["nitwik", f"{filler} nitwik " * 3, f"nitwik {filler}", "nitwit " * 3]
+    one, scattered, following, certain, certain_scattered = scores(
+        frame, *texts, f"{filler} nitwit " * 3, model=model
+    )
+    assert scattered == following == pytest.approx(one)
+    assert certain_scattered == certain
+
+
+def test_a_fitted_model_finds_a_misspelled_passage_within_a_long_text(frame):
+    endings = ["dunce dunce", "blockhead blockhead", "", "", "", ""]
+    docs = [(n, f"{prose(n, 30)} {endings[n % 6]}") for n in range(240)]
+    model = fit_toxicity(frame(TEXTS, docs), frame(LABELS, [(n, int(n % 6 < 2)) for n, _ in docs]))
+    passage, filler = "a dunse and a blokhead and a blockhed", prose(0, 10_000)
+    texts = [passage, f"{filler} {passage} {filler}", f"{filler} {filler}"]
+    alone, buried, clean = scores(frame, *texts, model=model)
+    assert buried == pytest.approx(alone) and buried > 0.5 > clean
 
 
 def test_held_out_documents_are_judged_well(spark, large_sample_dir):
