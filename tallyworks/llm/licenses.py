@@ -10,7 +10,7 @@ import random
 from collections.abc import Sequence
 
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import ids_and_texts
@@ -39,9 +39,9 @@ def scan_licenses(
     """``(doc_id, license, containment, licenses, matches)`` for every id.
 
     A template matches if ``min_containment`` of its shingles stand close together, whatever their
-    case and punctuation. ``matches`` gives each template's best place, from its first word counted
-    from 0, and leaves out a match where another license fits the same words better. ``license``
-    is that of the best match: by containment, then by length, then by name.
+    case and punctuation. Places where another template fits the same words better are left out,
+    and ``matches`` gives each template's best remaining place, from its first word counted from 0.
+    ``license`` is that of the best match: by containment, then by length, then by name.
 
     Texts are scanned whole, however long. Null, empty and unmatched texts have a null ``license``
     and containment 0. Rows that share an id, null included, are reported together. An empty table
@@ -53,13 +53,14 @@ def scan_licenses(
         raise ValueError(f"templates are needed, each with at least {SHINGLE_WORDS} words")
     bands = max(bands_needed(words, min_containment, miss_probability) for words in lengths)
     texts = ids_and_texts(docs, doc_id, text)
-    found = [
-        _matches(texts, templates[block], bands, min_containment)
+    places = union_all(
+        _places(texts, templates[block], block.start, bands, min_containment)
         for block in bounded_slices(lengths, BLOCK_WORDS)
-    ]
-    every_id = union_all([texts.select("doc_id"), *found]).groupBy("doc_id")
+    )
+    found = _best_per_template(_unrivalled(places))
+    every_id = union_all([texts.select("doc_id"), found]).groupBy("doc_id")
     matched = every_id.agg(F.collect_list("match").alias("all")).select(
-        "doc_id", _best_first(_unrivalled(F.col("all"))).alias("matches")
+        "doc_id", _best_first(F.col("all")).alias("matches")
     )
     best = F.get("matches", 0)
     return matched.select(
@@ -87,11 +88,15 @@ def bands_needed(template_words: int, min_containment: float, miss_probability:
     return math.ceil(math.log(miss_probability) / math.log(1 - similarity))
 
 
-def _matches(
-    texts: DataFrame, templates: Sequence[Template], bands: int, min_containment: float
+def _places(
+    texts: DataFrame,
+    templates: Sequence[Template],
+    first_number: int,
+    bands: int,
+    min_containment: float,
 ) -> DataFrame:
-    """``(doc_id, match)`` for each template's best place in each document."""
-    rows = ((number, *template) for number, template in enumerate(templates))
+    """``(doc_id, template, license, containment, first_word, n_words)`` for every match."""
+    rows = ((number, *template) for number, template in enumerate(templates, first_number))
     catalog = _with_words(
         literal_table(texts.sparkSession, rows, "template int, license string, text string")
     )
@@ -109,17 +114,11 @@ def _matches(
     ).distinct()
     compared = candidates.join(F.broadcast(wanted), "template").withColumn("nearby", _shingles())
     shared = F.array_intersect("nearby", "wanted")
-    place = F.struct(
-        (F.size(shared) / F.size("wanted")).alias("containment"),
-        (1 - F.col("first") - F.array_position("nearby", F.get(shared, 0))).alias("earliness"),
-    )
-    verified = compared.where(place["containment"] >= min_containment)
-    by_template = verified.groupBy("doc_id", "template", "license", "n_words")
-    best = by_template.agg(F.max(place).alias("at"))
-    first_word = (-F.col("at.earliness")).alias("first_word")
-    return best.select(
-        "doc_id", F.struct("license", "at.containment", first_word, "n_words").alias("match")
-    )
+    containment = (F.size(shared) / F.size("wanted")).alias("containment")
+    first_word = F.col("first") + F.array_position("nearby", F.get(shared, 0)) - 1
+    return compared.select(
+        "doc_id", "template", "license", containment, first_word.alias("first_word"), "n_words"
+    ).where(F.col("containment") >= min_containment)
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
@@ -157,15 +156,24 @@ def _with_bands(rows: DataFrame, step: int, bands: int) -> DataFrame:
     ).withColumn("band", F.shiftleft(multiplier, 32) + lowest)
 
 
-def _unrivalled(matches: Column) -> Column:
-    def beats(rival: Column, match: Column) -> Column:
-        return (
-            (rival["containment"] > match["containment"])
-            & (rival["first_word"] < match["first_word"] + match["n_words"] / 2)
-            & (match["first_word"] < rival["first_word"] + rival["n_words"] / 2)
-        )
+def _unrivalled(places: DataFrame) -> DataFrame:
+    """The places whose first half shares no word with the first half of a better match.
+
+    Rivals meet word by word, so a text full of notices never compares all pairs of them.
+    """
+    first_half = F.expr("sequence(first_word, first_word + (n_words - 1) div 2)")
+    claims = places.withColumn("word", F.explode(first_half)).withColumn(
+        "best", F.max("containment").over(Window.partitionBy("doc_id", "word"))
+    )
+    judged = claims.groupBy(*places.columns).agg(F.max("best").alias("best"))
+    return judged.where("containment = best").drop("best")
+
 
-    return F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match)))
+def _best_per_template(places: DataFrame) -> DataFrame:
+    """``(doc_id, match)`` for each template's best place in each document; of equals, the first."""
+    match = F.struct("license", "containment", "first_word", "n_words")
+    best = F.max_by(match, F.struct("containment", -F.col("first_word")))
+    return places.groupBy("doc_id", "template").agg(best.alias("match")).drop("template")
 
 
 def _best_first(matches: Column) -> Column:

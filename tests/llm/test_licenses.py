@@ -48,6 +48,18 @@ def test_containment_is_exact_and_local(frame, monkeypatch):
     ]
 
 
+def test_a_template_that_loses_one_place_to_a_sibling_keeps_its_own(frame):
+    header = "General Public License as published by the Free Software Foundation, either version"
+    exact, inexact, gap = f"GNU {header} 3", f"GNV {header} 2", prose(0, 200)
+    texts = [inexact, f"{exact} {gap} {inexact}", f"{exact} {gap} {exact}"]
+    found = scan_licenses(frame(TEXTS, list(enumerate(texts))))
+    assert rows_of(found.select("doc_id", "licenses", "matches.first_word")) == [
+        (0, ["GPL-2.0"], [1]),
+        (1, ["GPL-2.0", "GPL-3.0"], [0, 215]),
+        (2, ["GPL-3.0"], [0]),
+    ]
+
+
 def test_a_long_text_of_nothing_but_notices(frame):
     found = scan_licenses(frame(TEXTS, [(1, "Intro. " + "All rights reserved. " * 50_000)]))
     assert [tuple(match) for match in found.first().matches] == [
