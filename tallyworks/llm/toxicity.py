@@ -125,8 +125,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = training.MAX_EXAMPLES,
-    max_terms: int = 2000,
-    max_harmless: int = 50_000,
     min_precision: float = 0.8,
     min_share: float = 0.002,
 ) -> ToxicityModel:
@@ -134,7 +132,8 @@ def fit_toxicity(
 
     It uses at most ``max_examples`` labelled documents, in which near copies count once. A term
     must occur in ``min_share`` of the toxic ones and at least two, and ``min_precision`` of the
-    texts that hold it must be toxic. Without labels there are no terms, and every text scores low.
+    texts that hold it must be toxic. Every such word is weighed and every look-alike kept, so only
+    the sample bounds the model. Without labels there are no terms, and every text scores low.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = training.labelled_sample(docs, labels, max_examples)
@@ -147,14 +146,14 @@ def fit_toxicity(
         counts = scratch.save(_word_counts(examples))
         is_telling = F.col("toxic") >= min_precision * (F.col("toxic") + F.col("clean"))
         telling = counts.where(is_telling & (F.col("toxic") >= max(2, min_share * toxic_texts)))
-        candidates = list(map(Term.of, _commonest(telling, "toxic", max_terms)))
+        candidates = list(map(Term.of, _commonest_first(telling, "toxic")))
         terms = _weighed(candidates, counts, toxic_share)
         look_alikes = scratch.save(
             _near(terms, counts.where(~is_telling)).select("word", "clean").distinct()
         )
-        harmless = _commonest(look_alikes, "clean", max_harmless)
+        harmless = _commonest_first(look_alikes, "clean")
         # An example is scored as a new text would be: without the words that only it vouches for.
-        vouched_for = _commonest(look_alikes.where("clean > 1"), "clean", max_harmless)
+        vouched_for = _commonest_first(look_alikes.where("clean > 1"), "clean")
         unfitted = ToxicityModel(terms, vouched_for, typical_words=typical_words)
         scored = score_toxicity(examples, unfitted)
         evidence, truth = training.collect_examples(scored.select(*CONTEXTS, "label"), max_examples)
@@ -215,8 +214,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _commonest(counts: DataFrame, column: str, most: int) -> tuple[str, ...]:
-    return tuple(row.word for row in counts.orderBy(F.desc(column), "word").take(most))
+def _commonest_first(counts: DataFrame, column: str) -> tuple[str, ...]:
+    return tuple(row.word for row in counts.orderBy(F.desc(column), "word").collect())
 
 
 def _near(terms: Sequence[Term], counts: DataFrame) -> DataFrame:

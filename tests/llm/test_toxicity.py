@@ -1,6 +1,8 @@
 """The insults in these tests are made up for them."""
 
+import random
 from dataclasses import replace
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -95,6 +97,24 @@ def test_terms_and_their_harmless_look_alikes_are_learned(frame):
     assert misspelled > 0.5 > ordinary
 
 
+def test_every_telling_word_is_weighed(frame):
+    insults = [f"oaf{n}" for n in range(2100)]
+    toxic = [" ".join(random.Random(n).sample(insults[n % 70 :: 70], 30)) for n in range(1400)]
+    docs = list(enumerate(toxic + [prose(n, 40) for n in range(4000)]))
+    model = fit_toxicity(frame(TEXTS, docs), frame(LABELS, [(n, int(n < 1400)) for n, _ in docs]))
+    assert {term.word for term in model.terms} >= set(insults)
+
+
+def test_every_harmless_look_alike_is_kept(frame):
+    letters = [chr(0x4E00 + n) for n in range(225)]
+    look_alikes = [f"blockhe{first}{second}" for first, second in product(letters, repeat=2)]
+    toxic = [f"{prose(n, 5)} blockhead" for n in range(20)]
+    clean = [" ".join(look_alikes[n::step]) for step in (100, 101) for n in range(step)]
+    docs = list(enumerate(toxic + clean))
+    model = fit_toxicity(frame(TEXTS, docs), frame(LABELS, [(n, int(n < 20)) for n, _ in docs]))
+    assert len(set(model.harmless) & set(look_alikes)) == len(look_alikes)
+
+
 def test_a_rare_word_is_blamed_for_short_toxic_texts_but_not_for_long_ones(frame):
     short = [f"{prose(n, 5)} blockhead" for n in range(3)]
     long = [" ".join(f"item{n}x{i}" for i in range(3000)) + " zeppelin" for n in range(3)]
