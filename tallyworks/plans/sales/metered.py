@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.json_values import BEYOND_LIMITS
 from tallyworks.plans.sales.extraction import checked_token
 from tallyworks.plans.sales.pages import days_in, page_file_name
+from tallyworks.session import small_batches
 from tallyworks.sources.named_files import TaskFiles
 from tallyworks.sources.sales_service import NOT_FOUND, OK, Ask, SalesService
 from tallyworks.sources.scratch import materialize
@@ -51,7 +52,8 @@ def extract_metered(
         walks = service.walk_days(
             requested, token, lambda day, ask: page_through(day, ask, draft_uri), LAST_REQUEST
         )
-        ends = materialize(walks, "last-requests")
+        with small_batches(spark):
+            ends = materialize(walks, "last-requests")
         unanswered = (F.col("last_page") == 1) & F.col("outcome").isin("error", BEYOND_LIMITS)
         for day in days_in(ends.where(~unanswered)):
             folders[str(day)].replace_with(draft / day)

@@ -147,7 +147,7 @@ class RecordedSalesService:
             return upcoming["status"], upcoming["body"]
 
         def walk_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            responses = (response for batch in batches for response in batch.to_pylist())
+            responses = (row.as_py() for batch in batches for row in batch.to_struct_array())
             for day, log in groupby(responses, key=lambda response: response["sale_date"]):
                 end = walk(day, partial(answer, log, {"page": 0}))
                 yield pa.RecordBatch.from_pylist([end], layout)
