@@ -18,10 +18,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.session import task_count
+from tallyworks.session import BYTES_PER_BATCH, task_count
 
 BYTES_PER_TASK = 64 << 20
-BYTES_PER_BATCH = 4 << 20
 # Opening a file takes as long as reading this many bytes.
 OPENING_BYTES = 32 << 10
 ARROW_SCHEMES = {"s3a": "s3"}
@@ -151,15 +150,17 @@ def with_text(listed: DataFrame) -> DataFrame:
 def writing_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` to ``<folder>/<name>``, and pass its other columns on.
 
-    The files are written when the result is computed. A row whose content is null gets none.
+    The files are written when the result is computed, which is best done under ``small_batches``.
+    A row whose content is null gets none.
     """
     passed_on = rows.drop("name", "content").schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         output = TaskFiles(folder)
         for batch in batches:
-            for file in batch.select(["name", "content"]).drop_null().to_pylist():
-                output.save(file["name"], file["content"])
+            for name, content in zip(batch["name"], batch["content"]):
+                if name.is_valid and content.is_valid:
+                    output.save(name.as_py(), content.as_py())
             yield batch.select(passed_on.names)
 
     return rows.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, passed_on)

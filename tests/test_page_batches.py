@@ -4,11 +4,14 @@ import pyarrow as pa
 import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 
+from tallyworks.plans.sales.extraction import extract
 from tallyworks.plans.sales.metered import extract_metered
+from tallyworks.session import session_settings
 from tallyworks.sources.sales_service import RecordedSalesService
 
 DAY, PAGES, PAGE_BYTES = "2022-08-09", 200, 100_000
 FEW_PAGES = 50 * PAGE_BYTES
+ONE_TASK = {"spark.sql.shuffle.partitions": "1", "spark.sql.leafNodeDefaultParallelism": "1"}
 
 
 @pytest.fixture
@@ -44,3 +47,11 @@ def test_a_long_metered_day_arrives_a_few_pages_at_a_time(spark, feed, largest_b
     extract_metered(spark, RecordedSalesService(feed), {DAY: f"{tmp_path}/day"}, token="made-up")
     assert len(list(tmp_path.glob("day/*.json"))) == PAGES
     assert largest_batch() < FEW_PAGES
+
+
+def test_a_long_day_is_extracted_a_few_pages_at_a_time(spark, feed, largest_batch, tmp_path):
+    # The token is made up for the test.
+    with session_settings(spark, ONE_TASK):
+        extract(spark, RecordedSalesService(feed), DAY, str(tmp_path), token="made-up")
+    assert len(list(tmp_path.glob(f"sales/{DAY}/*.json"))) == PAGES
+    assert largest_batch() < FEW_PAGES
