@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.session import BYTES_PER_BATCH, task_count
+from tallyworks.session import BYTES_PER_BATCH, small_batches, task_count
 
 BYTES_PER_TASK = 64 << 20
 # Opening a file takes as long as reading this many bytes.
@@ -147,6 +147,12 @@ def with_text(listed: DataFrame) -> DataFrame:
     return with_content(listed).select("folder_no", "file_name", body.alias("body"))
 
 
+def write_files(rows: DataFrame, folder: str) -> None:
+    """Write each row's ``content``, unless it is null, to ``<folder>/<name>``."""
+    with small_batches(rows.sparkSession):
+        writing_files(rows.select("name", "content", F.lit(True).alias("done")), folder).count()
+
+
 def writing_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` to ``<folder>/<name>``, and pass its other columns on.
 

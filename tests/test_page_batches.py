@@ -7,6 +7,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 from tallyworks.plans.sales.extraction import extract
 from tallyworks.plans.sales.metered import extract_metered
 from tallyworks.session import session_settings
+from tallyworks.sources import named_files
 from tallyworks.sources.sales_service import RecordedSalesService
 
 DAY, PAGES, PAGE_BYTES = "2022-08-09", 200, 100_000
@@ -55,3 +56,11 @@ def test_a_long_day_is_extracted_a_few_pages_at_a_time(spark, feed, largest_batc
         extract(spark, RecordedSalesService(feed), DAY, str(tmp_path), token="made-up")
     assert len(list(tmp_path.glob(f"sales/{DAY}/*.json"))) == PAGES
     assert largest_batch() < FEW_PAGES
+
+
+def test_named_files_are_written_a_few_at_a_time(feed, largest_batch, tmp_path):
+    files = feed.selectExpr("concat(page, '.json') AS name", "if(page > 1, body, NULL) AS content")
+    named_files.write_files(files, f"file:{tmp_path}")
+    assert len(list(tmp_path.glob("*.json"))) == PAGES - 1
+    assert (tmp_path / "2.json").read_text() == f"[2{' ' * PAGE_BYTES}]"
+    assert largest_batch() < FEW_PAGES
