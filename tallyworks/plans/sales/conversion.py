@@ -126,6 +126,6 @@ def _publish(
     name = F.concat_ws("/", "folder_no", staged_file_name("file_name"))
     with targets[sound[0]].draft() as draft:
         named = files.where(F.col("folder_no").isin(sound)).withColumn("name", name)
-        write_avro_files(named, schema, draft)
+        write_avro_files(named, schema, draft, F.col("sound_records"))
         for number in sound:
             targets[number].replace_with(draft / number)

@@ -1,25 +1,33 @@
 """Avro files with an exact name, schema and row order.
 
 Spark's own writer and reader do all encoding and decoding. The writer chooses its file names, so
-each file is written as a partition of its own and then renamed by a task.
+each file is written where it can be told from the others, and then renamed by a task.
 """
 
+import math
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.records import RecordSchema
 from tallyworks.sources.literals import literal_table
 from tallyworks.sources.location import Location, WorkFolder
-from tallyworks.sources.named_files import TaskFiles, list_folders, with_content, writing_files
+from tallyworks.sources.named_files import TaskFiles, list_folders, with_content, write_files
 from tallyworks.sources.scratch import Scratch, scratch_dir
 
 # The class ships with Spark; only the short name "avro" needs the separate spark-avro package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 # No Avro field can have this name.
-FILE_COLUMN = "file-no"
+RUN_COLUMN = "run-no"
+FILES_PER_RUN = 64
+# A length that fewer of the files have saves less than its pass over all of them costs.
+COMMON_SHARE = 0.04
+RECORDS_PER_TASK = 250_000
+# The writer counts the files of a partition from 0.
+PART_NUMBER = re.compile(r"c([0-9]+)\.avro$")
 # On a mounted disk, Hadoop would write a checksum file beside each file, which no rename follows.
 WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -27,27 +35,53 @@ WITHOUT_CHECKSUM_FILES = {
 }
 
 
-def write_avro_files(files: DataFrame, schema: RecordSchema, folder: Location) -> None:
-    """Write each row's list of ``records`` to ``<folder>/<name>``, without a shuffle.
+def write_avro_files(
+    files: DataFrame, schema: RecordSchema, folder: Location, length: Column | None = None
+) -> None:
+    """Write each row's list of ``records`` to ``<folder>/<name>``.
 
-    ``files`` is read twice, so it must be stored, and it needs a unique ``file_no``.
+    ``files`` is read several times, so it must be stored, and it needs a unique ``file_no``. A
+    stored ``length`` of the lists spares reading them just to count.
+
+    A partition's folder costs more than a file. Files of a common length, such as full pages,
+    therefore share a partition in runs, which the writer cuts at that length. Any other file is a
+    run of its own.
     """
-    records = (
-        files.select("file_no", F.posexplode("records").alias("place", "record"))
-        .sortWithinPartitions("file_no", "place")
-        .select(F.col("file_no").alias(FILE_COLUMN), "record.*")
+    files = files.withColumn("length", F.size("records") if length is None else length)
+    lengths = dict(files.groupBy("length").count().collect())
+    enough = max(FILES_PER_RUN, COMMON_SHARE * sum(lengths.values()))
+    common = [size for size, count in lengths.items() if size and count >= enough]
+    total = sum(size * count for size, count in lengths.items())
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / RECORDS_PER_TASK), cores)
+    is_common, number = F.col("length").isin(common), F.col("file_no")
+    files = files.withColumns(
+        {
+            "cut": F.when(is_common, F.col("length")).otherwise(0),
+            RUN_COLUMN: F.when(is_common, number - number % FILES_PER_RUN).otherwise(number),
+        }
     )
 
-    def save(rows: DataFrame, target: Location, *partition_by: str) -> None:
+    def records(cut: int) -> DataFrame:
+        return (
+            files.where(F.col("cut") == cut)
+            .repartition(tasks, RUN_COLUMN)
+            .select(RUN_COLUMN, "file_no", F.posexplode("records").alias("place", "record"))
+            .sortWithinPartitions(RUN_COLUMN, "file_no", "place")
+            .select(RUN_COLUMN, "record.*")
+        )
+
+    def save(rows: DataFrame, target: Location, cut: int, *partition_by: str) -> None:
         writer = rows.write.format(AVRO_FORMAT).options(**WITHOUT_CHECKSUM_FILES)
-        writer.options(avroSchema=schema.json, compression="uncompressed", maxRecordsPerFile=0)
+        writer.options(avroSchema=schema.json, compression="uncompressed", maxRecordsPerFile=cut)
         writer.save(target.uri, partitionBy=list(partition_by))
 
     with WorkFolder(folder, "parts") as parts:
-        save(records, parts / "filled", FILE_COLUMN)
-        save(records.drop(FILE_COLUMN).limit(0), empty := parts / "empty")
+        for cut in sorted({size if size in common else 0 for size in lengths if size}):
+            save(records(cut), parts / cut, cut, RUN_COLUMN)
+        save(files.limit(0).select(F.inline("records")), empty := parts / "empty", 0)
         (empty_name,) = (name for name in empty.names() if name.endswith(".avro"))
-        _name_parts(files, folder.uri, f"{parts.name}/filled", (empty / empty_name).read_bytes())
+        _name_parts(files, folder.uri, parts.name, (empty / empty_name).read_bytes(), tasks)
 
 
 def read_avro_files(spark: SparkSession, folders: Sequence[str], schema: RecordSchema) -> DataFrame:
@@ -60,7 +94,7 @@ def read_avro_files(spark: SparkSession, folders: Sequence[str], schema: RecordS
     if count:
         copies = Location(spark, scratch_dir(spark, "visible-copies"))
         name = F.format_string("%d/x%s", "folder_no", "file_name")
-        writing_files(with_content(hidden).withColumn("name", name), copies.uri).count()
+        write_files(with_content(hidden).withColumn("name", name), copies.uri)
         places += [(copies / number, number, 1) for number in range(len(folders))]
     places = [place for place in places if place[0].exists()]
 
@@ -89,21 +123,29 @@ def read_avro_files(spark: SparkSession, folders: Sequence[str], schema: RecordS
     )
 
 
-def _name_parts(files: DataFrame, folder: str, parts: str, empty_file: bytes) -> None:
+def _name_parts(files: DataFrame, folder: str, parts: str, empty_file: bytes, tasks: int) -> None:
+    def name_run(output: TaskFiles, run: dict) -> None:
+        partition = f"{parts}/{run['cut']}/{RUN_COLUMN}={run[RUN_COLUMN]}"
+        found = output.sizes(partition, ".avro")
+        written = {int(PART_NUMBER.search(part)[1]): part for part in found}
+        if len(written) < len(found):
+            raise FileExistsError(f"{folder}/{partition} was written more than once")
+        for place, file in enumerate(run["files"]):
+            if not file["length"]:
+                output.save(file["name"], empty_file)
+            elif place in written:
+                output.move(f"{partition}/{written[place]}", file["name"])
+            # An earlier attempt of this task may have renamed it already.
+            elif not output.exists(file["name"]):
+                raise FileNotFoundError(f"{folder}/{partition}")
+
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         output = TaskFiles(folder)
         for batch in batches:
-            for file in batch.to_pylist():
-                partition = f"{parts}/{FILE_COLUMN}={file['file_no']}"
-                if file["is_empty"]:
-                    output.save(file["name"], empty_file)
-                elif written := output.sizes(partition, ".avro"):
-                    (part,) = written
-                    output.move(f"{partition}/{part}", file["name"])
-                # An earlier attempt of this task may have renamed it already.
-                elif not output.exists(file["name"]):
-                    raise FileNotFoundError(f"{folder}/{partition}")
-            yield batch.select(["file_no"])
-
-    named = files.select("file_no", "name", (F.size("records") == 0).alias("is_empty"))
-    named.mapInArrow(rename, "file_no bigint").count()
+            for run in batch.to_struct_array():
+                name_run(output, run.as_py())
+            yield batch.select([RUN_COLUMN])
+
+    in_order = F.sort_array(F.collect_list(F.struct("file_no", "name", "length"))).alias("files")
+    runs = files.repartition(tasks, RUN_COLUMN).groupBy("cut", RUN_COLUMN).agg(in_order)
+    runs.mapInArrow(rename, f"`{RUN_COLUMN}` bigint").count()
