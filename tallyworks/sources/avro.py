@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from tallyworks.functions.records import RecordSchema
 from tallyworks.sources.literals import literal_table
 from tallyworks.sources.location import Location, WorkFolder
-from tallyworks.sources.named_files import TaskFiles, list_folders, with_content, write_files
-from tallyworks.sources.scratch import Scratch, scratch_dir
+from tallyworks.sources.named_files import (
+    TaskFiles,
+    list_folders,
+    reading_tasks,
+    with_content,
+    write_files,
+)
+from tallyworks.sources.scratch import materialize, scratch_dir
 
 # The class ships with Spark; only the short name "avro" needs the separate spark-avro package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -86,12 +92,11 @@ def write_avro_files(
 
 def read_avro_files(spark: SparkSession, folders: Sequence[str], schema: RecordSchema) -> DataFrame:
     """``(folder_no, file_name, record_no, record)`` from the Avro files directly in ``folders``."""
+    listed = materialize(list_folders(spark, folders, "avro"), "avro-files")
     # Spark's readers pass over names that start with "_" or ".", so those are read from copies.
-    hidden, count = Scratch(spark, "hidden-files").save_counting(
-        list_folders(spark, folders, "avro").where(F.col("file_name").rlike("^[_.]"))
-    )
+    hidden = listed.where(F.col("file_name").rlike("^[_.]"))
     places = [(Location(spark, folder), number, 0) for number, folder in enumerate(folders)]
-    if count:
+    if hidden.count():
         copies = Location(spark, scratch_dir(spark, "visible-copies"))
         name = F.format_string("%d/x%s", "folder_no", "file_name")
         write_files(with_content(hidden).withColumn("name", name), copies.uri)
@@ -101,12 +106,16 @@ def read_avro_files(spark: SparkSession, folders: Sequence[str], schema: RecordS
     reader = spark.read.format(AVRO_FORMAT).schema(schema.spark_type)
     reader.options(pathGlobFilter="*.avro", recursiveFileLookup=True, **WITHOUT_CHECKSUM_FILES)
     # Spark reports paths as URIs, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), decoded).otherwise(uri)
     records = reader.load([folder.pattern for folder, _, _ in places]).select(
         path.alias("path"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.struct(*schema.spark_type.names).alias("record"),
     )
+    # Spark reckons 4 MB for opening a file, and so would start a task for every few small ones.
+    records = records.coalesce(reading_tasks(listed))
     name = F.substring_index("path", "/", -1)
     parents = literal_table(
         spark,

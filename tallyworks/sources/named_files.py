@@ -118,6 +118,13 @@ def list_folders(spark: SparkSession, folders: Sequence[str], extension: str) ->
     )
 
 
+def reading_tasks(listed: DataFrame) -> int:
+    """How many tasks the files of a stored listing call for, and at least one per core."""
+    (effort,) = listed.agg(F.sum(F.col("bytes") + OPENING_BYTES)).first()
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil((effort or 0) / BYTES_PER_TASK), cores)
+
+
 def with_content(listed: DataFrame) -> DataFrame:
     """``(folder_no, file_name, content)`` for a stored listing, read in tasks sized by bytes."""
 
@@ -133,10 +140,7 @@ def with_content(listed: DataFrame) -> DataFrame:
                     yield names.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    (effort,) = listed.agg(F.sum(F.col("bytes") + OPENING_BYTES)).first()
-    cores = listed.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil((effort or 0) / BYTES_PER_TASK), cores)
-    return listed.repartition(tasks, "folder_no", "file_name").mapInArrow(
+    return listed.repartition(reading_tasks(listed), "folder_no", "file_name").mapInArrow(
         read, "folder_no bigint, file_name string, content binary"
     )
 

@@ -6,9 +6,10 @@ import pytest
 
 from tallyworks.plans.sales import conversion
 from tallyworks.plans.sales.pages import SALE
+from tallyworks.session import session_settings
 from tallyworks.sources import avro
 from tests.fake_service import sale
-from tests.support import rows_of
+from tests.support import recorded_stages, rows_of
 
 # Two common lengths, some rare ones and empty pages, mixed.
 LENGTHS = [*[2, 3] * 40, 0, 1, 7, *[3, 2] * 30, 4, 0]
@@ -55,3 +56,16 @@ def test_converted_files_of_a_common_length_share_folders(spark, tmp_path, part_
         "{}.avro"
     )
     assert 0 < len(part_folders) < len(PAGES) / 2
+
+
+def test_small_files_are_read_by_few_tasks(spark, tmp_path):
+    target = convert_pages(spark, tmp_path, {0: PAGES[0]})
+    for number in range(1, 400):
+        (target / f"{number}.avro").write_bytes((target / "0.avro").read_bytes())
+
+    small_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"})
+    with small_splits, recorded_stages(spark) as stages:
+        records = avro.read_avro_files(spark, [f"file:{target}"], SALE)
+        found = rows_of(records.select("record_no", "record.price"))
+    assert found == [(1, 0)] * 400 + [(2, 1)] * 400
+    assert max(stage.numTasks() for stage in stages) <= spark.sparkContext.defaultParallelism
