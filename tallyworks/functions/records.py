@@ -1,8 +1,11 @@
 """Hold JSON values to an Avro record schema, without coercing anything."""
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +22,11 @@ PRIMITIVES = {
     "float": (J.is_number, T.FloatType()),
     "double": (J.is_number, T.DoubleType()),
 }
+# The types that Spark's JSON reader gives exactly as written, and their names in a variant's schema.
+PLAIN_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "long": "BIGINT"}
+# The schema of an array of objects whose keys need no quotes, and the innermost types within those.
+SIMPLE_OBJECTS = r"ARRAY<OBJECT<[\w :,()<>]++"
+NESTED_TYPES = r"<[^<>]*+>(?!>?\z)"
 
 
 @dataclass(frozen=True)
@@ -47,6 +55,7 @@ class RecordSchema:
             raise ValueError("the schema must be an Avro record with at least one field")
         self.json = json.dumps(definition)
         self._fields = _field_rules(definition)
+        self._plain_fields = {field["name"]: _plain_field(field) for field in definition["fields"]}
         self.spark_type = _struct_type(self._fields)
 
     def fault(self, value: Column) -> Column:
@@ -64,6 +73,39 @@ class RecordSchema:
         """The typed record of a value that has no fault."""
         return _struct(self._fields, value)
 
+    def convert_plain(self, text: Column, document: Column) -> Column:
+        """The typed records of a JSON array if all plainly fit, from its text and parsed value.
+
+        This judges the array as a whole, which is several times faster than value by value. Null
+        means only that each element needs its own ``fault`` and ``convert``.
+        """
+        distinct = len({name.lower() for name in self._fields}) == len(self._fields)
+        if not (distinct and all(self._plain_fields.values())):
+            return F.lit(None).cast(T.ArrayType(self.spark_type))
+
+        def is_complete(record: Column) -> Column:
+            needed = (name for name, (_, optional) in self._plain_fields.items() if not optional)
+            return reduce(and_, (record[name].isNotNull() for name in needed), record.isNotNull())
+
+        def if_complete(read: Column) -> Column:
+            complete = read["refused"].isNull() & F.forall(read["records"], is_complete)
+            return F.when(complete, read["records"])
+
+        # The reader would turn any value into a string, so the types are taken from the document.
+        mistyped = "|".join(
+            rf"\b{re.escape(name)}: (?!{kind}|VOID)"
+            for name, (kind, _) in self._plain_fields.items()
+        )
+        types = F.regexp_extract(F.schema_of_variant(document), rf"\A{SIMPLE_OBJECTS}\z", 0)
+        well_typed = F.regexp_replace(types, NESTED_TYPES, "").rlike(rf"\A(?!.*(?:{mistyped})).")
+        read = F.from_json(
+            F.concat(F.lit('{"records":'), text, F.lit("}")),
+            T.StructType().add("records", T.ArrayType(self.spark_type)).add("refused", "string"),
+            {"columnNameOfCorruptRecord": "refused"},
+        )
+        # Passing a value as an array of one has it computed only once.
+        return F.when(well_typed, F.transform(F.array(read), if_complete)[0])
+
 
 def fault_of(reason: Column, field_name: str | None = None) -> Column:
     return F.struct(reason.alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
@@ -175,6 +217,16 @@ def _field_rule(field: dict) -> _Rule:
     )
 
 
+def _plain_field(field: dict) -> tuple[str, bool] | None:
+    """A plain field's type in a variant's schema, and whether absent and null both give null."""
+    match field["type"]:
+        case str(kind) if kind in PLAIN_TYPES:
+            return PLAIN_TYPES[kind], False
+        case ["null", str(kind)] | [str(kind), "null"] if kind in PLAIN_TYPES:
+            return PLAIN_TYPES[kind], field.get("default") is None
+    return None
+
+
 def _struct_type(fields: dict[str, _Rule]) -> T.StructType:
     return T.StructType([T.StructField(name, rule.spark_type) for name, rule in fields.items()])
 

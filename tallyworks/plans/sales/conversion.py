@@ -93,15 +93,17 @@ def check_files(files: DataFrame, schema: RecordSchema) -> DataFrame:
     items = F.coalesce(F.transform(elements, checked), F.array(whole_file))
     faulty = F.filter("items", lambda item: item["fault"].isNotNull())
     sound = F.filter("items", lambda item: item["fault"].isNull())
+    converted = F.transform(sound, lambda item: schema.convert(item["value"]))
     return (
         J.with_document(files, fail_beyond_limits=False)
-        .withColumn("items", items)
+        .withColumn("plain", schema.convert_plain(F.col("body"), F.col("document")))
+        .withColumn("items", F.when(F.isnull("plain"), items))
         .select(
             *files.drop("body").columns,
             F.monotonically_increasing_id().alias("file_no"),
-            F.transform(sound, lambda item: schema.convert(item["value"])).alias("records"),
-            F.size(sound).cast("bigint").alias("sound_records"),
-            F.size(faulty).cast("bigint").alias("faults"),
+            F.coalesce("plain", converted).alias("records"),
+            F.coalesce(*map(F.array_size, ("plain", sound))).cast("bigint").alias("sound_records"),
+            F.coalesce(F.array_size(faulty), F.lit(0)).cast("bigint").alias("faults"),
             F.get(faulty, 0).dropFields("value").alias("first_fault"),
         )
     )
