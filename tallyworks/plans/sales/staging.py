@@ -60,7 +60,7 @@ def export_sound_records(pages: DataFrame, zone_dir: str, schema: RecordSchema =
         files, unread_pages = scratch.save_counting(check_files(named, schema), unread)
         if unread_pages:
             raise ValueError(f"{unread_pages} pages hold {J.LIMITS_COMPLAINT}")
-        write_avro_files(files, schema, draft)
+        write_avro_files(files, schema, draft, F.col("sound_records"))
         zone.publish(draft, days_in(files))
 
 

@@ -1,10 +1,11 @@
 """Many small Avro files cost neither a folder nor a task each, and keep their own rows."""
 
 import json
+from datetime import date
 
 import pytest
 
-from tallyworks.plans.sales import conversion
+from tallyworks.plans.sales import conversion, staging
 from tallyworks.plans.sales.pages import SALE
 from tallyworks.session import session_settings
 from tallyworks.sources import avro
@@ -69,3 +70,15 @@ def test_small_files_are_read_by_few_tasks(spark, tmp_path):
         found = rows_of(records.select("record_no", "record.price"))
     assert found == [(1, 0)] * 400 + [(2, 1)] * 400
     assert max(stage.numTasks() for stage in stages) <= spark.sparkContext.defaultParallelism
+
+
+def test_exported_pages_are_cut_by_their_sound_records(spark, frame, tmp_path, part_folders):
+    day = date(2022, 8, 9)
+    # Elements that are no sales, made up for the test.
+    rows = [
+        (day, page, json.dumps([7] * (page % 3) + json.loads(body))) for page, body in PAGES.items()
+    ]
+    staging.export_sound_records(frame("sale_date date, page int, body string", rows), str(tmp_path))
+    records = staging.read_staged(spark, str(tmp_path)).select("file_name", "record_no", "price")
+    assert rows_of(records) == expected_records(f"sales_{day}_{{}}.avro")
+    assert 0 < len(part_folders) < len(PAGES) / 2
