@@ -1,16 +1,21 @@
 """Revenue by film category and by store."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.sums import MONEY_TOTAL, money_sum, sum_or_zero
 from tallyworks.plans.rentals.films import by_category
 from tallyworks.plans.rentals.payments import with_month
+from tallyworks.session import task_count
 
-# The levels of the store report, by Spark's grouping id for (store_id, payment_month).
-GRAINS = ["store_month", "store", "month", "total"]
+STORE_MONTH = ["store_id", "payment_month"]
+# The levels of the store report, and the columns that each groups by.
+GRAINS = {"store_month": STORE_MONTH, "store": ["store_id"], "month": ["payment_month"], "total": []}
+# A task of the store report holds up to one entry per payment and level.
+PAYMENTS_PER_TASK = 250_000
 
 
 def film_revenue(
@@ -104,13 +109,28 @@ def store_rollup(payment: DataFrame, rental: DataFrame, inventory: DataFrame) ->
         .join(rental.select("rental_id", "inventory_id"), "rental_id", "left")
         .join(inventory.select("inventory_id", "store_id"), "inventory_id", "left")
     )
-    levels = located.cube("store_id", "payment_month").agg(
-        F.lit(GRAINS)[F.grouping_id().cast("int")].alias("grain"),
-        F.count("*").alias("payments"),
-        F.count_distinct("customer_id").alias("customers"),
-        sum_or_zero("amount").cast(MONEY_TOTAL).alias("revenue"),
+    # A fixed task count, because adaptive execution would size tasks by their compressed input.
+    tasks = max(math.ceil(payment.count() / PAYMENTS_PER_TASK), task_count(payment.sparkSession))
+    cell, level = ["customer_id", *STORE_MONTH], ["grain", *STORE_MONTH]
+    paid = located.selectExpr(*cell, "1 AS payments", "amount AS revenue")
+    # Even the busiest customer then has few rows, and one task adds them up for all levels.
+    cells = add_up(paid.repartition(tasks, *cell), *cell).repartition(tasks, "customer_id")
+    by_level = cells.select("customer_id", "payments", "revenue", _each_level())
+    return add_up(by_level, "customer_id", *level).groupBy(*level).agg(
+        sum_or_zero("payments").alias("payments"),
+        F.count("customer_id").alias("customers"),
+        sum_or_zero("revenue").cast(MONEY_TOTAL).alias("revenue"),
     )
-    return levels.select("grain", "store_id", "payment_month", "payments", "customers", "revenue")
+
+
+def _each_level() -> Column:
+    """A generator of one ``(grain, store_id, payment_month)`` row per level of the store report."""
+
+    def level(grain: str) -> Column:
+        keys = (F.when(F.lit(key in GRAINS[grain]), F.col(key)).alias(key) for key in STORE_MONTH)
+        return F.struct(F.lit(grain).alias("grain"), *keys)
+
+    return F.inline(F.array(*map(level, GRAINS)))
 
 
 def _per_film(paid_copies: DataFrame, inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
