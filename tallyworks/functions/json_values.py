@@ -5,6 +5,7 @@ one RFC 8259 value and report the types as they were written. An SQL null stands
 is absent or unreadable; a JSON ``null`` is a value like any other.
 """
 
+import json
 from decimal import Decimal
 from functools import reduce
 from operator import and_
@@ -21,6 +22,8 @@ LIMITS_COMPLAINT = (
 )
 STRING = r'(?s)"(?:[^"\\]++|\\.)*+"?'
 
+NUMBERS_AS_ZEROS = bytes.maketrans(b"123456789.eE+-", b"0" * 14)
+
 
 def with_document(
     rows: DataFrame, text: str = "body", fail_beyond_limits: bool = True
@@ -58,6 +61,24 @@ def failure_reason(text: str = "body") -> Column:
     return F.when(_beyond_limits(text), BEYOND_LIMITS).otherwise("bad_json")
 
 
+def load_objects(content: bytes) -> list[dict] | None:
+    """For a Python task: the objects of a short JSON array that ``with_document`` would accept.
+
+    None if it is anything else, or might be beyond the parser's limits.
+    """
+    if len(content) > MAX_KEY or b"0" * MAX_NUMBER in content.translate(NUMBERS_AS_ZEROS):
+        return None
+    try:
+        # NaN and Infinity are no JSON, and ``int`` refuses them.
+        elements = json.loads(content.decode(), parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(elements, list) or set(map(type, elements)) - {dict}:
+        return None
+    deepest_possible = content.count(b"[") + content.count(b"{") - len(elements) + 1
+    return elements if deepest_possible < MAX_DEPTH else None
+
+
 def member(value: str | Column, path: str) -> Column:
     """The value under a case-sensitive key, or under nested keys joined by dots."""
     return F.try_variant_get(value, f"$.{path}", "variant")

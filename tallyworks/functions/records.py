@@ -4,9 +4,12 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import accumulate
 from operator import and_
+from types import NoneType
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,13 @@ PRIMITIVES = {
 }
 # The types that Spark's JSON reader gives exactly as written, and their names in a variant's schema.
 PLAIN_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "long": "BIGINT"}
+# The same types as Python loads them, and as Arrow holds them.
+LOADED_TYPES = {
+    "string": (str, pa.string()),
+    "boolean": (bool, pa.bool_()),
+    "int": (int, pa.int32()),
+    "long": (int, pa.int64()),
+}
 # The schema of an array of objects whose keys need no quotes, and the innermost types within those.
 SIMPLE_OBJECTS = r"ARRAY<OBJECT<[\w :,()<>]++"
 NESTED_TYPES = r"<[^<>]*+>(?!>?\z)"
@@ -93,7 +103,7 @@ class RecordSchema:
 
         # The reader would turn any value into a string, so the types are taken from the document.
         mistyped = "|".join(
-            rf"\b{re.escape(name)}: (?!{kind}|VOID)"
+            rf"\b{re.escape(name)}: (?!{PLAIN_TYPES[kind]}|VOID)"
             for name, (kind, _) in self._plain_fields.items()
         )
         types = F.regexp_extract(F.schema_of_variant(document), rf"\A{SIMPLE_OBJECTS}\z", 0)
@@ -106,6 +116,14 @@ class RecordSchema:
         # Passing a value as an array of one has it computed only once.
         return F.when(well_typed, F.transform(F.array(read), if_complete)[0])
 
+    def plain_reader(self) -> Callable[[pa.BinaryArray], pa.ListArray] | None:
+        """``convert_plain`` for a Python task that holds the files, if all fields are plain.
+
+        It parses a file once, where Spark needs one parse for the types and another for the values.
+        """
+        fields = self._plain_fields
+        return partial(_read_plain, fields) if all(fields.values()) else None
+
 
 def fault_of(reason: Column, field_name: str | None = None) -> Column:
     return F.struct(reason.alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
@@ -218,15 +236,42 @@ def _field_rule(field: dict) -> _Rule:
 
 
 def _plain_field(field: dict) -> tuple[str, bool] | None:
-    """A plain field's type in a variant's schema, and whether absent and null both give null."""
+    """A plain field's Avro type, and whether absent and null both give null."""
     match field["type"]:
         case str(kind) if kind in PLAIN_TYPES:
-            return PLAIN_TYPES[kind], False
+            return kind, False
         case ["null", str(kind)] | [str(kind), "null"] if kind in PLAIN_TYPES:
-            return PLAIN_TYPES[kind], field.get("default") is None
+            return kind, field.get("default") is None
     return None
 
 
+def _read_plain(fields: dict[str, tuple[str, bool]], contents: pa.BinaryArray) -> pa.ListArray:
+    record = pa.struct({name: LOADED_TYPES[kind][1] for name, (kind, _) in fields.items()})
+    allowed = {
+        name: {LOADED_TYPES[kind][0], NoneType} if optional else {LOADED_TYPES[kind][0]}
+        for name, (kind, optional) in fields.items()
+    }
+
+    def read(content: pa.BinaryScalar) -> pa.StructArray | None:
+        objects = J.load_objects(content.as_py())
+        if objects is None or any(
+            {type(item.get(name)) for item in objects} - types for name, types in allowed.items()
+        ):
+            return None
+        try:
+            return pa.array(objects, record)
+        # An integer out of range, or half a surrogate pair.
+        except (ValueError, OverflowError):
+            return None
+
+    lists = list(map(read, contents))
+    return pa.ListArray.from_arrays(
+        pa.array(accumulate((len(records or ()) for records in lists), initial=0), pa.int32()),
+        pa.concat_arrays([pa.array([], record), *filter(None, lists)]),
+        mask=pa.array([records is None for records in lists], pa.bool_()),
+    )
+
+
 def _struct_type(fields: dict[str, _Rule]) -> T.StructType:
     return T.StructType([T.StructField(name, rule.spark_type) for name, rule in fields.items()])
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyworks.functions import json_values as J
 from tallyworks.functions.records import RecordSchema, fault_of
@@ -12,7 +13,7 @@ from tallyworks.operators.merge import partition_values
 from tallyworks.plans.sales.pages import SALE, page_fault, staged_file_name
 from tallyworks.sources.avro import read_avro_files, write_avro_files
 from tallyworks.sources.location import Location
-from tallyworks.sources.named_files import list_folders, with_text
+from tallyworks.sources.named_files import list_folders, with_text, with_value_or_text
 from tallyworks.sources.scratch import Scratch
 from tallyworks.sources.zones import ReplacedFolder, check_apart
 
@@ -55,7 +56,7 @@ def convert(
         part = slice(first, first + FOLDERS_AT_ONCE)
         with Scratch(spark, "conversion") as scratch:
             listed = scratch.save(list_folders(spark, sources[part], "json"))
-            files = scratch.save(check_files(with_text(listed), schema))
+            files = scratch.save(check_listed(listed, schema))
             failed = partition_values(files.where("faults > 0"), "folder_no")
             _publish(files, targets[part], failed, schema)
             outcome = F.when(F.col("faults") > 0, "faulty").otherwise(
@@ -74,8 +75,19 @@ def convert(
     return reports.read_all()
 
 
+def check_listed(listed: DataFrame, schema: RecordSchema) -> DataFrame:
+    """``check_files`` for a stored listing. A file that plainly fits is converted as it is read."""
+    if not (reader := schema.plain_reader()):
+        return check_files(with_text(listed), schema)
+    plain = T.StructField("plain", T.ArrayType(schema.spark_type))
+    return check_files(with_value_or_text(listed, reader, plain), schema)
+
+
 def check_files(files: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Replace ``body`` with a ``file_no``, the list of its sound ``records`` and its faults."""
+    """Replace ``body`` with a ``file_no``, the list of its sound ``records`` and its faults.
+
+    A file that is known to be sound may bring its records in a column ``plain`` instead.
+    """
 
     def checked(element: Column, place: Column) -> Column:
         return F.struct(
@@ -94,12 +106,13 @@ def check_files(files: DataFrame, schema: RecordSchema) -> DataFrame:
     faulty = F.filter("items", lambda item: item["fault"].isNotNull())
     sound = F.filter("items", lambda item: item["fault"].isNull())
     converted = F.transform(sound, lambda item: schema.convert(item["value"]))
+    plain = schema.convert_plain(F.col("body"), F.col("document"))
     return (
         J.with_document(files, fail_beyond_limits=False)
-        .withColumn("plain", schema.convert_plain(F.col("body"), F.col("document")))
+        .withColumn("plain", F.coalesce("plain", plain) if "plain" in files.columns else plain)
         .withColumn("items", F.when(F.isnull("plain"), items))
         .select(
-            *files.drop("body").columns,
+            *files.drop("body", "plain").columns,
             F.monotonically_increasing_id().alias("file_no"),
             F.coalesce("plain", converted).alias("records"),
             F.coalesce(*map(F.array_size, ("plain", sound))).cast("bigint").alias("sound_records"),

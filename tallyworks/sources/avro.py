@@ -122,9 +122,10 @@ def read_avro_files(spark: SparkSession, folders: Sequence[str], schema: RecordS
         ((f"{folder}/", number, added_letters) for folder, number, added_letters in places),
         "parent string, folder_no bigint, added_letters int",
     )
-    direct = records.withColumn("parent", F.left("path", F.length("path") - F.length(name))).join(
-        F.broadcast(parents), "parent"
-    )
+    # This runs for every record, and cutting bytes spares it counting the path's characters.
+    parent_bytes = F.octet_length("path") - F.octet_length(name)
+    parent = F.substring(F.col("path").cast("binary"), 1, parent_bytes).cast("string")
+    direct = records.withColumn("parent", parent).join(F.broadcast(parents), "parent")
     # A file holds one page, so this window is no larger than a response.
     record_no = F.row_number().over(Window.partitionBy("folder_no", "file_name").orderBy("place"))
     return direct.withColumn("file_name", F.substr(name, F.col("added_letters") + 1)).select(

@@ -9,14 +9,16 @@ task simply writes it again.
 import math
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyworks.session import BYTES_PER_BATCH, small_batches, task_count
 
@@ -24,6 +26,7 @@ BYTES_PER_TASK = 64 << 20
 # Opening a file takes as long as reading this many bytes.
 OPENING_BYTES = 32 << 10
 ARROW_SCHEMES = {"s3a": "s3"}
+CONTENTS = "folder_no bigint, file_name string, content binary"
 
 
 class TaskFiles:
@@ -37,7 +40,8 @@ class TaskFiles:
             uri = f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
             self._system, self._root = fs.FileSystem.from_uri(uri)
         self._folders: set[str] = set()
-        self._partial = f"_partial/{uuid.uuid4().hex}"
+        # In a shared folder, the tasks would queue for its lock with every file.
+        self._partial = f"_partial/{uuid.uuid4().hex}/file"
         self._stream: pa.NativeFile | None = None
         self.name: str | None = None
 
@@ -127,28 +131,30 @@ def reading_tasks(listed: DataFrame) -> int:
 
 def with_content(listed: DataFrame) -> DataFrame:
     """``(folder_no, file_name, content)`` for a stored listing, read in tasks sized by bytes."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files_in = cache(TaskFiles)
-        for batch in batches:
-            contents, held = [], 0
-            for end, file in enumerate(batch.to_pylist(), 1):
-                contents.append(files_in(file["folder"]).read(file["file_name"]))
-                held += len(contents[-1])
-                if held >= BYTES_PER_BATCH or end == len(batch):
-                    names = batch.select(["folder_no", "file_name"])[end - len(contents) : end]
-                    yield names.append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    return listed.repartition(reading_tasks(listed), "folder_no", "file_name").mapInArrow(
-        read, "folder_no bigint, file_name string, content binary"
-    )
+    return _shared_out(listed).mapInArrow(_read_files, CONTENTS)
 
 
 def with_text(listed: DataFrame) -> DataFrame:
     """``(folder_no, file_name, body)``; the body is null if the file is not UTF-8."""
-    body = F.try_validate_utf8(F.col("content").cast("string"))
-    return with_content(listed).select("folder_no", "file_name", body.alias("body"))
+    return _as_text(with_content(listed))
+
+
+def with_value_or_text(
+    listed: DataFrame, decode: Callable[[pa.BinaryArray], pa.Array], value: StructField
+) -> DataFrame:
+    """``with_text``, and the ``value`` that ``decode`` finds in the task that reads the file.
+
+    Only a file whose value is null keeps its body.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _read_files(batches):
+            values = decode(batch["content"])
+            left_over = pc.if_else(values.is_null(), batch["content"], None)
+            columns = [batch["folder_no"], batch["file_name"], left_over, values]
+            yield pa.record_batch(columns, [*batch.schema.names, value.name])
+
+    return _as_text(_shared_out(listed).mapInArrow(read, StructType.fromDDL(CONTENTS).add(value)))
 
 
 def write_files(rows: DataFrame, folder: str) -> None:
@@ -174,3 +180,25 @@ def writing_files(rows: DataFrame, folder: str) -> DataFrame:
             yield batch.select(passed_on.names)
 
     return rows.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, passed_on)
+
+
+def _shared_out(listed: DataFrame) -> DataFrame:
+    return listed.repartition(reading_tasks(listed), "folder_no", "file_name")
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files_in = cache(TaskFiles)
+    for batch in batches:
+        contents, held = [], 0
+        for end, file in enumerate(batch.to_pylist(), 1):
+            contents.append(files_in(file["folder"]).read(file["file_name"]))
+            held += len(contents[-1])
+            if held >= BYTES_PER_BATCH or end == len(batch):
+                names = batch.select(["folder_no", "file_name"])[end - len(contents) : end]
+                yield names.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    body = F.try_validate_utf8(F.col("content").cast("string"))
+    return files.withColumn("body", body).drop("content")
