@@ -132,9 +132,12 @@ class RecordedSalesService:
             return requests.withColumns(
                 {"status": F.lit(UNAUTHORIZED), "body": F.lit(None).cast("string")}
             )
-        asked_for = latest_responses(self.responses.join(requests, PAGE, "left_semi"))
+        asked_for = self.responses.join(requests, PAGE, "left_semi")
+        # Each request learns its response's id first, so that the bodies are shuffled only once.
+        resolved = requests.join(_latest_ids(asked_for), PAGE, "left")
+        answers = resolved.join(asked_for, [*PAGE, "response_id"], "left")
         status = F.when(F.isnull("response_id"), NOT_FOUND).otherwise(F.col("status"))
-        return requests.join(asked_for, PAGE, "left").select(*PAGE, status.alias("status"), "body")
+        return answers.select(*PAGE, status.alias("status"), "body")
 
     def walk_days(self, days: DataFrame, token: str, walk: Walk, schema: str) -> DataFrame:
         refuses, layout = self.accepted_token not in (None, token), _layout(schema)
@@ -159,8 +162,11 @@ class RecordedSalesService:
 
 def latest_responses(responses: DataFrame) -> DataFrame:
     """The response with the highest id for each page. Winners are chosen without reading bodies."""
-    winners = responses.groupBy(*PAGE).agg(F.max("response_id").alias("response_id"))
-    return responses.join(winners.select("response_id"), "response_id", "left_semi")
+    return responses.join(_latest_ids(responses).select("response_id"), "response_id", "left_semi")
+
+
+def _latest_ids(responses: DataFrame) -> DataFrame:
+    return responses.groupBy(*PAGE).agg(F.max("response_id").alias("response_id"))
 
 
 def _layout(schema: str) -> pa.Schema:
