@@ -60,31 +60,32 @@ class RentalFacts:
         fails leaves the rentals as they were and is simply applied again.
         """
         batch = BatchId("loads", load_no)
-        events = union_all(
-            [
-                returns.select("rental_id", "return_date", F.lit(0).alias("payments")),
-                payments.withColumn("payments", F.lit(1)),
-            ]
-        ).withColumn("id_block", _id_block())
+        payments = payments.withColumn("payments", F.lit(1))
         described = rentals.join(inventory, "inventory_id", "left").join(
             film.select("film_id", "rental_duration"), "film_id", "left"
         )
+        totals = _per_rental([_as_known(described), _as_returns(returns), payments])
         with Scratch(self._spark, "rental-changes") as scratch:
-            changes = scratch.save(_per_rental(_as_known(described), events))
-            blocks, ids = partitions_of(changes, "id_block"), changes.select("rental_id")
-            stored = _as_known(self._facts.read(blocks, ids))
-            stored = stored.withColumnRenamed("amount_paid", "amount")
-            arrivals = changes.where("details IS NOT NULL").join(stored, "rental_id", "left_anti")
-            due = self._early.read(blocks).join(arrivals, "rental_id", "left_semi")
-            changed = scratch.save(_per_rental(stored, changes, due).where("details IS NOT NULL"))
+            if self._early.exists() or self._facts.changes.exists():
+                totals = self._with_earlier_loads(scratch.save(totals))
+            changed, unknown = scratch.save_split(totals, F.isnotnull("details"))
 
             # The side output goes first: only a rental of a later load can claim what it gains.
-            self._early.append(events.join(changed, "rental_id", "left_anti"), batch=batch)
+            self._early.append(_waiting_for(unknown, payments), batch=batch)
             facts = changed.select("*", "details.*").withColumnRenamed("amount", "amount_paid")
             self._facts.upsert(facts.withColumn("days_late", _days_late()), batch=batch)
         self._early.tidy(RETENTION_SECONDS)
         self._facts.tidy(RETENTION_SECONDS)
 
+    def _with_earlier_loads(self, changes: DataFrame) -> DataFrame:
+        """Add to each rental of ``changes`` its stored row, or else what has waited for it."""
+        blocks, ids = partitions_of(changes, "id_block"), changes.select("rental_id")
+        stored = _as_known(self._facts.read(blocks, ids)).withColumnRenamed("amount_paid", "amount")
+        due = self._early.read(blocks).join(stored, "rental_id", "left_anti")
+        parts = [stored, changes.withColumn("in_load", F.lit(True)), due]
+        totals = _per_rental(parts, F.bool_or("in_load").alias("in_load"))
+        return totals.where("in_load").drop("in_load")
+
 
 def _id_block() -> Column:
     return F.expr(f"rental_id div {IDS_PER_BLOCK}")
@@ -94,13 +95,28 @@ def _as_known(rentals: DataFrame) -> DataFrame:
     return rentals.withColumn("details", F.struct(*DETAILS))
 
 
-def _per_rental(*parts: DataFrame) -> DataFrame:
+def _as_returns(rows: DataFrame) -> DataFrame:
+    return rows.select("rental_id", "return_date", F.lit(0).alias("payments"))
+
+
+def _waiting_for(unknown: DataFrame, payments: DataFrame) -> DataFrame:
+    """The last return and all payments of each ``unknown`` rental, and payments that name none."""
+    marked = payments.join(
+        unknown.select("rental_id", F.lit(True).alias("waits")), "rental_id", "left"
+    )
+    paid = marked.where("waits OR rental_id IS NULL").drop("waits")
+    returned = _as_returns(unknown.where("return_date IS NOT NULL"))
+    return union_all([returned, paid]).withColumn("id_block", _id_block())
+
+
+def _per_rental(parts: list[DataFrame], *more: Column) -> DataFrame:
     """Add up all that is known of each rental; ``details`` is null until the rental itself is."""
     totals = union_all(parts).where("rental_id IS NOT NULL").groupBy("rental_id").agg(
         F.max("details").alias("details"),
         F.max("return_date").alias("return_date"),
         sum_or_zero("payments").alias("payments"),
         sum_or_zero("amount").cast(MONEY_TOTAL).alias("amount"),
+        *more,
     )
     return totals.withColumn("id_block", _id_block())
 

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.session import session_settings
 from tallyworks.sources.location import Location, WorkFolder
 
 # For each open ``removing_scratch`` block, the folders made within it that still exist.
 _OPEN_BLOCKS: list[set[WorkFolder]] = []
+# A task sorts its rows by folder unless it may keep more files open than there are folders.
+_TWO_FOLDERS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -87,6 +90,20 @@ class Scratch:
         saved = self.save(rows.observe(observation, count.alias("rows")))
         return saved, observation.get["rows"]
 
+    def save_split(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+        """In one pass, save the rows that meet ``condition`` and the others as two tables."""
+        folder = WorkFolder(self._root, "split")
+        marked = rows.withColumn("split_side", F.when(condition, "met").otherwise("other"))
+        with session_settings(self._spark, _TWO_FOLDERS_UNSORTED):
+            marked.write.partitionBy("split_side").parquet(folder.uri)
+
+        def read(side: Location) -> DataFrame:
+            if not side.exists():
+                return rows.limit(0)
+            return self._spark.read.schema(rows.schema).parquet(side.uri)
+
+        return read(folder / "split_side=met"), read(folder / "split_side=other")
+
     def read_all(self) -> DataFrame:
         """All saved tables in one scan, for loops whose steps add rows of the same shape."""
         return self._read(self._saved)
