bulk_table_load: profile ids and times without making text

Symptom: Profiling the restored tables cost more CPU than exporting and loading them together.
Evidence: Every file is read once, but the profile formatted each id and time as text again and grouped it under its table and column names; its two stages took 57% of the task CPU.
Fix: Group the fields by column number and typed value, and make text only of the other types.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 808 s, shuffle 1.24 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 570 -> 604 MB; at 6 GB of input CPU 4830 -> 3535 s, shuffle 5.42 -> 4.59 GB, spill 3.14 -> 3.15 GB, read 20.67 -> 20.67 GB, longest task 122 -> 67 s, peak JVM execution memory of a task 1800 -> 1778 MB; with hot keys, at 1 GB of input CPU 875 -> 777 s, shuffle 1.21 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.times import moment
 from tallyworks.operators.joins import union_all
 from tallyworks.session import run_together
 from tallyworks.sources.catalog import SCHEMAS
@@ -52,24 +53,28 @@ def restore_database(spark: SparkSession, export_dir: str, root: str) -> dict[st
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and characters of every column, for comparing two copies."""
-    values = union_all(_as_values(name, rows) for name, rows in tables.items())
-    column = ["table_name", "column_name"]
-    figures = values.groupBy(*column, "value").count().groupBy(*column).agg(
+    described, parts = [], []
+    for table, rows in tables.items():
+        parts.append(_as_values(rows, len(described)))
+        described += [(table, *typed) for typed in rows.dtypes]
+    values = union_all(parts)
+    is_null = F.isnull("number") | F.isnull("time") | F.isnull("text")
+    figures = values.groupBy(*values.columns).count().groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
-        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.sum(F.col("count") * F.length("value")).alias("total_chars"),
+        F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.sum(F.col("count") * F.length("text")).alias("total_chars"),
     )
     columns = literal_table(
         values.sparkSession,
-        ((table, *typed) for table, rows in tables.items() for typed in rows.dtypes),
-        "table_name string, column_name string, kind string",
+        ((column_no, *column) for column_no, column in enumerate(described)),
+        "column_no int, table_name string, column_name string, kind string",
     )
     return (
-        columns.join(figures, column, "left")
+        columns.join(figures, "column_no", "left")
         .fillna(0)
         .withColumn("total_chars", F.when(F.col("kind") == "string", F.col("total_chars")))
-        .drop("kind")
+        .drop("column_no", "kind")
     )
 
 
@@ -99,12 +104,25 @@ def _audit_key(foreign_key: str, child: DataFrame, parent: DataFrame) -> DataFra
     )
 
 
-def _as_values(table: str, rows: DataFrame) -> DataFrame:
-    """A row per field, with a text that tells its value apart from all others of its column."""
+def _as_values(rows: DataFrame, first_column_no: int) -> DataFrame:
+    """A row per field, whose ``number``, ``time`` or ``text`` tells it apart within its column.
 
-    def field(column: str, kind: str) -> Column:
-        text = F.to_json(column) if kind.startswith("array") else F.col(column).cast("string")
-        return F.struct(F.lit(column).alias("column_name"), text.alias("value"))
+    Whole numbers and times keep their type, as their text is slow to make and longer to group.
+    """
 
-    fields = F.array(*(field(column, kind) for column, kind in rows.dtypes))
-    return rows.select(F.lit(table).alias("table_name"), F.inline(fields))
+    def field(column_no: int, column: str, kind: str) -> Column:
+        # The two unused values are constants: a key with a null bypasses Spark's first hash map.
+        value = {"number": F.lit(0).cast("bigint"), "time": moment("1970-01-01"), "text": F.lit("")}
+        if kind in ("int", "bigint"):
+            value["number"] = F.col(column).cast("bigint")
+        elif kind == "timestamp_ntz":
+            value["time"] = F.col(column)
+        elif kind.startswith("array"):
+            value["text"] = F.to_json(column)
+        else:
+            value["text"] = F.col(column).cast("string")
+        named = (part.alias(name) for name, part in value.items())
+        return F.struct(F.lit(column_no).alias("column_no"), *named)
+
+    fields = (field(no, *typed) for no, typed in enumerate(rows.dtypes, first_column_no))
+    return rows.select(F.inline(F.array(*fields)))
