@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ordered import number_rows
@@ -53,9 +53,15 @@ def replace_keys(
 
 
 def insert_missing(table: Table, rows: DataFrame, key: str) -> None:
-    """Append one row for each non-null key that the table does not hold yet."""
+    """Append one row for each non-null key that the table does not hold yet.
+
+    Each task passes on only its first row of a key. ``dropDuplicates`` would do so too, but it
+    copies every text column through an aggregation buffer and shuffles wider rows.
+    """
     stored = table.read()
-    candidates = rows.select(*stored.columns).where(F.isnotnull(key)).dropDuplicates([key])
+    keyed = rows.select(*stored.columns).where(F.isnotnull(key))
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    candidates = keyed.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
     table.append(candidates.join(stored, key, "left_anti"))
 
 
